@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from crestcast.operators.joins import look_up
+
 # A classifier takes rows with a `headline` and returns them with one more column, `sentiment`:
 # a struct of the `label` (bearish, neutral or bullish) and its `score`, null for a null headline.
 Classifier = Callable[[DataFrame], DataFrame]
@@ -19,6 +21,6 @@ def once_per_text(classifier: Classifier) -> Classifier:
     def classify(rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
             return classifier(rows)
-        return rows.join(classifier(rows.select("headline").distinct()), "headline", "left")
+        return look_up(rows, classifier(rows.select("headline").distinct()), ["headline"])
 
     return classify

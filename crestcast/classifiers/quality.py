@@ -2,7 +2,7 @@
 
 import itertools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestcast.classifiers.base import Classifier
@@ -29,17 +29,16 @@ def confusion(predictions: DataFrame) -> DataFrame:
     Where the two classes are equal, the shares are recall and precision.
     """
     pair = ["actual", "predicted"]
-    grid = small_table(
-        predictions.sparkSession, itertools.product(CLASSES, CLASSES), "actual string, predicted string"
-    )
+    every_pair = itertools.product(CLASSES, CLASSES)
+    grid = small_table(predictions.sparkSession, every_pair, "actual string, predicted string")
     seen = predictions.select(
         F.col("sentiment").alias("actual"), "predicted", "confidence", F.lit(True).alias("seen")
     )
-    cells = seen.unionByName(grid, allowMissingColumns=True).groupBy(*pair).agg(
-        F.count("seen").alias("headlines"), F.avg("confidence").alias("mean_score")
-    )
-    shares = [
-        F.try_divide("headlines", F.sum("headlines").over(Window.partitionBy(name))).alias(f"share_of_{name}")
-        for name in pair
-    ]
-    return cells.select(*pair, "headlines", *shares, "mean_score")
+    by_pair = seen.unionByName(grid, allowMissingColumns=True).groupBy(*pair)
+    cells = by_pair.agg(F.count("seen").alias("headlines"), F.avg("confidence").alias("mean_score"))
+
+    def share_of(name: str) -> Column:
+        in_class = F.sum("headlines").over(Window.partitionBy(name))
+        return F.try_divide("headlines", in_class).alias(f"share_of_{name}")
+
+    return cells.select(*pair, "headlines", *map(share_of, pair), "mean_score")

@@ -26,13 +26,14 @@ class TrainedClassifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, buckets: int = 1 << 17) -> Self:
-        """Learn from the rows that have a `headline` and one of the three classes in `sentiment`."""
+        """Learn from the rows with a `headline` and one of the three classes in `sentiment`."""
         # One wordless example per class keeps all three in the model, even if the rows lack one.
         schema = "headline string, sentiment string"
         priors = small_table(labelled.sparkSession, [("", name) for name in CLASSES], schema)
         examples = judged(labelled).select(*priors.columns).union(priors)
         class_no = F.array_position(F.lit(CLASSES), F.col("sentiment")) - 1.0
-        return cls(NaiveBayes().fit(_with_features(examples, buckets).withColumn("label", class_no)))
+        numbered = examples.withColumn("label", class_no)
+        return cls(NaiveBayes().fit(_with_features(numbered, buckets)))
 
     @classmethod
     def load(cls, path: str) -> Self:

@@ -12,6 +12,11 @@ def utc_date(instant: Column) -> Column:
     return _day_of(F.unix_seconds(instant))
 
 
+def month_of(day: Column) -> Column:
+    """The date's month as `yyyy-MM`."""
+    return F.substring(day.cast("string"), 1, len("yyyy-MM"))
+
+
 def next_closing_day(instant: Column, zone: str, closing_hour: int) -> Column:
     """The first calendar day whose closing hour in `zone` lies strictly after the instant."""
     local_seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))

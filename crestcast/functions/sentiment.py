@@ -26,15 +26,6 @@ def class_counts() -> list[Column]:
     return [F.count_if(label == POLARITY[name]).alias(name) for name in reversed(CLASSES)]
 
 
-def news_item() -> Column:
-    """A scored headline as a sample sees it. Items sort by time, then label, then score."""
-    return F.struct(
-        "published_at",
-        F.col("sentiment_label").alias("label"),
-        confidence(F.col("sentiment_score")).alias("score"),
-    )
-
-
 def confidence(score: Column) -> Column:
     """A classifier's score as a double, 0 where it gave none."""
     return F.coalesce(score.try_cast("double"), F.lit(0.0))

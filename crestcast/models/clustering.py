@@ -22,6 +22,7 @@ from crestcast.sources.tables import small_table
 
 # Shapes closer than this differ only by rounding.
 _SAME_SHAPE = 1e-12
+_MAX_PASSES = 200
 
 
 class Clusters(NamedTuple):
@@ -55,7 +56,7 @@ def with_shape(windows: DataFrame) -> DataFrame:
 
 
 def find_clusters(
-    shapes: DataFrame, count: int = 8, tolerance: float = 0.02, max_passes: int = 100, seed: int = SEED
+    shapes: DataFrame, count: int = 8, tolerance: float = 0.02, seed: int = SEED
 ) -> Clusters:
     """`count` non-empty clusters, or as many as there are different shapes.
 
@@ -65,7 +66,7 @@ def find_clusters(
     anchors = centres = starting_centres(shapes, count, rows=512 * count, seed=seed)
     if not len(centres):
         return Clusters(anchors, centres)
-    for _ in range(max_passes):
+    for _ in range(_MAX_PASSES):
         means, moved = _lloyd_pass(shapes, anchors, centres)
         settled = anchors is not centres and moved <= tolerance and len(means) == len(centres)
         outlier = _farthest_shape(shapes, means) if len(means) < count else None
@@ -77,7 +78,7 @@ def find_clusters(
             anchors = centres = means
         else:
             anchors, centres = centres, means
-    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
+    raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
 def starting_centres(shapes: DataFrame, count: int, rows: int, seed: int = SEED) -> np.ndarray:
@@ -111,8 +112,10 @@ def nearest_of(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def _lloyd_pass(shapes: DataFrame, anchors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the rows nearest to each centre, and the share of rows that left their anchor."""
+def _lloyd_pass(
+    shapes: DataFrame, anchors: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The means of the rows nearest to each centre, and the share that left their anchor."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -72,9 +72,10 @@ def area_under_roc(rows: DataFrame, resolution: int = 100_000) -> DataFrame:
     )
     others_below = F.sum("others").over(Window.orderBy("step")) - F.col("others") / 2
     pairs = steps.withColumn("in_order", F.col("rises") * others_below)
+    rises, others = F.sum("rises"), F.sum("others")
     return pairs.agg(
-        F.coalesce(F.sum(F.col("rises") + F.col("others")), F.lit(0)).cast("bigint").alias("samples"),
-        F.try_divide(F.sum("in_order"), F.sum("rises") * F.sum("others")).alias("auc"),
+        F.coalesce(rises + others, F.lit(0)).cast("bigint").alias("samples"),
+        F.try_divide(F.sum("in_order"), rises * others).alias("auc"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.arrays import last_positive
+from crestcast.functions.dates import month_of
 from crestcast.functions.metrics import error_metrics, mae, rmse
 from crestcast.functions.vectors import row_slices, to_matrix
 from crestcast.models.inference import outputs_of
@@ -46,7 +47,7 @@ def breakdown(predictions: DataFrame) -> DataFrame:
     """The error metrics per ticker, month, weekday and amount of news, and over all samples."""
     segments = {
         "ticker": F.col("ticker"),
-        "month": F.substring(F.col("end_date").cast("string"), 1, len("yyyy-MM")),
+        "month": month_of(F.col("end_date")),
         "weekday": F.weekday("end_date") + 1,
         "news": F.array_size("news_sentiment_5d"),
         "all": F.lit("all"),

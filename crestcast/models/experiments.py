@@ -7,6 +7,7 @@ import datetime as dt
 import itertools
 import math
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +54,12 @@ def tune(
     ]
     networks, scored = train_and_score(features, trials, schedule, spec)
     scores = sorted(scored.select("trial_no", "train_rows", "test_rows", "mse", "r2").collect())
-    best = min(range(len(trials)), key=lambda at: math.inf if scores[at].mse is None else scores[at].mse)
+    errors = [math.inf if score.mse is None else score.mse for score in scores]
+    best = errors.index(min(errors))
 
     spark = features.sparkSession
-    settings = {"shards": schedule.shards, "rounds": schedule.rounds, "steps": schedule.steps}
-    save_network(spark, networks[best], best_path, learning_rate=trials[best].learning_rate, **settings)
+    settings = replace(schedule, learning_rate=trials[best].learning_rate)
+    save_network(spark, networks[best], best_path, **asdict(settings))
     return small_table(
         spark,
         [
@@ -88,7 +90,8 @@ def train_and_score(
         (F.col("at") + 1).alias("trial_no")
     )
     train_rows = F.lit(training.count()).cast("bigint").alias("train_rows")
-    return networks, by_trial.agg(train_rows, F.count("actual").alias("test_rows"), *error_metrics())
+    test_rows = F.count("actual").alias("test_rows")
+    return networks, by_trial.agg(train_rows, test_rows, *error_metrics())
 
 
 def walk_forward(
@@ -99,7 +102,8 @@ def walk_forward(
     spec: SampleSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Predict each of the latest quarters with a network that knows only earlier target days."""
-    dated = features.withColumn("fold_start", F.trunc(F.date_add("end_date", spec.horizon), "quarter"))
+    target_day = F.date_add("end_date", spec.horizon)
+    dated = features.withColumn("fold_start", F.trunc(target_day, "quarter"))
     sizes = dict(sorted(dated.groupBy("fold_start").count().collect()))
     earlier_rows = zip(list(sizes)[1:], itertools.accumulate(sizes.values()), strict=False)
     folds = list(earlier_rows)[-quarters:]

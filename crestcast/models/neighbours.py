@@ -9,11 +9,12 @@ all cells with windows old enough for it, so none gets fewer matches than it cou
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crestcast.functions.draws import draw_below
@@ -21,9 +22,11 @@ from crestcast.functions.vectors import row_slices, squared_distances, to_matrix
 from crestcast.models.clustering import Clusters, starting_centres, with_shape
 from crestcast.operators.ranking import top_per_group
 from crestcast.operators.samples import SAMPLE_KEY
+from crestcast.settings import SEED
 from crestcast.sources.tables import small_table
 from crestcast.sources.workspace import checkpoint
 
+# Bounds the centres and the per-cell counts, which are gathered and sent to every task.
 MAX_CELLS = 8192
 TILE_ROWS = 50_000
 
@@ -52,7 +55,8 @@ def nearest_windows(
     cells = min(MAX_CELLS, math.ceil(4 * math.sqrt(tickers)))
     centres = starting_centres(shapes, cells, rows=16 * cells)
     own_cell = Clusters(centres, centres).membership()["cluster_no"].alias("cell")
-    index = _Index.build(_without_spare_copies(shapes, count).select("*", own_cell), centres, tile_rows)
+    candidates = _without_spare_copies(shapes, count).select("*", own_cell)
+    index = _Index.build(candidates, centres, tile_rows)
 
     newest = top_per_group(shapes, ["ticker"], [F.desc("end_date")], 1, "age")
     probes = checkpoint(newest.select(*SAMPLE_KEY, "shape", own_cell))
@@ -75,7 +79,7 @@ class _Index:
     tile_rows: int
 
     @classmethod
-    def build(cls, candidates: DataFrame, centres: np.ndarray, tile_rows: int) -> "_Index":
+    def build(cls, candidates: DataFrame, centres: np.ndarray, tile_rows: int) -> Self:
         candidates = checkpoint(candidates)
         sizes = np.zeros(len(centres), dtype=int)
         known_from = np.full(len(centres), np.datetime64("NaT", "D"))
@@ -90,19 +94,16 @@ class _Index:
         A crowded cell is cut into tiles: pieces of its candidates against lanes of its visitors,
         each of about `tile_rows` rows.
         """
-        grid = small_table(
-            visits.sparkSession,
-            [
-                (cell, math.ceil(self.sizes[cell] / self.tile_rows), math.ceil(size / self.tile_rows))
-                for cell, size in visits.groupBy("cell").count().collect()
-                if self.sizes[cell]
-            ],
-            "cell int, piece int, lane int",
-        )
-
-        def tiled(rows: DataFrame, one_of: str, all_of: str):
+        cuts = [
+            (cell, math.ceil(self.sizes[cell] / self.tile_rows), math.ceil(size / self.tile_rows))
+            for cell, size in visits.groupBy("cell").count().collect()
+            if self.sizes[cell]
+        ]
+        grid = small_table(visits.sparkSession, cuts, "cell int, piece int, lane int")
+
+        def tiled(rows: DataFrame, one_of: str, all_of: str) -> GroupedData:
             placed = rows.join(F.broadcast(grid), "cell")
-            drawn = placed.withColumn(one_of, draw_below(F.col(one_of), one_of, 0, *SAMPLE_KEY))
+            drawn = placed.withColumn(one_of, draw_below(F.col(one_of), one_of, SEED, *SAMPLE_KEY))
             spread = drawn.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
             # Both sides stem from one table, and Spark can tell them apart only as new columns.
             return spread.toDF(*spread.columns).groupBy("cell", "piece", "lane")
@@ -126,7 +127,9 @@ class _Index:
         return probes.mapInArrow(choose, visit.schema)
 
 
-def _further_cells(probes: pa.RecordBatch, centres: np.ndarray, known_from: np.ndarray) -> pa.RecordBatch:
+def _further_cells(
+    probes: pa.RecordBatch, centres: np.ndarray, known_from: np.ndarray
+) -> pa.RecordBatch:
     own = probes["cell"].to_numpy()
     squares = squared_distances(to_matrix(probes["shape"], centres.shape[1]), centres)
     surplus = squares - squares[np.arange(len(own)), own][:, None]

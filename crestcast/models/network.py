@@ -93,15 +93,17 @@ class Network:
         slopes, offset = self.readout()
         errors = np.empty(len(labels))
         by_input, by_unit, by_activation = np.zeros_like(w1), np.zeros_like(b1), np.zeros_like(b1)
+        into_units = np.ascontiguousarray(w1.T)
         for rows in row_slices(len(labels), self.hidden, CACHED_VALUES):
-            active = features[rows] @ w1.T
+            active = features[rows] @ into_units
             active += b1
-            np.maximum(active, 0, out=active)
+            firing = (active > 0).astype(float)
+            active *= firing
             errors[rows] = error = active @ slopes + offset - labels[rows]
             by_activation += error @ active
-            firing = (active > 0).astype(float)
             by_unit += error @ firing
-            by_input += firing.T @ (features[rows] * error[:, None])
+            firing *= error[:, None]
+            by_input += firing.T @ features[rows]
         total = errors.sum()
         by_layer = [
             (slopes[:, None] * by_input).ravel(),

@@ -29,7 +29,8 @@ def fit_ridge(rows: DataFrame, penalty: float = 0.01, width: int = DEFAULT_SPEC.
             columns = np.column_stack(
                 [np.ones(len(batch)), to_matrix(batch["scaled"], width), batch["label"].to_numpy()]
             )
-            yield pa.record_batch({"key": np.arange(width + 2), "vector": to_vectors(columns.T @ columns)})
+            products = to_vectors(columns.T @ columns)
+            yield pa.record_batch({"key": np.arange(len(products)), "vector": products})
 
     partial = rows.select("scaled", "label").mapInArrow(add_up, "key bigint, vector array<double>")
     sums = sum_vectors(partial)

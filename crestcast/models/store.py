@@ -1,9 +1,13 @@
-"""Networks as table rows: `model_name`, `weights` and, where we wrote it, `hidden_width`."""
+"""Networks as table rows of `model_name` and `weights`.
+
+A row without `input_width` and `hidden_width` holds a network of the default shape.
+"""
 
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +15,6 @@ from crestcast.models.network import HIDDEN_WIDTH, Network
 from crestcast.settings import DEFAULT_SPEC
 from crestcast.sources import filesystem
 from crestcast.sources.parquet import is_complete, read_table, write_table
-from crestcast.sources.tables import small_table
-
-_SCHEMA = "model_name string, weights array<double>, input_width int, hidden_width int"
 
 
 def find_network(models: DataFrame, name: str) -> Network:
@@ -29,17 +30,18 @@ def all_networks(models: DataFrame) -> Iterator[tuple[str, Network]]:
     return ((row.model_name, _from_row(row)) for row in models.toLocalIterator())
 
 
-def network_table(spark: SparkSession, network: Network, name: str) -> DataFrame:
-    """The network as a table of one row."""
-    return small_table(spark, [(name, network.weights, network.inputs, network.hidden)], _SCHEMA)
+def network_table(spark: SparkSession, network: Network, name: str, **facts: object) -> DataFrame:
+    """The network as a table of one row, with any facts about it as further columns."""
+    shape = {"input_width": network.inputs, "hidden_width": network.hidden}
+    row = {"model_name": name, "weights": network.weights, **shape, **facts}
+    return spark.createDataFrame(pa.Table.from_pylist([row]))
 
 
 def save_network(
     spark: SparkSession, network: Network, path: str, name: str = "trained", **facts: object
 ) -> DataFrame:
-    """Store the network, with any facts about it as further columns, and return the stored row."""
-    columns = {column: F.lit(value) for column, value in facts.items()}
-    return write_table(network_table(spark, network, name).withColumns(columns), path)
+    """Store the network and any facts about it, and return the stored row."""
+    return write_table(network_table(spark, network, name, **facts), path)
 
 
 def load_network(spark: SparkSession, path: str, name: str = "trained") -> Network:
@@ -76,8 +78,10 @@ class RoundLog:
         """The latest round, not after `up_to`, that was stored whole; 0 without one."""
         names = filesystem.list_names(self.spark, self.folder)
         numbers = [int(name[-6:]) for name in names if re.fullmatch(r"round-\d{6}", name)]
-        whole = (n for n in reversed(numbers) if n <= up_to and is_complete(self.spark, self.path(n)))
-        return next(whole, 0)
+        for number in reversed(numbers):
+            if number <= up_to and is_complete(self.spark, self.path(number)):
+                return number
+        return 0
 
 
 def _from_row(row: Row) -> Network:

@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crestcast.functions.vectors import to_vectors
 from crestcast.models.network import Descent, ErrorSums, Network, descend
 from crestcast.models.shards import Block, Shards, packed, unpack
 from crestcast.models.store import RoundLog
@@ -154,7 +153,8 @@ def run_round(
             if not np.isfinite(mean).all():
                 raise FloatingPointError(f"the weights overflowed in training round {round_no}")
             advanced[trial_no] = replace(trial, network=trial.network.with_weights(mean))
-            log.debug("training round %d, trial %d: %s", round_no, trial_no, [it.loss for it in own])
+            losses = [it.loss for it in own]
+            log.debug("losses of trial %d in training round %d: %s", trial_no, round_no, losses)
     return advanced, fits
 
 
@@ -201,7 +201,7 @@ def _error_sums(
                 sums = trial.network.with_weights(weights).error_sums(features, labels)
                 keys.append(block.shard_no * len(trials) + trial_no)
                 vectors.append(np.hstack([len(labels), *sums]))
-            yield pa.record_batch({"key": keys, "vector": to_vectors(np.array(vectors))})
+            yield pa.record_batch({"key": keys, "vector": vectors})
 
     try:
         totals = sum_vectors(shards.blocks.mapInArrow(add_up, "key bigint, vector array<double>"))

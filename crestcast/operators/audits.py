@@ -115,7 +115,8 @@ def fates(stories: DataFrame, windows: DataFrame, spec: SampleSpec = DEFAULT_SPE
 
     days = counts.join(numbered, NEWS_DAY_KEY, "left")
     in_final_sample = F.col("from_end") <= spec.news_windows
-    earlier = Window.partitionBy("ticker").orderBy("news_date").rowsBetween(Window.unboundedPreceding, -1)
+    oldest_first = Window.partitionBy("ticker").orderBy("news_date")
+    earlier = oldest_first.rowsBetween(Window.unboundedPreceding, -1)
     taken = F.coalesce(F.sum(F.when(in_final_sample, F.col("count"))).over(earlier), F.lit(0))
     days = days.withColumn("used", F.least("count", F.greatest(spec.news_items - taken, F.lit(0))))
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.arrays import doubles, padded
@@ -73,11 +73,11 @@ def standardise(features: DataFrame, stats: DataFrame) -> DataFrame:
     if not rows:
         return features.withColumn("scaled", F.array_repeat(F.lit(0.0), F.array_size("features")))
     means, deviations = doubles(row.mean for row in rows), doubles(row.deviation for row in rows)
-    scaled = F.transform(
-        "features",
-        lambda value, at: F.when(deviations[at] > 0, (value - means[at]) / deviations[at]).otherwise(0.0),
-    )
-    return features.withColumn("scaled", scaled)
+
+    def scale(value: Column, at: Column) -> Column:
+        return F.when(deviations[at] > 0, (value - means[at]) / deviations[at]).otherwise(0.0)
+
+    return features.withColumn("scaled", F.transform("features", scale))
 
 
 def sum_vectors(partial_sums: DataFrame) -> dict[int, np.ndarray]:
@@ -89,5 +89,6 @@ def sum_vectors(partial_sums: DataFrame) -> dict[int, np.ndarray]:
     values = partial_sums.select("key", F.posexplode("vector").alias("position", "value"))
     sums = values.groupBy("key", "position").agg(F.sum("value").alias("value")).toArrow()
     sums = sums.sort_by([("key", "ascending"), ("position", "ascending")])
-    keys = sums["key"].unique().to_pylist()
-    return dict(zip(keys, np.split(sums["value"].to_numpy(), len(keys)), strict=True)) if keys else {}
+    keys, starts = np.unique(sums["key"].to_numpy(), return_index=True)
+    vectors = np.split(sums["value"].to_numpy(), starts)[1:]
+    return dict(zip(keys.tolist(), vectors, strict=True))

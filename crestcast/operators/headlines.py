@@ -3,20 +3,24 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestcast.classifiers.base import Classifier
 from crestcast.functions.arrays import evaluated_once
 from crestcast.functions.dates import utc_date
 from crestcast.functions.parsing import strict_timestamp
-from crestcast.functions.sentiment import news_item, polarity
+from crestcast.functions.sentiment import confidence, polarity
+from crestcast.operators.joins import ticker_filter
 from crestcast.operators.ranking import top_per_group
 from crestcast.sources.workspace import checkpoint
 
 STORY_KEY = ["ticker", "published_at", "headline"]
 NEWS_DAY_KEY = ["ticker", "news_date"]
 
+# A news item is a scored headline as a sample sees it. Items sort by these fields in turn.
+_ITEM = ["published_at", "label", "score"]
+
 
 def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the feeds, each with its feed's name in `feed`. Repeats stay."""
@@ -25,15 +29,12 @@ def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def keep_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The rows whose ticker is on the watchlist, matched exactly.
-
-    A watchlist may be of any size, so it is left to Spark to broadcast one that is small enough.
-    """
-    return rows.join(watchlist.select("ticker").distinct(), "ticker", "left_semi")
+    """The rows whose ticker is on the watchlist, matched exactly."""
+    return ticker_filter(watchlist)(rows)
 
 
 def flag_watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Add `watched`, which says whether the row's ticker is on the watchlist."""
+    """Add `watched` to rows that were already counted by ticker, and so have no hot key."""
     listed = watchlist.select("ticker", F.lit(True).alias("watched")).distinct()
     return rows.join(listed, "ticker", "left").fillna(False, ["watched"])
 
@@ -109,13 +110,13 @@ def daily_items(headlines: DataFrame, count: int, oldest: bool = True) -> DataFr
     A list that keeps `count` items of several days can never need more of any one day, so a burst
     of headlines is cut down before the shuffle without changing any result.
     """
-    items = dated(headlines).select(*NEWS_DAY_KEY, news_item().alias("item"))
-    fields = items.select(*NEWS_DAY_KEY, "item.*")
-    names = fields.columns[len(NEWS_DAY_KEY) :]
-    order = [F.asc(name) if oldest else F.desc(name) for name in names]
-    kept = top_per_group(fields, NEWS_DAY_KEY, order, count, "item_no")
-    in_order = F.sort_array(F.collect_list(F.struct(*names)), asc=oldest)
-    return kept.groupBy(*NEWS_DAY_KEY).agg(in_order.alias("items"))
+    order = _ITEM if oldest else [F.desc(name) for name in _ITEM]
+    kept = top_per_group(_items(headlines), NEWS_DAY_KEY, order, count, "item_no")
+    # The rows are sorted already, which a window can use and an aggregation cannot.
+    by_item = Window.partitionBy(*NEWS_DAY_KEY).orderBy(*order)
+    whole_day = by_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = kept.withColumn("items", F.collect_list(F.struct(*_ITEM)).over(whole_day))
+    return listed.where("item_no = 1").select(*NEWS_DAY_KEY, "items")
 
 
 def daily_lists(headlines: DataFrame) -> DataFrame:
@@ -124,16 +125,21 @@ def daily_lists(headlines: DataFrame) -> DataFrame:
     Equal items are counted before the shuffle and spelled out again only in the result. What is
     gathered for a day is thus bounded by its seconds and the classifier's different scores.
     """
-    copies = dated(headlines).groupBy(*NEWS_DAY_KEY, news_item().alias("item")).count()
+    copies = _items(headlines).groupBy(*NEWS_DAY_KEY, *_ITEM).count()
+    run = F.struct(*_ITEM, F.col("count").cast("int").alias("copies"))
     days = copies.groupBy(*NEWS_DAY_KEY).agg(
-        F.sum("count").alias("headlines"),
-        F.sort_array(F.collect_list(F.struct("item", "count"))).alias("runs"),
+        F.sum("count").alias("headlines"), F.sort_array(F.collect_list(run)).alias("runs")
     )
 
-    def spelled_out(field: str):
-        return F.flatten(
-            F.transform("runs", lambda run: F.array_repeat(run.item[field], run["count"].cast("int")))
-        )
+    def spelled_out(field: str) -> Column:
+        return F.flatten(F.transform("runs", lambda it: F.array_repeat(it[field], it.copies)))
 
     lists = spelled_out("label").alias("labels"), spelled_out("score").alias("scores")
     return days.select(*NEWS_DAY_KEY, "headlines", *lists)
+
+
+def _items(headlines: DataFrame) -> DataFrame:
+    label, score = F.col("sentiment_label"), confidence(F.col("sentiment_score"))
+    return dated(headlines).select(
+        *NEWS_DAY_KEY, "published_at", label.alias("label"), score.alias("score")
+    )

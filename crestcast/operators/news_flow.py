@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crestcast.functions.dates import month_of
 from crestcast.functions.sentiment import CLASSES, POLARITY, class_counts
 from crestcast.operators.headlines import NEWS_DAY_KEY, dated, flag_watched, with_published_at
 from crestcast.operators.prices import DAY_KEY
@@ -18,7 +19,8 @@ _NEGLIGIBLE_WEIGHT = 1e-12
 
 def daily_tone(headlines: DataFrame) -> DataFrame:
     """Class counts, `tone` and `mean_score` per day, for each ticker and for the whole market."""
-    days = dated(headlines).groupBy(*NEWS_DAY_KEY).agg(
+    by_day = dated(headlines).groupBy(*NEWS_DAY_KEY)
+    days = by_day.agg(
         *class_counts(),
         F.sum("sentiment_score").alias("score_sum"),
         F.count("sentiment_score").alias("scores"),
@@ -109,18 +111,20 @@ def reach(news: DataFrame) -> DataFrame:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_agg(hashed, _SKETCH_BITS)
 
-    def and_all(name: str) -> Column:
-        return F.explode(F.array(name, F.lit("all")))
+    def estimate(name: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
 
-    month = F.substring(F.col("news_date").cast("string"), 1, len("yyyy-MM")).alias("news_month")
-    months = dated(with_published_at(news)).groupBy("feed", month).agg(
-        F.count("*").alias("row_count"), sketch("headline").alias("texts"), sketch("ticker").alias("tickers")
-    )
-    levels = months.withColumn("feed", and_all("feed")).withColumn("news_month", and_all("news_month"))
-    return levels.groupBy("feed", "news_month").agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("texts", "tickers")),
+    group = ["feed", "news_month"]
+    rows = dated(with_published_at(news)).withColumn("news_month", month_of(F.col("news_date")))
+    cells = rows.groupBy(*group).agg(
+        F.count("*").alias("row_count"),
+        sketch("headline").alias("texts"),
+        sketch("ticker").alias("tickers"),
     )
+    for name in group:
+        cells = cells.withColumn(name, F.explode(F.array(name, F.lit("all"))))
+    row_count = F.sum("row_count").alias("row_count")
+    return cells.groupBy(*group).agg(row_count, estimate("texts"), estimate("tickers"))
 
 
 def dominant_tickers(news: DataFrame, watchlist: DataFrame, percent: float = 1) -> DataFrame:
@@ -133,5 +137,7 @@ def dominant_tickers(news: DataFrame, watchlist: DataFrame, percent: float = 1)
         F.count("*").alias("headlines")
     )
     years = counts.groupBy("news_year").agg(F.sum("headlines").alias("in_year"))
-    dominant = counts.join(years, "news_year").where(F.col("headlines") * 100 >= F.col("in_year") * percent)
+    # There is one total per calendar year.
+    shares = counts.join(F.broadcast(years), "news_year")
+    dominant = shares.where(F.col("headlines") * 100 >= F.col("in_year") * percent)
     return flag_watched(dominant, watchlist).select("news_year", "ticker", "headlines", "watched")

@@ -33,8 +33,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], number: str) -> tuple[Dat
     """
     positions = {"range_no": F.spark_partition_id(), number: F.monotonically_increasing_id()}
     ranged = checkpoint(rows.orderBy(*order).withColumns(positions))
-    extents = ranged.groupBy("range_no").agg(F.min(number).alias("base"), F.count("*").alias("size"))
-    ranges = sorted(extents.collect())
+    by_range = ranged.groupBy("range_no")
+    ranges = sorted(by_range.agg(F.min(number).alias("base"), F.count("*").alias("size")).collect())
     starts = [0, *itertools.accumulate(extent.size for extent in ranges)]
     shifts = small_table(
         rows.sparkSession,
@@ -59,10 +59,11 @@ def percentiles(
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The `median` of a column of positive numbers per group, for groups of any size.
+    """The `median` of a column of positive numbers, for a few groups of any size.
 
     Spark's `median` holds a whole group in memory. This closes in on the two middle values with
-    ever finer histograms instead, reading `rows` three times, so give it stored rows.
+    ever finer histograms instead, broadcasting two buckets per group from one pass to the next.
+    It reads the rows three times, so give it stored ones.
     """
     coarse, fine = (F.floor(F.log(value) * resolution) for resolution in _MEDIAN_RESOLUTIONS)
     levels = {"coarse": coarse, "fine": fine, "exact": F.col(value)}
@@ -71,15 +72,18 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     size = F.sum("count").over(Window.partitionBy(*group))
     middle_ranks = F.array(F.floor((F.col("size") + 1) / 2), F.floor(F.col("size") / 2) + 1)
     counts = bucketed.groupBy(*group, "coarse").count().withColumn("size", size)
-    sought = _bucket_at_rank(counts.select("*", F.posexplode(middle_ranks).alias("side", "rank")), group, "coarse")
+    counts = counts.select("*", F.posexplode(middle_ranks).alias("side", "rank"))
     for outer, inner in itertools.pairwise(levels):
+        sought = F.broadcast(_bucket_at_rank(counts, group, outer))
         inside = bucketed.join(sought, [*group, outer])
-        sought = _bucket_at_rank(inside.groupBy(*group, "side", "rank", inner).count(), group, inner)
-    return sought.groupBy(*group).agg(F.avg("exact").alias("median"))
+        counts = inside.groupBy(*group, "side", "rank", inner).count()
+    middles = _bucket_at_rank(counts, group, "exact")
+    return middles.groupBy(*group).agg(F.avg("exact").alias("median"))
 
 
 def _bucket_at_rank(counts: DataFrame, group: Sequence[str], bucket: str) -> DataFrame:
     """The bucket that holds each side's `rank`, and the rank that is sought within it."""
-    before = F.sum("count").over(Window.partitionBy(*group, "side").orderBy(bucket)) - F.col("count")
-    within = counts.withColumn("rank", F.col("rank") - before)
-    return within.where(F.col("rank").between(1, F.col("count"))).select(*group, "side", "rank", bucket)
+    through_here = F.sum("count").over(Window.partitionBy(*group, "side").orderBy(bucket))
+    within = counts.withColumn("rank", F.col("rank") - (through_here - F.col("count")))
+    holding = within.where(F.col("rank").between(1, F.col("count")))
+    return holding.select(*group, "side", "rank", bucket)

@@ -70,7 +70,8 @@ def hit_rates(headlines: DataFrame, daily: DataFrame, source: str = "publisher")
     calls = F.col("bullish") + F.col("bearish")
     move = F.col("after.high") - F.col("before.high")
     hits = F.when(move > 0, F.col("bullish")).when(move < 0, F.col("bearish")).otherwise(0)
-    judged = with_nearest_sessions(days.where(calls > 0), daily, "news_date").where(move.isNotNull())
+    priced = with_nearest_sessions(days.where(calls > 0), daily, "news_date")
+    judged = priced.where(move.isNotNull())
     totals = judged.groupBy(source).agg(F.sum(calls).alias("calls"), F.sum(hits).alias("hits"))
     return totals.withColumn("hit_rate", F.col("hits") / F.col("calls"))
 
@@ -78,7 +79,7 @@ def hit_rates(headlines: DataFrame, daily: DataFrame, source: str = "publisher")
 def lagged_correlations(
     headlines: DataFrame, daily: DataFrame, lags: Sequence[int] = range(6), min_pairs: int = 3
 ) -> DataFrame:
-    """Per ticker and lag, the correlation of a day's tone with the move of the high `lag_days` later."""
+    """Per ticker, the correlation of a day's tone with the move of the high `lag_days` later."""
     move = F.col("high") / F.lag("high").over(by_date()) - 1
     moves = trading_days(daily).select(*DAY_KEY, move.alias("move")).dropna(subset="move")
     lagged = daily_net(headlines).withColumn("lag_days", F.explode(F.lit(list(lags))))

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from crestcast.classifiers.base import Classifier
 from crestcast.functions.dates import utc_date
+from crestcast.models.inference import forecast_next
 from crestcast.models.network import Network
+from crestcast.models.store import find_network
+from crestcast.operators.prices import daily_highs
 from crestcast.plans import jobs
 from crestcast.plans.stages import Stage, run_stages
 from crestcast.settings import DEFAULT_SCHEDULE, DEFAULT_SPEC, SampleSpec, Schedule
@@ -17,7 +20,11 @@ from crestcast.sources.parquet import read_table
 from crestcast.sources.price_csv import read_price_files
 from crestcast.sources.tables import small_table
 
-HEADLINES, WINDOWS, SAMPLES, MODEL = "scored_headlines", "price_windows", "training_samples", "model"
+# The stages, and the folders that they write.
+HEADLINES = "scored_headlines"
+WINDOWS = "price_windows"
+SAMPLES = "training_samples"
+MODEL = "model"
 
 
 def run_forecast(
@@ -61,6 +68,15 @@ def run_forecast(
     return read_table(spark, f"{output}/{MODEL}/report").drop("predictions").select(*counts, "*")
 
 
+def forecast_from_run(spark: SparkSession, output: str, price_files: Paths) -> DataFrame:
+    """Each ticker's next high, by the model and the scored headlines of a finished run."""
+    model = read_table(spark, f"{output}/{MODEL}/weights")
+    spec = SampleSpec(**model.select("sample_spec.*").first().asDict())
+    daily = daily_highs(read_price_files(spark, price_files))
+    headlines = read_table(spark, f"{output}/{HEADLINES}")
+    return forecast_next(daily, headlines, find_network(model, "trained"), spec)
+
+
 def sample_stages(
     news: DataFrame,
     prices: DataFrame,

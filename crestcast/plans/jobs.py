@@ -1,6 +1,7 @@
 """The jobs of a forecast run. Each stores its result in place of the earlier one."""
 
 import logging
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def news_job(news: DataFrame, watchlist: DataFrame, classifier: Classifier, path
 
 
 def price_job(prices: DataFrame, path: str, spec: SampleSpec = DEFAULT_SPEC) -> DataFrame:
-    """Store the labelled windows of price rows that have `ticker`, `price_date` and `high_price`."""
+    """Store the labelled windows of price rows with `ticker`, `price_date` and `high_price`."""
     return write_table(labelled_windows(daily_highs(prices), spec), path)
 
 
@@ -81,14 +82,14 @@ def model_job(
     """
     samples = read_table(spark, samples_path)
     features = random_split(assemble(samples, spec), seed=schedule.seed)
-    start = start or Network.random(spec.width, seed=schedule.seed)
-    network = train(side(features, "train"), start, schedule)
-    save_network(spark, network, f"{folder}/weights")
+    training = side(features, "train")
+    network = train(training, start or Network.random(spec.width, seed=schedule.seed), schedule)
+    save_network(spark, network, f"{folder}/weights", sample_spec=asdict(spec))
 
     tested = checkpoint(predict(side(features, "test"), network))
     write_table(as_series(tested), f"{folder}/series")
 
-    trained_on = side(features, "train").select(*SAMPLE_KEY, "split", F.col("label").alias("actual"))
+    trained_on = training.select(*SAMPLE_KEY, "split", F.col("label").alias("actual"))
     outcomes = trained_on.unionByName(tested, allowMissingColumns=True)
     report = write_table(_report(outcomes), f"{folder}/report")
     log.info("model job: %s", report.first().asDict())

@@ -3,12 +3,15 @@
 Each job writes only the rows that change, in one commit, and changes nothing when run again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.classifiers.base import Classifier
 from crestcast.functions.parsing import finite
 from crestcast.operators.headlines import STORY_KEY, watched_stories, with_sentiment
+from crestcast.operators.joins import ticker_filter
 from crestcast.operators.prices import DAY_KEY, parse_prices
 from crestcast.operators.samples import SAMPLE_KEY, build_samples
 from crestcast.settings import DEFAULT_SPEC, SampleSpec
@@ -25,11 +28,17 @@ _SAMPLE_CONTENT = ["stock_highs_30d", "target_price_7d", "news_sentiment_5d", "n
 def store_prices(daily: DataFrame, folder: str) -> VersionedTable:
     """Start a price store from daily highs. No row of it comes from an update yet."""
     store = VersionedTable(daily.sparkSession, folder, DAY_KEY)
-    origin = {"update_id": "bigint", "received_at": "timestamp_ltz"}
-    store.replace(daily.withColumns({name: F.lit(None).cast(kind) for name, kind in origin.items()}))
+    nothing = F.lit(None)
+    no_update = {"update_id": nothing.cast("bigint"), "received_at": nothing.cast("timestamp_ltz")}
+    store.replace(daily.withColumns(no_update))
     return store
 
 
+def stored_highs(store: VersionedTable) -> DataFrame:
+    """The daily highs in a price store."""
+    return store.read().select(*DAY_KEY, "high")
+
+
 def winning_updates(updates: DataFrame) -> DataFrame:
     """Per ticker and valid date, the latest of the raw updates and how many `versions` there are.
 
@@ -52,14 +61,10 @@ def merge_prices(store: VersionedTable, updates: DataFrame, tag: str = "") -> No
     store.commit(contested.where(wins).select(*held.columns), tag=tag)
 
 
-def updated_tickers(updates: DataFrame) -> DataFrame:
-    """The tickers that have an update with a valid date."""
-    return parse_prices(updates).dropna(subset="price_date").select("ticker").distinct()
-
-
-def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows of those tickers."""
-    return rows.join(tickers, "ticker", "left_semi")
+def updated_only(updates: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of the tickers that have an update with a valid date."""
+    valid = parse_prices(updates).dropna(subset="price_date")
+    return ticker_filter(checkpoint(valid.select("ticker").distinct()))
 
 
 def refresh_samples(
@@ -75,17 +80,16 @@ def refresh_samples(
     earlier prices, so a refresh that stopped between its two commits is completed by the next.
     """
     merge_prices(prices, updates)
-    tickers = updated_tickers(updates)
-    daily = of_tickers(prices.read().select(*DAY_KEY, "high"), tickers)
-    rebuilt = build_samples(daily, of_tickers(headlines, tickers), spec)
-    changes = checkpoint(sample_changes(of_tickers(samples.read(), tickers), rebuilt))
+    updated = updated_only(updates)
+    rebuilt = build_samples(updated(stored_highs(prices)), updated(headlines), spec)
+    changes = checkpoint(sample_changes(updated(samples.read()), rebuilt))
     is_gone = F.col("change_kind") == "delete"
     samples.commit(changes.where(~is_gone).drop("change_kind"), deleted=changes.where(is_gone))
     return changes
 
 
 def sample_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The samples that differ, with a `change_kind`: `insert`, `update`, or `delete` (old values)."""
+    """The samples that differ, with their `change_kind`. A `delete` shows the old values."""
     values = [name for name in new.columns if name not in SAMPLE_KEY]
     before = old.select(*SAMPLE_KEY, F.struct(*values).alias("old"))
     after = new.select(*SAMPLE_KEY, F.struct(*values).alias("new"))

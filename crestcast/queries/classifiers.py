@@ -29,7 +29,8 @@ def score_sentiment_pretrained(
         raise ValueError(f"name the folder of an exported model, or set {MODEL_SETTING}")
     stories = Dataset(spark, data_dir).stories()
     classified = onnx_classifier(spark, model_folder)(stories)
-    return classified.select(*stories.columns, "sentiment.*").withColumnRenamed("score", "confidence")
+    verdicts = classified.select(*stories.columns, "sentiment.*")
+    return verdicts.withColumnRenamed("score", "confidence")
 
 
 def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

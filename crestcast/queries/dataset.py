@@ -42,12 +42,12 @@ class Dataset:
         return headlines.combine_feeds(self.feeds())
 
     def delivered_news(self) -> DataFrame:
-        """The lines of the archived headline files, which are first unpacked to the shared folder."""
+        """The lines of the archived headline files, once unpacked to the shared folder."""
         inbox = unpack_deliveries(self.table("news_files"), new_folder(self.spark, "news-files"))
         return read_deliveries(self.spark, inbox)
 
     def delivered_prices(self) -> DataFrame:
-        """The lines of the archived price files, which are first unpacked to the shared folder."""
+        """The lines of the archived price files, once unpacked to the shared folder."""
         inbox = unpack(self.table("price_files"), new_folder(self.spark, "price-files"))
         return relative_to(read_price_files(self.spark, inbox), inbox)
 
@@ -96,7 +96,7 @@ class Dataset:
         return find_network(self.table("model_weights"), name)
 
     def predictions(self, *keep: str) -> DataFrame:
-        """What the `served` network predicts for every sample, with the sample columns in `keep`."""
+        """What the `served` network predicts for every sample, with the columns in `keep`."""
         return predict(assemble(self.samples(), keep=keep), self.network("served"))
 
 

@@ -30,7 +30,7 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_regressor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Try hidden widths and learning rates, and store the network that does best on later samples."""
+    """Try hidden widths and learning rates, and store the best network on later samples."""
     features = checkpoint(Dataset(spark, data_dir).features())
     return experiments.tune(features, output_folder(spark, output))
 
@@ -40,7 +40,8 @@ def per_ticker_models(spark: SparkSession, data_dir: str, output: str | None = N
     data = Dataset(spark, data_dir)
     start, features = data.network("initial"), checkpoint(per_ticker_split(data.features()))
     fitted = per_ticker.fit_each(side(features, "train"), start)
-    return per_ticker.predict_each(features, write_table(fitted, output_folder(spark, output)), start)
+    models = write_table(fitted, output_folder(spark, output))
+    return per_ticker.predict_each(features, models, start)
 
 
 def ridge_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +54,9 @@ def ridge_baseline(spark: SparkSession, data_dir: str, output: str | None = None
     return predictions.select(*SAMPLE_KEY, "split", F.col("label").alias("actual"), "predicted")
 
 
-def direction_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def direction_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The learned chance that each window's next high is above its last one.
 
     The output, a new folder, receives the `model` and a `report` of its AUC on the test rows.
@@ -71,7 +74,9 @@ def direction_classifier(spark: SparkSession, data_dir: str, output: str | None
     return chances
 
 
-def window_shape_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def window_shape_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each trading-day window's cluster among eight typical shapes, whose centres are stored."""
     windows = trading_windows(Dataset(spark, data_dir).daily())
     shapes = checkpoint(clustering.with_shape(windows).select(*SAMPLE_KEY, "shape"))

@@ -38,7 +38,7 @@ FROM ({fields_sql("news_files")})"""
 
 
 def read_prices_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every line of the delivered price files, typed; damaged ones are also copied to the output."""
+    """Every line of the delivered price files, typed; damaged ones are copied to the output."""
     return quarantine(Dataset(spark, data_dir).delivered_prices(), output_folder(spark, output))
 
 

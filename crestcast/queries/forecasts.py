@@ -80,15 +80,15 @@ LATEST_FORECAST_SQL = next_forecast_sql(DENSE_PRICES_SQL)
 
 
 def daily_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's five watched tickers with the greatest predicted rise, and what really happened."""
+    """Each day's five watched tickers with the greatest predicted rise, and what followed."""
     data = Dataset(spark, data_dir)
     return evaluation.top_picks(keep_watched(data.predictions("stock_highs_30d"), data.watchlist()))
 
 
 DAILY_TOP_PICKS_SQL = f"""
-SELECT end_date,
-    (row_number() OVER (PARTITION BY end_date ORDER BY round(predicted / last_high, 9) DESC, ticker))
-    ::INT AS pick_no,
+SELECT end_date, (row_number() OVER (
+        PARTITION BY end_date ORDER BY round(predicted / last_high, 9) DESC, ticker
+    ))::INT AS pick_no,
     ticker, last_high, predicted / last_high AS predicted_ratio, actual / last_high AS actual_ratio
 FROM ({PREDICTED_SAMPLES_SQL})
 WHERE last_high IS NOT NULL AND ticker IN (SELECT ticker FROM watchlist) QUALIFY pick_no <= 5"""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestcast.operators.prices import DAY_KEY
 from crestcast.operators.samples import SAMPLE_KEY, build_samples
 from crestcast.plans import maintenance
 from crestcast.queries.dataset import Dataset, output_folder
@@ -45,7 +44,7 @@ def refresh_samples(spark: SparkSession, data_dir: str, output: str | None = Non
     headlines = write_table(data.headlines().drop("headline"), f"{output}/sentiment")
     prices = maintenance.store_prices(data.daily(), f"{output}/prices")
     samples = VersionedTable(spark, f"{output}/samples", SAMPLE_KEY)
-    samples.replace(build_samples(prices.read().select(*DAY_KEY, "high"), headlines))
+    samples.replace(build_samples(maintenance.stored_highs(prices), headlines))
     return maintenance.refresh_samples(samples, prices, headlines, data.table("price_updates"))
 
 

@@ -132,13 +132,15 @@ def decayed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECAYED_SENTIMENT_SQL = f"""
-WITH sums AS (
-    SELECT d.ticker, price_date,
-        sum(sentiment_score * 0.5 ^ ((price_date - news_date) / 5) * (sentiment_label = 1)::INT) good,
-        sum(sentiment_score * 0.5 ^ ((price_date - news_date) / 5) * (sentiment_label = -1)::INT) bad
+WITH weights AS (
+    SELECT d.ticker, price_date, sentiment_label,
+        sentiment_score * 0.5 ^ ((price_date - news_date) / 5) AS weight
     FROM ({DENSE_PRICES_SQL}) d
     LEFT JOIN ({DATED_ROWS_SQL}) n ON n.ticker = d.ticker AND news_date <= price_date
-    GROUP BY ALL
+), sums AS (
+    SELECT ticker, price_date, sum(weight) FILTER (sentiment_label = 1) AS good,
+        sum(weight) FILTER (sentiment_label = -1) AS bad
+    FROM weights GROUP BY ALL
 )
 SELECT ticker, price_date, CASE WHEN good >= 1e-12 THEN good ELSE 0 END AS bullish_weight,
     CASE WHEN bad >= 1e-12 THEN bad ELSE 0 END AS bearish_weight

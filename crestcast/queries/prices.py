@@ -12,7 +12,8 @@ from crestcast.sources.workspace import new_folder
 
 def date_sql(text: str) -> str:
     """SQL for the real date that a text column writes as `yyyy-MM-dd`."""
-    return f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d') THEN try_cast({text} AS DATE) END"
+    well_formed = rf"regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
 
 
 def dense_sql(rows: str) -> str:
@@ -83,7 +84,7 @@ WEEK_AHEAD_WINDOWS_SQL = windows_sql(DENSE_PRICES_SQL, length=30, horizon=7)
 
 
 def adjusted_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows of highs adjusted for splits and dividends, so that a split is not taken for a crash."""
+    """Windows of highs adjusted for splits and dividends, so a split looks like no crash."""
     adjusted = prices.adjust_for_splits(Dataset(spark, data_dir).prices())
     return windows.labelled_windows(prices.daily_highs(adjusted))
 

@@ -19,7 +19,8 @@ def samples_sql(windows: str, scored: str = SCORED_ROWS_SQL) -> str:
     """SQL for the samples of some labelled windows and scored news rows."""
     return f"""
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY end_date) AS window_no FROM ({windows})
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY end_date) AS window_no
+    FROM ({windows})
 ), lent AS (
     SELECT n.ticker, window_no + unnest(range(6)) AS window_no,
         published_at, sentiment_label AS label, coalesce(sentiment_score, 0) AS score
@@ -118,7 +119,7 @@ FROM (SELECT *, min(end_date) FILTER (late) OVER () AS cutoff FROM counted)"""
 
 
 def scaled_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The features standardised by the training side of a split by time, whose statistics are stored."""
+    """The features standardised by the stored statistics of the earlier, training samples."""
     split = splits.time_split(checkpoint(Dataset(spark, data_dir).features()))
     scaled = scaling_job(split, output_folder(spark, output))
     return scaled.select(*SAMPLE_KEY, "split", "scaled", "label")

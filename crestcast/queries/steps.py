@@ -155,7 +155,8 @@ TICKER_FROM_FILENAME_SQL = f"SELECT DISTINCT file_path, ticker FROM ({READ_PRICE
 PARSE_DATE_SQL = f"SELECT ticker, trade_date, price_date FROM ({PRICE_ROWS_SQL})"
 PROJECT_COLUMNS_SQL = f"SELECT ticker, price_date, high_price FROM ({PRICE_ROWS_SQL})"
 UNION_HISTORIES_SQL = f"""
-{PROJECT_COLUMNS_SQL} UNION ALL SELECT ticker, price_date, high_price FROM ({READ_PRICES_CSV_SQL})"""
+{PROJECT_COLUMNS_SQL}
+UNION ALL SELECT ticker, price_date, high_price FROM ({READ_PRICES_CSV_SQL})"""
 WRITE_PARQUET_SQL = f"""
 SELECT ticker, price_date, max(high_price) FILTER (isfinite(high_price)) AS high
 FROM ({PRICE_ROWS_SQL}) WHERE price_date IS NOT NULL GROUP BY ALL"""
@@ -221,16 +222,16 @@ def join_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per window, with the labels and scores of its last day that a sample has room for."""
     data = Dataset(spark, data_dir)
-    lists = {"labels": F.col("items.label"), "scores": F.col("items.score")}
-    paired = samples.with_day_items(data.windows(), data.headlines())
-    return paired.withColumns({name: F.coalesce(it, F.array()) for name, it in lists.items()}).drop("items")
+    lists = {f"{field}s": F.coalesce(f"items.{field}", F.array()) for field in ("label", "score")}
+    return samples.with_day_items(data.windows(), data.headlines()).withColumns(lists).drop("items")
 
 
 def trailing_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, one list of those labels for each of its six news days that has any."""
     data = Dataset(spark, data_dir)
     trailing = samples.with_trailing_items(samples.with_day_items(data.windows(), data.headlines()))
-    return trailing.select(*SAMPLE_KEY, F.transform("trailing", lambda day: day.label).alias("labels"))
+    labels = F.transform("trailing", lambda day: day.label)
+    return trailing.select(*SAMPLE_KEY, labels.alias("labels"))
 
 
 def flatten_news(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,9 @@ FROM (SELECT *, news_date + unnest([0, 1, 2, 3, 4]) AS span_end FROM ({DATED_ROW
 GROUP BY ticker, span_end"""
 
 
-def stream_news_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_news_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pair arriving headlines with the next day's high as soon as both are known."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
     watchlist, classifier = data.watchlist(), data.classifier()
@@ -76,8 +78,10 @@ FROM ({DATED_ROWS_SQL}) n
 JOIN ({TRADING_DAYS_SQL}) t ON t.ticker = n.ticker AND price_date = news_date + 1"""
 
 
-def stream_price_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the latest version of each daily price while updates come late, twice and out of order."""
+def stream_price_upserts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the latest version of each daily price while updates come late, twice or unordered."""
     output = output_folder(spark, output)
     updates = in_parts(Dataset(spark, data_dir).table("price_updates"))
     replay(lambda stream: prices.maintain_prices(stream, output), updates)
@@ -87,7 +91,9 @@ def stream_price_upserts(spark: SparkSession, data_dir: str, output: str | None
 STREAM_PRICE_UPSERTS_SQL = WINNING_UPDATES_SQL
 
 
-def stream_price_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_price_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Maintain the labelled price windows, revising those that a late or repeated day touches."""
     output = output_folder(spark, output)
     rows = in_parts(Dataset(spark, data_dir).table("daily_prices"))

@@ -119,7 +119,7 @@ USING (run_id, round_no)"""
 
 
 def shard_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each shard's model lay from its round's average, to find those that pull off course."""
+    """How far each shard's model lay from its round's average, to find those that stray."""
     return averaging.divergence(Dataset(spark, data_dir).table("shard_states"))
 
 

@@ -5,22 +5,37 @@ from pyspark.sql import SparkSession
 _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Split a hot ticker's share of a join even where that costs another shuffle.
+    # Split a hot key's share of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # One sample plan generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ON_A_CLUSTER = {
+    # Streams keep state for every ticker and day, which need not fit in an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+_ON_ONE_MACHINE = {
+    # Shuffled rows are narrow, so even a fraction of a megabyte is worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session on `cores` local cores, or wherever `spark-submit` points without them."""
-    chosen = dict(_EVERYWHERE)
-    if cores is not None:
-        chosen["spark.master"] = f"local[{cores}]"
-        chosen["spark.sql.shuffle.partitions"] = str(cores)
-    chosen.update(settings or {})
+    if cores is None:
+        place = _ON_A_CLUSTER
+    else:
+        size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+        place = _ON_ONE_MACHINE | size
+    chosen = _EVERYWHERE | place | (settings or {})
     return SparkSession.builder.appName("crestcast").config(map=chosen).getOrCreate()
 
 

@@ -16,7 +16,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # Joined in the JVM, since asking for each name would take minutes for a large table.
+    statuses = filesystem.listStatus(location)
+    paths = _class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -32,5 +36,9 @@ def uri_of(spark: SparkSession, path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)

@@ -16,6 +16,7 @@ from crestcast.sources import filesystem
 from crestcast.sources.parquet import create_table, is_complete, read_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_CHANGE_FIELDS = StructType().add("_deleted", "boolean").add("_version", "integer")
 
 
 class _Version(NamedTuple):
@@ -54,7 +55,7 @@ class VersionedTable:
         self._schema = snapshot.schema
         if len(current) == 1:
             return snapshot
-        schema = StructType(list(snapshot.schema)).add("_deleted", "boolean").add("_version", "integer")
+        schema = StructType([*snapshot.schema, *_CHANGE_FIELDS])
         changes = self.spark.read.schema(schema).parquet(*(version.path for version in current[1:]))
         return self._apply(snapshot, changes)
 

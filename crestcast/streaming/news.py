@@ -18,7 +18,8 @@ _SCORED_SCHEMA = (
     "sentiment_label int, sentiment_score double"
 )
 _HEADLINE_ID = ["batch", "row_no"]
-_OUTCOME = ["ticker", "published_at", "sentiment_label", "sentiment_score", "price_date", "next_high"]
+_VERDICT = ["ticker", "published_at", "sentiment_label", "sentiment_score"]
+_OUTCOME = [*_VERDICT, "price_date", "next_high"]
 
 
 def score_deliveries(
@@ -81,7 +82,7 @@ def pair_outcomes(
         arrived = scored.select(
             F.lit(tag).alias("batch"),
             F.monotonically_increasing_id().alias("row_no"),
-            *_OUTCOME[:4],
+            *_VERDICT,
             F.date_add("news_date", 1).alias("price_date"),
         )
         waiting.commit(arrived, tag=tag)

@@ -9,7 +9,6 @@ from crestcast.models.network import Network
 from crestcast.operators.prices import DAY_KEY, daily_highs, parse_prices
 from crestcast.operators.windows import labelled_windows
 from crestcast.plans import maintenance
-from crestcast.plans.maintenance import of_tickers
 from crestcast.settings import DEFAULT_SPEC, SampleSpec
 from crestcast.sources.versioned import VersionedTable
 from crestcast.sources.workspace import checkpoint
@@ -19,7 +18,8 @@ from crestcast.streaming import runner
 def maintain_prices(updates: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the latest version of each day in `price_table`, however the updates arrive."""
     winners = maintenance.winning_updates(updates.dropDuplicates(["update_id"]))
-    return runner.upsert_each_batch(winners, price_table(updates.sparkSession, folder), folder, every)
+    table = price_table(updates.sparkSession, folder)
+    return runner.upsert_each_batch(winners, table, folder, every)
 
 
 def price_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -52,7 +52,8 @@ def revised_windows(daily: DataFrame, touched: DataFrame, spec: SampleSpec) -> D
     touched day extended it backwards.
     """
     marks = touched.select(*DAY_KEY, F.lit(True).alias("touched"))
-    series = of_tickers(daily, touched.select("ticker").distinct()).join(marks, DAY_KEY, "left")
+    tickers = touched.select("ticker").distinct()
+    series = daily.join(tickers, "ticker", "left_semi").join(marks, DAY_KEY, "left")
     so_far = Window.partitionBy("ticker").orderBy("price_date")
     day, start = F.col("price_date"), F.date_sub("price_date", spec.span)
     last_touched = F.max(F.when(F.col("touched"), day)).over(so_far)
@@ -84,18 +85,15 @@ def maintain_forecasts(
     spark = updates.sparkSession
     prices, forecasts = price_table(spark, folder), forecast_table(spark, folder)
 
-    def merged_highs() -> DataFrame:
-        return prices.read().select(*DAY_KEY, "high")
-
     def handle(batch: DataFrame, tag: str) -> None:
         maintenance.merge_prices(prices, batch, tag)
-        tickers = maintenance.updated_tickers(batch)
-        highs, news = of_tickers(merged_highs(), tickers), of_tickers(headlines, tickers)
-        forecasts.commit(forecast_next(highs, news, network, spec), tag=tag)
+        updated = maintenance.updated_only(batch)
+        highs = updated(maintenance.stored_highs(prices))
+        forecasts.commit(forecast_next(highs, updated(headlines), network, spec), tag=tag)
 
     if not forecasts.exists():
         prices = maintenance.store_prices(daily, prices.folder)
-        forecasts.replace(forecast_next(merged_highs(), headlines, network, spec))
+        forecasts.replace(forecast_next(maintenance.stored_highs(prices), headlines, network, spec))
     return runner.for_each_batch(updates, handle, folder, every)
 
 

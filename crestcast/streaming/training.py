@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crestcast.models.network import Network
 from crestcast.models.shards import packed
 from crestcast.models.store import load_network, save_network
-from crestcast.models.training import Trial, run_round
+from crestcast.models.training import ShardFit, Trial, run_round
 from crestcast.operators.splits import day_shards
 from crestcast.settings import DEFAULT_SCHEDULE, Schedule
 from crestcast.sources import filesystem
@@ -30,10 +30,14 @@ class QuarterlyTrainer:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, start: Network, schedule: Schedule = DEFAULT_SCHEDULE
+        self,
+        spark: SparkSession,
+        folder: str,
+        start: Network,
+        schedule: Schedule = DEFAULT_SCHEDULE,
     ) -> None:
         if not schedule.steps:
-            raise ValueError("a quarter's errors are measured in its first step; steps must not be 0")
+            raise ValueError("steps must be at least 1, as the first one measures the errors")
         self.spark = spark
         self.folder = folder
         self.start = start
@@ -71,25 +75,29 @@ class QuarterlyTrainer:
         if not quarters:
             return
         count = self.schedule.shards
-        first_shards = {quarter: at * count for at, quarter in enumerate(quarters)}
-        offsets = small_table(self.spark, first_shards.items(), "quarter_start date, first_shard int")
+        firsts = {quarter: at * count for at, quarter in enumerate(quarters)}
+        offsets = small_table(self.spark, firsts.items(), "quarter_start date, first_shard int")
         rows = self._arrived.read().where(F.col("quarter_start") >= quarters[0])
         rows = day_shards(rows, count).join(F.broadcast(offsets), "quarter_start")
-        trials = [Trial(self.network(), self.schedule.learning_rate)]
-        with packed(rows.withColumn("shard_no", F.col("first_shard") + F.col("shard_no"))) as shards:
-            for quarter, first in first_shards.items():
+        rows = rows.withColumn("shard_no", F.col("first_shard") + F.col("shard_no"))
+        trial = Trial(self.network(), self.schedule.learning_rate)
+        with packed(rows) as shards:
+            for quarter, first in firsts.items():
                 own = shards.only(range(first, first + count))
-                trials, fits = run_round(own, trials, self.schedule.steps)
-                samples = sum(fit.samples for fit in fits)
-                save_network(
-                    self.spark,
-                    trials[0].network,
-                    self._path(quarter),
-                    quarter_start=quarter,
-                    samples=F.lit(samples).cast("bigint"),
-                    mse=sum(fit.samples * fit.mse[0] for fit in fits) / samples,
-                    mae=sum(fit.samples * fit.mae[0] for fit in fits) / samples,
-                )
+                [trial], fits = run_round(own, [trial], self.schedule.steps)
+                self._store(quarter, trial.network, fits)
+
+    def _store(self, quarter: dt.date, network: Network, fits: list[ShardFit]) -> None:
+        samples = sum(fit.samples for fit in fits)
+        save_network(
+            self.spark,
+            network,
+            self._path(quarter),
+            quarter_start=quarter,
+            samples=samples,
+            mse=sum(fit.samples * fit.mse[0] for fit in fits) / samples,
+            mae=sum(fit.samples * fit.mae[0] for fit in fits) / samples,
+        )
 
     def _waiting_quarters(self) -> list[dt.date]:
         if not self._arrived.exists():

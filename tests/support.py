@@ -5,9 +5,9 @@ import math
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from crestcast.sources.tables import SCHEMAS
+from crestcast.sources.tables import SCHEMAS, small_table
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -46,6 +46,34 @@ def day(number: int) -> dt.date:
     return dt.date(2024, 1, 1) + dt.timedelta(days=number - 1)
 
 
+def at(number: int, hour: int = 12) -> dt.datetime:
+    """That hour in UTC of `day(number)`."""
+    return dt.datetime.combine(day(number), dt.time(hour), dt.UTC)
+
+
+def daily_table(spark: SparkSession, **series: dict[int, float | None]) -> DataFrame:
+    """Daily highs, from each ticker's highs by day number."""
+    rows = [(name, day(n), high) for name, highs in series.items() for n, high in highs.items()]
+    return small_table(spark, rows, "ticker string, price_date date, high double")
+
+
+def headline_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Scored headlines without their text."""
+    schema = "ticker string, published_at timestamp, sentiment_label int, sentiment_score double"
+    return small_table(spark, rows, schema)
+
+
+def price_row(ticker: str, number: int, high: float | None) -> tuple:
+    """A raw price row with nothing but its high."""
+    return (f"p/{ticker}.csv", day(number).isoformat(), None, high, None, None, None, None)
+
+
+def final_plan(table: DataFrame) -> str:
+    """The physical plan that adaptive execution ends up running."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         pairs = zip(left, right, strict=False)
