@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from crestcast.operators.joins import look_up
+from crestcast.operators.joins import salted_join
+from crestcast.sources.workspace import checkpoint
 
 # A classifier takes rows with a `headline` and returns them with one more column, `sentiment`:
 # a struct of the `label` (bearish, neutral or bullish) and its `score`, null for a null headline.
@@ -14,13 +15,15 @@ Classifier = Callable[[DataFrame], DataFrame]
 def once_per_text(classifier: Classifier) -> Classifier:
     """Have a costly classifier see each different headline once, at the price of a shuffle.
 
-    Copies collapse on the map side, and adaptive execution splits the join for a text that has
-    very many of them. A stream is classified as it comes.
+    Copies collapse on the map side, and a text with very many of them is salted when its verdict
+    is joined back. A stream is classified as it comes.
     """
 
     def classify(rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
             return classifier(rows)
-        return look_up(rows, classifier(rows.select("headline").distinct()), ["headline"])
+        rows = checkpoint(rows)
+        verdicts = classifier(rows.select("headline").distinct())
+        return salted_join(rows, verdicts, ["headline"], "left")
 
     return classify

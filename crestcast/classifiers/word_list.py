@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crestcast.classifiers.base import Classifier
 from crestcast.functions.sentiment import class_of
-from crestcast.operators.joins import look_up
+from crestcast.operators.joins import salted_join
 
 MAX_SHIPPED_TERMS = 50_000
 
@@ -63,4 +63,4 @@ def _net_by_join(rows: DataFrame, terms: DataFrame) -> DataFrame:
     words = rows.select("headline").distinct().select("headline", word.alias("word"))
     weighted = words.join(terms, F.lower("word") == F.col("term"))
     nets = weighted.groupBy("headline").agg(F.sum("weight").alias("net"))
-    return look_up(rows, nets, ["headline"]).fillna(0, ["net"])
+    return salted_join(rows, nets, ["headline"], "left").fillna(0, ["net"])

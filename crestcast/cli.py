@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crestcast").setLevel(logging.DEBUG if options.verbose else logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options.local)
+    spark = SparkSession.getActiveSession() or build_session(options.local, dict(options.conf))
     result = options.action(spark, options)
     if options.save:
         result = write_table(result, options.save)
@@ -78,9 +78,17 @@ def _classifier(spark: SparkSession, options: argparse.Namespace) -> Classifier:
     return word_list_classifier(read_table(spark, options.word_list))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a Spark setting like NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    common.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     common.add_argument("--save", metavar="FOLDER", help="store the result as Parquet")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     common.add_argument("--verbose", action="store_true", help="log the losses of every shard")

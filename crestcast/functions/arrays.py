@@ -1,6 +1,6 @@
 """Expressions over array columns."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +30,21 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def doubles(values: Iterable[float]) -> Column:
-    """A literal array of doubles, handed to the JVM in one call instead of one per value."""
-    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+def rescaled(name: str, centres: Sequence[float], units: Sequence[float]) -> Column:
+    """Each value of the named array, less its centre and over its unit; 0 where the unit is 0.
+
+    Like `dot`, this spells out every position, which Spark compiles; it would interpret a lambda.
+    """
+    values = (
+        f"(`{name}`[{at}] - {_double(centre)}) / {_double(unit)}" if unit else _double(0)
+        for at, (centre, unit) in enumerate(zip(centres, units, strict=True))
+    )
+    return F.expr(f"array({', '.join(values)})")
+
+
+def dot(name: str, factors: Sequence[float]) -> Column:
+    """The sum of the named array's values, each times its factor."""
+    return F.expr(" + ".join(f"`{name}`[{at}] * {_double(it)}" for at, it in enumerate(factors)))
 
 
 def evaluated_once(costly: Column) -> Column:
@@ -42,3 +54,7 @@ def evaluated_once(costly: Column) -> Column:
     that it infers from joins. It does not look through a generator.
     """
     return F.explode(F.array(costly))
+
+
+def _double(value: float) -> str:
+    return f"double('{float(value)!r}')"

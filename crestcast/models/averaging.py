@@ -13,28 +13,18 @@ STATE_KEY = [*ROUND_KEY, "shard_no"]
 
 _DEFAULT_SIZE = weight_count(DEFAULT_SPEC.width, HIDDEN_WIDTH)
 
-# Shards of a training round that are added up in the same task before their sums are shuffled.
-_SHARDS_PER_TASK = 64
-
-
-def distinct_states(states: DataFrame, size: int = _DEFAULT_SIZE) -> DataFrame:
-    """Each state once, with `weights` null unless they are exactly `size` finite values."""
-    weights = F.col("weights")
-    usable = (
-        (F.array_size(weights) == size)
-        # `array_contains` gives null rather than false when the array holds a null.
-        & ~F.array_contains(weights, F.lit(float("-inf")).cast("float"))
-        & (F.array_max(weights) < float("inf"))
-    )
-    checked = states.select(*STATE_KEY, F.when(usable, weights).alias("weights"))
-    neighbours = F.floor(F.col("shard_no") / _SHARDS_PER_TASK)
-    width = shuffle_width(states.sparkSession)
-    return checked.dropDuplicates(STATE_KEY).repartition(width, *ROUND_KEY, neighbours)
+# A training round's states travel in lots. A lot is added up within one task, and a round with
+# very many shards is still spread over many.
+_LOT_KEY = [*ROUND_KEY, "lot_no"]
+_SHARDS_PER_LOT = 64
 
 
 def average_states(states: DataFrame, size: int = _DEFAULT_SIZE) -> DataFrame:
-    """Per run and round, the usable `shards`, the `rejected` ones and the mean of the former."""
-    return _average(distinct_states(states, size))
+    """Per run and round, the usable `shards`, the `rejected` ones and the mean of the former.
+
+    A state is usable if it has exactly `size` finite weights. Repeated rows count once.
+    """
+    return _average(_distinct_in_lots(states, size))
 
 
 def failed_rounds(averages: DataFrame) -> DataFrame:
@@ -45,10 +35,11 @@ def failed_rounds(averages: DataFrame) -> DataFrame:
 
 def divergence(states: DataFrame, size: int = _DEFAULT_SIZE) -> DataFrame:
     """Each usable state's Euclidean `distance` from its round's mean, and its widest gap."""
-    usable = distinct_states(states, size)
-    means = _average(usable).select(*ROUND_KEY, F.col("weights").alias("mean"))
-    gaps = F.zip_with("weights", "mean", lambda own, mean: F.abs(own - mean))
-    compared = usable.join(means, ROUND_KEY).select(*STATE_KEY, evaluated_once(gaps).alias("gaps"))
+    distinct = _distinct_in_lots(states, size)
+    means = _average(distinct).select(*ROUND_KEY, F.col("weights").alias("mean"))
+    mean_per_lot = means.join(_with_lot(states).select(*_LOT_KEY).distinct(), ROUND_KEY)
+    gaps = evaluated_once(F.zip_with("weights", "mean", lambda own, mean: F.abs(own - mean)))
+    compared = distinct.join(mean_per_lot, _LOT_KEY).select(*STATE_KEY, gaps.alias("gaps"))
     return compared.where(F.col("gaps").isNotNull()).select(
         *STATE_KEY,
         F.sqrt(total(F.transform("gaps", lambda gap: gap * gap))).alias("distance"),
@@ -56,6 +47,24 @@ def divergence(states: DataFrame, size: int = _DEFAULT_SIZE) -> DataFrame:
     )
 
 
+def _distinct_in_lots(states: DataFrame, size: int) -> DataFrame:
+    """Each state once, with `weights` null unless they are usable."""
+    weights = F.col("weights")
+    usable = (
+        (F.array_size(weights) == size)
+        # `array_contains` gives null rather than false when the array holds a null.
+        & ~F.array_contains(weights, F.lit(float("-inf")).cast("float"))
+        & (F.array_max(weights) < float("inf"))
+    )
+    checked = states.select(*STATE_KEY, F.when(usable, weights).alias("weights"))
+    distinct = _with_lot(checked.dropDuplicates(STATE_KEY))
+    return distinct.repartition(shuffle_width(states.sparkSession), *_LOT_KEY)
+
+
+def _with_lot(states: DataFrame) -> DataFrame:
+    return states.withColumn("lot_no", F.floor(F.col("shard_no") / _SHARDS_PER_LOT))
+
+
 def _average(distinct: DataFrame) -> DataFrame:
     """A rejected state is one row without a position here, so one aggregation also counts those."""
     values = distinct.select(*ROUND_KEY, F.posexplode_outer("weights").alias("position", "weight"))

@@ -86,7 +86,10 @@ def starting_centres(shapes: DataFrame, count: int, rows: int, seed: int = SEED)
 
     They are drawn by k-means++ (Arthur and Vassilvitskii, 2007) and improved on those same rows.
     """
-    picked = shapes.select(draw("centres", seed, *SAMPLE_KEY).alias("draw"), "shape")
+    # Thinning first keeps every task from sending its own `rows` rows to the final sort.
+    one_in = max(1, shapes.count() // (2 * rows))
+    drawn = shapes.select(draw("centres", seed, *SAMPLE_KEY).alias("draw"), "shape")
+    picked = drawn.where(F.col("draw") % one_in == 0)
     sample = picked.orderBy("draw").limit(rows).toArrow()["shape"]
     if not len(sample):
         return np.empty((0, 0))

@@ -82,23 +82,45 @@ def against_last_high(predictions: DataFrame) -> DataFrame:
     )
 
 
-def top_picks(predictions: DataFrame, count: int = 5) -> DataFrame:
-    """Each day's tickers with the greatest predicted rise over their last high.
-
-    Ratios are ranked at nine decimals, so that rounding noise does not decide between equals.
-    """
-    ratios = with_last_high(predictions).select(
+def rise_ratios(predictions: DataFrame) -> DataFrame:
+    """The predicted and the actual high as ratios to the `last_high`, where there is one."""
+    return with_last_high(predictions).select(
         "end_date",
         "ticker",
         "last_high",
         (F.col("predicted") / F.col("last_high")).alias("predicted_ratio"),
         (F.col("actual") / F.col("last_high")).alias("actual_ratio"),
     )
+
+
+def top_picks(ratios: DataFrame, count: int = 5) -> DataFrame:
+    """Of the `rise_ratios`, each day's tickers with the greatest predicted rise.
+
+    Ratios are ranked at nine decimals, so that rounding noise does not decide between equals.
+    """
     order = [F.round("predicted_ratio", 9).desc(), "ticker"]
     picks = top_per_group(ratios, ["end_date"], order, count, "pick_no")
     return picks.select("end_date", "pick_no", *ratios.columns[1:])
 
 
+def backtest(ratios: DataFrame, count: int = 5) -> DataFrame:
+    """Per month, the mean daily rise of the top picks and of all tickers they were picked from.
+
+    Only `days` with more tickers than picks count, and `days_ahead` are those on which the picks
+    did better. The `rise_ratios` are read twice.
+    """
+    mean = F.avg("actual_ratio")
+    picked = top_picks(ratios, count).groupBy("end_date").agg(mean.alias("pick_ratio"))
+    field = ratios.groupBy("end_date").agg(mean.alias("field_ratio"), F.count("*").alias("tickers"))
+    days = picked.join(field.where(F.col("tickers") > count), "end_date")
+    return days.groupBy(month_of(F.col("end_date")).alias("pick_month")).agg(
+        F.count("*").alias("days"),
+        F.count_if(F.col("pick_ratio") > F.col("field_ratio")).alias("days_ahead"),
+        F.avg("pick_ratio").alias("pick_ratio"),
+        F.avg("field_ratio").alias("field_ratio"),
+    )
+
+
 def largest_errors(predictions: DataFrame, count: int = 5) -> DataFrame:
     """Each ticker's worst forecasts, with the number of `zero_days` in their windows."""
     errors = predictions.select(

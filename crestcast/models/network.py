@@ -1,5 +1,6 @@
 """The regressor's arithmetic on one block of rows, as it runs inside a task."""
 
+import itertools
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -72,8 +73,9 @@ class Network:
     def layers(self) -> tuple[np.ndarray, ...]:
         """W1, b1, W2, b2, W3 and b3, as views of `weights`."""
         units = self.hidden
-        ends = np.cumsum([units * self.inputs, units, units * units, units, units])
-        w1, b1, w2, b2, w3, b3 = np.split(self.weights, ends)
+        sizes = [units * self.inputs, units, units * units, units, units, 1]
+        bounds = itertools.pairwise(itertools.accumulate(sizes, initial=0))
+        w1, b1, w2, b2, w3, b3 = (self.weights[start:end] for start, end in bounds)
         return w1.reshape(units, self.inputs), b1, w2.reshape(units, units), b2, w3, b3
 
     def readout(self) -> tuple[np.ndarray, float]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.functions.arrays import doubles, total
+from crestcast.functions.arrays import dot
 from crestcast.functions.vectors import to_matrix, to_vectors
 from crestcast.operators.features import sum_vectors
 from crestcast.settings import DEFAULT_SPEC
@@ -47,5 +47,4 @@ def predict_ridge(rows: DataFrame, model: DataFrame) -> DataFrame:
     fitted = model.first()
     if fitted is None:
         return rows.withColumn("predicted", F.lit(None).cast("double"))
-    terms = F.zip_with("scaled", doubles(fitted.coefficients), lambda value, slope: value * slope)
-    return rows.withColumn("predicted", total(terms) + fitted.intercept)
+    return rows.withColumn("predicted", dot("scaled", fitted.coefficients) + fitted.intercept)

@@ -20,10 +20,16 @@ from crestcast.settings import SEED
 from crestcast.sources.tables import small_table
 from crestcast.sources.workspace import checkpoint
 
-# About 85 MB of 52 features and a label. No task holds more than a block or two at a time.
+# The most samples in one block: about 85 MB of 52 features and a label.
 BLOCK_ROWS = 200_000
 
-_BLOCK_SCHEMA = "shard_no int, features binary, labels binary, days binary"
+# Once shards must be split, their blocks are this much smaller, as small ones reach Python faster.
+_SPLIT_FINENESS = 8
+_FULL_BLOCKS_PER_TASK = 4
+
+# Features are mostly zeros and repeats. Moving them to Python costs more than the arithmetic does.
+_CODEC = "lz4_raw"
+_BLOCK_SCHEMA = "shard_no int, feature_bytes bigint, features binary, labels binary, days binary"
 
 
 class Block(NamedTuple):
@@ -46,17 +52,12 @@ class Block(NamedTuple):
 class Shards:
     """Blocks of samples, and the number of samples in each non-empty shard.
 
-    A shard of up to `block_rows` samples is one block; a larger one is spread over many.
+    `in_one_piece` says that every shard was small enough to be a single block.
     """
 
     blocks: DataFrame
     sizes: dict[int, int]
-    block_rows: int
-
-    @property
-    def in_one_piece(self) -> bool:
-        """Whether every shard is a single block."""
-        return all(size <= self.block_rows for size in self.sizes.values())
+    in_one_piece: bool
 
     def only(self, numbers: range) -> Self:
         """The shards with these numbers."""
@@ -74,7 +75,9 @@ def packed(features: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Shards
     """
     spark = features.sparkSession
     sizes = dict(sorted(features.groupBy("shard_no").count().collect()))
-    pieces = [math.ceil(size / block_rows) for size in sizes.values()]
+    in_one_piece = all(size <= block_rows for size in sizes.values())
+    piece_rows = block_rows if in_one_piece else block_rows / _SPLIT_FINENESS
+    pieces = [math.ceil(size / piece_rows) for size in sizes.values()]
     layout = small_table(
         spark,
         zip(sizes, pieces, itertools.accumulate(pieces, initial=0), strict=False),
@@ -86,21 +89,22 @@ def packed(features: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Shards
     )
     # Hashing so few block numbers would leave some cores idle and others with several blocks.
     one_wave = min(sum(pieces), spark.sparkContext.defaultParallelism)
-    tasks = max(1, one_wave, math.ceil(sum(sizes.values()) / block_rows))
+    tasks = max(1, one_wave, sum(sizes.values()) // (block_rows * _FULL_BLOCKS_PER_TASK))
     grouped = placed.repartitionById(tasks, "block_no").groupBy("block_no")
     blocks = checkpoint(grouped.applyInArrow(_pack, _BLOCK_SCHEMA)).persist()
     try:
-        yield Shards(blocks, sizes, block_rows)
+        yield Shards(blocks, sizes, in_one_piece)
     finally:
         blocks.unpersist()
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """The blocks in a task's share of `Shards.blocks`, without copying them."""
+    """The blocks in a task's share of `Shards.blocks`."""
     for batch in batches:
-        for shard_no, features, labels, days in zip(*batch.columns, strict=True):
+        for shard_no, size, features, labels, days in zip(*batch.columns, strict=True):
             last_days = np.frombuffer(days.as_buffer(), "datetime64[D]")
-            matrix = np.frombuffer(features.as_buffer()).reshape(len(last_days), -1)
+            values = pa.decompress(features.as_buffer(), size.as_py(), _CODEC)
+            matrix = np.frombuffer(values).reshape(len(last_days), -1)
             yield Block(shard_no.as_py(), matrix, np.frombuffer(labels.as_buffer()), last_days)
 
 
@@ -111,7 +115,8 @@ def _pack(rows: pa.Table) -> pa.Table:
     return pa.table(
         {
             "shard_no": rows["shard_no"][:1],
-            "features": [matrix.tobytes()],
+            "feature_bytes": [matrix.nbytes],
+            "features": [pa.compress(matrix.tobytes(), _CODEC, asbytes=True)],
             "labels": [rows["label"].to_numpy().tobytes()],
             "days": [rows["end_date"].to_numpy().astype("datetime64[D]").tobytes()],
         }

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestcast.functions.arrays import doubles, padded
+from crestcast.functions.arrays import padded, rescaled
 from crestcast.functions.metrics import varies
 from crestcast.operators.ranking import percentiles
 from crestcast.operators.samples import SAMPLE_KEY
@@ -72,12 +72,39 @@ def standardise(features: DataFrame, stats: DataFrame) -> DataFrame:
     rows = sorted(stats.select("feature_no", "mean", "deviation").collect())
     if not rows:
         return features.withColumn("scaled", F.array_repeat(F.lit(0.0), F.array_size("features")))
-    means, deviations = doubles(row.mean for row in rows), doubles(row.deviation for row in rows)
+    _, means, deviations = zip(*rows, strict=True)
+    return features.withColumn("scaled", rescaled("features", means, deviations))
 
-    def scale(value: Column, at: Column) -> Column:
-        return F.when(deviations[at] > 0, (value - means[at]) / deviations[at]).otherwise(0.0)
 
-    return features.withColumn("scaled", F.transform("features", scale))
+def drift(scaled: DataFrame, bands: int = 8) -> DataFrame:
+    """Per feature, how far its `scaled` values on the `test` side stray from the `train` side.
+
+    `shift` is the difference of their means, in deviations. `instability` is the population
+    stability index over `bands` bands that are half a deviation wide; above 0.25 is usually taken
+    as a reason to retrain. A band that one side lacks counts there as half a row.
+    """
+    sides = scaled.where(F.col("split").isin("train", "test"))
+    values = sides.select("split", F.posexplode("scaled").alias("position", "value"))
+    value, is_test = F.col("value"), F.col("split") == "test"
+    band = F.width_bucket(value, F.lit(-bands / 4), F.lit(bands / 4), bands)
+    counts = values.groupBy((F.col("position") + 1).alias("feature_no"), band).agg(
+        F.count_if(~is_test).alias("train"),
+        F.count_if(is_test).alias("test"),
+        F.sum(F.when(is_test, value)).alias("test_sum"),
+    )
+    feature = Window.partitionBy("feature_no")
+    train, test = (
+        F.try_divide(F.greatest(name, F.lit(0.5)), F.sum(name).over(feature))
+        for name in ("train", "test")
+    )
+    return (
+        counts.withColumn("term", (test - train) * F.log(test / train))
+        .groupBy("feature_no")
+        .agg(
+            F.try_divide(F.sum("test_sum"), F.sum("test")).alias("shift"),
+            F.sum("term").alias("instability"),
+        )
+    )
 
 
 def sum_vectors(partial_sums: DataFrame) -> dict[int, np.ndarray]:

@@ -13,6 +13,7 @@ from crestcast.functions.parsing import strict_timestamp
 from crestcast.functions.sentiment import confidence, polarity
 from crestcast.operators.joins import ticker_filter
 from crestcast.operators.ranking import top_per_group
+from crestcast.session import shuffle_width
 from crestcast.sources.workspace import checkpoint
 
 STORY_KEY = ["ticker", "published_at", "headline"]
@@ -101,7 +102,9 @@ def in_order(headlines: DataFrame) -> DataFrame:
 def first_stories(stories: DataFrame, count: int = 1000) -> DataFrame:
     """The first stories by ticker, time and headline, nulls first, numbered in `row_no`."""
     row_no = F.row_number().over(Window.orderBy(*STORY_KEY))
-    return stories.orderBy(*STORY_KEY).limit(count).select(row_no.alias("row_no"), "*")
+    # Every partition sends its own first rows to one task, so their number must stay bounded.
+    merged = stories.coalesce(shuffle_width(stories.sparkSession))
+    return merged.orderBy(*STORY_KEY).limit(count).select(row_no.alias("row_no"), "*")
 
 
 def daily_items(headlines: DataFrame, count: int, oldest: bool = True) -> DataFrame:

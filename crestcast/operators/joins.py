@@ -1,16 +1,25 @@
-"""Joins of a large table in which one key may hold a large share of all rows."""
+"""Joins of a large table in which one key may hold a large share of all rows.
 
-from collections.abc import Callable
+Adaptive execution goes by compressed bytes, and so overlooks a key whose rows are mostly copies.
+These joins salt such keys themselves. A row's salt comes from the number of its partition: that
+spreads exact copies too, and a retried task salts as it did before.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.session import shuffle_width
+from crestcast.settings import SEED
 
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 32
+HOT_ROWS = 10_000
 
 _BYTES_PER_ROW = 32
+_TICKER_SALTS = 64
+_MAX_HOT_KEYS = 256
+_SAMPLED_ROWS_OF_A_HOT_KEY = 100
 
 
 def ticker_filter(
@@ -19,7 +28,7 @@ def ticker_filter(
     """A function that keeps the rows of a table or stream whose `ticker` is among the tickers.
 
     The tickers are measured once. Up to `max_broadcast_bytes` they are broadcast and the rows stay
-    where they are. Beyond that the join is salted, so that a hot ticker is spread over many tasks.
+    where they are. Beyond that every ticker is salted, since a stream cannot tell which are hot.
     """
     listed = tickers.select("ticker")
     size = listed.agg(F.sum(F.octet_length("ticker") + _BYTES_PER_ROW)).first()[0] or 0
@@ -27,19 +36,37 @@ def ticker_filter(
     def keep(rows: DataFrame) -> DataFrame:
         if size <= max_broadcast_bytes:
             return rows.join(F.broadcast(listed), "ticker", "left_semi")
-        # Salting by partition also spreads exact copies, and a retried task salts as before.
-        salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-        copies = listed.distinct().withColumn("salt", every_salt).hint("merge")
-        return salted.join(copies, ["ticker", "salt"], "left_semi").drop("salt")
+        shuffled = listed.distinct().hint("merge")
+        return _join_with_salts(rows, shuffled, ["ticker"], "left_semi", F.lit(_TICKER_SALTS))
 
     return keep
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """Left-join a table with one row per key, so that adaptive execution can split a hot key.
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join that spreads the hot keys of `rows` over all tasks.
 
-    It only splits a join that reads both sides straight from a shuffle. A table that was just
-    grouped by the key would skip its shuffle, so it is dealt out afresh first.
+    Only those keys' rows of the `table` are copied. `rows` is read once more to find them.
     """
-    return rows.join(table.repartition(shuffle_width(rows.sparkSession)), key, "left")
+    salts = F.when(has_hot_key(rows, key), shuffle_width(rows.sparkSession)).otherwise(1)
+    return _join_with_salts(rows, table, key, how, salts)
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[str], min_rows: int = HOT_ROWS) -> Column:
+    """A condition that holds for the most frequent keys among those with about `min_rows` or more.
+
+    It is an estimate, fit to choose how rows are processed but not which.
+    """
+    fingerprint = F.xxhash64(*key)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / min_rows)
+    counts = rows.select(*key).sample(fraction, SEED).groupBy(fingerprint).count()
+    frequent = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
+    hot = [row[0] for row in frequent.take(_MAX_HOT_KEYS)]
+    return fingerprint.isin(hot) if hot else F.lit(False)
+
+
+def _join_with_salts(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, salts: Column
+) -> DataFrame:
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")

@@ -38,13 +38,27 @@ def daily_highs(prices: DataFrame) -> DataFrame:
 
 def adjust_for_splits(prices: DataFrame) -> DataFrame:
     """Scale each `high_price` as its close was scaled for later splits and dividends."""
-    high, adjusted, close = (
-        F.when(finite(F.col(name)) > 0, F.col(name))
-        for name in ("high_price", "adj_close", "close_price")
-    )
+    high, adjusted, close = map(_positive, ("high_price", "adj_close", "close_price"))
     return prices.withColumn("high_price", high * adjusted / close)
 
 
+def split_days(prices: DataFrame, min_ratio: float = 1.25) -> DataFrame:
+    """The first days after share splits, with the `ratio` of new shares to old ones.
+
+    A split shows as a step in the close over the adjusted close. The step must hold for two days
+    on either side, which tells it from a single bad row; dividends stay below `min_ratio`.
+    """
+    factor = _positive("close_price") / _positive("adj_close")
+    usable = prices.withColumn("factor", factor).dropna(subset=["price_date", "factor"])
+    days = usable.groupBy(*DAY_KEY).agg(F.max("factor").alias("factor"))
+    earlier, before, after, later = (F.lead("factor", at).over(by_date()) for at in range(-2, 2))
+    steps = days.select(*DAY_KEY, (before / after).alias("ratio"), (earlier / later).alias("held"))
+    ratio, held = F.col("ratio"), F.col("held")
+    is_split = (ratio >= min_ratio) & (held >= min_ratio)
+    is_reverse_split = (ratio <= 1 / min_ratio) & (held <= 1 / min_ratio)
+    return steps.where(is_split | is_reverse_split).drop("held")
+
+
 def trading_days(daily: DataFrame) -> DataFrame:
     """The days with a high above 0."""
     return daily.where(F.col("high") > 0)
@@ -143,3 +157,7 @@ def rolling_stats(daily: DataFrame, spans: Sequence[int] = (7, 31, 91)) -> DataF
 def spread_by_ticker(rows: DataFrame) -> DataFrame:
     """Partition by ticker at full width, ahead of work that far outweighs the rows' few bytes."""
     return rows.repartition(shuffle_width(rows.sparkSession), "ticker")
+
+
+def _positive(price: str) -> Column:
+    return F.when(finite(F.col(price)) > 0, F.col(price))

@@ -9,6 +9,7 @@ from crestcast.functions.dates import next_closing_day
 from crestcast.functions.metrics import correlation
 from crestcast.functions.sentiment import class_counts, class_of
 from crestcast.operators.headlines import dated
+from crestcast.operators.joins import salted_join
 from crestcast.operators.news_flow import daily_net
 from crestcast.operators.prices import DAY_KEY, by_date, trading_days
 from crestcast.operators.ranking import exact_medians
@@ -25,8 +26,9 @@ def with_nearest_sessions(rows: DataFrame, daily: DataFrame, day: str) -> DataFr
 
     Both are structs of `price_date` and `high`, however distant, and null where there is none.
     Only the different days are sorted in among the trading days. The rows themselves meet the
-    result in a plain equi-join, which adaptive execution can split where one day is hot.
+    result in an equi-join, salted where one day is hot.
     """
+    rows = checkpoint(rows)
     asked = rows.select("ticker", day).distinct().withColumn("asked", F.lit(True))
     sessions = trading_days(daily).select(
         "ticker",
@@ -41,7 +43,8 @@ def with_nearest_sessions(rows: DataFrame, daily: DataFrame, day: str) -> DataFr
     around = sessions.unionByName(asked, allowMissingColumns=True).withColumns(
         {"before": nearest.over(forwards), "after": nearest.over(backwards)}
     )
-    return rows.join(around.where("asked").drop("asked", "session"), ["ticker", day], "left")
+    answers = around.where("asked").drop("asked", "session")
+    return salted_join(rows, answers, ["ticker", day], "left")
 
 
 def next_sessions(
@@ -66,7 +69,7 @@ def hit_rates(headlines: DataFrame, daily: DataFrame, source: str = "publisher")
     A null source counts as the empty text.
     """
     named = dated(headlines).fillna("", [source])
-    days = checkpoint(named.groupBy(source, "ticker", "news_date").agg(*class_counts()))
+    days = named.groupBy(source, "ticker", "news_date").agg(*class_counts())
     calls = F.col("bullish") + F.col("bearish")
     move = F.col("after.high") - F.col("before.high")
     hits = F.when(move > 0, F.col("bullish")).when(move < 0, F.col("bearish")).otherwise(0)

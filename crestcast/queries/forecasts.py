@@ -81,8 +81,12 @@ LATEST_FORECAST_SQL = next_forecast_sql(DENSE_PRICES_SQL)
 
 def daily_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five watched tickers with the greatest predicted rise, and what followed."""
-    data = Dataset(spark, data_dir)
-    return evaluation.top_picks(keep_watched(data.predictions("stock_highs_30d"), data.watchlist()))
+    return evaluation.top_picks(_watched_ratios(Dataset(spark, data_dir)))
+
+
+def _watched_ratios(data: Dataset) -> DataFrame:
+    watched = keep_watched(data.predictions("stock_highs_30d"), data.watchlist())
+    return evaluation.rise_ratios(watched)
 
 
 DAILY_TOP_PICKS_SQL = f"""
@@ -94,6 +98,24 @@ FROM ({PREDICTED_SAMPLES_SQL})
 WHERE last_high IS NOT NULL AND ticker IN (SELECT ticker FROM watchlist) QUALIFY pick_no <= 5"""
 
 
+def pick_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, whether the daily top picks rose more than the watched tickers as a whole."""
+    return evaluation.backtest(checkpoint(_watched_ratios(Dataset(spark, data_dir))))
+
+
+PICK_BACKTEST_SQL = f"""
+WITH picked AS (
+    SELECT end_date, avg(actual_ratio) AS picks FROM ({DAILY_TOP_PICKS_SQL}) GROUP BY end_date
+), watched AS (
+    SELECT end_date, avg(actual / last_high) AS field FROM ({PREDICTED_SAMPLES_SQL})
+    WHERE ticker IN (SELECT ticker FROM watchlist) GROUP BY end_date HAVING count(last_high) > 5
+)
+SELECT strftime(end_date, '%Y-%m') AS pick_month, count(*) AS days,
+    count(*) FILTER (picks > field) AS days_ahead,
+    avg(picks) AS pick_ratio, avg(field) AS field_ratio
+FROM picked JOIN watched USING (end_date) GROUP BY pick_month"""
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored network's errors over all samples."""
     data = Dataset(spark, data_dir)

@@ -84,7 +84,7 @@ WEEK_AHEAD_WINDOWS_SQL = windows_sql(DENSE_PRICES_SQL, length=30, horizon=7)
 
 
 def adjusted_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows of highs adjusted for splits and dividends, so a split looks like no crash."""
+    """Windows of highs adjusted for splits and dividends, so that no split looks like a crash."""
     adjusted = prices.adjust_for_splits(Dataset(spark, data_dir).prices())
     return windows.labelled_windows(prices.daily_highs(adjusted))
 
@@ -98,6 +98,26 @@ FROM ({PRICE_ROWS_SQL})"""
 ADJUSTED_PRICE_WINDOWS_SQL = windows_sql(dense_sql(_ADJUSTED_ROWS_SQL))
 
 
+def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a share split took effect, to find the windows that it distorts."""
+    return prices.split_days(Dataset(spark, data_dir).prices())
+
+
+SHARE_SPLITS_SQL = f"""
+WITH days AS (
+    SELECT ticker, price_date, max(close_price / adj_close) AS factor FROM ({PRICE_ROWS_SQL})
+    WHERE price_date IS NOT NULL AND isfinite(close_price) AND isfinite(adj_close)
+        AND close_price > 0 AND adj_close > 0
+    GROUP BY ALL
+), steps AS (
+    SELECT *, lag(factor) OVER by_date / factor AS ratio,
+        lag(factor, 2) OVER by_date / lead(factor) OVER by_date AS held
+    FROM days WINDOW by_date AS (PARTITION BY ticker ORDER BY price_date)
+)
+SELECT ticker, price_date, ratio FROM steps
+WHERE ratio >= 1.25 AND held >= 1.25 OR ratio <= 0.8 AND held <= 0.8"""
+
+
 def trading_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows of 31 trading days, so that closed days put no zeros into them."""
     return windows.trading_windows(Dataset(spark, data_dir).daily())

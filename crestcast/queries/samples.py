@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.operators import splits
-from crestcast.operators.features import feature_percentiles
+from crestcast.operators.features import drift, feature_percentiles
 from crestcast.operators.samples import SAMPLE_KEY, recent_news
 from crestcast.plans.forecast import SAMPLES, sample_stages
 from crestcast.plans.jobs import scaling_job
@@ -138,6 +138,28 @@ SELECT ticker, end_date, split,
 FROM cells LEFT JOIN stats USING (feature) GROUP BY ALL"""
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved between the training period and the later samples."""
+    return drift(scaled_features(spark, data_dir))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT split, unnest(scaled) AS z, unnest(range(1, 53))::INT AS feature_no
+    FROM ({SCALED_FEATURES_SQL}) WHERE split <> 'gap'
+), bands AS (
+    SELECT feature_no, count(*) FILTER (split = 'train') AS train,
+        count(*) FILTER (split = 'test') AS test, sum(z) FILTER (split = 'test') AS test_sum
+    FROM cells GROUP BY feature_no, least(greatest(floor(2 * z), -5), 4)
+), shares AS (
+    SELECT *, greatest(train, 0.5) / nullif(sum(train) OVER feature, 0) AS p,
+        greatest(test, 0.5) / nullif(sum(test) OVER feature, 0) AS q
+    FROM bands WINDOW feature AS (PARTITION BY feature_no)
+)
+SELECT feature_no, sum(test_sum) / sum(test) AS shift, sum((q - p) * ln(q / p)) AS instability
+FROM shares GROUP BY feature_no"""
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1st, 25th, 50th, 75th and 99th percentile of every feature, to spot outliers."""
     return feature_percentiles(Dataset(spark, data_dir).features())

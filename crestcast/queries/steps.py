@@ -8,6 +8,7 @@ from crestcast.functions.arrays import padded
 from crestcast.functions.sentiment import confidence, polarity
 from crestcast.operators import headlines, prices, samples, splits, windows
 from crestcast.operators.headlines import STORY_KEY
+from crestcast.operators.joins import salted_join
 from crestcast.operators.prices import DAY_KEY
 from crestcast.operators.samples import SAMPLE_KEY
 from crestcast.queries.dataset import Dataset, output_folder
@@ -182,7 +183,7 @@ def forward_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sample variance of those highs, zeros included."""
+    """The sample variance of the highs of each day and up to 30 after it, zeros included."""
     return _of_every_window(spark, data_dir, "variance")
 
 
@@ -212,11 +213,12 @@ FILTER_VALID_TARGET_SQL = PRICE_WINDOWS_SQL
 def join_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per window and headline of its last day, or one of nulls for a window without any."""
     data = Dataset(spark, data_dir)
-    news = headlines.dated(data.headlines()).withColumnRenamed("news_date", "end_date")
+    news = checkpoint(headlines.dated(data.headlines()).withColumnRenamed("news_date", "end_date"))
     keys = checkpoint(data.window_keys())
-    # Adaptive execution can split a hot day in an inner join, but not on the right of a left join.
-    unmatched = keys.subtract(news.select(*SAMPLE_KEY).distinct())
-    return keys.join(news, SAMPLE_KEY).unionByName(unmatched, allowMissingColumns=True)
+    # The hot side of an outer join cannot be salted if it is the one that may be missing.
+    matched = salted_join(news, keys, SAMPLE_KEY, "inner")
+    unmatched = keys.join(news.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def collapse_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +229,7 @@ def collapse_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, one list of those labels for each of its six news days that has any."""
+    """Per window, one list of sentiment labels for each of its six news days that has any."""
     data = Dataset(spark, data_dir)
     trailing = samples.with_trailing_items(samples.with_day_items(data.windows(), data.headlines()))
     labels = F.transform("trailing", lambda day: day.label)
@@ -235,7 +237,7 @@ def trailing_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, those lists as one, oldest first."""
+    """Per window, the sentiment labels of its six news days as one list, oldest first."""
     return trailing_news(spark, data_dir).withColumn("labels", F.flatten("labels"))
 
 

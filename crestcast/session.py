@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streams checkpoint in every batch; let Spark clear away those that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot key's share of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.

@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and its folders. Fails if the file exists."""
     filesystem, location = _locate(spark, path)

@@ -30,7 +30,8 @@ class VersionedTable:
     """The latest full snapshot in a folder, with the changes written after it.
 
     With a `key`, a change replaces or deletes the row of that key; without one, rows are only
-    added. After `compact_after` sets of changes a new snapshot is written, to keep reading cheap.
+    added. A new snapshot is written once there are `compact_after` sets of changes and they
+    outweigh the last one, so compacting never costs much more than writing the changes did.
     """
 
     def __init__(
@@ -74,8 +75,12 @@ class VersionedTable:
             self.replace(rows, tag)
         elif not tag or tag != current[-1].tag:
             self._write_changes(rows, deleted, tag)
-            if len(current) >= self.compact_after:
-                self.replace(self.read(), tag)
+            if len(current) >= self.compact_after and self._changes_outweigh_snapshot():
+                self.compact()
+
+    def compact(self) -> None:
+        """Write the table as it is now to a new snapshot, which makes reading it cheaper."""
+        self.replace(self.read(), self._current()[-1].tag)
 
     def superseded(self) -> list[str]:
         """Folders from before the latest snapshot, which a retention job may clear away."""
@@ -91,6 +96,10 @@ class VersionedTable:
         numbered = changes.withColumn("_version", F.lit(number))
         create_table(numbered, self._path(number, _CHANGES, tag))
 
+    def _changes_outweigh_snapshot(self) -> bool:
+        snapshot, *changes = (filesystem.size_of(self.spark, it.path) for it in self._current())
+        return sum(changes) >= snapshot
+
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         columns = snapshot.columns
         if not self.key:

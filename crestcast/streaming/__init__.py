@@ -2,5 +2,5 @@
 
 Each job takes streaming DataFrames and a folder, which holds its tables and its progress, and
 returns the running query. Started again on the same folder, it carries on where it stopped. No
-job has a watermark: a row counts however late it comes.
+job has a watermark: no row is dropped for being late.
 """

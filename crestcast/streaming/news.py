@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crestcast.classifiers.base import Classifier
 from crestcast.operators.headlines import dated, score_headlines
+from crestcast.operators.joins import salted_join
 from crestcast.operators.news_flow import trailing_tone
 from crestcast.operators.prices import DAY_KEY, daily_highs, parse_prices, trading_days
 from crestcast.sources.parquet import read_table
@@ -96,8 +97,8 @@ def pair_outcomes(
         highs.commit(quoted, tag=tag)
 
         headlines, is_new = waiting.read(), F.col("batch") == tag
-        of_new_headlines = headlines.where(is_new).join(highs.read(), DAY_KEY)
-        of_new_highs = headlines.where(~is_new).join(quoted, DAY_KEY)
+        of_new_headlines = salted_join(headlines.where(is_new), highs.read(), DAY_KEY, "inner")
+        of_new_highs = salted_join(headlines.where(~is_new), quoted, DAY_KEY, "inner")
         known = of_new_headlines.unionByName(of_new_highs).withColumnRenamed("high", "next_high")
         pairs.commit(known.select(*_HEADLINE_ID, *_OUTCOME), tag=tag)
 

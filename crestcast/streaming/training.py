@@ -26,7 +26,8 @@ class QuarterlyTrainer:
 
     Rows must arrive in order of their quarter, but a batch may hold part of one or several. They
     wait in a stored table until a later quarter begins or `finish` is called. A quarter's weights
-    and errors are then stored in one write, which also marks it as learned.
+    and errors are then stored in one write, which also marks it as learned. Rows that come after
+    that are stored too, but not learned from.
     """
 
     def __init__(

@@ -18,6 +18,7 @@ FIRST_DAY = dt.date(2023, 9, 20)
 
 TERMS = {"rise": 1, "surge": 3, "fall": -1, "fraud": -3, "hold": 0, "ok": 2}
 WATCHED = ["AAA", "AAA", "BBB", "FLAT", "HALT", "NEWSONLY", "SILENT", "OLD", "S32", "É+1 %"]
+WATCHED += ["SPLIT", "REVERSE", "GLITCH", "PLAIN"]
 
 HEADLINES = [
     "Shares rise",
@@ -124,6 +125,13 @@ def _walk(dice: random.Random, file_path: str, offsets: range) -> list[tuple]:
     return rows
 
 
+def _stepped(ticker: str, factors: list[float]) -> list[tuple]:
+    """Sixty days of highs whose last adjusted closes are these factors of the close."""
+    days = enumerate([factors[0]] * (60 - len(factors)) + factors, 60)
+    path, slope = f"p/{ticker}.csv", ord(ticker[0]) / 100
+    return [_price_row(path, _date(n), (9 + n * slope) / factor, factor) for n, factor in days]
+
+
 def _prices(dice: random.Random) -> list[tuple]:
     rows = [
         *_walk(dice, "p/v1.2/AAA.csv", range(200)),
@@ -139,6 +147,10 @@ def _prices(dice: random.Random) -> list[tuple]:
         *(_price_row("p/S32.csv", _date(offset), 5.0) for offset in (0, 31)),
         *(_price_row("p/VOID.csv", _date(offset), NAN) for offset in (0, 3, 40)),
         *_walk(dice, "p/OLD.csv", range(-19660, -19600)),
+        *_stepped("SPLIT", [0.5, 1, 1, 1]),
+        *_stepped("REVERSE", [10, 1, 1]),
+        *_stepped("GLITCH", [1, 0.5, 1, 1]),
+        *_stepped("PLAIN", [0.98, 1, 1]),
         _price_row("p/ONE.csv", _date(0), 1e-5),
         *(_price_row(f"p/{name}.csv", bad, 9.0) for bad in BAD_DATES for name in ("AAA", "NONE")),
     ]

@@ -141,6 +141,15 @@ def test_the_search_is_exact_at_full_reach_even_in_tiles(spark):
     assert_same_rows(found.select("ticker", "match_no", "distance"), expected)
 
 
+def test_a_very_frequent_shape_still_gives_every_probe_its_matches(spark):
+    series = {f"FLAT{n}": dict.fromkeys(range(400 * n, 5000 + n), 2.0) for n in range(4)}
+    series["EARLY"] = dict.fromkeys(range(-100, 35), 4.0)
+    found = neighbours.nearest_windows(trading_windows(daily_table(spark, **series)))
+    matches = found.where("distance = 0 AND ticker <> match_ticker AND match_end_date < end_date")
+    expected = [(ticker, 3 if ticker == "EARLY" else 5) for ticker in series]
+    assert_same_rows(matches.groupBy("ticker").count(), expected)
+
+
 @pytest.mark.slow
 def test_the_default_search_finds_nearly_all_true_neighbours(spark, data_dir):
     truth = dict(true_neighbours(frame_of(trading_windows(Dataset(spark, data_dir).daily()))))

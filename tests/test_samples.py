@@ -95,6 +95,11 @@ def test_gaps_reach_both_ends_and_a_negative_high_ends_one(spark):
     assert_same_rows(found, expected)
 
 
+def test_splits_are_told_from_bad_rows_and_dividends(odd):
+    stepped = odd.prices().where("ticker IN ('SPLIT', 'REVERSE', 'GLITCH', 'PLAIN')")
+    assert_same_rows(prices.split_days(stepped), [("SPLIT", day(15), 2), ("REVERSE", day(16), 0.1)])
+
+
 def test_fading_weights_stay_exact_over_decades(spark):
     news_days = range(-5000, 6000, 97)
     headlines = headline_table(spark, [("A", at(n), 1, 0.75) for n in news_days])

@@ -9,22 +9,19 @@ from crestcast.operators import headlines, joins, reactions, samples
 from crestcast.sources.parquet import write_table
 from crestcast.sources.tables import small_table
 from crestcast.sources.workspace import checkpoint
-from tests.support import at, daily_table, final_plan
+from tests.support import assert_same_rows, at, daily_table, final_plan
 
 ROWS = 60_000
 
 
 @pytest.fixture
 def skewed(spark, settings):
-    """Scored headlines, half of them copies of one, on a session that takes kilobytes for large."""
+    """Scored headlines, half of them of one ticker and instant, on a session that must shuffle."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "16",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
     ticker = F.when(F.col("id") % 2 == 0, "HOT").otherwise((F.col("id") % 1000).cast("string"))
@@ -64,14 +61,25 @@ def test_a_hot_day_is_cut_down_before_the_shuffle(skewed):
     assert re.search(r"(?s)Exchange.*WindowGroupLimit[^\n]*Partial", plan)
 
 
-def test_a_hot_day_is_split_in_the_as_of_join(spark, skewed):
+def assert_evenly_spread(rows, total):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == total
+    assert max(sizes) < total / 4
+
+
+def test_a_hot_day_is_spread_in_the_as_of_join(spark, skewed):
     daily = daily_table(spark, HOT={2: 1.0, 4: 2.0})
-    assert "skew=true" in final_plan(reactions.next_sessions(checkpoint(skewed), daily))
+    joined = checkpoint(reactions.next_sessions(skewed, daily))
+    assert_evenly_spread(joined, ROWS)
+    assert_same_rows(joined.groupBy("session_high").count(), [(2, ROWS // 2), (None, ROWS // 2)])
 
 
-def test_a_hot_key_is_split_in_a_lookup_of_its_own_aggregate(skewed):
-    counts = skewed.groupBy("ticker").count()
-    assert "skew=true" in final_plan(joins.look_up(skewed, counts, ["ticker"]))
+@pytest.mark.parametrize(("how", "total"), [("left", ROWS), ("inner", ROWS - ROWS // 1000)])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, how, total):
+    counts = skewed.where("ticker <> '1'").groupBy("ticker").count()
+    joined = checkpoint(joins.salted_join(skewed, counts, ["ticker"], how))
+    assert_evenly_spread(joined, total)
+    assert joined.exceptAll(skewed.join(counts, "ticker", how)).isEmpty()
 
 
 def test_a_long_watchlist_is_salted_instead_of_broadcast(spark, skewed):
@@ -80,6 +88,5 @@ def test_a_long_watchlist_is_salted_instead_of_broadcast(spark, skewed):
     salted = joins.ticker_filter(watchlist, max_broadcast_bytes=10)(skewed)
     assert "BroadcastHashJoin" in final_plan(broadcast)
     assert "Broadcast" not in final_plan(salted)
-    sizes = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == broadcast.count() == ROWS // 2 + ROWS // 1000
-    assert max(sizes) < sum(sizes) / 4
+    assert broadcast.count() == ROWS // 2 + ROWS // 1000
+    assert_evenly_spread(salted, broadcast.count())

@@ -61,6 +61,13 @@ def test_replays_are_skipped_across_compaction(spark, table, tmp_path):
     assert len(stored.superseded()) == 3
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, table, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["name"], compact_after=1)
+    stored.replace(table(*((str(number), number) for number in range(10_000))))
+    stored.commit(table(("7", 0)))
+    assert stored.superseded() == []
+
+
 def test_a_table_that_was_never_written_says_so(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     assert not stored.exists()
