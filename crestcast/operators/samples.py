@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crestcast.operators.headlines import NEWS_DAY_KEY, daily_items, dated
-from crestcast.operators.prices import DAY_KEY, by_date
+from crestcast.operators.prices import DAY_KEY, by_date, spread_by_ticker
 from crestcast.operators.windows import labelled_windows
 from crestcast.settings import DEFAULT_SPEC, SampleSpec
 
@@ -58,7 +58,8 @@ def newest_samples(
     next_date = F.lead("price_date").over(by_date())
     still_to_come = Window.partitionBy("ticker").orderBy(F.desc("price_date"))
     targets_left = F.count_if(F.col("high") != 0).over(still_to_come)
-    marked = daily.withColumns({"next_date": next_date, "targets_left": targets_left})
+    marks = {"next_date": next_date, "targets_left": targets_left}
+    marked = spread_by_ticker(daily).withColumns(marks)
 
     # Only the days under the newest few windows matter, and the last reported day before them.
     recent_day = F.when(F.col("targets_left") <= spec.news_windows, F.col("price_date"))
@@ -104,6 +105,7 @@ def recent_news(
     """Add the news of each window's last `days` calendar days, trading days or not.
 
     `headlines` counts it, and `labels` and `scores` list its newest `count` items, newest first.
+    The headlines are read twice, so store those of a costly classifier first.
     """
     newest = daily_items(headlines, count, oldest=False)
     counts = dated(headlines).groupBy(*NEWS_DAY_KEY).count()

@@ -41,7 +41,7 @@ def run_stages(
         else:
             log.info("attempt %d: running %s", attempt, name)
             stage(path)
-            filesystem.touch(spark, f"{path}/{_FINISHED}{attempt:04d}")
+            filesystem.create_file(spark, f"{path}/{_FINISHED}{attempt:04d}")
             finished_by[name] = attempt
         oldest_usable = finished_by[name]
     return finished_by
@@ -53,7 +53,7 @@ def _begin_attempt(spark: SparkSession, folder: str, resume: bool) -> tuple[int,
     attempt = max((int(number) for number, _ in earlier), default=0) + 1
     beginnings = [int(number) for number, kind in earlier if resume and kind == "fresh"]
     kind = "resumed" if beginnings else "fresh"
-    filesystem.touch(spark, f"{folder}/_attempts/{attempt:04d}-{kind}")
+    filesystem.create_file(spark, f"{folder}/_attempts/{attempt:04d}-{kind}")
     return attempt, max(beginnings, default=attempt)
 
 

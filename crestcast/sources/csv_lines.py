@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from crestcast.functions.arrays import evaluated_once
 from crestcast.sources import filesystem
 from crestcast.sources.parquet import write_table
-from crestcast.sources.text_files import write_text_files
+from crestcast.sources.text_files import delivered_path, write_text_files
 
 Paths = str | list[str]
 
@@ -45,8 +45,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, paths: Paths) -> Data
     )
     line = F.col("line")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    file_uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(file_uri).alias("file_path"), without_return.alias("line"))
+    return lines.select(delivered_path().alias("file_path"), without_return.alias("line"))
 
 
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Looking at, and marking, folders on the file systems that the session is configured for."""
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,10 +30,11 @@ def size_of(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its folders. Fails if the file exists."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, such as an empty marker, and its folders. Fails if the file exists."""
     filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
 
 
 def uri_of(spark: SparkSession, path: str) -> str:

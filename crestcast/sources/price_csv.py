@@ -35,6 +35,5 @@ def write_price_files(prices: DataFrame, folder: str) -> str:
     """Export raw price rows to a new folder, one CSV file per `file_path`; return the folder."""
     # A line break would turn one unreadable date into two lines.
     one_line = prices.withColumn("trade_date", F.regexp_replace("trade_date", r"[\r\n]", " "))
-    text = F.concat(F.to_csv(F.struct(*PRICE_FIELDS), DIALECT), F.lit("\n"))
-    lines = one_line.select("file_path", text.alias("text"))
-    return write_text_files(lines, folder, header=",".join(PRICE_FIELDS) + "\n")
+    lines = one_line.select("file_path", F.to_csv(F.struct(*PRICE_FIELDS), DIALECT).alias("text"))
+    return write_text_files(lines, folder, header=",".join(PRICE_FIELDS))

@@ -1,48 +1,77 @@
-"""A sink for text files whose names matter, as a price file's name gives its ticker.
+"""A sink for text files whose paths matter, as a price file's name gives its ticker.
 
-Spark's own writers choose their file names. Here each task streams its files straight to the
-target file system under hidden names and renames them when whole, so a lost or repeated task
-never leaves half a file where a reader would find it.
+Spark's own writers choose their file names. On a local or mounted file system, tasks therefore
+write the files themselves, under hidden names that they change once a file is whole. Everywhere
+else Spark writes them, each into a folder `file_path=<its path>`. Either way a lost or repeated
+task leaves no half file behind, and `delivered_path` gives a reader the intended path.
 """
 
 import itertools
-import posixpath
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from crestcast.session import shuffle_width
 from crestcast.sources import filesystem
 
+_NAMING_FOLDER = "/file_path="
 
-def write_text_files(pieces: DataFrame, folder: str, header: str = "") -> str:
+
+def write_text_files(lines: DataFrame, folder: str, header: str | None = None) -> str:
     """Write one file per `file_path` into a new folder, and return that folder.
 
-    A file holds the header and then the `text` of its rows, in no particular order.
+    A file holds the header and then the `text` of its rows in no particular order, each followed
+    by a line feed. Its rows are streamed, never gathered in memory.
     """
-    spark = pieces.sparkSession
+    spark = lines.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
-    # Arrow knows Hadoop's `s3a` scheme as `s3`.
-    target = re.sub(r"^s3a:", "s3:", filesystem.uri_of(spark, folder))
+    target = urlsplit(filesystem.uri_of(spark, folder))
+    if target.scheme == "file":
+        _write_named_files(lines, Path(unquote(target.path)), header)
+        filesystem.create_file(spark, f"{folder}/_SUCCESS")
+    else:
+        _write_naming_folders(lines, folder, header)
+    return folder
+
+
+def delivered_path() -> Column:
+    """In a scan, the full path of a row's file, or the path that its naming folder stands for."""
+    path = _percent_decoded(F.col("_metadata.file_path"))
+    root = F.substring_index(path, _NAMING_FOLDER, 1)
+    name = F.substring_index(F.substring_index(path, _NAMING_FOLDER, -1), "/", 1)
+    named = F.concat_ws("/", root, _percent_decoded(name))
+    return F.when(F.col("_metadata.file_path").contains(_NAMING_FOLDER), named).otherwise(path)
+
+
+def _write_naming_folders(lines: DataFrame, folder: str, header: str | None) -> None:
+    rows = lines.select("file_path", F.lit(True).alias("in_body"), "text")
+    if header is not None:
+        rows = rows.union(lines.select("file_path", F.lit(False), F.lit(header)).distinct())
+    in_order = _by_file(rows).sortWithinPartitions("file_path", "in_body")
+    in_order.drop("in_body").write.partitionBy("file_path").text(folder)
 
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(target)
+
+def _write_named_files(lines: DataFrame, root: Path, header: str | None) -> None:
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file_path, runs in itertools.groupby(_runs(batches), key=itemgetter(0)):
-            texts = itertools.chain([header], map(itemgetter(1), runs))
-            _write_whole(store, _inside(root, file_path), texts)
+            texts = itertools.chain([] if header is None else [header], map(itemgetter(1), runs))
+            _write_whole(_inside(root, file_path), texts)
         yield from ()
 
-    by_file = pieces.select("file_path", "text").repartition(shuffle_width(spark), "file_path")
-    by_file.sortWithinPartitions("file_path").mapInArrow(write_files, "file_path string").collect()
-    filesystem.touch(spark, f"{folder}/_SUCCESS")
-    return folder
+    in_order = _by_file(lines.select("file_path", "text")).sortWithinPartitions("file_path")
+    in_order.mapInArrow(write, "file_path string").collect()
+
+
+def _by_file(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_width(rows.sparkSession), "file_path")
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
@@ -51,20 +80,25 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
         runs = pc.run_end_encode(batch["file_path"])
         bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
         for file_path, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
-            yield file_path, "".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
+            yield file_path, "\n".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
 
 
-def _inside(root: str, file_path: str) -> str:
-    if posixpath.isabs(file_path) or ".." in file_path.split("/"):
+def _inside(root: Path, file_path: str) -> Path:
+    if Path(file_path).is_absolute() or ".." in Path(file_path).parts:
         raise ValueError(f"{file_path!r} would lie outside the output folder")
-    return posixpath.join(root, file_path)
+    return root / file_path
 
 
-def _write_whole(store: FileSystem, path: str, texts: Iterable[str]) -> None:
-    parent, name = posixpath.split(path)
-    unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}{posixpath.splitext(name)[1]}")
-    store.create_dir(parent)
-    with store.open_output_stream(unfinished) as stream:
+def _write_whole(path: Path, texts: Iterable[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    unfinished = path.with_name(f".{uuid.uuid4().hex}{path.suffix}")
+    # Arrow compresses a file whose name asks for it, as Spark will expect when it reads it.
+    with pa.output_stream(unfinished) as stream:
         for text in texts:
-            stream.write(text.encode())
-    store.move(unfinished, path)
+            stream.write(f"{text}\n".encode())
+    unfinished.replace(path)
+
+
+def _percent_decoded(text: Column) -> Column:
+    # `url_decode` would take a plus for a blank, which it is in forms but not in paths.
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

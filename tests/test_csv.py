@@ -77,6 +77,22 @@ def test_exported_prices_lie_in_one_file_per_path(spark, tmp_path):
     assert_same_rows(read, expected, tolerance=0)
 
 
+def test_paths_survive_on_a_file_system_that_only_spark_can_write(spark, odd, tmp_path):
+    mount = f"fs.viewfs.mounttable.remote.link./{tmp_path.name}"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+
+    def round_trips(folder):
+        inbox = news_csv.unpack_deliveries(odd.table("news_files"), f"{folder}/news")
+        files = price_csv.write_price_files(odd.table("daily_prices"), f"{folder}/prices")
+        prices = csv_lines.relative_to(price_csv.read_price_files(spark, files), files)
+        return news_csv.read_deliveries(spark, inbox), prices
+
+    remote = round_trips(f"viewfs://remote/{tmp_path.name}/remote")
+    for there, here in zip(remote, round_trips(f"{tmp_path}/local"), strict=True):
+        assert_same_rows(there, here)
+    assert len(list((tmp_path / "remote/prices/file_path=p%2FBBB.csv").glob("part-*"))) == 1
+
+
 def test_a_large_file_is_split_and_loses_only_its_header(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "4096"})
     lines = [f"{day(n)},1,{n},1,1,1,3000000000" for n in range(1, 1001)]
