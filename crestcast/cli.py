@@ -49,6 +49,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         schedule=Schedule(options.shards, options.rounds, options.steps, options.learning_rate),
         spec=SampleSpec(options.length, options.horizon),
         multiline_news=options.multiline_news,
+        store_rounds=options.store_rounds,
         resume=options.resume,
     )
 
@@ -119,6 +120,7 @@ def _add_train_options(train: argparse.ArgumentParser) -> None:
     train.add_argument("--prices", required=True, nargs="+", metavar="PATH", help="price files")
     train.add_argument("--output", required=True, metavar="FOLDER", help="receives the results")
     train.add_argument("--resume", action="store_true", help="finish a run that stopped midway")
+    train.add_argument("--store-rounds", action="store_true", help="let --resume continue training")
     train.add_argument("--multiline-news", action="store_true", help="fields may hold line breaks")
 
     tickers = train.add_mutually_exclusive_group(required=True)

@@ -87,9 +87,20 @@ class ShardFit(NamedTuple):
         return self.mse[-1] if self.mse else None
 
 
-def train(features: DataFrame, start: Network, schedule: Schedule = DEFAULT_SCHEDULE) -> Network:
-    """Train one network on all the feature rows, shuffled once into random shards."""
-    return train_trials(features, [Trial(start, schedule.learning_rate)], schedule)[0]
+def train(
+    features: DataFrame,
+    start: Network,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    rounds: RoundLog | None = None,
+) -> Network:
+    """Train one network on all the feature rows, shuffled once into random shards.
+
+    With a log of `rounds`, each is stored and training carries on from those that it holds.
+    """
+    if rounds is None:
+        return train_trials(features, [Trial(start, schedule.learning_rate)], schedule)[0]
+    with packed(random_shards(features, schedule.shards, schedule.seed)) as shards:
+        return train_resumably(shards, start, rounds, schedule)[0]
 
 
 def train_trials(
@@ -207,11 +218,13 @@ def _error_sums(
         totals = sum_vectors(shards.blocks.mapInArrow(add_up, "key bigint, vector array<double>"))
     finally:
         shared.destroy()
-    return {
-        (key % len(trials), key // len(trials)): (int(total[0]), ErrorSums(*total[1:3], total[3:]))
-        for key, total in totals.items()
-        if total[0]
-    }
+    by_pair = {}
+    for key, total in totals.items():
+        shard_no, trial_no = divmod(key, len(trials))
+        (rows, squared, absolute), gradient = np.split(total, [3])
+        if rows:
+            by_pair[trial_no, shard_no] = int(rows), ErrorSums(squared, absolute, gradient)
+    return by_pair
 
 
 def _as_fit(trial_no: int, shard_no: int, descent: Descent) -> ShardFit:

@@ -9,10 +9,10 @@ from crestcast.classifiers.base import Classifier
 from crestcast.functions.dates import utc_date
 from crestcast.models.inference import forecast_next
 from crestcast.models.network import Network
-from crestcast.models.store import find_network
+from crestcast.models.store import RoundLog, find_network
 from crestcast.operators.prices import daily_highs
 from crestcast.plans import jobs
-from crestcast.plans.stages import Stage, run_stages
+from crestcast.plans.stages import Stage, finishing_attempt, run_stages
 from crestcast.settings import DEFAULT_SCHEDULE, DEFAULT_SPEC, SampleSpec, Schedule
 from crestcast.sources.csv_lines import Paths
 from crestcast.sources.news_csv import read_feeds
@@ -39,6 +39,7 @@ def run_forecast(
     schedule: Schedule = DEFAULT_SCHEDULE,
     spec: SampleSpec = DEFAULT_SPEC,
     multiline_news: bool = False,
+    store_rounds: bool = False,
     resume: bool = False,
 ) -> DataFrame:
     """Run the news, price, sample and model jobs in order, and return one row that sums them up.
@@ -51,14 +52,21 @@ def run_forecast(
         classifier: gives the headlines their sentiment.
         start: the weights that training starts from; seeded random ones by default.
         multiline_news: whether quoted fields of the feeds may hold line breaks.
-        resume: keep the jobs that a stopped run with the same arguments finished.
+        store_rounds: store the weights after every training round, for `resume` to continue from.
+        resume: keep the work that a stopped run with the same arguments finished.
     """
     news = read_feeds(spark, news_files, multiline_news)
     prices = read_price_files(spark, price_files)
     stages = sample_stages(news, prices, as_watchlist(spark, tickers), classifier, output, spec)
-    samples_path = f"{output}/{SAMPLES}"
-    stages[MODEL] = lambda path: jobs.model_job(spark, samples_path, path, start, schedule, spec)
-    run_stages(spark, stages, output, resume)
+
+    def model_stage(path: str) -> None:
+        samples = f"{output}/{SAMPLES}"
+        # Stored rounds are only good for the samples that they were trained on.
+        folder = f"{path}/rounds-{finishing_attempt(spark, samples):04d}"
+        rounds = RoundLog(spark, folder) if store_rounds else None
+        jobs.model_job(spark, samples, path, start, schedule, spec, rounds)
+
+    run_stages(spark, stages | {MODEL: model_stage}, output, resume)
 
     stored = {"headline_rows": HEADLINES, "window_rows": WINDOWS, "sample_rows": SAMPLES}
     counts = [

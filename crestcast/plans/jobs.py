@@ -11,7 +11,7 @@ from crestcast.classifiers.base import Classifier
 from crestcast.functions.metrics import error_metrics
 from crestcast.models.inference import as_series, predict
 from crestcast.models.network import Network
-from crestcast.models.store import save_network
+from crestcast.models.store import RoundLog, save_network
 from crestcast.models.training import train
 from crestcast.operators.features import assemble, feature_stats, standardise
 from crestcast.operators.headlines import in_order, score_headlines
@@ -74,6 +74,7 @@ def model_job(
     start: Network | None = None,
     schedule: Schedule = DEFAULT_SCHEDULE,
     spec: SampleSpec = DEFAULT_SPEC,
+    rounds: RoundLog | None = None,
 ) -> ModelRun:
     """Train on a random 80% of the stored samples and measure the errors on the rest.
 
@@ -83,7 +84,8 @@ def model_job(
     samples = read_table(spark, samples_path)
     features = random_split(assemble(samples, spec), seed=schedule.seed)
     training = side(features, "train")
-    network = train(training, start or Network.random(spec.width, seed=schedule.seed), schedule)
+    start = start or Network.random(spec.width, seed=schedule.seed)
+    network = train(training, start, schedule, rounds)
     save_network(spark, network, f"{folder}/weights", sample_spec=asdict(spec))
 
     tested = checkpoint(predict(side(features, "test"), network))

@@ -35,7 +35,7 @@ def run_stages(
     finished_by = {}
     for name, stage in stages.items():
         path = f"{folder}/{name}"
-        finished_by[name] = _finished_by(spark, path)
+        finished_by[name] = finishing_attempt(spark, path)
         if finished_by[name] >= oldest_usable:
             log.info("keeping %s, which attempt %d finished", name, finished_by[name])
         else:
@@ -47,6 +47,12 @@ def run_stages(
     return finished_by
 
 
+def finishing_attempt(spark: SparkSession, path: str) -> int:
+    """The latest attempt that finished the stage stored at this path, or 0 if none did."""
+    markers = [name for name in filesystem.list_names(spark, path) if name.startswith(_FINISHED)]
+    return max((int(name.removeprefix(_FINISHED)) for name in markers), default=0)
+
+
 def _begin_attempt(spark: SparkSession, folder: str, resume: bool) -> tuple[int, int]:
     """Record an attempt. Returns its number and that of the attempt that began its run."""
     earlier = [name.split("-") for name in filesystem.list_names(spark, f"{folder}/_attempts")]
@@ -55,8 +61,3 @@ def _begin_attempt(spark: SparkSession, folder: str, resume: bool) -> tuple[int,
     kind = "resumed" if beginnings else "fresh"
     filesystem.create_file(spark, f"{folder}/_attempts/{attempt:04d}-{kind}")
     return attempt, max(beginnings, default=attempt)
-
-
-def _finished_by(spark: SparkSession, path: str) -> int:
-    markers = [name for name in filesystem.list_names(spark, path) if name.startswith(_FINISHED)]
-    return max((int(name.removeprefix(_FINISHED)) for name in markers), default=0)

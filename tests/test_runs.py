@@ -70,7 +70,7 @@ def test_training_rounds_without_a_usable_state_are_reported(spark, odd_dir, tmp
     assert "no usable shard state" in caplog.text
 
 
-def test_train_twice_then_forecast(spark, odd_dir, tmp_path):
+def test_train_again_resume_and_forecast(spark, odd_dir, tmp_path):
     (tmp_path / "prices").mkdir()
     for ticker in ("AAA", "BBB"):
         lines = [f"{day(n)},1,{10 + n / 10},1,1,1,100" for n in range(1, 41)]
@@ -83,14 +83,25 @@ def test_train_twice_then_forecast(spark, odd_dir, tmp_path):
         f"train --tickers AAA --news {tmp_path}/news.csv {prices} --output {run} --save {saved} "
         f"--word-list {odd_dir}/sentiment_terms.parquet --length 5 --horizon 2 --rounds 2"
     )
-    summaries = []
-    for _ in range(2):
-        cli.main(train.split())
-        summaries.append(spark.read.parquet(saved).first())
-    first, second = summaries
+
+    def summary(*options):
+        cli.main([*train.split(), *options])
+        return tuple(spark.read.parquet(saved).first())
+
+    def finished_work():
+        patterns = "scored_headlines/part-*", "training_samples/part-*", "model/rounds-*/*/part-*"
+        return [sorted(Path(run).glob(pattern)) for pattern in patterns]
+
+    first = summary()
     assert first[:3] == (2, 68, 68)
-    assert first.train_rows + first.test_rows == 68
-    assert tuple(second) == pytest.approx(tuple(first))
+    assert first[3] + first[4] == 68
+    assert summary("--store-rounds") == pytest.approx(first)
+
+    kept = finished_work()
+    (tmp_path / "run/model/_FINISHED_BY_0002").unlink()
+    assert summary("--store-rounds", "--resume") == pytest.approx(first)
+    assert all(kept)
+    assert finished_work() == kept
 
     cli.main(f"forecast --run {run} {prices} --save {saved}".split())
     forecasts = spark.read.parquet(saved).where("predicted IS NOT NULL").drop("predicted")

@@ -4,7 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from crestcast.classifiers.pretrained import batch_classifier
+from crestcast.classifiers.trained import TrainedClassifier
 from crestcast.models.network import Network
+from crestcast.operators.joins import ticker_filter
 from crestcast.operators.splits import day_shards
 from crestcast.queries.streams import stream_online_training
 from crestcast.settings import SampleSpec
@@ -49,6 +52,25 @@ def test_a_replayed_file_is_scored_once(spark, odd, tmp_path):
     assert_same_rows(stored, [("a.csv", 1), ("a.csv", 1), ("b.csv", 1), ("b.csv", 1)])
 
 
+@pytest.mark.parametrize("kind", ["trained", "batch"])
+def test_a_running_stream_takes_any_classifier_and_a_long_watchlist(spark, odd, tmp_path, kind):
+    if kind == "trained":
+        examples = small_table(spark, [("up", "bullish")], "headline string, sentiment string")
+        classifier = TrainedClassifier.fit(examples, buckets=64)
+    else:
+        classifier = batch_classifier(lambda: lambda texts: (["bullish"] * len(texts), 1.0))
+    inbox, folder = Inbox(spark, tmp_path / "in", NEWS_SCHEMA), str(tmp_path / "job")
+    salted = ticker_filter(odd.watchlist(), max_broadcast_bytes=0)(inbox.stream)
+    running = news.maintain_tone(salted, odd.watchlist(), classifier, folder, 2, every="1 second")
+    try:
+        inbox.deliver(*(("1", "up", "u", "p", str(day(1)), name) for name in ("AAA", "UNWATCHED")))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    stored = news.tone_table(spark, folder).read().select("ticker", "span_end", "bullish")
+    assert_same_rows(stored, [("AAA", day(1), 1), ("AAA", day(2), 1)])
+
+
 def test_redelivered_and_older_updates_do_not_win(spark, tmp_path):
     inbox, folder = Inbox(spark, tmp_path / "in", SCHEMAS["price_updates"]), tmp_path / "job"
     newer, older = (1, at(20), *price_row("A", 1, None)), (2, at(19), *price_row("A", 1, 4.0))

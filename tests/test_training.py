@@ -65,6 +65,14 @@ def test_large_shards_train_like_small_ones(features, block_rows):
     assert starved.network is START
 
 
+def test_losing_the_cached_blocks_changes_nothing(features):
+    with packed(day_shards(features)) as shards:
+        [cached], _ = training.run_round(shards, [training.Trial(START)], steps=2)
+        shards.blocks.unpersist(blocking=True)
+        [reread], _ = training.run_round(shards, [training.Trial(START)], steps=2)
+    assert np.array_equal(cached.network.weights, reread.network.weights)
+
+
 def test_training_repeats_to_the_last_bit_whatever_the_layout(features):
     first, second = (training.train(it, START, SHORT) for it in (features, features.repartition(3)))
     assert np.array_equal(first.weights, second.weights)
