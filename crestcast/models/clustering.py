@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crestcast.functions.arrays import evaluated_once, total
 from crestcast.functions.draws import draw
 from crestcast.functions.vectors import row_slices, squared_distances, to_matrix, to_vectors
-from crestcast.operators.features import sum_vectors
+from crestcast.models.sums import PARTIAL_SUMS, sum_vectors
 from crestcast.operators.samples import SAMPLE_KEY
 from crestcast.settings import SEED
 from crestcast.sources.tables import small_table
@@ -128,7 +128,7 @@ def _lloyd_pass(
             sums = _member_sums(np.column_stack([points, moved]), nearest, len(centres))
             yield pa.record_batch({"key": np.arange(len(centres)), "vector": to_vectors(sums)})
 
-    partial = shapes.select("shape").mapInArrow(add_up, "key bigint, vector array<double>")
+    partial = shapes.select("shape").mapInArrow(add_up, PARTIAL_SUMS)
     sums = np.array(list(sum_vectors(partial).values()))
     return _means(sums[:, :-1]), sums[:, -1].sum() / sums[:, 0].sum()
 

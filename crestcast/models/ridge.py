@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.arrays import dot
 from crestcast.functions.vectors import to_matrix, to_vectors
-from crestcast.operators.features import sum_vectors
+from crestcast.models.sums import PARTIAL_SUMS, sum_vectors
 from crestcast.settings import DEFAULT_SPEC
 from crestcast.sources.tables import small_table
 
@@ -32,7 +32,7 @@ def fit_ridge(rows: DataFrame, penalty: float = 0.01, width: int = DEFAULT_SPEC.
             products = to_vectors(columns.T @ columns)
             yield pa.record_batch({"key": np.arange(len(products)), "vector": products})
 
-    partial = rows.select("scaled", "label").mapInArrow(add_up, "key bigint, vector array<double>")
+    partial = rows.select("scaled", "label").mapInArrow(add_up, PARTIAL_SUMS)
     sums = sum_vectors(partial)
     if not sums:
         return small_table(rows.sparkSession, [], _SCHEMA)

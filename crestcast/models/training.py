@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from crestcast.models.network import Descent, ErrorSums, Network, descend
 from crestcast.models.shards import Block, Shards, packed, unpack
 from crestcast.models.store import RoundLog
-from crestcast.operators.features import sum_vectors
+from crestcast.models.sums import PARTIAL_SUMS, sum_vectors
 from crestcast.operators.splits import random_shards
 from crestcast.settings import DEFAULT_SCHEDULE, Schedule
 from crestcast.sources.tables import small_table
@@ -215,7 +215,7 @@ def _error_sums(
             yield pa.record_batch({"key": keys, "vector": vectors})
 
     try:
-        totals = sum_vectors(shards.blocks.mapInArrow(add_up, "key bigint, vector array<double>"))
+        totals = sum_vectors(shards.blocks.mapInArrow(add_up, PARTIAL_SUMS))
     finally:
         shared.destroy()
     by_pair = {}

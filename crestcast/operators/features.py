@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,17 +104,3 @@ def drift(scaled: DataFrame, bands: int = 8) -> DataFrame:
             F.sum("term").alias("instability"),
         )
     )
-
-
-def sum_vectors(partial_sums: DataFrame) -> dict[int, np.ndarray]:
-    """Add up the `vector` column per `key`, for a bounded number of keys and vector length.
-
-    Tasks hand in partial sums and Spark adds them position by position, so what comes back does
-    not grow with the number of tasks.
-    """
-    values = partial_sums.select("key", F.posexplode("vector").alias("position", "value"))
-    sums = values.groupBy("key", "position").agg(F.sum("value").alias("value")).toArrow()
-    sums = sums.sort_by([("key", "ascending"), ("position", "ascending")])
-    keys, starts = np.unique(sums["key"].to_numpy(), return_index=True)
-    vectors = np.split(sums["value"].to_numpy(), starts)[1:]
-    return dict(zip(keys.tolist(), vectors, strict=True))

@@ -78,15 +78,16 @@ def calendar(daily: DataFrame) -> DataFrame:
     return date_bounds(daily).select("ticker", days.alias("price_date"))
 
 
-def fill_calendar(daily: DataFrame) -> DataFrame:
+def fill_calendar(daily: DataFrame, days_before: int | None = None) -> DataFrame:
     """Add a row of nulls for every day that is missing between a ticker's first and last.
 
-    Each row brings the days up to the next one, so no calendar is joined, and the result stays
-    partitioned by ticker for the windows that follow.
+    Each row brings the days since the one before it, or only the last `days_before` of them. So no
+    calendar is joined, and the result stays partitioned by ticker for the windows that follow.
     """
-    days_to_next = F.datediff(F.lead("price_date").over(by_date()), "price_date")
-    spread = spread_by_ticker(daily).withColumn("days", F.coalesce(days_to_next, F.lit(1)))
-    every_day = spread.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    since_previous = F.datediff("price_date", F.lag("price_date").over(by_date()))
+    missing = F.least(F.coalesce(since_previous - 1, F.lit(0)), F.lit(days_before))
+    spread = spread_by_ticker(daily).withColumn("missing", missing)
+    every_day = spread.withColumn("offset", F.explode(F.sequence(-F.col("missing"), F.lit(0))))
     values = [name for name in daily.columns if name not in DAY_KEY]
     return every_day.select(
         "ticker",
@@ -95,9 +96,9 @@ def fill_calendar(daily: DataFrame) -> DataFrame:
     )
 
 
-def zero_filled(daily: DataFrame) -> DataFrame:
-    """One high per ticker and calendar day, 0 where there is none."""
-    return fill_calendar(daily).fillna(0.0, ["high"])
+def zero_filled(daily: DataFrame, days_before: int | None = None) -> DataFrame:
+    """The days of `fill_calendar`, with a high of 0 where there is none."""
+    return fill_calendar(daily, days_before).fillna(0.0, ["high"])
 
 
 def forward_filled(daily: DataFrame) -> DataFrame:

@@ -11,28 +11,20 @@ from crestcast.settings import DEFAULT_SPEC, SampleSpec
 def labelled_windows(daily: DataFrame, spec: SampleSpec = DEFAULT_SPEC) -> DataFrame:
     """The calendar windows whose target day has a high other than 0.
 
-    Closed days enter `highs` and `variance` as zeros, and no window ends on the eve of one.
+    Closed days enter `highs` and `variance` as zeros, and no window ends on the eve of one. Any
+    further column of `daily` comes along with the value that it has on the target day.
     """
-    return calendar_windows(daily, spec).where(F.col("target") != 0)
+    # A target is a reported day, so only the days shortly before those are in any window. A long
+    # halt or a mistyped year therefore adds no work.
+    return _frames(prices.zero_filled(daily, spec.span), spec).where(F.col("target") != 0)
 
 
 def calendar_windows(daily: DataFrame, spec: SampleSpec = DEFAULT_SPEC) -> DataFrame:
     """One window for every day of the zero-filled series, starting on that day.
 
-    Towards the end of a series `highs` runs short and `target` is null. Any further column of
-    `daily` comes along with the value that it has on the target day.
+    Towards the end of a series `highs` runs short and `target` is null.
     """
-    frame = by_date().rowsBetween(Window.currentRow, spec.length - 1)
-    further = [name for name in daily.columns if name not in (*DAY_KEY, "high")]
-    return prices.zero_filled(daily).select(
-        "ticker",
-        F.col("price_date").alias("start_date"),
-        F.date_add("price_date", spec.length - 1).alias("end_date"),
-        F.collect_list("high").over(frame).alias("highs"),
-        F.var_samp("high").over(frame).alias("variance"),
-        F.lead("high", spec.span).over(by_date()).alias("target"),
-        *(F.lead(name, spec.span).over(by_date()).alias(name) for name in further),
-    )
+    return _frames(prices.zero_filled(daily), spec)
 
 
 def window_keys(daily: DataFrame, spec: SampleSpec = DEFAULT_SPEC) -> DataFrame:
@@ -55,3 +47,17 @@ def trading_windows(daily: DataFrame, length: int = DEFAULT_SPEC.length) -> Data
         F.lead("high", length).over(by_date()).alias("target"),
     )
     return runs.where(F.col("target_date").isNotNull())
+
+
+def _frames(filled: DataFrame, spec: SampleSpec) -> DataFrame:
+    frame = by_date().rowsBetween(Window.currentRow, spec.length - 1)
+    further = [name for name in filled.columns if name not in (*DAY_KEY, "high")]
+    return filled.select(
+        "ticker",
+        F.col("price_date").alias("start_date"),
+        F.date_add("price_date", spec.length - 1).alias("end_date"),
+        F.collect_list("high").over(frame).alias("highs"),
+        F.var_samp("high").over(frame).alias("variance"),
+        F.lead("high", spec.span).over(by_date()).alias("target"),
+        *(F.lead(name, spec.span).over(by_date()).alias(name) for name in further),
+    )

@@ -47,7 +47,9 @@ def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 
 def stream_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """The rows of `read_deliveries` as a stream that follows the inbox."""
-    return _parse_deliveries(csv_lines.read_lines(spark.readStream, inbox), inbox)
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return _parse_deliveries(csv_lines.read_lines(reader, inbox), inbox)
 
 
 def unpack_deliveries(files: DataFrame, folder: str) -> str:

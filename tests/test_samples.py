@@ -83,6 +83,12 @@ def test_equal_highs_have_a_variance_of_exactly_zero(spark):
         assert {row.variance for row in table.collect()} == {0.0}
 
 
+def test_a_mistyped_year_gives_the_windows_of_the_long_series(spark):
+    mistyped = daily_table(spark, A={-700_000: 5.0, 1: 6.0, 3: 7.0})
+    labelled = windows.labelled_windows(mistyped, SPEC).select("start_date", "highs", "target")
+    assert_same_rows(labelled, [(day(-2), [0, 0, 0], 6), (day(0), [0, 6, 0], 7)])
+
+
 def test_gaps_reach_both_ends_and_a_negative_high_ends_one(spark):
     series = {1: None, 3: 0.0, 5: 7.0, 9: 8.0, 14: -1.0, 20: None}
     found = prices.gaps(daily_table(spark, A=series, B={1: None, 4: None}, C={1: None}))

@@ -1,5 +1,7 @@
 """Streams under late rows, awkward batch boundaries and replayed batches."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -41,12 +43,14 @@ def catch_up_twice(start_job, folder):
     start_job().awaitTermination()
 
 
-def test_a_replayed_file_is_scored_once(spark, odd, tmp_path):
+def test_a_replayed_or_old_file_is_scored_once(spark, odd, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "job"
     (inbox / "feed=wire").mkdir(parents=True)
     arguments = stream_deliveries(spark, str(inbox)), odd.watchlist(), odd.classifier(), str(folder)
-    for name in ("a.csv", "b.csv"):
-        (inbox / "feed=wire" / name).write_text("header\n" + "1,rise,u,p,2024-01-01,AAA\n" * 2)
+    for name, written_at in (("a.csv", at(300)), ("b.csv", at(1))):
+        file = inbox / "feed=wire" / name
+        file.write_text("header\n" + "1,rise,u,p,2024-01-01,AAA\n" * 2)
+        os.utime(file, (written_at.timestamp(),) * 2)
         catch_up_twice(lambda: news.score_deliveries(*arguments), folder)
     stored = news.scored_deliveries(spark, str(folder)).select("file_path", "sentiment_label")
     assert_same_rows(stored, [("a.csv", 1), ("a.csv", 1), ("b.csv", 1), ("b.csv", 1)])
