@@ -30,21 +30,19 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def rescaled(name: str, centres: Sequence[float], units: Sequence[float]) -> Column:
-    """Each value of the named array, less its centre and over its unit; 0 where the unit is 0.
+def rescaled(values: Column, centres: Sequence[float], units: Sequence[float]) -> Column:
+    """Each value less its centre and over its unit; 0 where the unit is 0."""
+    centre, unit = _doubles(centres), _doubles(units)
 
-    Like `dot`, this spells out every position, which Spark compiles; it would interpret a lambda.
-    """
-    values = (
-        f"(`{name}`[{at}] - {_double(centre)}) / {_double(unit)}" if unit else _double(0)
-        for at, (centre, unit) in enumerate(zip(centres, units, strict=True))
-    )
-    return F.expr(f"array({', '.join(values)})")
+    def rescale(value: Column, at: Column) -> Column:
+        return F.when(unit[at] != 0, (value - centre[at]) / unit[at]).otherwise(0.0)
+
+    return F.transform(values, rescale)
 
 
-def dot(name: str, factors: Sequence[float]) -> Column:
-    """The sum of the named array's values, each times its factor."""
-    return F.expr(" + ".join(f"`{name}`[{at}] * {_double(it)}" for at, it in enumerate(factors)))
+def dot(values: Column, factors: Sequence[float]) -> Column:
+    """The sum of the values, each times its factor."""
+    return total(F.zip_with(values, _doubles(factors), lambda value, factor: value * factor))
 
 
 def evaluated_once(costly: Column) -> Column:
@@ -56,5 +54,6 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def _double(value: float) -> str:
-    return f"double('{float(value)!r}')"
+def _doubles(values: Sequence[float]) -> Column:
+    """A literal array, handed to the JVM in one call instead of one per value."""
+    return F.split(F.lit(",".join(repr(float(it)) for it in values)), ",").cast("array<double>")

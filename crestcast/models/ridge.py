@@ -47,4 +47,5 @@ def predict_ridge(rows: DataFrame, model: DataFrame) -> DataFrame:
     fitted = model.first()
     if fitted is None:
         return rows.withColumn("predicted", F.lit(None).cast("double"))
-    return rows.withColumn("predicted", dot("scaled", fitted.coefficients) + fitted.intercept)
+    predicted = dot(F.col("scaled"), fitted.coefficients) + fitted.intercept
+    return rows.withColumn("predicted", predicted)

@@ -72,7 +72,7 @@ def standardise(features: DataFrame, stats: DataFrame) -> DataFrame:
     if not rows:
         return features.withColumn("scaled", F.array_repeat(F.lit(0.0), F.array_size("features")))
     _, means, deviations = zip(*rows, strict=True)
-    return features.withColumn("scaled", rescaled("features", means, deviations))
+    return features.withColumn("scaled", rescaled(F.col("features"), means, deviations))
 
 
 def drift(scaled: DataFrame, bands: int = 8) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whole runs, restarts and the command line. The headlines and prices are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 
 from crestcast import cli
 from crestcast.plans.stages import run_stages
+from crestcast.queries.catalog import all_queries
 from crestcast.queries.news import scored_headlines
 from crestcast.queries.training import average_weights
 from tests.support import assert_same_rows, day
@@ -115,3 +117,8 @@ def test_queries_are_listed_and_run_by_name(spark, odd_dir, capsys):
     assert "HALT" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", "--data", odd_dir])
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert set(re.findall(r"(?m)^\| `(\w+)`", guide)) == set(all_queries())
