@@ -9,14 +9,17 @@ only in rounding:
   job per step, as wide as the cluster, however few shards there are.
 
 Several trials train side by side in the same jobs, so they share one read of the samples. Only
-weights come back from the executors: one vector per trial and shard.
+weights come back from the executors: one vector per trial and shard, or just their mean where
+there are very many small shards.
 """
 
 import datetime as dt
 import gc
+import itertools
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +37,9 @@ from crestcast.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+# Whole shards whose weights are fetched one by one; about 10 MB per trial at the default size.
+MAX_GATHERED_SHARDS = 256
+
 _FIT_SCHEMA = pa.schema(
     {
         "trial_no": pa.int32(),
@@ -109,7 +115,7 @@ def train_trials(
     """Train several networks side by side on the same random shards."""
     with packed(random_shards(features, schedule.shards, schedule.seed)) as shards:
         for round_no in range(1, schedule.rounds + 1):
-            trials, _ = run_round(shards, trials, schedule.steps, round_no)
+            trials = advance(shards, trials, schedule.steps, round_no)
     return [trial.network.ignoring(trial.blanked) for trial in trials]
 
 
@@ -123,7 +129,7 @@ def train_resumably(
     found = rounds.last_complete(up_to=schedule.rounds)
     trials = [Trial(rounds.load(found) if found else start, schedule.learning_rate)]
     for round_no in range(found + 1, schedule.rounds + 1):
-        trials, _ = run_round(shards, trials, schedule.steps, round_no)
+        trials = advance(shards, trials, schedule.steps, round_no)
         rounds.save(round_no, trials[0].network)
     return trials[0].network, found
 
@@ -147,45 +153,69 @@ def fits_table(spark: SparkSession, fits: Iterable[ShardFit]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def advance(shards: Shards, trials: Sequence[Trial], steps: int, round_no: int = 1) -> list[Trial]:
+    """The trials after one round. With many shards, Spark also does the averaging."""
+    if len(shards.sizes) <= MAX_GATHERED_SHARDS or not shards.in_one_piece:
+        return run_round(shards, trials, steps, round_no)[0]
+
+    def hand_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit in _fit_blocks(batches, trials, steps):
+            yield pa.record_batch({"key": [fit.trial_no], "vector": [np.hstack([1, fit.weights])]})
+
+    totals = sum_vectors(shards.blocks.mapInArrow(hand_in, PARTIAL_SUMS))
+    return _with_means(trials, {key: total[1:] / total[0] for key, total in totals.items()})
+
+
 def run_round(
     shards: Shards, trials: Sequence[Trial], steps: int, round_no: int = 1
 ) -> tuple[list[Trial], list[ShardFit]]:
-    """One round: the trials with their averaged weights, and the fits that were averaged.
+    """The trials after one round, and the fits of every shard that were averaged.
 
     A shard without samples for a trial takes no part, and a trial without any stays as it is.
     """
     fit = _fit_within_tasks if shards.in_one_piece else _fit_across_tasks
-    fits = sorted(fit(shards, trials, steps), key=lambda it: it[:2]) if shards.sizes else []
-    advanced = list(trials)
-    for trial_no, trial in enumerate(trials):
-        own = [it for it in fits if it.trial_no == trial_no]
-        if own:
-            mean = np.mean([it.weights for it in own], axis=0)
-            if not np.isfinite(mean).all():
-                raise FloatingPointError(f"the weights overflowed in training round {round_no}")
-            advanced[trial_no] = replace(trial, network=trial.network.with_weights(mean))
-            losses = [it.loss for it in own]
-            log.debug("losses of trial %d in training round %d: %s", trial_no, round_no, losses)
-    return advanced, fits
+    fits = fit(shards, trials, steps) if shards.sizes else []
+    fits.sort(key=attrgetter("trial_no", "shard_no"))
+    means = {}
+    for trial_no, own in itertools.groupby(fits, key=attrgetter("trial_no")):
+        weights, losses = zip(*((it.weights, it.loss) for it in own), strict=True)
+        means[trial_no] = np.mean(weights, axis=0)
+        log.debug("losses of trial %d in training round %d: %s", trial_no, round_no, losses)
+    return _with_means(trials, means), fits
+
+
+def _with_means(trials: Sequence[Trial], means: dict[int, np.ndarray]) -> list[Trial]:
+    if not all(np.isfinite(mean).all() for mean in means.values()):
+        raise FloatingPointError("the weights overflowed; look for extreme prices in the samples")
+    return [
+        replace(trial, network=trial.network.with_weights(means[at])) if at in means else trial
+        for at, trial in enumerate(trials)
+    ]
 
 
 def _fit_within_tasks(shards: Shards, trials: Sequence[Trial], steps: int) -> list[ShardFit]:
-    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _spare_imports_from_collection()
-        for block in unpack(batches):
-            fits = []
-            for trial_no, trial in enumerate(trials):
-                features, labels = trial.view(block)
-                if len(labels):
-                    descent = descend(trial.network, features, labels, steps, trial.learning_rate)
-                    fits.append(_as_fit(trial_no, block.shard_no, descent))
-            rows = [it._replace(weights=it.weights.tobytes())._asdict() for it in fits]
-            yield pa.RecordBatch.from_pylist(rows, _FIT_SCHEMA)
+    def hand_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit in _fit_blocks(batches, trials, steps):
+            row = fit._asdict() | {"weights": fit.weights.tobytes()}
+            yield pa.RecordBatch.from_pylist([row], _FIT_SCHEMA)
 
-    fitted = shards.blocks.mapInArrow(fit, from_arrow_schema(_FIT_SCHEMA))
+    fitted = shards.blocks.mapInArrow(hand_in, from_arrow_schema(_FIT_SCHEMA))
     return [ShardFit(*row[:-1], np.frombuffer(row.weights)) for row in fitted.collect()]
 
 
+def _fit_blocks(
+    batches: Iterable[pa.RecordBatch], trials: Sequence[Trial], steps: int
+) -> Iterator[ShardFit]:
+    """Inside a task: take all the steps of every trial on each block, which is a whole shard."""
+    _spare_imports_from_collection()
+    for block in unpack(batches):
+        for trial_no, trial in enumerate(trials):
+            features, labels = trial.view(block)
+            if len(labels):
+                descent = descend(trial.network, features, labels, steps, trial.learning_rate)
+                yield _as_fit(trial_no, block.shard_no, descent)
+
+
 def _fit_across_tasks(shards: Shards, trials: Sequence[Trial], steps: int) -> list[ShardFit]:
     descents: dict[tuple[int, int], Descent] = {}
     for _ in range(steps):

@@ -44,7 +44,10 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions that a shuffle has before adaptive execution merges the small ones.
 
-    Ask for this many where the work after a shuffle is far larger than its bytes suggest.
+    Ask for this many where the work after a shuffle is far larger than its bytes suggest. A session
+    that sets no number gets one per core, and on a cluster at least Spark's default.
     """
+    context = spark.sparkContext
+    unset = max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions", None) or unset)

@@ -65,6 +65,14 @@ def test_large_shards_train_like_small_ones(features, block_rows):
     assert starved.network is START
 
 
+def test_very_many_shards_are_averaged_on_the_executors(features):
+    schedule = Schedule(shards=2000, rounds=1, steps=2)
+    rows = frame_of(random_shards(features, schedule.shards))
+    assert rows.shard_no.nunique() > training.MAX_GATHERED_SHARDS
+    expected = brute_force.train(START.weights, rows, 1, 2)
+    assert training.train(features, START, schedule).weights == close_to(expected)
+
+
 def test_losing_the_cached_blocks_changes_nothing(features):
     with packed(day_shards(features)) as shards:
         [cached], _ = training.run_round(shards, [training.Trial(START)], steps=2)
