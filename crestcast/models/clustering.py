@@ -63,19 +63,20 @@ def find_clusters(
     Lloyd's passes over all rows go on until at most the share `tolerance` of them lies nearer to
     another centre than to its own. Give it stored or checkpointed rows.
     """
-    anchors = centres = starting_centres(shapes, count, rows=512 * count, seed=seed)
+    centres = starting_centres(shapes, count, rows=512 * count, seed=seed)
     if not len(centres):
-        return Clusters(anchors, centres)
+        return Clusters(centres, centres)
+    # There are anchors only while the centres are exactly the means of their members.
+    anchors = None
     for _ in range(_MAX_PASSES):
-        means, moved = _lloyd_pass(shapes, anchors, centres)
-        settled = anchors is not centres and moved <= tolerance and len(means) == len(centres)
+        means, moved = _lloyd_pass(shapes, centres if anchors is None else anchors, centres)
         outlier = _farthest_shape(shapes, means) if len(means) < count else None
         if outlier is not None:
-            anchors = centres = np.vstack([means, outlier])
-        elif settled:
-            return Clusters(anchors, centres)
+            anchors, centres = None, np.vstack([means, outlier])
         elif len(means) < len(centres):
-            anchors = centres = means
+            anchors, centres = None, means
+        elif anchors is not None and moved <= tolerance:
+            return Clusters(anchors, centres)
         else:
             anchors, centres = centres, means
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")

@@ -103,6 +103,7 @@ class _Index:
         grid = small_table(visits.sparkSession, cuts, "cell int, piece int, lane int")
 
         def tiled(rows: DataFrame, one_of: str, all_of: str) -> GroupedData:
+            """Send each row to one tile along one side of its cell, and to all along the other."""
             placed = rows.join(F.broadcast(grid), "cell")
             drawn = placed.withColumn(one_of, draw_below(F.col(one_of), one_of, SEED, *SAMPLE_KEY))
             spread = drawn.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))

@@ -71,18 +71,15 @@ def packed(features: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Shards
     """Pack feature rows that have a `shard_no`, and keep them in executor memory meanwhile.
 
     The blocks are also checkpointed, so a lost executor costs one read of its blocks and not a
-    rebuild of the samples.
+    rebuild of the samples. The rows are read twice, the first time only to count each shard.
     """
     spark = features.sparkSession
     sizes = dict(sorted(features.groupBy("shard_no").count().collect()))
     in_one_piece = all(size <= block_rows for size in sizes.values())
     piece_rows = block_rows if in_one_piece else block_rows / _SPLIT_FINENESS
     pieces = [math.ceil(size / piece_rows) for size in sizes.values()]
-    layout = small_table(
-        spark,
-        zip(sizes, pieces, itertools.accumulate(pieces, initial=0), strict=False),
-        "shard_no int, pieces int, first_block int",
-    )
+    per_shard = zip(sizes, pieces, itertools.accumulate(pieces, initial=0), strict=False)
+    layout = small_table(spark, per_shard, "shard_no int, pieces int, first_block int")
     block_no = F.col("first_block") + draw_below(F.col("pieces"), "block", SEED, *SAMPLE_KEY)
     placed = features.join(F.broadcast(layout), "shard_no").select(
         block_no.alias("block_no"), "shard_no", *SAMPLE_KEY, "features", "label"

@@ -112,8 +112,8 @@ def fates(stories: DataFrame, windows: DataFrame, spec: SampleSpec = DEFAULT_SPE
     window_days = windows.select("ticker", F.col("end_date").alias("news_date"))
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("news_date"))
     numbered = window_days.withColumn("from_end", F.row_number().over(newest_first))
-
     days = counts.join(numbered, NEWS_DAY_KEY, "left")
+
     in_final_sample = F.col("from_end") <= spec.news_windows
     oldest_first = Window.partitionBy("ticker").orderBy("news_date")
     earlier = oldest_first.rowsBetween(Window.unboundedPreceding, -1)

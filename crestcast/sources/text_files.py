@@ -27,8 +27,8 @@ _NAMING_FOLDER = "/file_path="
 def write_text_files(lines: DataFrame, folder: str, header: str | None = None) -> str:
     """Write one file per `file_path` into a new folder, and return that folder.
 
-    A file holds the header and then the `text` of its rows in no particular order, each followed
-    by a line feed. Its rows are streamed, never gathered in memory.
+    A file holds the header and then the `text` of its rows, each followed by a line feed. They are
+    sorted, so a repeated task writes the same bytes, and streamed rather than held in memory.
     """
     spark = lines.sparkSession
     if filesystem.exists(spark, folder):
@@ -55,7 +55,7 @@ def _write_naming_folders(lines: DataFrame, folder: str, header: str | None) ->
     rows = lines.select("file_path", F.lit(True).alias("in_body"), "text")
     if header is not None:
         rows = rows.union(lines.select("file_path", F.lit(False), F.lit(header)).distinct())
-    in_order = _by_file(rows).sortWithinPartitions("file_path", "in_body")
+    in_order = _by_file(rows).sortWithinPartitions("file_path", "in_body", "text")
     in_order.drop("in_body").write.partitionBy("file_path").text(folder)
 
 
@@ -66,7 +66,8 @@ def _write_named_files(lines: DataFrame, root: Path, header: str | None) -> None
             _write_whole(_inside(root, file_path), texts)
         yield from ()
 
-    in_order = _by_file(lines.select("file_path", "text")).sortWithinPartitions("file_path")
+    columns = ["file_path", "text"]
+    in_order = _by_file(lines.select(*columns)).sortWithinPartitions(*columns)
     in_order.mapInArrow(write, "file_path string").collect()
 
 
