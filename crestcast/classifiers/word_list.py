@@ -61,6 +61,6 @@ def _net_in_place(rows: DataFrame, weight_of: dict[str, int]) -> DataFrame:
 def _net_by_join(rows: DataFrame, terms: DataFrame) -> DataFrame:
     word = F.explode(F.regexp_extract_all("headline", F.lit("[A-Za-z]+"), 0))
     words = rows.select("headline").distinct().select("headline", word.alias("word"))
-    weighted = words.join(terms, F.lower("word") == F.col("term"))
+    weighted = salted_join(words.withColumn("term", F.lower("word")), terms, ["term"], "inner")
     nets = weighted.groupBy("headline").agg(F.sum("weight").alias("net"))
     return salted_join(rows, nets, ["headline"], "left").fillna(0, ["net"])

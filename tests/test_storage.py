@@ -1,5 +1,6 @@
 """Parquet outputs, versioned tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -81,7 +82,21 @@ def test_new_folders_lie_in_the_configured_one(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def session_without_a_shared_folder(master):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(session_without_a_shared_folder("yarn"))
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    local = session_without_a_shared_folder("local[2]")
+    folder = workspace.shared_folder(local)
+    assert Path(folder).is_dir()
+    assert workspace.shared_folder(local) == folder
