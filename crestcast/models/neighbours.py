@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from crestcast.functions.draws import draw_below
 from crestcast.functions.vectors import row_slices, squared_distances, to_matrix
 from crestcast.models.clustering import Clusters, starting_centres, with_shape
-from crestcast.operators.joins import has_hot_key
 from crestcast.operators.ranking import top_per_group
 from crestcast.operators.samples import SAMPLE_KEY
 from crestcast.settings import SEED
@@ -177,16 +176,15 @@ def _match_tile(probes: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
 
 
 def _without_spare_copies(shapes: DataFrame, count: int) -> DataFrame:
-    """Drop the copies of a frequent shape, such as a flat line, that no probe could need.
+    """Drop the copies of a shape, such as a flat line, that no probe could need.
 
     The earliest `count` per ticker, and of those the earliest `2 * count`, leave `count` for any
     probe once its own ticker is ruled out. The distances found stay the same.
     """
-    frequent = has_hot_key(shapes, ["shape"])
-    copies = shapes.where(frequent).withColumn("kind", F.xxhash64("shape"))
+    copies = shapes.withColumn("kind", F.xxhash64("shape"))
     own = top_per_group(copies, ["kind", "ticker"], ["target_date"], count, "copy_no")
     needed = top_per_group(own, ["kind"], ["target_date", "ticker"], 2 * count, "copy_no")
-    return shapes.where(~frequent).unionByName(needed.select(*shapes.columns))
+    return needed.select(*shapes.columns)
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:

@@ -5,68 +5,86 @@ These joins salt such keys themselves. A row's salt comes from the number of its
 spreads exact copies too, and a retried task salts as it did before.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.session import shuffle_width
 from crestcast.settings import SEED
+from crestcast.sources.tables import small_table
 
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_ROWS = 10_000
+SAMPLED_SHARE = 0.01
 
 _BYTES_PER_ROW = 32
-_TICKER_SALTS = 64
-_MAX_HOT_KEYS = 256
-_SAMPLED_ROWS_OF_A_HOT_KEY = 100
+_ROWS_PER_SALT = 1_000
+# A key outside the most frequent ones then holds less than an eighth of an average task's rows.
+_HOT_KEYS_PER_PARTITION = 8
 
 
 def ticker_filter(
     tickers: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of a table or stream whose `ticker` is among the tickers.
-
-    The tickers are measured once. Up to `max_broadcast_bytes` they are broadcast and the rows stay
-    where they are. Beyond that every ticker is salted, since a stream cannot tell which are hot.
-    """
+    """A function that keeps the rows of a table or stream whose `ticker` is among the tickers."""
     listed = tickers.select("ticker")
     size = listed.agg(F.sum(F.octet_length("ticker") + _BYTES_PER_ROW)).first()[0] or 0
+    return lambda rows: sized_join(rows, listed, ["ticker"], "left_semi", size, max_broadcast_bytes)
 
-    def keep(rows: DataFrame) -> DataFrame:
-        if size <= max_broadcast_bytes:
-            return rows.join(F.broadcast(listed), "ticker", "left_semi")
-        shuffled = listed.distinct().hint("merge")
-        return _join_with_salts(rows, shuffled, ["ticker"], "left_semi", F.lit(_TICKER_SALTS))
-
-    return keep
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join that spreads the hot keys of `rows` over all tasks.
-
-    Only those keys' rows of the `table` are copied. `rows` is read once more to find them.
-    """
-    salts = F.when(has_hot_key(rows, key), shuffle_width(rows.sparkSession)).otherwise(1)
-    return _join_with_salts(rows, table, key, how, salts)
 
+def sized_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str,
+    table_bytes: int,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Broadcast a table of a measured size if it is small, and join it with salts if it is not."""
+    if table_bytes <= max_broadcast_bytes:
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table.hint("merge"), key, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads each hot key of `rows` as its size demands.
 
-def has_hot_key(rows: DataFrame, key: Sequence[str], min_rows: int = HOT_ROWS) -> Column:
-    """A condition that holds for the most frequent keys among those with about `min_rows` or more.
-
-    It is an estimate, fit to choose how rows are processed but not which.
+    Only those keys' rows of the `table` are copied. `rows` is read once more to find them, unless
+    the caller has a cheaper `sample` of about `SAMPLED_SHARE` of them. A stream cannot tell which
+    keys are hot, so there every key is spread over all partitions.
     """
-    fingerprint = F.xxhash64(*key)
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / min_rows)
-    counts = rows.select(*key).sample(fraction, SEED).groupBy(fingerprint).count()
-    frequent = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
-    hot = [row[0] for row in frequent.take(_MAX_HOT_KEYS)]
-    return fingerprint.isin(hot) if hot else F.lit(False)
-
-
-def _join_with_salts(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, salts: Column
-) -> DataFrame:
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*key, "salt"], how).drop("salt")
+    if rows.isStreaming:
+        width = F.lit(shuffle_width(rows.sparkSession))
+        rows, table = (side.withColumn("_salts", width) for side in (rows, table))
+    else:
+        hot = _salts_of_hot_keys(sample or rows.select(*key).sample(SAMPLED_SHARE, SEED), key)
+        if not hot:
+            return rows.join(table, list(key), how)
+        listed = small_table(rows.sparkSession, hot, "_hot_key bigint, _salts int")
+        rows, table = (_with_salts(side, key, listed) for side in (rows, table))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    joined = salted.drop("_salts").join(copies.drop("_salts"), [*key, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _salts_of_hot_keys(sample: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash and the number of salts of the hot keys: a few for each partition at most."""
+    width = shuffle_width(sample.sparkSession)
+    sizes = sample.groupBy(F.xxhash64(*key)).agg((F.count("*") / SAMPLED_SHARE).alias("size"))
+    hot = sizes.where(F.col("size") >= HOT_ROWS).orderBy(F.desc("size"))
+    found = hot.take(_HOT_KEYS_PER_PARTITION * width)
+    return [(hashed, min(width, math.ceil(size / _ROWS_PER_SALT))) for hashed, size in found]
+
+
+def _with_salts(rows: DataFrame, key: Sequence[str], listed: DataFrame) -> DataFrame:
+    marked = rows.join(F.broadcast(listed), F.xxhash64(*key) == F.col("_hot_key"), "left")
+    return marked.drop("_hot_key").fillna(1, ["_salts"])
