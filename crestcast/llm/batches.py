@@ -12,19 +12,33 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays made from this much text still fit in a processor's cache.
 _CHUNK_BYTES = 1 << 18
 _TALLIED_KEYS = 1 << 22
+_ROWS_AT_ONCE = 128
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts, each of a few hundred kilobytes plus one text at most."""
+def each_row(batches: Batches) -> Iterator[dict]:
+    """The rows as Python values, of which only a few exist at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(at, _ROWS_AT_ONCE).to_pylist()
+
+
+def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
+    """Small batches of the rows."""
+    for some in itertools.batched(rows, _ROWS_AT_ONCE):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+
+def text_slices(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of whole texts, each of `chunk_bytes` plus one text at most."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes, prepend=-1))
     return itertools.starmap(slice, itertools.pairwise([*cuts.tolist(), len(texts)]))
 
 
-def text_chunks(batches: Batches) -> Batches:
+def text_chunks(batches: Batches, chunk_bytes: int = _CHUNK_BYTES) -> Batches:
     """The same rows in small batches, going by the size of the column `text`."""
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch["text"], chunk_bytes):
             yield batch[part]
 
 

@@ -1,6 +1,6 @@
 """Each operator with its production settings, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.llm.class_ngrams import score_texts, train_class_model
@@ -8,6 +8,9 @@ from crestcast.llm.corpus import in_fold, load
 from crestcast.llm.decontamination import find_overlaps
 from crestcast.llm.language_id import identify_languages, train_language_model
 from crestcast.llm.mixing import plan_mix
+from crestcast.llm.passages import find_repeated_passages
+from crestcast.llm.pii import find_personal_data, train_span_classifier
+from crestcast.llm.prefix_forest import nearest_neighbours
 from crestcast.llm.simhash import near_duplicate_groups
 from crestcast.llm.token_counts import count_tokens, load_merger
 
@@ -33,6 +36,33 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of the base spans."""
+    docs = load(spark, data_dir, "documents")
+    found = find_personal_data(docs, train_span_classifier(docs))
+    base = F.filter("spans", lambda span: span.base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    rows = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows.where(F.col("vec_id") % 100 == 0), rows, 10)
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a passage of a benchmark item, even with some words replaced."""
     return find_overlaps(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
@@ -58,6 +88,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that repeat an earlier document, even with edits."""
+    return find_repeated_passages(load(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the first document of its group."""
     groups = near_duplicate_groups(load(spark, data_dir, "documents"))
