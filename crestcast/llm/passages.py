@@ -160,7 +160,7 @@ def _chains(matches: DataFrame, spec: PassageSpec) -> DataFrame:
             for found in chaining.chains(merged):
                 first, last = found[0], found[-1]
                 own = covered[first.start : last.start + last.length]
-                if len(own) >= spec.min_words // 3 and not own.all():
+                if (~own).sum() >= max(spec.min_words // 3, min(len(own), spec.min_words)):
                     for match in found:
                         covered[match.start : match.start + match.length] = True
                     yield row["doc_id"], row["source_doc_id"], *_framed(found)
