@@ -25,8 +25,11 @@ from crestcast.operators.ranking import number_rows
 from crestcast.settings import SEED
 
 BLOCK_ROWS = 2048
-LANDING_ROWS = 10
+LANDING_ROWS = 12
 
+# A flight leaves the longest and shortest documents undecided. So many others stay out of it, for
+# the landing to have ordinary sizes to make up a total from.
+_GROUNDED_ROWS = 8
 _SETTLED = 1e-9
 # The landing weighs a miss by this share of the target like a miss by one document.
 _WORD_TOLERANCE = 1e-4
@@ -94,14 +97,15 @@ def fly(blocks: np.ndarray, sizes: np.ndarray, chances: np.ndarray, lots: np.nda
     is one line, and go along it until a chance reaches a bound. The odds of the two directions keep
     every expected chance as it was. `lots` holds a random 64-bit number for each document.
     """
-    chances = chances.copy()
+    chances, grounded = chances.copy(), np.zeros(len(blocks), bool)
+    grounded[np.lexsort((lots, blocks))] = _places(blocks)[0] < _GROUNDED_ROWS
     while True:
         near = np.abs(chances - chances.round()) < _SETTLED
         chances[near] = chances[near].round()
-        rows = np.flatnonzero(~near)
-        starts, ends = (np.searchsorted(blocks[rows], blocks[rows], s) for s in ("left", "right"))
-        place, count = np.arange(len(rows)) - starts, ends - starts
-        triples = rows[(count > LANDING_ROWS) & (place < count - count % 3)].reshape(-1, 3)
+        rows = np.flatnonzero(~near & ~grounded)
+        place, count = _places(blocks[rows])
+        moving = (count > LANDING_ROWS - _GROUNDED_ROWS) & (place < count - count % 3)
+        triples = rows[moving].reshape(-1, 3)
         if not len(triples):
             return chances
         line = np.cross(sizes[triples], np.ones(3))
@@ -125,6 +129,12 @@ def land(sizes: np.ndarray, chances: np.ndarray, lots: np.ndarray, target: float
     return outcomes[np.argmax(likelihood + noise - miss)]
 
 
+def _places(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sorted row's place in its block, and the rows of that block."""
+    starts, ends = (np.searchsorted(blocks, blocks, side) for side in ("left", "right"))
+    return np.arange(len(blocks)) - starts, ends - starts
+
+
 def _source_key() -> Column:
     """Stands for the source in joins and sorts: never null, and last for the null source."""
     return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))

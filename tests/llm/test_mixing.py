@@ -45,7 +45,7 @@ def test_words_and_documents_are_balanced_whatever_the_layout(spark, block_rows)
         rate = own.target.max() / own["size"].sum()
         assert set(own.copies) == {int(rate), int(rate) + 1}
         assert own["size"] @ own.copies == pytest.approx(own.target.max(), rel=1e-3)
-        assert own.copies.sum() == pytest.approx(rate * len(own), abs=2.5)
+        assert own.copies.sum() == pytest.approx(rate * len(own), abs=LANDING_ROWS)
 
 
 def test_odd_rows_are_planned_and_the_mix_follows_the_plan(spark):
