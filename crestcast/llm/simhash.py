@@ -77,6 +77,11 @@ class Ring:
         ]
         return np.array(masks, np.uint64)
 
+    def bucket(self) -> Column:
+        """A hash of the columns `table` and `fingerprint`, equal for those that agree in its key."""
+        masks = F.array(*(F.lit(mask).cast("bigint") for mask in self.keys().view("i8").tolist()))
+        return F.xxhash64("table", F.col("fingerprint").bitwiseAND(masks[F.col("table")]))
+
     def chains(self) -> list[tuple[np.ndarray, int]]:
         """For chains of two segments and more, short of the ring: bits per table, and budget."""
         segments, rotations = self.max_distance + 1, self._rotations()
@@ -97,29 +102,22 @@ def fingerprint_links(
 ) -> DataFrame:
     """Links (`node`, `other`) that connect just those values of `fingerprint` that near ones do.
 
-    A task reports a spanning forest of what it found, never all pairs. A key with more than about
-    `block_rows` fingerprints is cut into blocks, and each two blocks meet in a task of their own.
+    A task reports a spanning forest of what it found, never all pairs. A crowded bucket is cut into
+    blocks of about `block_rows`, which are first searched each by itself. That links up most of a
+    large group of near copies, whose blocks then have to meet only the rest and not each other.
     """
     ring = Ring(max_distance)
-    keys, chains = ring.keys().view(np.int64).tolist(), ring.chains()
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in keys))
-    table = F.explode(F.sequence(F.lit(0), F.lit(len(keys) - 1))).alias("table")
-    bucket = F.xxhash64("table", F.col("fingerprint").bitwiseAND(masks[F.col("table")]))
-    entries = distinct.select("fingerprint", table).withColumn("bucket", bucket)
-
-    def link(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "meeting"):
-            meetings, tables, prints = (column.to_numpy() for column in batch.columns)
-            roots = _near_sets(meetings, tables, prints.view(np.uint64), chains, max_distance)
-            linked = prints != prints[roots]
-            yield pa.record_batch({"node": prints[linked], "other": prints[roots[linked]]})
-
-    # The key of a meeting is worked out on both sides of the shuffle, which then need not carry it.
-    meeting = F.xxhash64(bucket, "tile")
-    tiled = _with_tiles(entries, block_rows).select("fingerprint", "table", "tile")
-    dealt = tiled.repartition(shuffle_width(distinct.sparkSession), meeting)
-    met = dealt.select(meeting.alias("meeting"), "table", "fingerprint")
-    return met.sortWithinPartitions("meeting").mapInArrow(link, "node bigint, other bigint")
+    table = F.explode(F.sequence(F.lit(0), F.lit(len(ring.keys()) - 1))).alias("table")
+    entries = distinct.select("fingerprint", table).withColumn("bucket", ring.bucket())
+    crowded = _crowded_buckets(entries, block_rows)
+    count = crowded.count()
+    sized = sized_join(entries, crowded, ["bucket"], "left", 32 * count)
+    links = _links_within(sized.withColumn("tile", _block(F.coalesce("blocks", F.lit(1)))), ring)
+    if not count:
+        return links
+    links = stored(links, "block-links")
+    tiles = _open_tiles(sized.dropna(subset="blocks"), connected_components(links), block_rows)
+    return links.union(_links_within(tiles, ring))
 
 
 def fingerprint_components(
@@ -165,34 +163,60 @@ def _mask(bits: np.ndarray) -> int:
     return sum(1 << bit for bit in bits.tolist())
 
 
-def _with_tiles(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Copy the entries of a crowded bucket into one `tile` for every other block of the bucket.
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), blocks)
 
-    A sample estimates the sizes. They decide where two fingerprints meet, not whether they do.
-    """
+
+def _crowded_buckets(entries: DataFrame, block_rows: int) -> DataFrame:
+    """The `blocks` of each large `bucket`. This estimate decides where pairs meet, not whether."""
     step = max(1, block_rows // _SAMPLED_PER_BLOCK)
     sampled = entries.where(F.pmod(F.xxhash64("fingerprint"), F.lit(step)) == 0)
     sizes = sampled.groupBy("bucket").agg(F.ceil(F.count("*") * step / block_rows).alias("blocks"))
-    crowded = stored(sizes.where("blocks > 2"), "crowded-buckets")
-    if not (count := crowded.count()):
-        return entries.withColumn("tile", F.lit(0))
-    blocks = F.coalesce("blocks", F.lit(2))
-    own = F.pmod(F.xxhash64("bucket", "fingerprint"), blocks)
-    others = F.explode(F.array_remove(F.sequence(F.lit(0).cast("bigint"), blocks - 1), own))
-    paired = sized_join(entries, crowded, ["bucket"], "left", 32 * count).withColumn("with", others)
-    return paired.withColumn("tile", F.least(own, "with") * blocks + F.greatest(own, "with"))
+    return stored(sizes.where("blocks > 2"), "crowded-buckets")
+
+
+def _open_tiles(entries: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
+    """A `tile` for each two blocks of a bucket, unless both lie in its largest known component."""
+    rooted = entries.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "crowds")
+    parts = rooted.groupBy("bucket", "root").count()
+    layouts = parts.groupBy("bucket").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"),
+        F.ceil(F.max("count") / block_rows).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("outer"),
+    )
+    laid_out = salted_join(rooted, layouts.where("outer > 0"), ["bucket"], "inner")
+    # The blocks outside that component are numbered first.
+    inside, inner, outer = F.col("root") == F.col("largest"), F.col("inner"), F.col("outer")
+    own = F.when(inside, outer + _block(inner)).otherwise(_block(outer))
+    partners = F.sequence(F.lit(0).cast("bigint"), F.when(inside, outer).otherwise(outer + inner) - 1)
+    paired = laid_out.withColumn("with", F.explode(F.array_remove(partners, own)))
+    return paired.withColumn("tile", F.least(own, "with") * (outer + inner) + F.greatest(own, "with"))
+
+
+def _links_within(tiles: DataFrame, ring: Ring) -> DataFrame:
+    """Compare the entries that share a bucket and a `tile`."""
+
+    def link(batches: Batches) -> Batches:
+        for batch in whole_groups(batches, "meeting"):
+            meetings, tables, prints = (column.to_numpy() for column in batch.columns)
+            roots = _near_sets(meetings, tables, prints.view(np.uint64), ring)
+            linked = prints != prints[roots]
+            yield pa.record_batch({"node": prints[linked], "other": prints[roots[linked]]})
+
+    # The key of a meeting is worked out on both sides of the shuffle, which then need not carry it.
+    meeting, width = F.xxhash64(ring.bucket(), "tile"), shuffle_width(tiles.sparkSession)
+    dealt = tiles.select("fingerprint", "table", "tile").repartition(width, meeting)
+    met = dealt.select(meeting.alias("meeting"), "table", "fingerprint")
+    return met.sortWithinPartitions("meeting").mapInArrow(link, "node bigint, other bigint")
 
 
 def _near_sets(
-    meetings: np.ndarray,
-    tables: np.ndarray,
-    prints: np.ndarray,
-    chains: list[tuple[np.ndarray, int]],
-    max_distance: int,
+    meetings: np.ndarray, tables: np.ndarray, prints: np.ndarray, ring: Ring
 ) -> np.ndarray:
     """Each entry's root, from comparing it with the next of its meeting, the next but one, ..."""
     roots, open_entries = np.arange(len(prints)), np.arange(len(prints))
-    ends = np.searchsorted(meetings, meetings, "right")
+    ends, chains = np.searchsorted(meetings, meetings, "right"), ring.chains()
     for ahead in range(1, len(prints)):
         left = open_entries = open_entries[open_entries + ahead < ends[open_entries]]
         if not len(left):
@@ -201,6 +225,6 @@ def _near_sets(
         for masks, budget in chains:
             viable = np.bitwise_count(differing & masks[tables[left]]) <= budget
             left, differing = left[viable], differing[viable]
-        left = left[np.bitwise_count(differing) <= max_distance]
+        left = left[np.bitwise_count(differing) <= ring.max_distance]
         roots = unite(roots, left, left + ahead)
     return roots

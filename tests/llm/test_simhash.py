@@ -63,6 +63,14 @@ def test_a_dense_group_gives_few_links(spark):
     assert links.count() < 20 * len(prints)
 
 
+def test_the_blocks_of_a_linked_crowd_do_not_meet_each_other(spark):
+    def links(fingerprints):
+        crowd = spark.range(fingerprints).toDF("fingerprint")
+        return simhash.fingerprint_links(crowd, block_rows=256).count()
+
+    assert links(8192) < 4.5 * links(2048)
+
+
 def test_components_are_found_across_tasks(spark):
     path, star = [(n, n + 1) for n in range(300)], [(5000, n) for n in range(1000, 1300)]
     links = small_table(spark, [*path, *star, (-1, -2)], "node bigint, other bigint")
