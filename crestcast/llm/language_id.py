@@ -19,6 +19,7 @@ from crestcast.llm.batches import Batches, text_chunks, text_slices
 from crestcast.llm.corpus import whole_text
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 LONGEST_NGRAM = 4
 MAX_LANGUAGES = 4096
 
@@ -48,7 +49,7 @@ class LanguageModel:
         def identify(texts: pa.Array) -> pa.Array:
             best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
             for part in text_slices(texts) if self.languages else ():
-                lettered = pc.match_substring_regex(texts[part], r"\pL").fill_null(False)
+                lettered = pc.match_substring_regex(texts[part], LETTER).fill_null(False)
                 if lettered.true_count:
                     rows = part.start + np.flatnonzero(lettered)
                     posteriors = self._posteriors(texts[part].filter(lettered))

@@ -52,6 +52,10 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, number, rows):
     assert len(kept.collect()) == rows
 
 
+def test_without_any_label_only_texts_without_letters_are_rejected(spark):
+    assert corpus_pipeline.identify_language(spark, documents(spark, odd_rows()), "").count() == 6
+
+
 def test_no_documents_give_no_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [])).isEmpty()
 
