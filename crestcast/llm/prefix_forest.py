@@ -6,7 +6,9 @@ trees ascend in step to ever shorter ones. There is no limit on candidates: the
 vector nearer than those at hand would most likely have turned up (Aumüller and others, 2019).
 
 The rows are dealt into shards of bounded size, each with a forest of its own, and the queries into
-blocks. Every block searches every shard, and Spark merges the results.
+blocks that visit every shard twice. The first visit ascends a little, and the best finds of all
+shards together give each query a radius. The second ascends as far as that radius demands, so a
+shard without any near vector is not searched to its root for its own best ones.
 """
 
 import math
@@ -17,13 +19,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from crestcast.llm.corpus import stored
 from crestcast.operators.ranking import top_per_group
 from crestcast.session import shuffle_width
 from crestcast.settings import SEED
 
 _HASH_BITS = 48
 _TREES_AT_ONCE = 4
+# The first visit to a shard ends once it has met this many rows for each wanted neighbour.
+_SCOUTED_ROWS = 10
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -66,9 +72,12 @@ class Forest:
         return packed.view("<i8")[:, :, 0] | np.arange(1, self.spec.trees + 1) << _HASH_BITS
 
     def nearest(
-        self, query_id: int, query: np.ndarray, strings: np.ndarray, count: int
+        self, query_id: int, query: np.ndarray, strings: np.ndarray, radius: float, count: int
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and distances of the nearest rows but the query's own, and how many were met."""
+        """The ids and distances of the nearest other rows in the radius, and how many were met.
+
+        Without a finite radius, this is the short first visit.
+        """
         met = self.ids == query_id
         ids, distances = np.empty(0, np.int64), np.empty(0)
         low = high = np.searchsorted(self.strings, strings)
@@ -77,8 +86,9 @@ class Forest:
             closest = np.minimum(self.strings[low - 1] ^ strings, self.strings[high] ^ strings)
             free_bits = int(closest.min()).bit_length()
             searched = _HASH_BITS - free_bits + 1
-            full = free_bits > 0 and len(ids) == count
-            if searched <= 0 or (full and self._is_enough(query, distances[-1], searched)):
+            reach = distances[-1] if len(ids) == count else radius
+            scouted = radius == math.inf and met.sum() > _SCOUTED_ROWS * count
+            if searched <= 0 or (free_bits and (scouted or self._is_enough(query, reach, searched))):
                 return ids, distances, int(met.sum())
             prefixes = strings >> free_bits
             wider = np.searchsorted(self.strings, [prefixes << free_bits, prefixes + 1 << free_bits])
@@ -87,7 +97,7 @@ class Forest:
             rows = np.flatnonzero(fresh & ~met)
             met, (low, high) = met | fresh, wider
             measured = np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
-            better = measured <= (distances[-1] if len(ids) == count else np.inf)
+            better = measured <= reach
             ids = np.append(ids, self.ids[rows[better]])
             distances = np.append(distances, measured[better])
             best = np.lexsort((ids, distances))[:count]
@@ -125,9 +135,10 @@ def nearest_neighbours(
         found = []
         lengths = ({*pc.list_value_length(t["embedding"]).to_pylist()} for t in (asked, indexed))
         for length in set.intersection(*lengths):
-            forest = Forest(*_matrix(indexed, length), spec)
-            query_ids, vectors = _matrix(asked, length)
-            for query in zip(query_ids, vectors, forest.hash_strings(vectors), strict=True):
+            (held, vectors), (own, sought) = _matrix(indexed, length), _matrix(asked, length)
+            forest = Forest(held["vec_id"].to_numpy(), vectors, spec)
+            query_ids, radii = own["vec_id"].to_numpy(), own["radius"].to_numpy()
+            for query in zip(query_ids, sought, forest.hash_strings(sought), radii, strict=True):
                 ids, distances, _ = forest.nearest(*query, count)
                 found.append(pa.record_batch([np.full(len(ids), query[0]), ids, distances], _FOUND))
         return pa.Table.from_batches(found, _FOUND).combine_chunks()
@@ -138,15 +149,24 @@ def nearest_neighbours(
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    sides = (
-        queries.select("*", every(shards).alias("shard"), own(blocks).alias("block")),
-        rows.select("*", own(shards).alias("shard"), every(blocks).alias("block")),
-    )
-    width = shuffle_width(rows.sparkSession)
-    asking, held = (s.repartition(width, "shard", "block").groupBy("shard", "block") for s in sides)
-    found = asking.cogroup(held).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    best = top_per_group(found, ["query_id"], ["score", "vec_id"], count, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    def visit(asked: DataFrame) -> DataFrame:
+        sides = (
+            asked.select("*", every(shards).alias("shard"), own(blocks).alias("block")),
+            rows.select("*", own(shards).alias("shard"), every(blocks).alias("block")),
+        )
+        width, tile = shuffle_width(rows.sparkSession), ("shard", "block")
+        # Both sides may stem from one table, and Spark can tell them apart only as new columns.
+        left, right = (it.toDF(*it.columns).repartition(width, *tile).groupBy(*tile) for it in sides)
+        return left.cogroup(right).applyInArrow(search, from_arrow_schema(_FOUND))
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], ["score", "vec_id"], count, "rank")
+
+    scouted = stored(best(visit(queries.withColumn("radius", F.lit(math.inf)))), "scouted")
+    # A query that is still short of neighbours has met every row already.
+    radii = scouted.where(F.col("rank") == count).selectExpr("query_id vec_id", "score radius")
+    found = visit(queries.join(radii, "vec_id")).union(scouted.drop("rank")).distinct()
+    return best(found).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -155,14 +175,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("bigint"), "embedding").where(usable)
 
 
-def _matrix(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of the vectors of this length, and the least vector of each."""
+def _matrix(rows: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
+    """For each id the row with its least vector of this length, and those vectors as a matrix."""
     rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), length))
     ids = rows["vec_id"].to_numpy()
     vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(-1, length)
     order = np.lexsort(vectors.T[::-1]) if len(set(ids)) < len(ids) else np.arange(len(ids))
-    distinct, firsts = np.unique(ids[order], return_index=True)
-    return distinct, vectors[order[firsts]]
+    firsts = order[np.unique(ids[order], return_index=True)[1]]
+    return rows.take(firsts), vectors[firsts]
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

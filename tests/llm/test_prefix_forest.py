@@ -52,12 +52,12 @@ def test_full_recall_is_exact_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, brute_force(vectors))
 
 
-def test_clustered_vectors_need_few_candidates():
+def test_a_small_radius_needs_few_candidates_even_in_a_shard_with_nothing_near():
     vectors = made_up("clustered")
     forest = Forest(np.arange(len(vectors)), vectors, ForestSpec())
-    strings = forest.hash_strings(vectors[:50])
-    met = [forest.nearest(at, vectors[at], strings[at], 10)[2] for at in range(50)]
-    assert np.mean(met) < len(vectors) / 50
+    for queries in (vectors[:50], np.random.default_rng(9).standard_normal((50, 32))):
+        each = zip(queries, forest.hash_strings(queries), strict=True)
+        assert np.mean([forest.nearest(-1, *query, 0.5, 10)[2] for query in each]) < 60
 
 
 def test_unusable_rows_take_no_part(spark):
