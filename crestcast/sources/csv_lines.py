@@ -4,10 +4,13 @@ The dialect is that of RFC 4180: commas separate fields, double quotes protect c
 quote means one quote, and a backslash is an ordinary character.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,28 +27,23 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Unicode reserves this code point for a program's own use; it does not occur in text.
-NONCHARACTER = "\ufdd0"
-
 
 def read_lines(reader: DataFrameReader | DataStreamReader, paths: Paths) -> DataFrame:
     """`file_path` and `line` for every line after the header, in the files under the paths.
 
-    This is one scan however many files there are, and large files are split across tasks.
-    Blank lines are passed over.
+    This is one scan however many files there are, and large files are split across tasks. The
+    first line is the header even if it is empty. Other empty lines are passed over, and all the
+    rest come exactly as they are written.
     """
-    lines = reader.csv(
-        paths,
-        schema="line string",
-        header=True,
-        sep=NONCHARACTER,
-        quote="",
-        lineSep="\n",
-        recursiveFileLookup=True,
-    )
-    line = F.col("line")
+    line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.select(delivered_path().alias("file_path"), without_return.alias("line"))
+    at_start = F.col("_metadata.file_block_start") == 0
+    lines = reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        delivered_path().alias("file_path"),
+        without_return.alias("line"),
+        F.when(at_start, F.xxhash64("_metadata.file_path")).otherwise(0).alias("start_of"),
+    )
+    return lines.mapInArrow(_after_headers, "file_path string, line string")
 
 
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -78,12 +76,18 @@ def quarantine(rows: DataFrame, folder: str) -> DataFrame:
 
 def unpack(files: DataFrame, folder: str) -> str:
     """Write each archived `csv_text` to its `file_path` in a new folder, and return the folder."""
-    text = _keeping_blank_lines(F.col("csv_text"))
-    return write_text_files(files.select("file_path", text.alias("text")), folder)
+    return write_text_files(files.select("file_path", F.col("csv_text").alias("text")), folder)
 
 
-def _keeping_blank_lines(csv_text: Column) -> Column:
-    """Quote an empty header and any line of blanks, which Spark's CSV reader would not count."""
-    blanks = r"(?!\r?\n|\r?\z)[\x00-\x09\x0b-\x20]+?(?=\r?\n|\r?\z)"
-    body_kept = F.regexp_replace(csv_text, rf"\n({blanks})", '\n"$1"')
-    return F.regexp_replace(body_kept, r"\A[\x00-\x09\x0b-\x20]*+\n", '""\n')
+def _after_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the empty lines, and the first of each split that is the `start_of` a file.
+
+    A task meets its lines in order, which no column expression can make use of.
+    """
+    previous = 0
+    for batch in filter(len, batches):
+        files = batch["start_of"].to_numpy()
+        is_header = (files != 0) & (np.diff(files, prepend=previous) != 0)
+        previous = files[-1]
+        kept = ~is_header & (pc.binary_length(batch["line"]).to_numpy() > 0)
+        yield batch.drop_columns(["start_of"]).filter(kept)

@@ -1,12 +1,13 @@
 """Headline files: a header, then index, headline, URL, publisher, time and ticker, all as text."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.sources import csv_lines
-from crestcast.sources.csv_lines import DIALECT, NONCHARACTER, Paths
+from crestcast.sources.csv_lines import DIALECT, Paths
 from crestcast.sources.tables import NEWS_FIELDS, NEWS_SCHEMA
 
 _FEED_FOLDER = r"(?s)\A(?:.*?/)??feed=([^/]*)/"
@@ -22,7 +23,8 @@ def read_feeds(spark: SparkSession, paths: Paths, multiline: bool = False) -> Da
         paths,
         schema=NEWS_SCHEMA,
         header=True,
-        nullValue=NONCHARACTER,
+        # Left unset, this would turn `""` into null too. No file can hold a text drawn just now.
+        nullValue=uuid.uuid4().hex,
         multiLine=multiline,
         recursiveFileLookup=True,
     )
@@ -35,6 +37,11 @@ def write_feeds(feeds: Mapping[str, DataFrame], folder: str) -> str:
     return folder
 
 
+def read_news_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Every line of the files, with its six fields and whether it is `malformed`."""
+    return csv_lines.split_fields(csv_lines.read_lines(spark.read, paths), NEWS_FIELDS)
+
+
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """Every line of the files delivered to an inbox, damaged or not.
 

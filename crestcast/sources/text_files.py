@@ -2,11 +2,13 @@
 
 Spark's own writers choose their file names. On a local or mounted file system, tasks therefore
 write the files themselves, under hidden names that they change once a file is whole. Everywhere
-else Spark writes them, each into a folder `file_path=<its path>`. Either way a lost or repeated
-task leaves no half file behind, and `delivered_path` gives a reader the intended path.
+else Spark writes them, each into a folder `file_path=<its path, percent-encoded>`. Either way a
+lost or repeated task leaves no half file behind, and `delivered_path` gives a reader the intended
+path. A path that Hadoop could not read back gets such a naming folder on any file system.
 """
 
 import itertools
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
@@ -21,7 +23,12 @@ from pyspark.sql import functions as F
 from crestcast.session import shuffle_width
 from crestcast.sources import filesystem
 
-_NAMING_FOLDER = "/file_path="
+_NAMING_FOLDER = "file_path="
+_STARTED = "_STARTED"
+# What Hadoop takes for a scheme or a partition, a hidden or unfinished file, or a compressed one.
+_MISREAD_PATH = re.compile(
+    r"[:=]|(?:\A|/)[._]|\.(?:_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\Z", re.IGNORECASE
+)
 
 
 def write_text_files(lines: DataFrame, folder: str, header: str | None = None) -> str:
@@ -35,6 +42,7 @@ def write_text_files(lines: DataFrame, folder: str, header: str | None = None) -
         raise FileExistsError(f"{folder} exists already")
     target = urlsplit(filesystem.uri_of(spark, folder))
     if target.scheme == "file":
+        filesystem.create_file(spark, f"{folder}/{_STARTED}")
         _write_named_files(lines, Path(unquote(target.path)), header)
         filesystem.create_file(spark, f"{folder}/_SUCCESS")
     else:
@@ -45,10 +53,11 @@ def write_text_files(lines: DataFrame, folder: str, header: str | None = None) -
 def delivered_path() -> Column:
     """In a scan, the full path of a row's file, or the path that its naming folder stands for."""
     path = _percent_decoded(F.col("_metadata.file_path"))
-    root = F.substring_index(path, _NAMING_FOLDER, 1)
-    name = F.substring_index(F.substring_index(path, _NAMING_FOLDER, -1), "/", 1)
-    named = F.concat_ws("/", root, _percent_decoded(name))
-    return F.when(F.col("_metadata.file_path").contains(_NAMING_FOLDER), named).otherwise(path)
+    root, rest = (F.substring_index(path, f"/{_NAMING_FOLDER}", side) for side in (1, -1))
+    named = F.concat_ws("/", root, _percent_decoded(F.substring_index(rest, "/", 1)))
+    is_part = F.col("_metadata.file_name").startswith("part-")
+    in_naming_folder = is_part & F.substring_index(path, "/", -2).startswith(_NAMING_FOLDER)
+    return F.when(in_naming_folder, named).otherwise(path)
 
 
 def _write_naming_folders(lines: DataFrame, folder: str, header: str | None) -> None:
@@ -61,6 +70,8 @@ def _write_naming_folders(lines: DataFrame, folder: str, header: str | None) ->
 
 def _write_named_files(lines: DataFrame, root: Path, header: str | None) -> None:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (root / _STARTED).exists():
+            raise FileNotFoundError(f"this executor does not share the folder {root}")
         for file_path, runs in itertools.groupby(_runs(batches), key=itemgetter(0)):
             texts = itertools.chain([] if header is None else [header], map(itemgetter(1), runs))
             _write_whole(_inside(root, file_path), texts)
@@ -87,14 +98,16 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
 def _inside(root: Path, file_path: str) -> Path:
     if Path(file_path).is_absolute() or ".." in Path(file_path).parts:
         raise ValueError(f"{file_path!r} would lie outside the output folder")
+    if _MISREAD_PATH.search(file_path):
+        encoded = re.sub("[%/:=._]", lambda match: f"%{ord(match[0]):02X}", file_path)
+        return root / f"{_NAMING_FOLDER}{encoded}" / "part-00000.txt"
     return root / file_path
 
 
 def _write_whole(path: Path, texts: Iterable[str]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    unfinished = path.with_name(f".{uuid.uuid4().hex}{path.suffix}")
-    # Arrow compresses a file whose name asks for it, as Spark will expect when it reads it.
-    with pa.output_stream(unfinished) as stream:
+    unfinished = path.with_name(f".{uuid.uuid4().hex}")
+    with unfinished.open("wb") as stream:
         for text in texts:
             stream.write(f"{text}\n".encode())
     unfinished.replace(path)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.errors import PythonException
 
-from crestcast.sources import csv_lines, news_csv, price_csv
+from crestcast.sources import csv_lines, filesystem, news_csv, price_csv
 from crestcast.sources.tables import NEWS_FIELDS, NEWS_SCHEMA, PRICE_SCHEMA, SCHEMAS, small_table
 from crestcast.sources.text_files import write_text_files
 from tests.support import assert_same_rows, day, price_row
@@ -50,8 +50,43 @@ def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
     assert_same_rows(whole, [("a/b.csv", "wire", "A", False)])
 
 
-def test_the_first_line_is_the_header_even_if_empty(spark, tmp_path):
-    assert deliver(spark, tmp_path, "\n1,h,u,p,t,A").count() == 1
+@pytest.mark.parametrize("header", ["", "  ", "1,h,u,p,t,A"])
+def test_only_the_first_and_the_empty_lines_of_a_file_go(spark, settings, tmp_path, header):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    (tmp_path / "in").mkdir()
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "in" / name).write_text(f"{header}\n1,x\ufdd0y,u,p,t,A\n \t \r\n\n\r\n\ufdd0")
+    rows = news_csv.read_deliveries(spark, f"{tmp_path}/in")
+    kept = csv_lines.quarantine(rows, f"{tmp_path}/aside").select("row_index", "headline", "ticker")
+    of_one_file = [("1", "x﷐y", "A"), (" \t ", None, None), ("﷐", None, None)]
+    assert_same_rows(kept, of_one_file * 2)
+    damaged = itertools.product(["a.csv", "b.csv"], [" \t ", "\ufdd0"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/aside"), list(damaged))
+
+
+@pytest.mark.parametrize("remote", [False, True])
+def test_any_file_name_survives_unpacking(spark, tmp_path, remote):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.names.link./in", tmp_path.as_uri())
+    tickers = {
+        "p/NYSE:ABC.csv": "NYSE:ABC",
+        "p/ABC.deflate": "ABC",
+        "p/É%41+.csv.gz": "É%41+",
+        "p/file_path=x/ABC.csv": "ABC",
+        "p/file_path=x/part-1.csv": "part-1",
+        "p/A[1]{2}*?#.csv": "A[1]{2}*?#",
+    }
+    files = small_table(spark, [(path, "header\nline") for path in tickers], SCHEMAS["price_files"])
+    folder = csv_lines.unpack(files, "viewfs://names/in/box" if remote else f"{tmp_path}/box")
+    read = csv_lines.relative_to(price_csv.read_price_files(spark, folder), folder)
+    assert_same_rows(read.select("file_path", "ticker"), list(tickers.items()))
+
+
+def test_a_folder_that_executors_do_not_share_is_refused(spark, monkeypatch, tmp_path):
+    # The tasks then see what they would on a machine of their own: no trace of the folder.
+    monkeypatch.setattr(filesystem, "create_file", lambda *_: None)
+    lines = small_table(spark, [("a.csv", "x")], "file_path string, text string")
+    with pytest.raises(PythonException, match="does not share the folder"):
+        write_text_files(lines, f"{tmp_path}/out")
 
 
 def test_quarantine_keeps_path_and_raw_text(spark, tmp_path):
@@ -61,7 +96,7 @@ def test_quarantine_keeps_path_and_raw_text(spark, tmp_path):
 
 
 def test_an_exported_feed_loses_no_value(spark, tmp_path):
-    texts = [*all_texts([*AWKWARD, "\n", "\r"], 3), None, "null", "\\N", "x" * 50_000]
+    texts = [*all_texts([*AWKWARD, "\n", "\r"], 3), None, "null", "\\N", "\ufdd0", "x" * 50_000]
     rows = [(text,) * 6 for text in texts]
     feed = small_table(spark, rows, NEWS_SCHEMA)
     folder = news_csv.write_feeds({"wire": feed}, f"{tmp_path}/feeds")
