@@ -122,23 +122,28 @@ def daily_items(headlines: DataFrame, count: int, oldest: bool = True) -> DataFr
     return listed.where("item_no = 1").select(*NEWS_DAY_KEY, "items")
 
 
-def daily_lists(headlines: DataFrame) -> DataFrame:
-    """Per ticker and `news_date`, all its `labels` and `scores` in order, and how many they are.
+def daily_runs(headlines: DataFrame) -> DataFrame:
+    """Per ticker and `news_date`, how many `headlines` it has, and all of them as ordered `runs`.
 
-    Equal items are counted before the shuffle and spelled out again only in the result. What is
-    gathered for a day is thus bounded by its seconds and the classifier's different scores.
+    Equal items are counted before the shuffle and form one run. What is gathered for a day is thus
+    bounded by its seconds and the classifier's different scores.
     """
     copies = _items(headlines).groupBy(*NEWS_DAY_KEY, *_ITEM).count()
     run = F.struct(*_ITEM, F.col("count").cast("int").alias("copies"))
-    days = copies.groupBy(*NEWS_DAY_KEY).agg(
+    return copies.groupBy(*NEWS_DAY_KEY).agg(
         F.sum("count").alias("headlines"), F.sort_array(F.collect_list(run)).alias("runs")
     )
 
-    def spelled_out(field: str) -> Column:
-        return F.flatten(F.transform("runs", lambda it: F.array_repeat(it[field], it.copies)))
 
-    lists = spelled_out("label").alias("labels"), spelled_out("score").alias("scores")
-    return days.select(*NEWS_DAY_KEY, "headlines", *lists)
+def spelled_out(runs: Column, field: str) -> Column:
+    """The `label` or `score` of every item in the runs."""
+    return F.flatten(F.transform(runs, lambda run: F.array_repeat(run[field], run.copies)))
+
+
+def daily_lists(headlines: DataFrame) -> DataFrame:
+    """Per ticker and `news_date`, all its `labels` and `scores` in order, and how many they are."""
+    lists = (spelled_out(F.col("runs"), field).alias(f"{field}s") for field in ("label", "score"))
+    return daily_runs(headlines).select(*NEWS_DAY_KEY, "headlines", *lists)
 
 
 def _items(headlines: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def attach_news(
     windows: DataFrame, headlines: DataFrame, spec: SampleSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Turn windows that exist already, such as stored ones, into samples."""
-    return _as_samples(with_day_items(windows, headlines, spec), spec)
+    return _as_samples(_with_day_items(windows, headlines, spec), spec)
 
 
 def build_samples(
@@ -78,27 +78,6 @@ def newest_samples(
     return newest.withColumn("target_price_7d", F.lit(None).cast("double"))
 
 
-def with_day_items(
-    windows: DataFrame, headlines: DataFrame, spec: SampleSpec = DEFAULT_SPEC
-) -> DataFrame:
-    """Add `items`: the oldest news items of the window's last day, null without any.
-
-    Windows and news days are sorted into one sequence per ticker instead of being joined, so the
-    one shuffle of the wide windows also serves the frame over the preceding windows.
-    """
-    news = daily_items(headlines, spec.news_items).withColumnRenamed("news_date", "end_date")
-    same_day = by_end_date().rangeBetween(Window.currentRow, Window.currentRow)
-    both = windows.unionByName(news, allowMissingColumns=True)
-    paired = both.withColumn("items", F.last("items", ignorenulls=True).over(same_day))
-    return paired.where(F.col("start_date").isNotNull())
-
-
-def with_trailing_items(windows: DataFrame, spec: SampleSpec = DEFAULT_SPEC) -> DataFrame:
-    """Add `trailing`: the `items` of this window and of those before it that lend it their news."""
-    lenders = by_end_date().rowsBetween(1 - spec.news_windows, Window.currentRow)
-    return windows.withColumn("trailing", F.collect_list("items").over(lenders))
-
-
 def recent_news(
     windows: DataFrame, headlines: DataFrame, days: int = 5, count: int = DEFAULT_SPEC.news_items
 ) -> DataFrame:
@@ -124,9 +103,25 @@ def recent_news(
     return gathered.where("is_window").select(*windows.columns, "headlines", *lists)
 
 
+def _with_day_items(
+    windows: DataFrame, headlines: DataFrame, spec: SampleSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Add `items`: the oldest news items of the window's last day, null without any.
+
+    Windows and news days are sorted into one sequence per ticker instead of being joined, so the
+    one shuffle of the wide windows also serves the frame over the preceding windows.
+    """
+    news = daily_items(headlines, spec.news_items).withColumnRenamed("news_date", "end_date")
+    same_day = by_end_date().rangeBetween(Window.currentRow, Window.currentRow)
+    both = windows.unionByName(news, allowMissingColumns=True)
+    paired = both.withColumn("items", F.last("items", ignorenulls=True).over(same_day))
+    return paired.where(F.col("start_date").isNotNull())
+
+
 def _as_samples(windows: DataFrame, spec: SampleSpec) -> DataFrame:
+    lenders = by_end_date().rowsBetween(1 - spec.news_windows, Window.currentRow)
     kept = F.slice(F.flatten("trailing"), 1, spec.news_items)
-    return with_trailing_items(windows, spec).select(
+    return windows.withColumn("trailing", F.collect_list("items").over(lenders)).select(
         "ticker",
         "start_date",
         "end_date",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crestcast.operators import splits
 from crestcast.operators.features import drift, feature_percentiles
 from crestcast.operators.samples import SAMPLE_KEY, recent_news
+from crestcast.operators.window_news import numbered_headlines
 from crestcast.plans.forecast import SAMPLES, sample_stages
 from crestcast.plans.jobs import scaling_job
 from crestcast.plans.stages import run_stages
@@ -56,6 +57,28 @@ def training_samples(spark: SparkSession, data_dir: str, output: str | None = No
 TRAINING_SAMPLES_SQL = samples_sql(PRICE_WINDOWS_SQL)
 
 
+def window_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All the headlines behind each sample in order, with the ten that the model sees marked."""
+    data = Dataset(spark, data_dir)
+    return numbered_headlines(data.window_keys(), data.headlines())
+
+
+WINDOW_HEADLINES_SQL = f"""
+WITH lent AS (
+    SELECT ticker, end_date,
+        unnest(list(end_date) OVER (PARTITION BY ticker ORDER BY end_date ROWS 5 PRECEDING))
+        AS news_date
+    FROM ({PRICE_WINDOWS_SQL})
+)
+SELECT ticker, end_date, row_number() OVER (
+        PARTITION BY ticker, end_date
+        ORDER BY published_at, sentiment_label, confidence, headline NULLS FIRST
+    ) AS item_no,
+    published_at, headline, sentiment_label, confidence, item_no <= 10 AS kept
+FROM lent JOIN (SELECT *, coalesce(sentiment_score, 0) AS confidence FROM ({SCORED_ROWS_SQL}))
+USING (ticker, news_date)"""
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample as the 52 numbers and the label that the network takes."""
     return Dataset(spark, data_dir).features()

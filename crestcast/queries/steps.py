@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crestcast.functions import metrics
 from crestcast.functions.arrays import padded
 from crestcast.functions.sentiment import confidence, polarity
-from crestcast.operators import headlines, prices, samples, splits, windows
+from crestcast.operators import headlines, prices, splits, window_news, windows
 from crestcast.operators.headlines import STORY_KEY
 from crestcast.operators.joins import salted_join
 from crestcast.operators.prices import DAY_KEY
@@ -222,18 +222,15 @@ def join_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per window, with the labels and scores of its last day that a sample has room for."""
+    """One row per window, with all the labels and scores of its last day."""
     data = Dataset(spark, data_dir)
-    lists = {f"{field}s": F.coalesce(f"items.{field}", F.array()) for field in ("label", "score")}
-    return samples.with_day_items(data.windows(), data.headlines()).withColumns(lists).drop("items")
+    return window_news.with_day_lists(data.windows(), data.headlines())
 
 
 def trailing_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, one list of sentiment labels for each of its six news days that has any."""
     data = Dataset(spark, data_dir)
-    trailing = samples.with_trailing_items(samples.with_day_items(data.windows(), data.headlines()))
-    labels = F.transform("trailing", lambda day: day.label)
-    return trailing.select(*SAMPLE_KEY, labels.alias("labels"))
+    return window_news.trailing_labels(data.window_keys(), data.headlines())
 
 
 def flatten_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +254,7 @@ SELECT w.ticker, end_date, published_at, headline, sentiment_label, sentiment_sc
 FROM ({PRICE_WINDOWS_SQL}) w
 LEFT JOIN ({SCORED_ROWS_SQL}) n ON n.ticker = w.ticker AND news_date = end_date"""
 COLLAPSE_DUPLICATES_SQL = f"""
-SELECT w.*, coalesce(labels[:10], []) AS labels, coalesce(scores[:10], []) AS scores
+SELECT w.*, coalesce(labels, []) AS labels, coalesce(scores, []) AS scores
 FROM ({PRICE_WINDOWS_SQL}) w
 LEFT JOIN ({DAILY_NEWS_LISTS_SQL}) n ON n.ticker = w.ticker AND news_date = end_date"""
 TRAILING_NEWS_SQL = f"""

@@ -74,7 +74,7 @@ def write_odd_tables(folder: Path) -> str:
     """Write all the tables into the folder and return its path."""
     dice = random.Random(7)
     analyst, partner = _feed(dice, 900), _feed(dice, 500)
-    return _write(
+    return write_tables(
         folder,
         analyst_headlines=analyst,
         partner_headlines=partner + analyst[:40],
@@ -90,10 +90,11 @@ def write_odd_tables(folder: Path) -> str:
 
 def write_empty_tables(folder: Path) -> str:
     """Write only the word list and the models, with all other tables empty."""
-    return _write(folder)
+    return write_tables(folder)
 
 
-def _write(folder: Path, **tables: list[tuple]) -> str:
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Write the given rows, the word list and the models, with all other tables empty."""
     tables["sentiment_terms"] = list(TERMS.items())
     tables["model_weights"] = [
         (name, Network.random(seed=seed).weights) for seed, name in enumerate(["initial", "served"])
