@@ -29,9 +29,16 @@ def ticker_filter(
     tickers: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of a table or stream whose `ticker` is among the tickers."""
-    listed = tickers.select("ticker")
-    size = listed.agg(F.sum(F.octet_length("ticker") + _BYTES_PER_ROW)).first()[0] or 0
-    return lambda rows: sized_join(rows, listed, ["ticker"], "left_semi", size, max_broadcast_bytes)
+    return value_filter(tickers, "ticker", max_broadcast_bytes)
+
+
+def value_filter(
+    values: DataFrame, column: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows with one of these values, which are measured once."""
+    listed = values.select(column)
+    size = listed.agg(F.sum(F.octet_length(column) + _BYTES_PER_ROW)).first()[0] or 0
+    return lambda rows: sized_join(rows, listed, [column], "left_semi", size, max_broadcast_bytes)
 
 
 def sized_join(

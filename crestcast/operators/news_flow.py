@@ -37,14 +37,15 @@ def daily_tone(headlines: DataFrame) -> DataFrame:
     )
 
 
-def trailing_tone(headlines: DataFrame, days: int = 5) -> DataFrame:
-    """Class counts and `mean_score` per ticker over the `days` days up to each `span_end`.
+def trailing_totals(headlines: DataFrame, days: int = 5) -> DataFrame:
+    """Class counts, `scores` and `score_sum` per ticker over the `days` days up to each `span_end`.
 
-    This is a single aggregation, so it works on a stream as it does on a table.
+    The totals of two sets of headlines add up to those of both together.
     """
     span_end = F.explode(F.sequence("news_date", F.date_add("news_date", days - 1)))
     spans = dated(headlines).withColumn("span_end", span_end).groupBy("ticker", "span_end")
-    return spans.agg(*class_counts(), F.avg("sentiment_score").alias("mean_score"))
+    scores = F.count("sentiment_score").alias("scores")
+    return spans.agg(*class_counts(), scores, F.sum("sentiment_score").alias("score_sum"))
 
 
 def daily_net(headlines: DataFrame) -> DataFrame:

@@ -72,6 +72,13 @@ def date_bounds(daily: DataFrame) -> DataFrame:
     )
 
 
+def near_days_of(rows: DataFrame, margin: int = 0) -> Column:
+    """A condition, fit to be pushed into a scan, for a `price_date` in the range of these rows."""
+    first, last = F.date_sub(F.min("price_date"), margin), F.date_add(F.max("price_date"), margin)
+    numbers = rows.agg(F.unix_date(first), F.unix_date(last)).first()
+    return F.col("price_date").between(*(F.date_from_unix_date(F.lit(it)) for it in numbers))
+
+
 def calendar(daily: DataFrame) -> DataFrame:
     """Every `price_date` from a ticker's first to its last, without any values."""
     days = F.explode(F.sequence("first_date", "last_date"))

@@ -1,17 +1,15 @@
 """Keeping stored prices, samples and headlines up to date without rebuilding them.
 
-Each job writes only the rows that change, in one commit, and changes nothing when run again.
+Each job reads only the tickers that it is about, writes only the rows that change, in one commit,
+and changes nothing when run again.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.classifiers.base import Classifier
 from crestcast.functions.parsing import finite
 from crestcast.operators.headlines import STORY_KEY, watched_stories, with_sentiment
-from crestcast.operators.joins import ticker_filter
 from crestcast.operators.prices import DAY_KEY, parse_prices
 from crestcast.operators.samples import SAMPLE_KEY, build_samples
 from crestcast.settings import DEFAULT_SPEC, SampleSpec
@@ -34,9 +32,9 @@ def store_prices(daily: DataFrame, folder: str) -> VersionedTable:
     return store
 
 
-def stored_highs(store: VersionedTable) -> DataFrame:
-    """The daily highs in a price store."""
-    return store.read().select(*DAY_KEY, "high")
+def stored_highs(store: VersionedTable, tickers: DataFrame | None = None) -> DataFrame:
+    """The daily highs in a price store, or those of some tickers."""
+    return (store.read() if tickers is None else store.read_for(tickers)).select(*DAY_KEY, "high")
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -52,25 +50,24 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_prices(store: VersionedTable, updates: DataFrame, tag: str = "") -> None:
-    """Merge raw updates into a price store. An update never displaces one received after it."""
-    held = store.read().where(F.col("update_id").isNotNull())
+def merge_prices(store: VersionedTable, updates: DataFrame, tag: str = "") -> DataFrame:
+    """Merge raw updates into a price store, and return the tickers and days that they are for.
+
+    An update never displaces one received after it.
+    """
+    winners = checkpoint(winning_updates(updates))
+    held = store.read_for(winners).where(F.col("update_id").isNotNull())
     rivals = held.select(*DAY_KEY, F.struct(*_PRECEDENCE).alias("rival"))
-    contested = winning_updates(updates).join(rivals, DAY_KEY, "left")
+    contested = winners.join(rivals, DAY_KEY, "left")
     wins = F.col("rival").isNull() | (F.struct(*_PRECEDENCE) > F.col("rival"))
     store.commit(contested.where(wins).select(*held.columns), tag=tag)
-
-
-def updated_only(updates: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of the tickers that have an update with a valid date."""
-    valid = parse_prices(updates).dropna(subset="price_date")
-    return ticker_filter(checkpoint(valid.select("ticker").distinct()))
+    return winners.select(*DAY_KEY)
 
 
 def refresh_samples(
     samples: VersionedTable,
     prices: VersionedTable,
-    headlines: DataFrame,
+    headlines: VersionedTable,
     updates: DataFrame,
     spec: SampleSpec = DEFAULT_SPEC,
 ) -> DataFrame:
@@ -79,10 +76,9 @@ def refresh_samples(
     Only updated tickers are recomputed. They are compared with the stored samples, not with the
     earlier prices, so a refresh that stopped between its two commits is completed by the next.
     """
-    merge_prices(prices, updates)
-    updated = updated_only(updates)
-    rebuilt = build_samples(updated(stored_highs(prices)), updated(headlines), spec)
-    changes = checkpoint(sample_changes(updated(samples.read()), rebuilt))
+    updated = merge_prices(prices, updates)
+    rebuilt = build_samples(stored_highs(prices, updated), headlines.read_for(updated), spec)
+    changes = checkpoint(sample_changes(samples.read_for(updated), rebuilt))
     is_gone = F.col("change_kind") == "delete"
     samples.commit(changes.where(~is_gone).drop("change_kind"), deleted=changes.where(is_gone))
     return changes
@@ -107,7 +103,7 @@ def sample_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def store_headlines(scored: DataFrame, folder: str) -> VersionedTable:
     """Start a headline store from scored headlines, whose `origin` is `stored`."""
-    store = VersionedTable(scored.sparkSession, folder)
+    store = VersionedTable(scored.sparkSession, folder, order=["ticker", "published_at"])
     store.replace(scored.withColumn("origin", F.lit("stored")))
     return store
 
@@ -115,11 +111,17 @@ def store_headlines(scored: DataFrame, folder: str) -> VersionedTable:
 def merge_deliveries(
     store: VersionedTable, deliveries: DataFrame, watchlist: DataFrame, classifier: Classifier
 ) -> None:
-    """Add each watched story that the store lacks, once, with the `origin` `delivered`.
+    """Add each watched story that the store lacks, once, with the `origin` `delivered`."""
+    stories = checkpoint(watched_stories(deliveries, watchlist))
+    unseen = score_unseen(stories, store.read_for(stories), classifier)
+    store.commit(unseen.withColumn("origin", F.lit("delivered")))
+
+
+def score_unseen(stories: DataFrame, held: DataFrame, classifier: Classifier) -> DataFrame:
+    """Each story that is not among those held, once, with its sentiment.
 
     Rows are the same story when ticker, time and headline are equal, null equalling null. Only the
-    stories that are added reach the classifier.
+    stories that are returned reach the classifier.
     """
-    unseen = watched_stories(deliveries, watchlist).distinct()
-    unseen = unseen.subtract(store.read().select(*STORY_KEY).distinct())
-    store.commit(with_sentiment(unseen, classifier).withColumn("origin", F.lit("delivered")))
+    unseen = stories.distinct().subtract(held.select(*STORY_KEY).distinct())
+    return with_sentiment(unseen, classifier)

@@ -7,6 +7,7 @@ folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crestcast.plans.maintenance import store_headlines
 from crestcast.queries.dataset import Dataset, output_folder
 from crestcast.queries.files import READ_NEWS_CSV_SQL
 from crestcast.queries.forecasts import next_forecast_sql
@@ -14,7 +15,6 @@ from crestcast.queries.maintenance import MERGED_SERIES_SQL, WINNING_UPDATES_SQL
 from crestcast.queries.news import CLASS_COUNTS_SQL, DATED_ROWS_SQL, SCORED_COLUMNS, scored_sql
 from crestcast.queries.prices import PRICE_WINDOWS_SQL, TRADING_DAYS_SQL
 from crestcast.sources.news_csv import stream_deliveries, unpack_deliveries
-from crestcast.sources.parquet import write_table
 from crestcast.sources.workspace import checkpoint, new_folder
 from crestcast.streaming import news, prices
 from crestcast.streaming.replay import in_parts, in_time_order, replay
@@ -49,7 +49,7 @@ def stream_trailing_sentiment(
         return news.maintain_tone(analyst.union(partner), data.watchlist(), classifier, output)
 
     replay(job, *map(in_parts, data.feeds().values()))
-    return news.tone_table(spark, output).read()
+    return news.tones(spark, output)
 
 
 STREAM_TRAILING_SENTIMENT_SQL = f"""
@@ -109,7 +109,7 @@ def stream_latest_forecast(
 ) -> DataFrame:
     """Refresh each ticker's next-day forecast whenever a price update for it arrives."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    headlines = write_table(data.headlines().drop("headline"), f"{output}/sentiment")
+    headlines = store_headlines(data.headlines().drop("headline"), f"{output}/news")
     network = data.network("served")
 
     def job(updates: DataFrame) -> StreamingQuery:

@@ -37,6 +37,13 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """The path as an absolute, percent-encoded URI without a final slash."""
     filesystem, location = _locate(spark, path)

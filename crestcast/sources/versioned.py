@@ -3,45 +3,73 @@
 Every write goes to a new folder and counts only once Spark has marked it complete. A job that
 stops midway therefore leaves the table as it was, and a change costs as much as the changed rows,
 not as much as the table. Nothing is ever overwritten or removed. One job may write at a time.
+
+    00000001-snapshot/_layout.json          the schema and the number of buckets
+    00000001-snapshot/rows/_bucket=3/       the whole table
+    00000002-changes-batch7/rows/           one commit, with its tag
+    00000005-since2-batch9/rows/            the commits from number 2 on, merged
 """
 
+import json
+import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crestcast.operators.joins import value_filter
+from crestcast.session import shuffle_width
 from crestcast.sources import filesystem
-from crestcast.sources.parquet import create_table, is_complete, read_table
+from crestcast.sources.parquet import create_table, is_complete
+from crestcast.sources.tables import small_table
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_NAME = re.compile(r"(\d+)-(snapshot|changes|since(\d+))(?:-(.*))?")
 _CHANGE_FIELDS = StructType().add("_deleted", "boolean").add("_version", "integer")
+# Up to this many wanted values are named in the scan, which then skips the pages without them.
+_MAX_NAMED_VALUES = 100
 
 
 class _Version(NamedTuple):
+    """A folder that stands for all versions from `since` to its `number`; from 0 if a snapshot."""
+
     number: int
-    kind: str
+    since: int
     tag: str
     path: str
 
 
+class _Layout(NamedTuple):
+    schema: StructType
+    buckets: int
+
+
 class VersionedTable:
     """The latest full snapshot in a folder, with the changes written after it.
 
     With a `key`, a change replaces or deletes the row of that key; without one, rows are only
-    added. A new snapshot is written once there are `compact_after` sets of changes and they
-    outweigh the last one, so compacting never costs much more than writing the changes did.
+    added. Rows lie in buckets by the first column of `order`, which is the key unless given, and
+    are sorted by all of its columns, so that `read_for` touches little else.
+
+    Once there are `compact_after` sets of changes, the newest are merged into one; or all into a
+    new snapshot, if they outweigh the last. So a read never has more than that many to go through.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), compact_after: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        compact_after: int = 8,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.compact_after = compact_after
-        self._schema: StructType | None = None
+        self.order = list(order or key)
 
     def exists(self) -> bool:
         """Whether anything has been stored completely."""
@@ -50,19 +78,30 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
         current = self._current()
-        if not current:
-            raise FileNotFoundError(f"no complete version of a table in {self.folder}")
-        snapshot = read_table(self.spark, current[0].path, self._schema)
-        self._schema = snapshot.schema
-        if len(current) == 1:
-            return snapshot
-        schema = StructType([*snapshot.schema, *_CHANGE_FIELDS])
-        changes = self.spark.read.schema(schema).parquet(*(version.path for version in current[1:]))
-        return self._apply(snapshot, changes)
+        return self._rows(current, self._layout(current))
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that share the first column of the order, such as the ticker, with `wanted`.
+
+        Only their buckets are listed and read. `wanted` is read here too, so give stored rows.
+        """
+        current, column = self._current(), self.order[0]
+        layout, values = self._layout(current), wanted.select(column).distinct()
+        named = values.select(column, self._bucket(layout)).take(_MAX_NAMED_VALUES + 1)
+        if len(named) <= _MAX_NAMED_VALUES:
+            rows = self._rows(current, layout, {bucket for _, bucket in named})
+            return rows.where(F.col(column).isin([value for value, _ in named]))
+        buckets = {row[0] for row in wanted.select(self._bucket(layout)).distinct().collect()}
+        rows = self._rows(current, layout, buckets)
+        return value_filter(values, column)(rows).select(*rows.columns)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Make the rows the whole table."""
-        self._schema = create_table(rows, self._path(self._next_number(), _SNAPSHOT, tag)).schema
+        """Make the rows the whole table, in as many buckets as a shuffle has partitions."""
+        layout = _Layout(rows.schema.toNullable(), shuffle_width(self.spark))
+        path = self._path(self._next_number(), "snapshot", tag)
+        described = json.dumps({"schema": layout.schema.jsonValue(), "buckets": layout.buckets})
+        filesystem.create_file(self.spark, f"{path}/_layout.json", described.encode())
+        self._write(rows, path, layout)
 
     def commit(self, rows: DataFrame, deleted: DataFrame | None = None, tag: str = "") -> None:
         """Add or replace the rows and delete the `deleted` keys, all or nothing.
@@ -74,60 +113,113 @@ class VersionedTable:
         if not current:
             self.replace(rows, tag)
         elif not tag or tag != current[-1].tag:
-            self._write_changes(rows, deleted, tag)
-            if len(current) >= self.compact_after and self._changes_outweigh_snapshot():
-                self.compact()
+            changes = rows.withColumn("_deleted", F.lit(False))
+            if deleted is not None:
+                gone = deleted.select(*self.key, F.lit(True).alias("_deleted"))
+                changes = changes.unionByName(gone, allowMissingColumns=True)
+            number = self._next_number()
+            numbered = changes.withColumn("_version", F.lit(number))
+            self._write(numbered, self._path(number, "changes", tag), self._layout(current))
+            if len(current) >= self.compact_after:
+                self._merge_changes()
 
     def compact(self) -> None:
         """Write the table as it is now to a new snapshot, which makes reading it cheaper."""
         self.replace(self.read(), self._current()[-1].tag)
 
     def superseded(self) -> list[str]:
-        """Folders from before the latest snapshot, which a retention job may clear away."""
+        """Folders that a later one stands for, which a retention job may clear away."""
+        current = self._current()
+        earlier = [v for v in self._versions() if current and v.number < current[-1].number]
+        return [version.path for version in earlier if version not in current]
+
+    def _merge_changes(self) -> None:
+        """Merge back from the newest set while the next is no larger than twice those taken.
+
+        A row is thereby rewritten about once for each time that the changes double.
+        """
         current = self._current()
-        return [v.path for v in self._versions() if current and v.number < current[0].number]
-
-    def _write_changes(self, rows: DataFrame, deleted: DataFrame | None, tag: str) -> None:
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            gone = deleted.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        number = self._next_number()
-        numbered = changes.withColumn("_version", F.lit(number))
-        create_table(numbered, self._path(number, _CHANGES, tag))
-
-    def _changes_outweigh_snapshot(self) -> bool:
-        snapshot, *changes = (filesystem.size_of(self.spark, it.path) for it in self._current())
-        return sum(changes) >= snapshot
-
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        columns = snapshot.columns
+        snapshot, *sizes = (filesystem.size_of(self.spark, it.path) for it in current)
+        if sum(sizes) >= snapshot:
+            self.compact()
+        elif len(sizes) > 1:
+            taken = 2
+            while taken < len(sizes) and sizes[-taken - 1] <= 2 * sum(sizes[-taken:]):
+                taken += 1
+            layout, merged = self._layout(current), current[-taken:]
+            path = self._path(self._next_number(), f"since{merged[0].since}", merged[-1].tag)
+            self._write(self._newest(self._changes(merged, layout)), path, layout)
+
+    def _write(self, rows: DataFrame, path: str, layout: _Layout) -> None:
+        placed = rows.withColumn("_bucket", self._bucket(layout))
+        if self.order:
+            # Unlike a repartition, this cuts up the bucket of a hot value.
+            spread = placed.hint("rebalance", "_bucket")
+            placed = spread.sortWithinPartitions("_bucket", *self.order)
+        create_table(placed, f"{path}/rows", ["_bucket"])
+
+    def _bucket(self, layout: _Layout) -> Column:
+        hashed = F.xxhash64(self.order[0]) if self.order else F.lit(0)
+        return F.pmod(hashed, F.lit(layout.buckets)).cast("int")
+
+    def _rows(
+        self, current: list[_Version], layout: _Layout, buckets: set[int] | None = None
+    ) -> DataFrame:
+        snapshot = self._scan(current[0], layout.schema, buckets)
+        if len(current) == 1:
+            return snapshot
+        changes = self._changes(current[1:], layout, buckets)
+        unchanged = snapshot.join(changes, self.key, "left_anti") if self.key else snapshot
+        changed = self._newest(changes).where("NOT _deleted").select(*snapshot.columns)
+        return changed.unionByName(unchanged)
+
+    def _changes(
+        self, versions: list[_Version], layout: _Layout, buckets: set[int] | None = None
+    ) -> DataFrame:
+        schema = StructType([*layout.schema, *_CHANGE_FIELDS])
+        return reduce(DataFrame.union, (self._scan(it, schema, buckets) for it in versions))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         if not self.key:
-            return snapshot.unionByName(changes.select(*columns))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        unchanged = snapshot.join(changes, self.key, "left_anti")
-        return newest.where("NOT _deleted").select(*columns).unionByName(unchanged)
+            return changes
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _scan(self, version: _Version, schema: StructType, buckets: set[int] | None) -> DataFrame:
+        root = f"{version.path}/rows"
+        reader = self.spark.read.schema(StructType([*schema]).add("_bucket", "integer"))
+        if buckets is None:
+            return reader.parquet(root).drop("_bucket")
+        names = {f"_bucket={it}" for it in buckets} & set(filesystem.list_names(self.spark, root))
+        if not names:
+            return small_table(self.spark, [], schema.toDDL())
+        rows = reader.option("basePath", root).parquet(*(f"{root}/{it}" for it in sorted(names)))
+        return rows.where(f"_bucket IN ({', '.join(map(str, sorted(buckets)))})").drop("_bucket")
+
+    def _layout(self, current: list[_Version]) -> _Layout:
+        if not current:
+            raise FileNotFoundError(f"no complete version of a table in {self.folder}")
+        described = json.loads(filesystem.read_file(self.spark, f"{current[0].path}/_layout.json"))
+        return _Layout(StructType.fromJson(described["schema"]), described["buckets"])
 
     def _current(self) -> list[_Version]:
         """The latest complete snapshot and the complete changes after it, oldest first."""
-        current = []
+        current: list[_Version] = []
         for version in reversed(self._versions()):
-            if is_complete(self.spark, version.path):
+            covered = current and version.number >= current[0].since
+            if not covered and is_complete(self.spark, f"{version.path}/rows"):
                 current.insert(0, version)
-                if version.kind == _SNAPSHOT:
-                    return current
-        if current:
+        if current and current[0].since:
             raise FileNotFoundError(f"{self.folder} holds changes, but their snapshot is gone")
-        return []
+        return current
 
     def _versions(self) -> list[_Version]:
         versions = []
         for name in filesystem.list_names(self.spark, self.folder):
-            number, _, rest = name.partition("-")
-            kind, _, tag = rest.partition("-")
-            if number.isdigit() and kind in (_SNAPSHOT, _CHANGES):
-                versions.append(_Version(int(number), kind, tag, f"{self.folder}/{name}"))
+            if match := _NAME.fullmatch(name):
+                number, kind, since, tag = match.groups()
+                since = 0 if kind == "snapshot" else int(since or number)
+                versions.append(_Version(int(number), since, tag or "", f"{self.folder}/{name}"))
         return sorted(versions)
 
     def _next_number(self) -> int:

@@ -2,5 +2,6 @@
 
 Each job takes streaming DataFrames and a folder, which holds its tables and its progress, and
 returns the running query. Started again on the same folder, it carries on where it stopped. No
-job has a watermark: no row is dropped for being late.
+job has a watermark: no row is dropped for being late. Only training cannot go back to a quarter
+that it has learned; it keeps and counts such samples.
 """

@@ -1,4 +1,7 @@
-"""Streams of headlines."""
+"""Streams of headlines.
+
+Each batch is scored as a table, so any classifier and any watchlist that a batch job takes will do.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from crestcast.classifiers.base import Classifier
 from crestcast.operators.headlines import dated, score_headlines
 from crestcast.operators.joins import salted_join
-from crestcast.operators.news_flow import trailing_tone
-from crestcast.operators.prices import DAY_KEY, daily_highs, parse_prices, trading_days
-from crestcast.sources.parquet import read_table
+from crestcast.operators.news_flow import trailing_totals
+from crestcast.operators.prices import (
+    DAY_KEY,
+    daily_highs,
+    near_days_of,
+    parse_prices,
+    trading_days,
+)
+from crestcast.sources.tables import small_table
 from crestcast.sources.versioned import VersionedTable
 from crestcast.sources.workspace import checkpoint
 from crestcast.streaming import runner
@@ -18,6 +27,7 @@ _SCORED_SCHEMA = (
     "file_path string, feed string, ticker string, published_at timestamp_ltz, headline string, "
     "sentiment_label int, sentiment_score double"
 )
+_SPAN_KEY = ["ticker", "span_end"]
 _HEADLINE_ID = ["batch", "row_no"]
 _VERDICT = ["ticker", "published_at", "sentiment_label", "sentiment_score"]
 _OUTCOME = [*_VERDICT, "price_date", "next_high"]
@@ -31,14 +41,18 @@ def score_deliveries(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append the watched lines of arriving files to a Parquet table, each exactly once."""
-    scored = score_headlines(deliveries, watchlist, classifier, keep=["file_path", "feed"])
-    writer = scored.writeStream.format("parquet").option("path", f"{folder}/headlines")
-    return runner.start(writer, folder, every)
+    table = VersionedTable(deliveries.sparkSession, f"{folder}/headlines")
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        table.commit(score_headlines(batch, watchlist, classifier, ["file_path", "feed"]), tag=tag)
+
+    return runner.for_each_batch(deliveries, handle, folder, every)
 
 
 def scored_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """What `score_deliveries` has stored."""
-    return read_table(spark, f"{folder}/headlines", _SCORED_SCHEMA)
+    table = VersionedTable(spark, f"{folder}/headlines")
+    return table.read() if table.exists() else small_table(spark, [], _SCORED_SCHEMA)
 
 
 def maintain_tone(
@@ -49,14 +63,29 @@ def maintain_tone(
     days: int = 5,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each watched ticker's sentiment over sliding spans of days in `tone_table`."""
-    spans = trailing_tone(score_headlines(news, watchlist, classifier), days)
-    return runner.upsert_each_batch(spans, tone_table(news.sparkSession, folder), folder, every)
+    """Keep each watched ticker's sentiment over sliding spans of days, for `tones` to read.
+
+    The totals live in the stored table alone, so the stream has no state that could grow.
+    """
+    table = VersionedTable(news.sparkSession, f"{folder}/tone", _SPAN_KEY)
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        totals = trailing_totals(score_headlines(batch, watchlist, classifier), days)
+        if table.exists():
+            added = checkpoint(totals)
+            held = table.read_for(added).join(added, _SPAN_KEY, "left_semi")
+            sums = (F.sum(name).alias(name) for name in added.drop(*_SPAN_KEY).columns)
+            totals = held.unionByName(added).groupBy(*_SPAN_KEY).agg(*sums)
+        table.commit(totals, tag=tag)
 
+    return runner.for_each_batch(news, handle, folder, every)
 
-def tone_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that `maintain_tone` keeps."""
-    return VersionedTable(spark, f"{folder}/tone", ["ticker", "span_end"])
+
+def tones(spark: SparkSession, folder: str) -> DataFrame:
+    """The class counts and `mean_score` of each span that `maintain_tone` has stored."""
+    totals = VersionedTable(spark, f"{folder}/tone", _SPAN_KEY).read()
+    mean = F.try_divide("score_sum", "scores")
+    return totals.withColumn("mean_score", mean).drop("score_sum", "scores")
 
 
 def pair_outcomes(
@@ -71,10 +100,10 @@ def pair_outcomes(
 
     A stream-to-stream join could not revise a pair when a greater high arrives for its day, and
     would hold both inputs in state for ever. Both sides wait in stored tables instead, and a batch
-    writes only the pairs of its own headlines and of the highs that it brought.
+    reads only its own tickers and days of them, and writes only the pairs that it adds or revises.
     """
     spark = news.sparkSession
-    waiting = VersionedTable(spark, f"{folder}/headlines")
+    waiting = VersionedTable(spark, f"{folder}/headlines", order=DAY_KEY)
     highs = VersionedTable(spark, f"{folder}/highs", DAY_KEY)
     pairs = _pair_table(spark, folder)
 
@@ -86,19 +115,22 @@ def pair_outcomes(
             *_VERDICT,
             F.date_add("news_date", 1).alias("price_date"),
         )
+        arrived = checkpoint(arrived)
         waiting.commit(arrived, tag=tag)
 
-        quoted = trading_days(daily_highs(parse_prices(batch.where("NOT is_news").drop("ticker"))))
+        rows = parse_prices(batch.where("NOT is_news").drop("ticker"))
+        quoted = checkpoint(trading_days(daily_highs(rows)))
         if highs.exists():
-            held = highs.read().withColumnRenamed("high", "held")
+            held = _on_days_of(highs, quoted).withColumnRenamed("high", "held")
             greater = F.greatest("high", "held").alias("high")
-            quoted = quoted.join(held, DAY_KEY, "left").select(*DAY_KEY, greater)
-        quoted = checkpoint(quoted)
+            quoted = checkpoint(quoted.join(held, DAY_KEY, "left").select(*DAY_KEY, greater))
         highs.commit(quoted, tag=tag)
 
-        headlines, is_new = waiting.read(), F.col("batch") == tag
-        of_new_headlines = salted_join(headlines.where(is_new), highs.read(), DAY_KEY, "inner")
-        of_new_highs = salted_join(headlines.where(~is_new), quoted, DAY_KEY, "inner")
+        # A replay may number the headlines otherwise, so they are taken as they were first stored.
+        is_new = F.col("batch") == tag
+        new, old = waiting.read_for(arrived).where(is_new), _on_days_of(waiting, quoted)
+        of_new_headlines = salted_join(new, _on_days_of(highs, arrived), DAY_KEY, "inner")
+        of_new_highs = salted_join(old.where(~is_new), quoted, DAY_KEY, "inner")
         known = of_new_headlines.unionByName(of_new_highs).withColumnRenamed("high", "next_high")
         pairs.commit(known.select(*_HEADLINE_ID, *_OUTCOME), tag=tag)
 
@@ -114,4 +146,8 @@ def outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pair_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/pairs", _HEADLINE_ID)
+    return VersionedTable(spark, f"{folder}/pairs", ["ticker", *_HEADLINE_ID])
+
+
+def _on_days_of(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    return table.read_for(rows).where(near_days_of(rows))

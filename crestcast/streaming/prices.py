@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crestcast.models.inference import forecast_next
 from crestcast.models.network import Network
-from crestcast.operators.prices import DAY_KEY, daily_highs, parse_prices
+from crestcast.operators.prices import DAY_KEY, by_date, daily_highs, near_days_of, parse_prices
 from crestcast.operators.windows import labelled_windows
 from crestcast.plans import maintenance
 from crestcast.settings import DEFAULT_SPEC, SampleSpec
@@ -30,37 +30,50 @@ def price_table(spark: SparkSession, folder: str) -> VersionedTable:
 def maintain_windows(
     prices: DataFrame, folder: str, spec: SampleSpec = DEFAULT_SPEC, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `window_table` equal to the labelled windows of all the raw price rows so far."""
+    """Keep `window_table` equal to the labelled windows of all the raw price rows so far.
+
+    A batch reads only the stored days near its own, and each of its tickers' first date.
+    """
     spark = prices.sparkSession
     highs, windows = price_table(spark, folder), window_table(spark, folder)
+    firsts = VersionedTable(spark, f"{folder}/first_dates", ["ticker"])
 
     def handle(batch: DataFrame, tag: str) -> None:
         touched = checkpoint(batch)
         highs.commit(touched, tag=tag)
+        starts = checkpoint(_first_dates(touched, firsts))
+        # Windows that reach back before the former first date fit into the series only now.
+        eves = starts.where("price_date < former").select("ticker", F.date_sub("former", 1))
+        changed = touched.select(*DAY_KEY).union(eves)
+        near = highs.read_for(touched).where(near_days_of(changed, spec.span))
+        revised = revised_windows(near, starts.drop("former"), changed, spec)
         # A negative high that rises to 0 is no longer a target.
         zeroed = touched.where(F.col("high") == 0)
         gone = zeroed.select("ticker", F.date_sub("price_date", spec.span).alias("start_date"))
-        windows.commit(revised_windows(highs.read(), touched, spec), deleted=gone, tag=tag)
+        windows.commit(revised, deleted=gone, tag=tag)
+        # Last, so that a replay after a stop still finds the former first dates.
+        firsts.commit(starts.where("NOT price_date <=> former").drop("former"), tag=tag)
 
     return runner.for_each_batch(daily_highs(parse_prices(prices)), handle, folder, every)
 
 
-def revised_windows(daily: DataFrame, touched: DataFrame, spec: SampleSpec) -> DataFrame:
-    """The labelled windows of the daily highs that the touched days may have made or changed.
+def revised_windows(
+    daily: DataFrame, first_days: DataFrame, changed: DataFrame, spec: SampleSpec
+) -> DataFrame:
+    """The labelled windows that hold a changed day or have it as their target, and no others.
 
-    Those are the windows over a touched day, and those that fit into their series only since a
-    touched day extended it backwards.
+    Of the daily highs, only those within a window's span of a changed day need to be given.
     """
-    marks = touched.select(*DAY_KEY, F.lit(True).alias("touched"))
-    tickers = touched.select("ticker").distinct()
-    series = daily.join(tickers, "ticker", "left_semi").join(marks, DAY_KEY, "left")
-    so_far = Window.partitionBy("ticker").orderBy("price_date")
-    day, start = F.col("price_date"), F.date_sub("price_date", spec.span)
-    last_touched = F.max(F.when(F.col("touched"), day)).over(so_far)
-    first_untouched = F.min(F.when(F.isnull("touched"), day)).over(so_far)
-    revised = (last_touched >= start) | (first_untouched > start)
-    targets = series.select(*DAY_KEY, "high", revised.alias("revised"))
-    return labelled_windows(targets, spec).where("revised").drop("revised")
+    marks = changed.withColumn("changed", F.col("price_date"))
+    rows = daily.unionByName(marks, True).unionByName(first_days, True)
+    days = rows.groupBy(*DAY_KEY).agg(*(F.max(name).alias(name) for name in ("high", "changed")))
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("price_date"))
+    revised = F.datediff("price_date", F.max("changed").over(by_date())) <= spec.span
+    precedes = F.datediff(F.min("changed").over(backwards), "price_date") <= spec.span
+    needed = revised | precedes | (F.row_number().over(by_date()) == 1)
+    targets = days.select(*DAY_KEY, "high", revised.alias("revised"), needed.alias("needed"))
+    built = labelled_windows(targets.where("needed").drop("needed"), spec)
+    return built.where("revised").drop("revised")
 
 
 def window_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -71,7 +84,7 @@ def window_table(spark: SparkSession, folder: str) -> VersionedTable:
 def maintain_forecasts(
     updates: DataFrame,
     daily: DataFrame,
-    headlines: DataFrame,
+    headlines: VersionedTable,
     network: Network,
     folder: str,
     spec: SampleSpec = DEFAULT_SPEC,
@@ -79,24 +92,30 @@ def maintain_forecasts(
 ) -> StreamingQuery:
     """Keep each ticker's next forecast in `forecast_table`, redoing those that an update touches.
 
-    The first start stores the standing `daily` highs and the forecasts made from them. Every batch
-    reads the scored `headlines`, so give it stored ones.
+    The first start stores the standing `daily` highs and the forecasts made from them. A batch
+    reads only its own tickers of the prices and of the `headlines`, a store of `store_headlines`.
     """
     spark = updates.sparkSession
     prices, forecasts = price_table(spark, folder), forecast_table(spark, folder)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        maintenance.merge_prices(prices, batch, tag)
-        updated = maintenance.updated_only(batch)
-        highs = updated(maintenance.stored_highs(prices))
-        forecasts.commit(forecast_next(highs, updated(headlines), network, spec), tag=tag)
+        updated = maintenance.merge_prices(prices, batch, tag)
+        highs, news = maintenance.stored_highs(prices, updated), headlines.read_for(updated)
+        forecasts.commit(forecast_next(highs, news, network, spec), tag=tag)
 
     if not forecasts.exists():
-        prices = maintenance.store_prices(daily, prices.folder)
-        forecasts.replace(forecast_next(maintenance.stored_highs(prices), headlines, network, spec))
+        standing = maintenance.stored_highs(maintenance.store_prices(daily, prices.folder))
+        forecasts.replace(forecast_next(standing, headlines.read(), network, spec))
     return runner.for_each_batch(updates, handle, folder, every)
 
 
 def forecast_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The table that `maintain_forecasts` keeps."""
     return VersionedTable(spark, f"{folder}/forecasts", ["ticker"])
+
+
+def _first_dates(touched: DataFrame, firsts: VersionedTable) -> DataFrame:
+    """Each touched ticker's first `price_date`, and its `former` one if it had any."""
+    held = firsts.read_for(touched) if firsts.exists() else touched.select(*DAY_KEY).limit(0)
+    both = touched.unionByName(held.withColumn("former", F.col("price_date")), True)
+    return both.groupBy("ticker").agg(*(F.min(it).alias(it) for it in ("price_date", "former")))

@@ -1,6 +1,7 @@
 """Training that goes on as samples arrive, tested on each quarter before it learns from it."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from crestcast.sources.tables import small_table
 from crestcast.sources.versioned import VersionedTable
 from crestcast.streaming import runner
 
+log = logging.getLogger(__name__)
+
 _HISTORY_SCHEMA = "quarter_start date, samples bigint, mse double, mae double"
 
 
@@ -27,7 +30,7 @@ class QuarterlyTrainer:
     Rows must arrive in order of their quarter, but a batch may hold part of one or several. They
     wait in a stored table until a later quarter begins or `finish` is called. A quarter's weights
     and errors are then stored in one write, which also marks it as learned. Rows that come after
-    that are stored too, but not learned from.
+    that cannot be learned from any more: they are stored, warned of, and counted in `late_samples`.
     """
 
     def __init__(
@@ -49,8 +52,12 @@ class QuarterlyTrainer:
         """Learn from each quarter of the stream once it is over."""
 
         def handle(batch: DataFrame, tag: str) -> None:
-            quarter_start = F.trunc("end_date", "quarter")
-            self._arrived.commit(batch.withColumn("quarter_start", quarter_start), tag=tag)
+            quarter_start, learned = F.trunc("end_date", "quarter"), self._learned_quarters()
+            late = quarter_start <= learned[-1] if learned else F.lit(False)
+            marked = batch.withColumns({"quarter_start": quarter_start, "late": late})
+            self._arrived.commit(marked, tag=tag)
+            if learned and (count := self._arrived.read().where("late").count()):
+                log.warning("%d samples so far came after their quarter was learned", count)
             self._learn(self._waiting_quarters()[:-1])
 
         return runner.for_each_batch(features, handle, self.folder, every)
@@ -71,6 +78,13 @@ class QuarterlyTrainer:
             return small_table(self.spark, [], _HISTORY_SCHEMA)
         return self.spark.read.schema(_HISTORY_SCHEMA).parquet(*paths)
 
+    def late_samples(self) -> DataFrame:
+        """Per `quarter_start`, the `samples` that came too late to be learned from."""
+        if not self._arrived.exists():
+            return self.history().select("quarter_start", "samples")
+        late = self._arrived.read().where("late")
+        return late.groupBy("quarter_start").agg(F.count("*").alias("samples"))
+
     def _learn(self, quarters: list[dt.date]) -> None:
         """Pack all the quarters in one shuffle, each with its own run of shard numbers."""
         if not quarters:

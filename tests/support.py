@@ -74,6 +74,20 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_made(table: DataFrame, node_name: str) -> int:
+    """The rows that the plan nodes of this name put out when the table was collected."""
+    nodes, rows = [table._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        if node.nodeName().startswith(node_name):
+            rows += node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return rows
+
+
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         pairs = zip(left, right, strict=False)

@@ -27,6 +27,7 @@ def test_an_older_update_never_displaces_a_newer_one(spark, tmp_path):
 def test_a_refresh_equals_a_rebuild(spark, odd, tmp_path, stopped_after_prices):
     headlines, updates = checkpoint(odd.headlines()), odd.table("price_updates")
     prices = maintenance.store_prices(odd.daily(), f"{tmp_path}/prices")
+    news = maintenance.store_headlines(headlines, f"{tmp_path}/news")
     samples = VersionedTable(spark, f"{tmp_path}/samples", SAMPLE_KEY)
 
     def marked(table):
@@ -37,11 +38,11 @@ def test_a_refresh_equals_a_rebuild(spark, odd, tmp_path, stopped_after_prices):
     samples.replace(marked(build_samples(odd.daily(), headlines)))
     if stopped_after_prices:
         maintenance.merge_prices(prices, updates)
-    changes = maintenance.refresh_samples(samples, prices, headlines, updates)
+    changes = maintenance.refresh_samples(samples, prices, news, updates)
     assert {row.change_kind for row in changes.collect()} == {"insert", "update", "delete"}
     rebuilt = build_samples(maintenance.stored_highs(prices), headlines)
     assert_same_rows(samples.read(), marked(rebuilt))
-    assert maintenance.refresh_samples(samples, prices, headlines, updates).isEmpty()
+    assert maintenance.refresh_samples(samples, prices, news, updates).isEmpty()
 
 
 def test_only_new_stories_are_classified_and_only_once(spark, odd, tmp_path):

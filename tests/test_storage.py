@@ -48,7 +48,9 @@ def test_a_commit_that_fails_leaves_the_table_as_it_was(spark, table, tmp_path):
     failing = spark.range(1).select(F.lit("a").alias("name"), F.raise_error("lost").cast("int"))
     with pytest.raises(Exception, match="lost"):
         stored.commit(failing.toDF("name", "value"))
-    assert len(list(tmp_path.iterdir())) == 2
+    assert_same_rows(stored.read(), [("a", 1)])
+    stored.commit(table(("a", 9)))
+    next(tmp_path.glob("*changes/rows/_SUCCESS")).unlink()
     assert_same_rows(stored.read(), [("a", 1)])
     stored.commit(table(("a", 2)))
     assert_same_rows(stored.read(), [("a", 2)])
@@ -69,6 +71,22 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, table, tmp_path):
     assert stored.superseded() == []
 
 
+def test_changes_to_a_large_table_are_merged_among_themselves(spark, table, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["name"], compact_after=3)
+    rows = {str(number): number for number in range(20_000)}
+    stored.replace(table(*rows.items()))
+    for number in range(8):
+        stored.commit(table((str(number % 3), -number)), deleted=table((str(100 + number), 0)))
+        rows[str(number % 3)] = -number
+        del rows[str(100 + number)]
+        assert len(list(tmp_path.iterdir())) - len(stored.superseded()) <= 3
+    assert len(list(tmp_path.glob("*snapshot"))) == 1
+    assert_same_rows(stored.read(), list(rows.items()))
+    for names in (["1", "101", "500", "absent"], [], [*map(str, range(300))]):
+        wanted = stored.read_for(table(*((name, 0) for name in names)))
+        assert_same_rows(wanted, [(name, rows[name]) for name in names if name in rows])
+
+
 def test_a_table_that_was_never_written_says_so(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     assert not stored.exists()

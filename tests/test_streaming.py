@@ -8,6 +8,7 @@ import pytest
 
 from crestcast.classifiers.pretrained import batch_classifier
 from crestcast.classifiers.trained import TrainedClassifier
+from crestcast.classifiers.word_list import MAX_SHIPPED_TERMS, word_list_classifier
 from crestcast.models.network import Network
 from crestcast.operators.joins import ticker_filter
 from crestcast.operators.splits import day_shards
@@ -71,10 +72,25 @@ def test_a_running_stream_takes_any_classifier_and_a_long_watchlist(spark, odd,
         running.processAllAvailable()
     finally:
         running.stop()
-    stored = news.tone_table(spark, folder).read().select("ticker", "span_end", "bullish")
+    stored = news.tones(spark, folder).select("ticker", "span_end", "bullish")
     assert_same_rows(stored, [("AAA", day(1), 1), ("AAA", day(2), 1)])
 
 
+def test_both_headline_streams_take_a_word_list_too_long_to_ship(spark, odd, tmp_path):
+    numbers = spark.range(MAX_SHIPPED_TERMS)
+    unused = numbers.selectExpr("translate(id, '0123456789', 'qwzxjkvbpg')", "1")
+    classifier = word_list_classifier(odd.table("sentiment_terms").union(unused))
+    inbox = Inbox(spark, tmp_path / "in", f"file_path string, feed string, {NEWS_SCHEMA}")
+    arguments = inbox.stream, odd.watchlist(), classifier
+    for headline in ("rise and surge", "fall"):
+        inbox.deliver(("f", "wire", "1", headline, "u", "p", str(day(1)), "AAA"))
+        catch_up_twice(lambda: news.maintain_tone(*arguments, str(tmp_path), 1), tmp_path)
+    assert_same_rows(news.tones(spark, str(tmp_path)), [("AAA", day(1), 1, 0, 1, 0.75)])
+    news.score_deliveries(*arguments, f"{tmp_path}/scored").awaitTermination()
+    scored = news.scored_deliveries(spark, f"{tmp_path}/scored")
+    assert_same_rows(scored.select("sentiment_label", "sentiment_score"), [(1, 5 / 6), (-1, 2 / 3)])
+
+
 def test_redelivered_and_older_updates_do_not_win(spark, tmp_path):
     inbox, folder = Inbox(spark, tmp_path / "in", SCHEMAS["price_updates"]), tmp_path / "job"
     newer, older = (1, at(20), *price_row("A", 1, None)), (2, at(19), *price_row("A", 1, 4.0))
@@ -131,3 +147,16 @@ def test_each_quarter_is_tested_before_it_is_learned_once(spark, odd_dir, featur
     restarted = QuarterlyTrainer(spark, str(tmp_path), Network.random(seed=9))
     restarted.finish()
     assert restarted.network().weights == pytest.approx(weights, rel=1e-6, abs=1e-9)
+
+
+def test_samples_of_a_learned_quarter_are_reported(spark, tmp_path, caplog):
+    schema = "ticker string, end_date date, features array<double>, label double"
+    inbox = Inbox(spark, tmp_path / "in", schema)
+    trainer = QuarterlyTrainer(spark, f"{tmp_path}/job", Network.random())
+    assert trainer.late_samples().isEmpty()
+    for days in ([1, 100], [2, 3, 101]):
+        inbox.deliver(*(("A", day(number), [1.0] * 52, 1.0) for number in days))
+        trainer.follow(inbox.stream).awaitTermination()
+    assert_same_rows(trainer.history().select("quarter_start", "samples"), [(day(1), 1)])
+    assert_same_rows(trainer.late_samples(), [(day(1), 2)])
+    assert "2 samples so far came after their quarter" in caplog.text
