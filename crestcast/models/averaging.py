@@ -57,8 +57,8 @@ def _distinct_in_lots(states: DataFrame, size: int) -> DataFrame:
         & (F.array_max(weights) < float("inf"))
     )
     checked = states.select(*STATE_KEY, F.when(usable, weights).alias("weights"))
-    distinct = _with_lot(checked.dropDuplicates(STATE_KEY))
-    return distinct.repartition(shuffle_width(states.sparkSession), *_LOT_KEY)
+    in_lots = _with_lot(checked).repartition(shuffle_width(states.sparkSession), *_LOT_KEY)
+    return in_lots.dropDuplicates([*_LOT_KEY, "shard_no"])
 
 
 def _with_lot(states: DataFrame) -> DataFrame:

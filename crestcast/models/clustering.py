@@ -4,7 +4,7 @@ MLlib's `KMeans` draws its first centres per partition, so its clusters change w
 the input. Here they come from rows picked by a hash of their key, and a rerun finds the same ones.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.arrays import evaluated_once, total
 from crestcast.functions.draws import draw
-from crestcast.functions.vectors import row_slices, squared_distances, to_matrix, to_vectors
-from crestcast.models.sums import PARTIAL_SUMS, sum_vectors
+from crestcast.functions.vectors import row_slices, squared_distances, to_matrix
+from crestcast.models.sums import Terms, sum_vectors
 from crestcast.operators.samples import SAMPLE_KEY
 from crestcast.settings import SEED
 from crestcast.sources.tables import small_table
@@ -101,9 +101,12 @@ def starting_centres(shapes: DataFrame, count: int, rows: int, seed: int = SEED)
     while len(chosen) < count and gaps.max() > _SAME_SHAPE:
         chosen.append(random.choice(len(points), p=gaps**2 / (gaps @ gaps)))
         gaps = np.minimum(gaps, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    return improved_centres(points, points[chosen], 10)
 
-    centres = points[chosen]
-    for _ in range(10):
+
+def improved_centres(points: np.ndarray, centres: np.ndarray, passes: int) -> np.ndarray:
+    """The centres after some of Lloyd's passes over points at hand, less those left empty."""
+    for _ in range(passes):
         centres = _means(_member_sums(points, nearest_of(points, centres), len(centres)))
     return centres
 
@@ -121,16 +124,15 @@ def _lloyd_pass(
 ) -> tuple[np.ndarray, float]:
     """The means of the rows nearest to each centre, and the share that left their anchor."""
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Terms:
         for batch in batches:
             points = to_matrix(batch["shape"], centres.shape[1])
             nearest = nearest_of(points, centres)
             moved = nearest != nearest_of(points, anchors)
             sums = _member_sums(np.column_stack([points, moved]), nearest, len(centres))
-            yield pa.record_batch({"key": np.arange(len(centres)), "vector": to_vectors(sums)})
+            yield from enumerate(sums)
 
-    partial = shapes.select("shape").mapInArrow(add_up, PARTIAL_SUMS)
-    sums = np.array(list(sum_vectors(partial).values()))
+    sums = np.array(list(sum_vectors(shapes.select("shape"), add_up).values()))
     return _means(sums[:, :-1]), sums[:, -1].sum() / sums[:, 0].sum()
 
 

@@ -1,17 +1,18 @@
 """Applying networks to feature rows. The weights travel to the rows; nothing is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.functions.vectors import to_matrix, to_vectors
-from crestcast.models.network import Network
+from crestcast.functions.vectors import row_slices, to_matrix, to_vectors
+from crestcast.models.network import CACHED_VALUES, Network
+from crestcast.models.sums import Terms, sum_vectors
 from crestcast.operators.features import assemble
 from crestcast.operators.ranking import number_rows
-from crestcast.operators.samples import SAMPLE_KEY, newest_samples
+from crestcast.operators.samples import SAMPLE_KEY, build_samples, newest_samples
 from crestcast.settings import DEFAULT_SPEC, SampleSpec
 
 
@@ -45,6 +46,20 @@ def predict(features: DataFrame, network: Network) -> DataFrame:
     return features.select(*others, actual, output_of(network).alias("predicted"))
 
 
+def mean_squared_errors(features: DataFrame, networks: Sequence[Network]) -> list[float | None]:
+    """Each network's error over the feature rows, null without any, from one pass over them."""
+
+    def terms(batches: Iterable[pa.RecordBatch]) -> Terms:
+        for batch in batches:
+            matrix, labels = to_matrix(batch[0], networks[0].inputs), batch[1].to_numpy()
+            for rows in row_slices(len(labels), networks[0].hidden, CACHED_VALUES):
+                errors = [network.predict(matrix[rows]) - labels[rows] for network in networks]
+                yield 0, np.append(np.square(errors).sum(axis=1), len(labels[rows]))
+
+    sums = sum_vectors(features.select("features", "label"), terms) if networks else {}
+    return (sums[0][:-1] / sums[0][-1]).tolist() if sums else [None] * len(networks)
+
+
 def as_series(predictions: DataFrame) -> DataFrame:
     """Both curves of a chart, over a `sample_index` that runs through tickers and dates.
 
@@ -66,3 +81,41 @@ def forecast_next(
         F.array_size("news_sentiment_5d").alias("news_items"),
         output_of(network).alias("predicted"),
     )
+
+
+def outlook(
+    daily: DataFrame,
+    headlines: DataFrame,
+    network: Network,
+    days: int = 7,
+    spec: SampleSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """From every sample and newest window, the `predicted` high of each weekday of the next `days`.
+
+    Each day's forecast, or 0 on a weekend, slides into the highs that the next is made from, while
+    the news stays. `actual` is null for a day without a high. Both tables are read twice.
+    """
+    if spec.horizon != 1:
+        raise ValueError("only a model of the very next day can be fed its own forecasts")
+
+    @F.arrow_udf("array<double>")
+    def path(features: pa.Array, weekdays: pa.Array) -> pa.Array:
+        inputs = to_matrix(features, network.inputs).copy()
+        highs, values = inputs[:, : spec.length], np.empty((len(inputs), days))
+        for ahead in range(days):
+            is_open = (weekdays.to_numpy() + ahead + 1) % 7 < 5
+            values[:, ahead] = np.where(is_open, network.predict(inputs), 0)
+            highs[:] = np.column_stack([highs[:, 1:], values[:, ahead]])
+            inputs[:, -1] = highs.var(axis=1, ddof=1)
+        return to_vectors(values)
+
+    samples = build_samples(daily, headlines, spec).union(newest_samples(daily, headlines, spec))
+    paths = assemble(samples, spec).withColumn("path", path("features", F.weekday("end_date")))
+    steps = paths.select(*SAMPLE_KEY, F.posexplode("path").alias("position", "predicted"))
+    ahead = F.col("position") + 1
+    forecast_date = F.date_add("end_date", ahead).alias("forecast_date")
+    dated = steps.select(*SAMPLE_KEY, ahead.alias("days_ahead"), forecast_date, "predicted")
+    day_key = ["ticker", "forecast_date"]
+    quotes = daily.where("high <> 0").select(*DAY_KEY, "high").toDF(*day_key, "actual")
+    weekdays = dated.where(F.weekday("forecast_date") < 5)
+    return weekdays.join(quotes, day_key, "left").select(*dated.columns, "actual")

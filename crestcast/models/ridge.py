@@ -1,6 +1,6 @@
 """Ridge regression on standardised features: the yardstick that a network has to beat."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.arrays import dot
-from crestcast.functions.vectors import to_matrix, to_vectors
-from crestcast.models.sums import PARTIAL_SUMS, sum_vectors
+from crestcast.functions.vectors import to_matrix
+from crestcast.models.sums import Terms, sum_vectors
 from crestcast.settings import DEFAULT_SPEC
 from crestcast.sources.tables import small_table
 
@@ -24,16 +24,14 @@ def fit_ridge(rows: DataFrame, penalty: float = 0.01, width: int = DEFAULT_SPEC.
     `LinearRegression` would rescale the penalty by the label's deviation.
     """
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Terms:
         for batch in batches:
             columns = np.column_stack(
                 [np.ones(len(batch)), to_matrix(batch["scaled"], width), batch["label"].to_numpy()]
             )
-            products = to_vectors(columns.T @ columns)
-            yield pa.record_batch({"key": np.arange(len(products)), "vector": products})
+            yield from enumerate(columns.T @ columns)
 
-    partial = rows.select("scaled", "label").mapInArrow(add_up, PARTIAL_SUMS)
-    sums = sum_vectors(partial)
+    sums = sum_vectors(rows.select("scaled", "label"), add_up)
     if not sums:
         return small_table(rows.sparkSession, [], _SCHEMA)
     moments = np.array(list(sums.values())) / sums[0][0]

@@ -50,7 +50,7 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Shards:
-    """Blocks of samples, and the number of samples in each non-empty shard.
+    """Blocks of samples in so many `tasks`, and the number of samples in each non-empty shard.
 
     `in_one_piece` says that every shard was small enough to be a single block.
     """
@@ -58,6 +58,7 @@ class Shards:
     blocks: DataFrame
     sizes: dict[int, int]
     in_one_piece: bool
+    tasks: int
 
     def only(self, numbers: range) -> Self:
         """The shards with these numbers."""
@@ -87,10 +88,13 @@ def packed(features: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Shards
     # Hashing so few block numbers would leave some cores idle and others with several blocks.
     one_wave = min(sum(pieces), spark.sparkContext.defaultParallelism)
     tasks = max(1, one_wave, sum(sizes.values()) // (block_rows * _FULL_BLOCKS_PER_TASK))
-    grouped = placed.repartitionById(tasks, "block_no").groupBy("block_no")
+    # A task takes a run of blocks, so that it has few shards to hand in sums for.
+    task_no = (F.col("block_no").cast("bigint") * tasks / max(1, sum(pieces))).cast("int")
+    dealt = placed.withColumn("task_no", task_no).repartitionById(tasks, "task_no")
+    grouped = dealt.groupBy("task_no", "block_no")
     blocks = checkpoint(grouped.applyInArrow(_pack, _BLOCK_SCHEMA)).persist()
     try:
-        yield Shards(blocks, sizes, in_one_piece)
+        yield Shards(blocks, sizes, in_one_piece, tasks)
     finally:
         blocks.unpersist()
 

@@ -5,6 +5,7 @@ A row without `input_width` and `hidden_width` holds a network of the default sh
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,16 @@ def weight_rows(model: DataFrame) -> DataFrame:
     return weights.select((F.col("position") + 1).alias("weight_no"), "weight")
 
 
+class Round(NamedTuple):
+    """A training round's averaged network, and rows of `shard_no`, `step_no`, `samples`, `loss`."""
+
+    round_no: int
+    network: Network
+    losses: np.ndarray
+
+
 class RoundLog:
-    """The averaged weights after each round of a training run, one Parquet folder per round."""
+    """The weights and losses of each round of a training run, one Parquet folder per round."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -66,22 +75,20 @@ class RoundLog:
         """Where a round is stored."""
         return f"{self.folder}/round-{round_no:06d}"
 
-    def save(self, round_no: int, network: Network) -> None:
+    def save(self, done: Round) -> None:
         """Store a round, in place of any unfinished attempt at it."""
-        save_network(self.spark, network, self.path(round_no))
-
-    def load(self, round_no: int) -> Network:
-        """The network after a round."""
-        return load_network(self.spark, self.path(round_no))
+        facts = {"round_no": done.round_no, "losses": done.losses.ravel()}
+        save_network(self.spark, done.network, self.path(done.round_no), **facts)
 
-    def last_complete(self, up_to: int) -> int:
-        """The latest round, not after `up_to`, that was stored whole; 0 without one."""
+    def load(self, up_to: int) -> list[Round]:
+        """The rounds, not after `up_to`, that were stored whole, in order."""
         names = filesystem.list_names(self.spark, self.folder)
         numbers = [int(name[-6:]) for name in names if re.fullmatch(r"round-\d{6}", name)]
-        for number in reversed(numbers):
-            if number <= up_to and is_complete(self.spark, self.path(number)):
-                return number
-        return 0
+        paths = [self.path(number) for number in numbers if number <= up_to]
+        whole = [path for path in paths if is_complete(self.spark, path)]
+        rows = self.spark.read.parquet(*whole).collect() if whole else []
+        found = (Round(it.round_no, _from_row(it), np.reshape(it.losses, (-1, 4))) for it in rows)
+        return sorted(found)
 
 
 def _from_row(row: Row) -> Network:

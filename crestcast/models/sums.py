@@ -1,21 +1,49 @@
 """Adding up the vectors that tasks compute from their own rows."""
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-PARTIAL_SUMS = "key bigint, vector array<double>"
+Batches = Iterable[pa.RecordBatch]
+Terms = Iterable[tuple[int, np.ndarray]]
+
+# The sums of this many tasks are fetched as they are, and those of more are added up first.
+_GATHERED_TASKS = 32
+_SUMS = "key bigint, vector binary"
 
 
-def sum_vectors(partial_sums: DataFrame) -> dict[int, np.ndarray]:
-    """The sum of the `vector` column per `key`, for a bounded number of keys and vector length.
+def sum_vectors(
+    rows: DataFrame, terms_of: Callable[[Batches], Terms], tasks: int | None = None
+) -> dict[int, np.ndarray]:
+    """Per key, the sum of the vectors that `terms_of` makes of each task's rows.
 
-    Spark adds the partial sums position by position, so what comes back does not grow with the
-    number of tasks.
+    The keys and the vectors' lengths must be bounded. A task hands in one vector per key, and what
+    comes back does not grow with the number of `tasks`. Vectors are added in the order of their
+    bytes, so the last bits of a sum do not depend on which task finished first.
     """
-    values = partial_sums.select("key", F.posexplode("vector").alias("position", "value"))
-    sums = values.groupBy("key", "position").agg(F.sum("value").alias("value")).toArrow()
-    sums = sums.sort_by([("key", "ascending"), ("position", "ascending")])
-    keys, starts = np.unique(sums["key"].to_numpy(), return_index=True)
-    vectors = np.split(sums["value"].to_numpy(), starts)[1:]
-    return dict(zip(keys.tolist(), vectors, strict=True))
+    partial = rows.mapInArrow(lambda batches: _handed_in(terms_of(batches)), _SUMS)
+    if tasks is None or tasks > _GATHERED_TASKS:
+        by_key = partial.repartition("key").sortWithinPartitions("key", "vector")
+        partial = by_key.mapInArrow(lambda batches: _handed_in(_received(batches)), _SUMS)
+    return _totals((key, np.frombuffer(vector)) for key, vector in sorted(partial.collect()))
+
+
+def _totals(terms: Terms) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for key, vector in terms:
+        totals[key] = totals.get(key, 0.0) + vector
+    return totals
+
+
+def _handed_in(terms: Terms) -> Iterator[pa.RecordBatch]:
+    if totals := _totals(terms):
+        vectors = [total.tobytes() for total in totals.values()]
+        yield pa.record_batch({"key": [*totals], "vector": vectors})
+
+
+def _received(batches: Batches) -> Terms:
+    for batch in batches:
+        for key, vector in zip(*batch.columns, strict=True):
+            yield key.as_py(), np.frombuffer(vector.as_buffer())

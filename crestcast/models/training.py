@@ -5,7 +5,7 @@ mean of their results starts the next round. There are two ways to take those st
 only in rounding:
 
 - While every shard is a single block, its task takes all the steps: one Spark job per round.
-- Beyond that, tasks compute the gradient of their blocks and Spark adds them up per shard: one
+- Beyond that, each task sums the gradients of its blocks, and these are added up per shard: one
   job per step, as wide as the cluster, however few shards there are.
 
 Several trials train side by side in the same jobs, so they share one read of the samples. Only
@@ -14,7 +14,6 @@ there are very many small shards.
 """
 
 import datetime as dt
-import gc
 import itertools
 import logging
 from collections.abc import Iterable, Iterator, Sequence
@@ -29,8 +28,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crestcast.models.network import Descent, ErrorSums, Network, descend
 from crestcast.models.shards import Block, Shards, packed, unpack
-from crestcast.models.store import RoundLog
-from crestcast.models.sums import PARTIAL_SUMS, sum_vectors
+from crestcast.models.store import Round, RoundLog
+from crestcast.models.sums import Terms, sum_vectors
 from crestcast.operators.splits import random_shards
 from crestcast.settings import DEFAULT_SCHEDULE, Schedule
 from crestcast.sources.tables import small_table
@@ -39,6 +38,8 @@ log = logging.getLogger(__name__)
 
 # Whole shards whose weights are fetched one by one; about 10 MB per trial at the default size.
 MAX_GATHERED_SHARDS = 256
+# A run records the loss before every fifth local step.
+RECORDED_STEPS = 5
 
 _FIT_SCHEMA = pa.schema(
     {
@@ -50,6 +51,15 @@ _FIT_SCHEMA = pa.schema(
         "weights": pa.binary(),
     }
 )
+_LOSS_SCHEMA = pa.schema(
+    {
+        "round_no": pa.int32(),
+        "shard_no": pa.int32(),
+        "step_no": pa.int32(),
+        "samples": pa.int64(),
+        "loss": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -92,21 +102,15 @@ class ShardFit(NamedTuple):
         """The mean squared error just before the last step."""
         return self.mse[-1] if self.mse else None
 
+    def recorded_losses(self) -> np.ndarray:
+        """`shard_no`, `step_no`, `samples` and `loss` of each recorded step, one after another."""
+        steps = range(RECORDED_STEPS, len(self.mse) + 1, RECORDED_STEPS)
+        return np.ravel([(self.shard_no, step, self.samples, self.mse[step - 1]) for step in steps])
 
-def train(
-    features: DataFrame,
-    start: Network,
-    schedule: Schedule = DEFAULT_SCHEDULE,
-    rounds: RoundLog | None = None,
-) -> Network:
-    """Train one network on all the feature rows, shuffled once into random shards.
 
-    With a log of `rounds`, each is stored and training carries on from those that it holds.
-    """
-    if rounds is None:
-        return train_trials(features, [Trial(start, schedule.learning_rate)], schedule)[0]
-    with packed(random_shards(features, schedule.shards, schedule.seed)) as shards:
-        return train_resumably(shards, start, rounds, schedule)[0]
+def train(features: DataFrame, start: Network, schedule: Schedule = DEFAULT_SCHEDULE) -> Network:
+    """Train one network on all the feature rows, shuffled once into random shards."""
+    return train_trials(features, [Trial(start, schedule.learning_rate)], schedule)[0]
 
 
 def train_trials(
@@ -115,23 +119,40 @@ def train_trials(
     """Train several networks side by side on the same random shards."""
     with packed(random_shards(features, schedule.shards, schedule.seed)) as shards:
         for round_no in range(1, schedule.rounds + 1):
-            trials = advance(shards, trials, schedule.steps, round_no)
+            trials, _ = advance(shards, trials, schedule.steps, round_no)
     return [trial.network.ignoring(trial.blanked) for trial in trials]
 
 
-def train_resumably(
-    shards: Shards, start: Network, rounds: RoundLog, schedule: Schedule = DEFAULT_SCHEDULE
-) -> tuple[Network, int]:
-    """Train while storing every round, carrying on after the last one that was stored whole.
+class TrainingRun(NamedTuple):
+    """The final network, every round, and the last round that an earlier attempt had stored."""
 
-    Returns the final network and the number of the round that was found, 0 for a fresh start.
-    """
-    found = rounds.last_complete(up_to=schedule.rounds)
-    trials = [Trial(rounds.load(found) if found else start, schedule.learning_rate)]
+    network: Network
+    rounds: list[Round]
+    resumed_after: int
+
+    def losses(self, spark: SparkSession) -> DataFrame:
+        """Each shard's `samples`, and its `loss` just before every fifth step of every round."""
+        numbered = [np.insert(it.losses, 0, it.round_no, axis=1) for it in self.rounds]
+        columns = np.vstack([np.empty((0, len(_LOSS_SCHEMA))), *numbered]).T
+        return spark.createDataFrame(pa.table([*columns], _LOSS_SCHEMA.names).cast(_LOSS_SCHEMA))
+
+
+def train_on_record(
+    shards: Shards,
+    start: Network,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+    stored: RoundLog | None = None,
+) -> TrainingRun:
+    """Train and keep every round. With a log, store each and carry on after the last it holds."""
+    rounds = stored.load(up_to=schedule.rounds) if stored else []
+    found, network = rounds[-1][:2] if rounds else (0, start)
+    trials = [Trial(network, schedule.learning_rate)]
     for round_no in range(found + 1, schedule.rounds + 1):
-        trials = advance(shards, trials, schedule.steps, round_no)
-        rounds.save(round_no, trials[0].network)
-    return trials[0].network, found
+        trials, losses = advance(shards, trials, schedule.steps, round_no)
+        rounds.append(Round(round_no, trials[0].network, losses))
+        if stored:
+            stored.save(rounds[-1])
+    return TrainingRun(trials[0].network, rounds, found)
 
 
 def trace_losses(
@@ -153,17 +174,28 @@ def fits_table(spark: SparkSession, fits: Iterable[ShardFit]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def advance(shards: Shards, trials: Sequence[Trial], steps: int, round_no: int = 1) -> list[Trial]:
-    """The trials after one round. With many shards, Spark also does the averaging."""
-    if len(shards.sizes) <= MAX_GATHERED_SHARDS or not shards.in_one_piece:
-        return run_round(shards, trials, steps, round_no)[0]
+def advance(
+    shards: Shards, trials: Sequence[Trial], steps: int, round_no: int = 1
+) -> tuple[list[Trial], np.ndarray]:
+    """The trials after one round, and the first one's recorded losses.
 
-    def hand_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    With many shards, Spark also does the averaging.
+    """
+
+    def terms(batches: Iterable[pa.RecordBatch]) -> Terms:
         for fit in _fit_blocks(batches, trials, steps):
-            yield pa.record_batch({"key": [fit.trial_no], "vector": [np.hstack([1, fit.weights])]})
+            yield fit.trial_no, np.hstack([1, fit.weights])
+            if not fit.trial_no:
+                yield len(trials) + fit.shard_no, fit.recorded_losses()
 
-    totals = sum_vectors(shards.blocks.mapInArrow(hand_in, PARTIAL_SUMS))
-    return _with_means(trials, {key: total[1:] / total[0] for key, total in totals.items()})
+    if len(shards.sizes) <= MAX_GATHERED_SHARDS or not shards.in_one_piece:
+        advanced, fits = run_round(shards, trials, steps, round_no)
+        losses = [fit.recorded_losses() for fit in fits if not fit.trial_no]
+    else:
+        totals = sum_vectors(shards.blocks, terms, shards.tasks)
+        losses = [totals.pop(key) for key in sorted(totals) if key >= len(trials)]
+        advanced = _with_means(trials, {key: total[1:] / total[0] for key, total in totals.items()})
+    return advanced, np.reshape(losses, (-1, 4))
 
 
 def run_round(
@@ -207,7 +239,6 @@ def _fit_blocks(
     batches: Iterable[pa.RecordBatch], trials: Sequence[Trial], steps: int
 ) -> Iterator[ShardFit]:
     """Inside a task: take all the steps of every trial on each block, which is a whole shard."""
-    _spare_imports_from_collection()
     for block in unpack(batches):
         for trial_no, trial in enumerate(trials):
             features, labels = trial.view(block)
@@ -218,11 +249,14 @@ def _fit_blocks(
 
 def _fit_across_tasks(shards: Shards, trials: Sequence[Trial], steps: int) -> list[ShardFit]:
     descents: dict[tuple[int, int], Descent] = {}
-    for _ in range(steps):
+    # Even without steps, it takes a pass to learn which shards have how many samples for a trial.
+    for _ in range(max(steps, 1)):
         moved = {pair: descent.network.weights for pair, descent in descents.items()}
         for pair, (rows, sums) in _error_sums(shards, trials, moved).items():
             trial = trials[pair[0]]
-            descents.setdefault(pair, Descent(trial.network, rows, trial.learning_rate)).step(sums)
+            descent = descents.setdefault(pair, Descent(trial.network, rows, trial.learning_rate))
+            if steps:
+                descent.step(sums)
     return [_as_fit(*pair, descent) for pair, descent in descents.items()]
 
 
@@ -232,20 +266,16 @@ def _error_sums(
     """Rows and error sums per trial and shard, at its `moved` weights or else the trial's own."""
     shared = shards.blocks.sparkSession.sparkContext.broadcast(moved)
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _spare_imports_from_collection()
+    def terms(batches: Iterable[pa.RecordBatch]) -> Terms:
         for block in unpack(batches):
-            keys, vectors = [], []
             for trial_no, trial in enumerate(trials):
                 weights = shared.value.get((trial_no, block.shard_no), trial.network.weights)
                 features, labels = trial.view(block)
                 sums = trial.network.with_weights(weights).error_sums(features, labels)
-                keys.append(block.shard_no * len(trials) + trial_no)
-                vectors.append(np.hstack([len(labels), *sums]))
-            yield pa.record_batch({"key": keys, "vector": vectors})
+                yield block.shard_no * len(trials) + trial_no, np.hstack([len(labels), *sums])
 
     try:
-        totals = sum_vectors(shards.blocks.mapInArrow(add_up, PARTIAL_SUMS))
+        totals = sum_vectors(shards.blocks, terms, shards.tasks)
     finally:
         shared.destroy()
     by_pair = {}
@@ -260,12 +290,3 @@ def _error_sums(
 def _as_fit(trial_no: int, shard_no: int, descent: Descent) -> ShardFit:
     weights = descent.network.weights
     return ShardFit(trial_no, shard_no, descent.rows, descent.mse, descent.mae, weights)
-
-
-def _spare_imports_from_collection() -> None:
-    """Take a worker's long-lived objects out of the garbage collection that follows each task.
-
-    Walking through pandas and Arrow every time would cost a quarter of a short training round.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()

@@ -1,6 +1,7 @@
 """The jobs of a forecast run. Each stores its result in place of the earlier one."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 from typing import NamedTuple
 
@@ -9,18 +10,20 @@ from pyspark.sql import functions as F
 
 from crestcast.classifiers.base import Classifier
 from crestcast.functions.metrics import error_metrics
-from crestcast.models.inference import as_series, predict
+from crestcast.models.inference import as_series, mean_squared_errors, predict
 from crestcast.models.network import Network
+from crestcast.models.shards import packed
 from crestcast.models.store import RoundLog, save_network
-from crestcast.models.training import train
+from crestcast.models.training import TrainingRun, train_on_record
 from crestcast.operators.features import assemble, feature_stats, standardise
 from crestcast.operators.headlines import in_order, score_headlines
 from crestcast.operators.prices import daily_highs
 from crestcast.operators.samples import SAMPLE_KEY, attach_news
-from crestcast.operators.splits import random_split, side
+from crestcast.operators.splits import random_shards, random_split, side
 from crestcast.operators.windows import labelled_windows
 from crestcast.settings import DEFAULT_SCHEDULE, DEFAULT_SPEC, SampleSpec, Schedule
 from crestcast.sources.parquet import read_table, write_table
+from crestcast.sources.tables import small_table
 from crestcast.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -33,11 +36,13 @@ class ModelRun(NamedTuple):
         network: the trained network.
         outcomes: every sample's `split` and `actual`, and `predicted` for the test rows.
         report: one row with the counts of rows and predictions, and the test errors.
+        losses: each shard's loss at every fifth local step, and each round's `test_mse`.
     """
 
     network: Network
     outcomes: DataFrame
     report: DataFrame
+    losses: DataFrame
 
 
 def news_job(news: DataFrame, watchlist: DataFrame, classifier: Classifier, path: str) -> DataFrame:
@@ -75,27 +80,44 @@ def model_job(
     schedule: Schedule = DEFAULT_SCHEDULE,
     spec: SampleSpec = DEFAULT_SPEC,
     rounds: RoundLog | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> ModelRun:
     """Train on a random 80% of the stored samples and measure the errors on the rest.
 
-    Without a `start`, training begins from seeded random weights. The folder receives the tables
-    `weights`, `report` and `series`, the last with the test rows' actual and predicted highs.
+    Without a `start`, training begins from seeded random weights. For another split or other
+    shards, `arrange` adds `split` and `shard_no` to the feature rows. The folder receives
+    `weights`, `losses`, `report` and `series`, the last with the test rows' highs and predictions.
     """
-    samples = read_table(spark, samples_path)
-    features = random_split(assemble(samples, spec), seed=schedule.seed)
+    features = assemble(read_table(spark, samples_path), spec)
+    features = arrange(features) if arrange else _at_random(features, schedule)
     training = side(features, "train")
     start = start or Network.random(spec.width, seed=schedule.seed)
-    network = train(training, start, schedule, rounds)
+    with packed(training) as shards:
+        run = train_on_record(shards, start, schedule, rounds)
+    network, test = run.network, side(features, "test").drop("shard_no")
     save_network(spark, network, f"{folder}/weights", sample_spec=asdict(spec))
+    losses = write_table(_losses(run, test), f"{folder}/losses")
 
-    tested = checkpoint(predict(side(features, "test"), network))
+    tested = checkpoint(predict(test, network))
     write_table(as_series(tested), f"{folder}/series")
 
     trained_on = training.select(*SAMPLE_KEY, "split", F.col("label").alias("actual"))
     outcomes = trained_on.unionByName(tested, allowMissingColumns=True)
     report = write_table(_report(outcomes), f"{folder}/report")
     log.info("model job: %s", report.first().asDict())
-    return ModelRun(network, outcomes, report)
+    return ModelRun(network, outcomes, report, losses)
+
+
+def _at_random(features: DataFrame, schedule: Schedule) -> DataFrame:
+    return random_shards(random_split(features, seed=schedule.seed), schedule.shards, schedule.seed)
+
+
+def _losses(run: TrainingRun, test: DataFrame) -> DataFrame:
+    """The recorded losses with the test error of their round, measured once training is over."""
+    errors = mean_squared_errors(test, [done.network for done in run.rounds])
+    per_round = zip((done.round_no for done in run.rounds), errors, strict=True)
+    tested = small_table(test.sparkSession, per_round, "round_no int, test_mse double")
+    return run.losses(test.sparkSession).join(F.broadcast(tested), "round_no").coalesce(1)
 
 
 def _report(outcomes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crestcast.models import averaging, training
 from crestcast.models.shards import packed
 from crestcast.models.store import save_network, weight_rows
-from crestcast.operators.splits import day_shards
+from crestcast.operators.splits import day_shards, time_split
 from crestcast.plans.forecast import MODEL, SAMPLES, run_forecast
 from crestcast.plans.jobs import model_job
 from crestcast.queries.dataset import Dataset, output_folder
@@ -19,6 +19,8 @@ from crestcast.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
+MONITORED_SCHEDULE = Schedule(steps=10)
+
 
 def forecast_end_to_end(
     spark: SparkSession,
@@ -54,6 +56,24 @@ def train_and_evaluate(
     return model_job(spark, samples_path, folder, data.network("initial"), schedule).outcomes
 
 
+def monitored_training(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    schedule: Schedule = MONITORED_SCHEDULE,
+) -> DataFrame:
+    """The model job's record on a split by time: its shards' losses and each round's test error."""
+    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    samples_path, folder = f"{output}/{SAMPLES}", f"{output}/{MODEL}"
+    write_table(data.samples(), samples_path)
+
+    def by_time(features: DataFrame) -> DataFrame:
+        return day_shards(time_split(features), schedule.shards)
+
+    start = data.network("initial")
+    return model_job(spark, samples_path, folder, start, schedule, arrange=by_time).losses
+
+
 def train_regressor(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from crestcast.models import experiments, per_ticker, store, training
 from crestcast.models.network import Network
@@ -65,12 +66,57 @@ def test_large_shards_train_like_small_ones(features, block_rows):
     assert starved.network is START
 
 
-def test_very_many_shards_are_averaged_on_the_executors(features):
-    schedule = Schedule(shards=2000, rounds=1, steps=2)
-    rows = frame_of(random_shards(features, schedule.shards))
+def test_without_steps_both_trainers_report_the_same_fits(features):
+    def fits(block_rows):
+        with packed(day_shards(features), block_rows) as shards:
+            _, found = training.run_round(shards, [training.Trial(START)], steps=0)
+        return [(*fit[:-1], fit.weights.tolist()) for fit in found]
+
+    whole = fits(BLOCK_ROWS)
+    assert len(whole) == 15
+    assert fits(16) == whole
+
+
+@pytest.mark.parametrize("block_rows", [40, 2], ids=["few tasks", "many tasks"])
+def test_split_shards_repeat_to_the_last_bit(features, block_rows):
+    def weights(rows):
+        with packed(random_shards(rows, 3), block_rows) as shards:
+            assert (shards.tasks > 32) == (block_rows == 2)
+            mixes = shards.blocks.select(F.spark_partition_id(), "shard_no").distinct()
+            assert mixes.count() < shards.tasks + 3
+            return training.run_round(shards, [training.Trial(START)], 1)[0][0].network.weights
+
+    assert np.array_equal(weights(features), weights(features.repartition(3)))
+
+
+def test_very_many_shards_are_averaged_on_the_executors(spark, features):
+    sharded = random_shards(features, 2000)
+    rows = frame_of(sharded)
     assert rows.shard_no.nunique() > training.MAX_GATHERED_SHARDS
-    expected = brute_force.train(START.weights, rows, 1, 2)
-    assert training.train(features, START, schedule).weights == close_to(expected)
+    with packed(sharded) as shards:
+        run = training.train_on_record(shards, START, Schedule(rounds=1))
+    assert run.network.weights == close_to(brute_force.train(START.weights, rows, 1))
+    own = rows.groupby("shard_no")
+    losses = [(1, no, 5, len(it), brute_force.adam(START.weights, it, 5)[1]) for no, it in own]
+    assert_same_rows(run.losses(spark), losses, 1e-6)
+
+
+def test_ten_steps_store_two_losses_per_shard_and_round(spark, odd_dir, features, tmp_path):
+    rows = frame_of(day_shards(time_split(features)))
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    weights, expected = START.weights, []
+    for round_no in (1, 2):
+        before, weights = weights, brute_force.train(weights, train, 1, steps=10)
+        test_mse = np.mean(brute_force.errors(weights, test) ** 2)
+        expected += [
+            (round_no, number, step, len(shard), brute_force.adam(before, shard, step)[1], test_mse)
+            for number, shard in train.groupby("shard_no")
+            for step in (5, 10)
+        ]
+    record = queries.monitored_training(spark, odd_dir, str(tmp_path), Schedule(rounds=2, steps=10))
+    assert_same_rows(record, expected, 1e-6)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/model/losses"), expected, 1e-6)
+    assert store.load_network(spark, f"{tmp_path}/model/weights").weights == close_to(weights)
 
 
 def test_losing_the_cached_blocks_changes_nothing(features):
@@ -101,14 +147,15 @@ def test_the_trained_weights_are_stored_and_listed(spark, odd_dir, features, tmp
 def test_a_resumed_run_skips_whole_rounds_and_redoes_a_partial_one(spark, features, tmp_path):
     rounds = store.RoundLog(spark, str(tmp_path))
     with packed(day_shards(features)) as shards:
-        whole, found = training.train_resumably(shards, START, rounds, Schedule(rounds=3))
-        assert found == 0
+        whole = training.train_on_record(shards, START, Schedule(rounds=3), rounds)
+        assert whole.resumed_after == 0
         (tmp_path / "round-000003/_SUCCESS").unlink()
         kept = sorted((tmp_path / "round-000002").iterdir())
-        resumed, found = training.train_resumably(shards, START, rounds, Schedule(rounds=3))
-    assert found == 2
+        resumed = training.train_on_record(shards, START, Schedule(rounds=3), rounds)
+    assert resumed.resumed_after == 2
     assert sorted((tmp_path / "round-000002").iterdir()) == kept
-    assert np.array_equal(resumed.weights, whole.weights)
+    assert np.array_equal(resumed.network.weights, whole.network.weights)
+    assert_same_rows(resumed.losses(spark), whole.losses(spark), tolerance=0)
 
 
 def test_a_missing_or_damaged_model_is_named(spark):
