@@ -1,197 +1,175 @@
 """Finding past windows of other tickers that are shaped like each ticker's newest one.
 
-Candidates are divided into cells around centres. A probe first searches its own cell, which gives
-it a radius: the distance of its last wanted match. It then searches every cell whose border lies
-within a share of that radius. A probe that is still short of matches has no radius and searches
-all cells with windows old enough for it, so none gets fewer matches than it could.
+Candidates are sorted into a tree of cells by k-means (Fukunaga and Narendra, 1975): executors split
+every crowded cell again, until no leaf has more than a few dozen rows. A probe descends the tree,
+keeping a fixed number of the nearest cells at each level, and is compared with the rows of the
+leaves that it reaches. Its work therefore does not grow with the candidates, but for the depth.
+
+A cell is named by its path, one character for each level, so a prefix names an ancestor.
 """
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.functions.draws import draw_below
-from crestcast.functions.vectors import row_slices, squared_distances, to_matrix
-from crestcast.models.clustering import Clusters, starting_centres, with_shape
+from crestcast.functions.draws import draw
+from crestcast.functions.vectors import to_matrix
+from crestcast.models.clustering import improved_centres, nearest_of, with_shape
+from crestcast.operators.joins import salted_join, sized_join
 from crestcast.operators.ranking import top_per_group
 from crestcast.operators.samples import SAMPLE_KEY
+from crestcast.session import shuffle_width
 from crestcast.settings import SEED
-from crestcast.sources.tables import small_table
 from crestcast.sources.workspace import checkpoint
 
-# Bounds the centres and the per-cell counts, which are gathered and sent to every task.
-MAX_CELLS = 8192
+BEAM = 48
+LEAF_ROWS = 64
 TILE_ROWS = 50_000
 
-_MATCH_SCHEMA = (
-    "ticker string, end_date date, match_ticker string, match_end_date date, "
-    "distance double, next_ratio double"
-)
+_CHILDREN = 32
+# A cell's children are fitted to this many of its rows, those with the least draws.
+_FITTED_ROWS = 1024
+_FITTING_PASSES = 4
 
 
 def nearest_windows(
-    windows: DataFrame, count: int = 5, reach: float = 0.3, tile_rows: int = TILE_ROWS
+    windows: DataFrame, count: int = 5, beam: int | None = BEAM, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """For each ticker's newest trading window, the nearest windows whose outcome was known by then.
 
     `distance` is the true distance between the shapes, and `next_ratio` the match's target over
-    its last high. A `reach` of 1 makes the search exact. The default looks at a small part of the
-    candidates and rarely misses, since a match seldom lies straight across a border.
+    its last high. A probe searches `beam` leaves; without a beam the search is exact.
     """
+    order = ["distance", "match_ticker", "match_end_date"]
+    pairs = compared_pairs(windows, count, beam, tile_rows)
+    ranked = top_per_group(pairs, ["ticker"], order, count, "match_no")
+    return ranked.select("ticker", "match_no", *pairs.columns[1:])
+
+
+def compared_pairs(
+    windows: DataFrame, count: int = 5, beam: int | None = BEAM, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Every probe beside each candidate that the search measures for it."""
     next_ratio = (F.col("target") / F.element_at("highs", -1)).alias("next_ratio")
     shapes = checkpoint(with_shape(windows).select(*SAMPLE_KEY, "target_date", "shape", next_ratio))
-    tickers = shapes.select("ticker").distinct().count()
-    if not tickers:
-        return _best(small_table(windows.sparkSession, [], _MATCH_SCHEMA), count)
+    width = max((len(row.shape) for row in shapes.take(1)), default=1)
+    newest = top_per_group(shapes, ["ticker"], [F.desc("end_date")], 1, "age")
+    probes = checkpoint(newest.select(*SAMPLE_KEY, F.col("shape").alias("sought")))
 
-    # This many cells balance assigning the candidates against searching them.
-    cells = min(MAX_CELLS, math.ceil(4 * math.sqrt(tickers)))
-    centres = starting_centres(shapes, cells, rows=16 * cells)
-    own_cell = Clusters(centres, centres).membership()["cluster_no"].alias("cell")
-    candidates = _without_spare_copies(shapes, count).select("*", own_cell)
-    index = _Index.build(candidates, centres, tile_rows)
+    # Whatever its leaves hold, a probe finds enough matches among these, if there are any.
+    early = _is_among_earliest(shapes, count)
+    placed = _in_leaves(shapes.where(~early), width, tile_rows)
+    visits = _descend(probes, placed, width, beam).union(probes.withColumn("cell", F.lit("early")))
+    candidates = placed.unionByName(shapes.where(early).withColumn("cell", F.lit("early")))
+    matches = candidates.withColumnsRenamed({name: f"match_{name}" for name in SAMPLE_KEY})
+    pairs = salted_join(checkpoint(visits), matches, ["cell"], "inner")
+    allowed = pairs.where("ticker <> match_ticker AND target_date <= end_date")
+    distance = _distance("sought", "shape", width).alias("distance")
+    return allowed.select(*SAMPLE_KEY, "match_ticker", "match_end_date", distance, "next_ratio")
 
-    newest = top_per_group(shapes, ["ticker"], [F.desc("end_date")], 1, "age")
-    probes = checkpoint(newest.select(*SAMPLE_KEY, "shape", own_cell))
-    near = checkpoint(_best(index.search(probes, count), count))
-    radii = near.where(F.col("match_no") == count).select(
-        "ticker", (F.col("distance") * reach).alias("radius")
-    )
-    visits = checkpoint(index.further_cells(probes.join(radii, "ticker", "left")))
-    return _best(near.drop("match_no").unionByName(index.search(visits, count)), count)
-
-
-@dataclass(frozen=True)
-class _Index:
-    """Candidates with their `cell`, and per cell its centre, size and earliest known outcome."""
-
-    candidates: DataFrame
-    centres: np.ndarray
-    sizes: np.ndarray
-    known_from: np.ndarray
-    tile_rows: int
-
-    @classmethod
-    def build(cls, candidates: DataFrame, centres: np.ndarray, tile_rows: int) -> Self:
-        candidates = checkpoint(candidates)
-        sizes = np.zeros(len(centres), dtype=int)
-        known_from = np.full(len(centres), np.datetime64("NaT", "D"))
-        per_cell = candidates.groupBy("cell").agg(F.count("*"), F.min("target_date"))
-        for cell, size, earliest in per_cell.collect():
-            sizes[cell], known_from[cell] = size, earliest
-        return cls(candidates, centres, sizes, known_from, tile_rows)
-
-    def search(self, visits: DataFrame, count: int) -> DataFrame:
-        """The best matches of each probe within the `cell` that it visits.
-
-        A crowded cell is cut into tiles: pieces of its candidates against lanes of its visitors,
-        each of about `tile_rows` rows.
-        """
-        cuts = [
-            (cell, math.ceil(self.sizes[cell] / self.tile_rows), math.ceil(size / self.tile_rows))
-            for cell, size in visits.groupBy("cell").count().collect()
-            if self.sizes[cell]
-        ]
-        grid = small_table(visits.sparkSession, cuts, "cell int, piece int, lane int")
-
-        def tiled(rows: DataFrame, one_of: str, all_of: str) -> GroupedData:
-            """Send each row to one tile along one side of its cell, and to all along the other."""
-            placed = rows.join(F.broadcast(grid), "cell")
-            drawn = placed.withColumn(one_of, draw_below(F.col(one_of), one_of, SEED, *SAMPLE_KEY))
-            spread = drawn.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
-            # Both sides stem from one table, and Spark can tell them apart only as new columns.
-            return spread.toDF(*spread.columns).groupBy("cell", "piece", "lane")
-
-        def match(probes: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _match_tile(probes, candidates, count)
-
-        tiles = tiled(visits, "lane", "piece").cogroup(tiled(self.candidates, "piece", "lane"))
-        return tiles.applyInArrow(match, _MATCH_SCHEMA)
-
-    def further_cells(self, probes: DataFrame) -> DataFrame:
-        """One row per probe and other `cell` that may hold a match within the probe's `radius`."""
-        centres, known_from = self.centres, self.known_from
-        visit = probes.drop("radius")
-
-        def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in row_slices(len(batch), len(centres)):
-                    yield _further_cells(batch[rows], centres, known_from)
-
-        return probes.mapInArrow(choose, visit.schema)
-
-
-def _further_cells(
-    probes: pa.RecordBatch, centres: np.ndarray, known_from: np.ndarray
-) -> pa.RecordBatch:
-    own = probes["cell"].to_numpy()
-    squares = squared_distances(to_matrix(probes["shape"], centres.shape[1]), centres)
-    surplus = squares - squares[np.arange(len(own)), own][:, None]
-    apart = np.sqrt(squared_distances(centres[own], centres))
-    # The distance to the plane halfway between the probe's own centre and the other one.
-    to_border = np.divide(surplus, 2 * apart, out=np.zeros_like(surplus), where=apart > 0)
-    radius = probes["radius"].fill_null(np.inf).to_numpy()
-    wanted = (to_border < radius[:, None]) & (known_from <= _days(probes["end_date"])[:, None])
-    wanted[np.arange(len(own)), own] = False
-    rows, cells = np.nonzero(wanted)
-    visitors = probes.drop_columns(["cell", "radius"]).take(rows)
-    return visitors.append_column("cell", pa.array(cells, pa.int32()))
-
-
-def _match_tile(probes: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    rows = matches = np.empty(0, dtype=int)
-    distances = np.empty(0)
-    if len(probes) and len(candidates):
-        width = len(probes["shape"][0])
-        sought, offered = to_matrix(probes["shape"], width), to_matrix(candidates["shape"], width)
-        owner = pc.index_in(candidates["ticker"], probes["ticker"]).fill_null(-1).to_numpy()
-        today, known_on = _days(probes["end_date"]), _days(candidates["target_date"])
-        kept = min(count, len(candidates))
-        for part in row_slices(len(probes), len(candidates)):
-            numbers = np.arange(len(probes))[part]
-            squares = squared_distances(sought[part], offered)
-            squares[(owner == numbers[:, None]) | (known_on > today[part, None])] = np.inf
-            best = np.argpartition(squares, kept - 1, axis=1)[:, :kept]
-            allowed = np.isfinite(np.take_along_axis(squares, best, axis=1))
-            rows = np.append(rows, numbers[np.nonzero(allowed)[0]])
-            matches = np.append(matches, best[allowed])
-        distances = np.linalg.norm(sought[rows] - offered[matches], axis=1)
-    return pa.table(
-        {
-            "ticker": probes["ticker"].take(rows),
-            "end_date": probes["end_date"].take(rows),
-            "match_ticker": candidates["ticker"].take(matches),
-            "match_end_date": candidates["end_date"].take(matches),
-            "distance": distances,
-            "next_ratio": candidates["next_ratio"].take(matches),
-        }
-    )
-
-
-def _without_spare_copies(shapes: DataFrame, count: int) -> DataFrame:
-    """Drop the copies of a shape, such as a flat line, that no probe could need.
-
-    The earliest `count` per ticker, and of those the earliest `2 * count`, leave `count` for any
-    probe once its own ticker is ruled out. The distances found stay the same.
-    """
-    copies = shapes.withColumn("kind", F.xxhash64("shape"))
-    own = top_per_group(copies, ["kind", "ticker"], ["target_date"], count, "copy_no")
-    needed = top_per_group(own, ["kind"], ["target_date", "ticker"], 2 * count, "copy_no")
-    return needed.select(*shapes.columns)
 
+def _is_among_earliest(shapes: DataFrame, count: int) -> Column:
+    """True for the earliest `2 * count` windows, of which one ticker has at most `count`."""
+    own = top_per_group(shapes.drop("shape"), ["ticker"], ["target_date"], count, "age")
+    earliest = own.orderBy("target_date", "ticker").select(*SAMPLE_KEY).take(2 * count)
+    each = ((F.col("ticker") == ticker) & (F.col("end_date") == day) for ticker, day in earliest)
+    return F.greatest(F.lit(False), F.lit(False), *each)
 
-def _best(matches: DataFrame, count: int) -> DataFrame:
-    order = ["distance", "match_ticker", "match_end_date"]
-    ranked = top_per_group(matches, ["ticker"], order, count, "match_no")
-    return ranked.select("ticker", "match_no", *matches.columns[1:])
 
+def _in_leaves(shapes: DataFrame, width: int, tile_rows: int) -> DataFrame:
+    """Add the leaf `cell` of every shape.
 
-def _days(dates: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return dates.to_numpy(zero_copy_only=False).astype("datetime64[D]")
+    A cell of up to `tile_rows` rows is split down to its leaves in one task. A larger one goes one
+    level down, in pieces that all fit the same children to the same rows.
+    """
+    lot = draw("cell", SEED, *SAMPLE_KEY)
+    rows = shapes.withColumns({"cell": F.lit(""), "lot": lot, "in_leaf": F.lit(False)})
+    schema, finished = rows.schema.toNullable(), rows.limit(0)
+
+    def split(piece: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not len(piece):
+            return piece.select(schema.names)
+        piece = piece.sort_by("lot")
+        points, whole = to_matrix(piece["shape"], width), not len(fitted)
+        if whole:
+            paths = _paths(points, piece["lot"].to_numpy())
+        else:
+            sample = to_matrix(fitted.sort_by("lot")["shape"], width)
+            paths = _children(points, piece["lot"].to_numpy(), sample, piece["count"][0].as_py())
+        changed = {"cell": piece["cell"][0].as_py() + paths, "in_leaf": np.full(len(piece), whole)}
+        return pa.table({name: changed.get(name, piece[name]) for name in schema.names})
+
+    while cells := (sizes := checkpoint(rows.groupBy("cell").count())).count():
+        sized = sized_join(rows, sizes, ["cell"], "inner", 64 * cells)
+        pieces = F.ceil(F.col("count") / tile_rows)
+        dealt = sized.withColumn("piece", F.pmod("lot", pieces))
+        # Thinning first keeps every task from sending its own least rows to the final sort.
+        low = F.col("lot") / 2.0**64 + 0.5 < 2 * _FITTED_ROWS / F.col("count")
+        thinned = sized.where((pieces > 1) & low)
+        least = top_per_group(thinned, ["cell"], ["lot"], _FITTED_ROWS, "no")
+        fitted = least.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+        # Both sides stem from one table, and Spark can tell them apart only as new columns.
+        sides = (
+            it.toDF(*it.columns).repartition(shuffle_width(it.sparkSession), "cell", "piece")
+            for it in (dealt, fitted)
+        )
+        ours, theirs = (side.groupBy("cell", "piece") for side in sides)
+        level = checkpoint(ours.cogroup(theirs).applyInArrow(split, schema))
+        finished, rows = finished.union(level.where("in_leaf")), level.where("NOT in_leaf")
+    return finished.select(*shapes.columns, "cell")
+
+
+def _paths(points: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """The way from a cell down to the leaf of each of its points, which are in order of lot."""
+    if len(points) <= LEAF_ROWS:
+        return np.full(len(points), "", object)
+    paths = _children(points, lots, points[:_FITTED_ROWS], len(points))
+    for members in [paths == child for child in set(paths)]:
+        paths[members] += _paths(points[members], lots[members])
+    return paths
+
+
+def _children(points: np.ndarray, lots: np.ndarray, sample: np.ndarray, size: int) -> np.ndarray:
+    """The character of each point's child, in a cell of `size` rows."""
+    wanted = min(_CHILDREN, max(2, math.ceil(2 * size / LEAF_ROWS)))
+    distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+    centres = improved_centres(sample, distinct[:wanted], _FITTING_PASSES)
+    # Copies of one shape, such as a flat line, can only be parted by lot.
+    children = nearest_of(points, centres) if len(centres) > 1 else lots // size % wanted
+    return np.array([chr(ord("0") + child) for child in range(wanted)], object)[children]
+
+
+def _descend(probes: DataFrame, placed: DataFrame, width: int, beam: int | None) -> DataFrame:
+    """Each probe with every leaf `cell` that it reaches through cells old enough for it."""
+
+    def summed(rows: DataFrame, cell: Column, values: str, size: Column, day: str) -> DataFrame:
+        sums = F.expr(f"array({', '.join(f'sum({values}[{at}])' for at in range(width))})")
+        facts = sums.alias("sums"), size.alias("size"), F.min(day).alias("known_from")
+        return rows.groupBy(cell.alias("node")).agg(*facts)
+
+    leaves = checkpoint(summed(placed, F.col("cell"), "shape", F.count("*"), "target_date"))
+    count, depth = leaves.agg(F.count("*"), F.max(F.length("node"))).first()
+    visits = probes.withColumn("cell", F.lit(""))
+    for above, level in itertools.pairwise(range((depth or 0) + 1)):
+        nodes = summed(leaves, F.left("node", F.lit(level)), "sums", F.sum("size"), "known_from")
+        centre = F.transform("sums", lambda total: total / F.col("size")).alias("centre")
+        parent = F.left("node", F.lit(above)).alias("cell")
+        nodes = nodes.select(parent, "node", "known_from", centre)
+        size = min(count, _CHILDREN**level) * (8 * width + 64)
+        reached = sized_join(visits, nodes, ["cell"], "inner", size).where("known_from <= end_date")
+        if beam:
+            # Rounded, so that the order in which a centre was summed does not decide a tie.
+            gaps = reached.withColumn("gap", F.round(_distance("sought", "centre", width), 9))
+            reached = top_per_group(gaps, ["ticker"], ["gap", "known_from", "node"], beam, "no")
+        visits = checkpoint(reached.select(*probes.columns, F.col("node").alias("cell")))
+    return visits
+
+
+def _distance(left: str, right: str, width: int) -> Column:
+    """Spelled out term by term, which Spark compiles, unlike a lambda."""
+    squares = (f"pow({left}[{at}] - {right}[{at}], 2)" for at in range(width))
+    return F.sqrt(F.expr(" + ".join(squares)))

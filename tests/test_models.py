@@ -122,7 +122,7 @@ def true_neighbours(windows):
         yield probe.ticker, candidates.set_index(["ticker", "end_date"]).sort_values("distance")
 
 
-def test_the_search_is_exact_at_full_reach_even_in_tiles(spark):
+def test_the_search_is_exact_without_a_beam_even_in_tiles(spark):
     dice = np.random.default_rng(4)
     series = {f"FLAT{n}": dict.fromkeys(range(10 * n, 90), 2.0) for n in range(1, 4)}
     # T0 and T1 end before the others have a window, which leaves them no candidate and one.
@@ -131,7 +131,7 @@ def test_the_search_is_exact_at_full_reach_even_in_tiles(spark):
         highs = np.exp(dice.normal(0, 0.02, length).cumsum())
         series[f"T{number}"] = dict(enumerate(highs.tolist(), first))
     windows = trading_windows(daily_table(spark, **series))
-    found = neighbours.nearest_windows(windows, reach=1, tile_rows=4)
+    found = neighbours.nearest_windows(windows, beam=None, tile_rows=40)
     expected = [
         (ticker, number, distance)
         for ticker, candidates in true_neighbours(frame_of(windows))
@@ -161,3 +161,18 @@ def test_the_default_search_finds_nearly_all_true_neighbours(spark, data_dir):
         assert (distance, next_ratio) == pytest.approx((match.distance, match.next_ratio))
         near += distance <= truth[ticker].distance.iloc[:5].max() * 1.05 + 1e-9
     assert near >= 0.95 * len(found)
+
+
+@pytest.mark.slow
+def test_ten_times_the_tickers_leave_the_work_per_probe_level(spark):
+    def windows_of(tickers):
+        walks = np.exp(np.random.default_rng(5).normal(0, 0.02, (tickers, 330)).cumsum(axis=1))
+        series = {f"T{number}": dict(enumerate(walk.tolist())) for number, walk in enumerate(walks)}
+        return checkpoint(trading_windows(daily_table(spark, **series)))
+
+    few, many = windows_of(20), windows_of(200)
+    pairs = neighbours.compared_pairs(many).toPandas()
+    assert len(pairs) / 200 < 1.5 * neighbours.compared_pairs(few).count() / 20
+    best = pairs.sort_values("distance").groupby("ticker").head(5)
+    fifth = {name: found.distance.iloc[4] for name, found in true_neighbours(frame_of(many))}
+    assert np.mean(best.distance <= 1.05 * best.ticker.map(fifth)) >= 0.9
