@@ -31,12 +31,17 @@ CLASS_OF_LABEL = {
 
 
 def batch_classifier(load_model: Callable[[], BatchModel]) -> Classifier:
-    """Run any Python model over the different headlines. Each task calls `load_model` once."""
+    """Run any Python model over the different headlines. A worker calls `load_model` once."""
 
     def classify(rows: DataFrame) -> DataFrame:
+        # A worker keeps its copy of a broadcast value from task to task, and with it the model.
+        loaded = rows.sparkSession.sparkContext.broadcast([])
+
         @F.pandas_udf(SENTIMENT_TYPE)
         def sentiment(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            model = load_model()
+            if not loaded.value:
+                loaded.value.append(load_model())
+            [model] = loaded.value
             for headlines in batches:
                 labels, scores = model(headlines.fillna("").tolist())
                 yield pd.DataFrame({"label": labels, "score": scores})

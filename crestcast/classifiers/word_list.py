@@ -20,7 +20,7 @@ def word_list_classifier(terms: DataFrame, max_shipped: int = MAX_SHIPPED_TERMS)
     weights. The label follows the sign of `net`, and the score is `(|net| + 1) / (|net| + 2)`.
 
     A list of up to `max_shipped` terms travels to every task. A longer one is joined to the words
-    instead, which works on tables but not on streams.
+    instead, with the same result. That needs a table, which is what the streaming jobs pass it.
     """
     listed = terms.select("term", "weight").take(max_shipped + 1)
 

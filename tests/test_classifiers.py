@@ -1,5 +1,9 @@
 """Headline classifiers. The headlines are made up for the tests."""
 
+import os
+import uuid
+
+import numpy as np
 import pytest
 
 from crestcast.classifiers.pretrained import batch_classifier, onnx_classifier
@@ -8,6 +12,7 @@ from crestcast.classifiers.word_list import word_list_classifier
 from crestcast.operators.headlines import with_sentiment
 from crestcast.queries.classifiers import score_sentiment_pretrained
 from crestcast.sources.tables import SCHEMAS, small_table
+from tests.onnx_model import export_model
 from tests.support import assert_same_rows, rows_of
 
 
@@ -49,6 +54,38 @@ def test_a_costly_model_sees_each_text_once(spark):
     assert seen.value == 2
 
 
+def test_a_worker_loads_the_model_once_for_all_its_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "40"})
+
+    def load():
+        loading = f"{os.getpid()} {uuid.uuid4()}"
+        return lambda texts: ([loading] * len(texts), 1.0)
+
+    texts = small_table(spark, zip(map(str, range(400))), "headline string")
+    loadings = {row.sentiment.label for row in batch_classifier(load)(texts).collect()}
+    assert len(loadings) == len({loading.split()[0] for loading in loadings}) < 40
+
+
+def test_an_onnx_model_gets_the_right_mask_and_token_types(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "1"})
+
+    def chances(net, tokens):
+        odds = np.exp(np.array([-net, 0.5, net]) / tokens)
+        return odds / odds.sum()
+
+    # With the class token, the long text fills windows of 8 and 3 tokens.
+    expected = [
+        ("", "neutral", chances(0, 1).max()),
+        ("rise", "bullish", chances(3, 2).max()),
+        ("shares fall again", "bearish", chances(-3, 4).max()),
+        ("word " * 7 + "fall fall", "bearish", (8 * chances(0, 8) + 3 * chances(-6, 3)).max() / 11),
+    ]
+    folder = export_model({"rise": 3, "fall": -3}, tmp_path / "pooling", window=8)
+    texts = small_table(spark, [row[:1] for row in expected], "headline string")
+    verdicts = onnx_classifier(spark, folder)(texts).select("headline", "sentiment.*")
+    assert_same_rows(verdicts, expected, tolerance=1e-6)
+
+
 def test_a_pretrained_model_must_be_supplied_whole(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="spark.crestcast.sentimentModel"):
         score_sentiment_pretrained(spark, odd_dir)
