@@ -28,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if options.command == "query":
         _check_query(parser, options)
+    if options.command == "forecast":
+        _check_forecast(parser, options)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crestcast").setLevel(logging.DEBUG if options.verbose else logging.INFO)
@@ -41,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_forecast(
         spark,
-        tickers=options.tickers or read_table(spark, options.watchlist),
+        tickers=_tickers(spark, options),
         news_files=options.news,
         price_files=options.prices,
         output=options.output,
@@ -55,7 +57,10 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return forecast_from_run(spark, options.run, options.prices)
+    if not options.news:
+        return forecast_from_run(spark, options.run, options.prices)
+    scoring = _tickers(spark, options), _classifier(spark, options)
+    return forecast_from_run(spark, options.run, options.prices, options.news, *scoring)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -71,6 +76,16 @@ def _check_query(parser: argparse.ArgumentParser, options: argparse.Namespace) -
         parser.error(f"{options.name} stores nothing itself; use --save to keep its result")
 
 
+def _check_forecast(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    classifier = options.word_list or options.onnx_model or options.trained_classifier
+    if options.news and not (classifier and (options.tickers or options.watchlist)):
+        parser.error("--news needs the tickers and the classifier that 'train' was given")
+
+
+def _tickers(spark: SparkSession, options: argparse.Namespace) -> Sequence[str] | DataFrame:
+    return options.tickers or read_table(spark, options.watchlist)
+
+
 def _classifier(spark: SparkSession, options: argparse.Namespace) -> Classifier:
     if options.onnx_model:
         return onnx_classifier(spark, options.onnx_model)
@@ -106,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     forecast.set_defaults(action=_forecast)
     forecast.add_argument("--run", required=True, metavar="FOLDER", help="the output of 'train'")
     forecast.add_argument("--prices", required=True, nargs="+", metavar="PATH", help="price files")
+    forecast.add_argument("--news", nargs="+", metavar="PATH", help="headline files since the run")
+    _add_scoring_options(forecast, required=False)
 
     query = commands.add_parser("query", parents=[common], help="run a ready-made query")
     query.set_defaults(action=_query)
@@ -122,16 +139,7 @@ def _add_train_options(train: argparse.ArgumentParser) -> None:
     train.add_argument("--resume", action="store_true", help="finish a run that stopped midway")
     train.add_argument("--store-rounds", action="store_true", help="let --resume continue training")
     train.add_argument("--multiline-news", action="store_true", help="fields may hold line breaks")
-
-    tickers = train.add_mutually_exclusive_group(required=True)
-    tickers.add_argument("--tickers", nargs="+", metavar="TICKER", help="whose news is wanted")
-    tickers.add_argument("--watchlist", metavar="PATH", help="a Parquet table of those tickers")
-
-    classifier = train.add_mutually_exclusive_group(required=True)
-    classifier.add_argument("--word-list", metavar="PATH", help="a Parquet table of term, weight")
-    classifier.add_argument("--onnx-model", metavar="FOLDER", help="an exported language model")
-    classifier.add_argument("--trained-classifier", metavar="FOLDER", help="one learned here")
-
+    _add_scoring_options(train, required=True)
     for defaults, names in [
         (DEFAULT_SPEC, ["length", "horizon"]),
         (DEFAULT_SCHEDULE, ["shards", "rounds", "steps", "learning_rate"]),
@@ -141,5 +149,16 @@ def _add_train_options(train: argparse.ArgumentParser) -> None:
             train.add_argument(flag, type=type(default), default=default, help=f"default {default}")
 
 
+def _add_scoring_options(command: argparse.ArgumentParser, required: bool) -> None:
+    tickers = command.add_mutually_exclusive_group(required=required)
+    tickers.add_argument("--tickers", nargs="+", metavar="TICKER", help="whose news is wanted")
+    tickers.add_argument("--watchlist", metavar="PATH", help="a Parquet table of those tickers")
+
+    classifier = command.add_mutually_exclusive_group(required=required)
+    classifier.add_argument("--word-list", metavar="PATH", help="a Parquet table of term, weight")
+    classifier.add_argument("--onnx-model", metavar="FOLDER", help="an exported language model")
+    classifier.add_argument("--trained-classifier", metavar="FOLDER", help="one learned here")
+
+
 if __name__ == "__main__":
     main()

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from crestcast.classifiers.base import Classifier
 from crestcast.functions.dates import utc_date
-from crestcast.models.inference import forecast_next
 from crestcast.models.network import Network
 from crestcast.models.store import RoundLog, find_network
-from crestcast.operators.prices import daily_highs
 from crestcast.plans import jobs
+from crestcast.plans.serving import forecast_job
 from crestcast.plans.stages import Stage, finishing_attempt, run_stages
 from crestcast.settings import DEFAULT_SCHEDULE, DEFAULT_SPEC, SampleSpec, Schedule
 from crestcast.sources.csv_lines import Paths
@@ -25,6 +24,7 @@ HEADLINES = "scored_headlines"
 WINDOWS = "price_windows"
 SAMPLES = "training_samples"
 MODEL = "model"
+FORECASTS = "forecasts"
 
 
 def run_forecast(
@@ -76,13 +76,29 @@ def run_forecast(
     return read_table(spark, f"{output}/{MODEL}/report").drop("predictions").select(*counts, "*")
 
 
-def forecast_from_run(spark: SparkSession, output: str, price_files: Paths) -> DataFrame:
-    """Each ticker's next high, by the model and the scored headlines of a finished run."""
+def forecast_from_run(
+    spark: SparkSession,
+    output: str,
+    price_files: Paths,
+    news_files: Paths | None = None,
+    tickers: Sequence[str] | DataFrame | None = None,
+    classifier: Classifier | None = None,
+) -> DataFrame:
+    """Each ticker's next high by the model of a finished run, stored in its folder `forecasts`.
+
+    The news is that of the run, and what the `news_files` add about the `tickers`.
+    """
     model = read_table(spark, f"{output}/{MODEL}/weights")
-    spec = SampleSpec(**model.select("sample_spec.*").first().asDict())
-    daily = daily_highs(read_price_files(spark, price_files))
-    headlines = read_table(spark, f"{output}/{HEADLINES}")
-    return forecast_next(daily, headlines, find_network(model, "trained"), spec)
+    return forecast_job(
+        find_network(model, "trained"),
+        read_table(spark, f"{output}/{HEADLINES}"),
+        price_files,
+        f"{output}/{FORECASTS}",
+        news_files=news_files,
+        watchlist=None if tickers is None else as_watchlist(spark, tickers),
+        classifier=classifier,
+        spec=SampleSpec(**model.select("sample_spec.*").first().asDict()),
+    )
 
 
 def sample_stages(

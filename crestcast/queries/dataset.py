@@ -41,14 +41,21 @@ class Dataset:
         """The raw rows of all feeds."""
         return headlines.combine_feeds(self.feeds())
 
+    def news_inbox(self) -> str:
+        """A new folder with the archived headline files."""
+        return unpack_deliveries(self.table("news_files"), new_folder(self.spark, "news-files"))
+
+    def price_inbox(self) -> str:
+        """A new folder with the archived price files."""
+        return unpack(self.table("price_files"), new_folder(self.spark, "price-files"))
+
     def delivered_news(self) -> DataFrame:
-        """The lines of the archived headline files, once unpacked to the shared folder."""
-        inbox = unpack_deliveries(self.table("news_files"), new_folder(self.spark, "news-files"))
-        return read_deliveries(self.spark, inbox)
+        """The lines of the archived headline files."""
+        return read_deliveries(self.spark, self.news_inbox())
 
     def delivered_prices(self) -> DataFrame:
-        """The lines of the archived price files, once unpacked to the shared folder."""
-        inbox = unpack(self.table("price_files"), new_folder(self.spark, "price-files"))
+        """The lines of the archived price files."""
+        inbox = self.price_inbox()
         return relative_to(read_price_files(self.spark, inbox), inbox)
 
     def watchlist(self) -> DataFrame:

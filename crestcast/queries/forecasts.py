@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.models import evaluation, inference
+from crestcast.operators.features import assemble
 from crestcast.operators.headlines import keep_watched
+from crestcast.operators.prices import daily_highs
+from crestcast.operators.samples import build_samples
 from crestcast.queries.dataset import Dataset, output_folder
+from crestcast.queries.news import SCORED_ROWS_SQL
 from crestcast.queries.prices import DENSE_PRICES_SQL, frames_sql
 from crestcast.queries.samples import (
     ASSEMBLE_FEATURES_SQL,
@@ -33,10 +37,10 @@ units AS MATERIALIZED (
 SELECT *, label AS actual FROM inputs JOIN outputs USING (id)"""
 
 
-def next_forecast_sql(dense: str) -> str:
+def next_forecast_sql(dense: str, scored: str = SCORED_ROWS_SQL) -> str:
     """SQL for the forecast from the newest window of each zero-filled series."""
     whole = f"FROM ({frames_sql(dense)}) WHERE len(highs) = 31 AND target IS DISTINCT FROM 0"
-    newest = f"FROM ({samples_sql(whole)}) WHERE target_price_7d IS NULL"
+    newest = f"FROM ({samples_sql(whole, scored)}) WHERE target_price_7d IS NULL"
     return f"""
 SELECT ticker, end_date, end_date + 1 AS forecast_date,
     len(news_sentiment_5d)::INT AS news_items, predicted
@@ -79,14 +83,22 @@ def latest_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
 LATEST_FORECAST_SQL = next_forecast_sql(DENSE_PRICES_SQL)
 
 
+def seven_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekday's high up to seven days ahead, by feeding the network its own forecasts."""
+    data = Dataset(spark, data_dir)
+    daily, headlines = checkpoint(data.daily()), checkpoint(data.headlines().drop("headline"))
+    return inference.outlook(daily, headlines, data.network("served"))
+
+
 def daily_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five watched tickers with the greatest predicted rise, and what followed."""
     return evaluation.top_picks(_watched_ratios(Dataset(spark, data_dir)))
 
 
 def _watched_ratios(data: Dataset) -> DataFrame:
-    watched = keep_watched(data.predictions("stock_highs_30d"), data.watchlist())
-    return evaluation.rise_ratios(watched)
+    daily = daily_highs(keep_watched(data.prices(), data.watchlist()))
+    features = assemble(build_samples(daily, data.headlines()), keep=["stock_highs_30d"])
+    return evaluation.rise_ratios(inference.predict(features, data.network("served")))
 
 
 DAILY_TOP_PICKS_SQL = f"""

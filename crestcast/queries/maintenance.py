@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.operators.samples import SAMPLE_KEY, build_samples
-from crestcast.plans import maintenance
+from crestcast.plans import maintenance, serving
 from crestcast.queries.dataset import Dataset, output_folder
-from crestcast.queries.files import READ_NEWS_CSV_SQL
+from crestcast.queries.files import READ_NEWS_CSV_SQL, READ_PRICES_CSV_SQL
+from crestcast.queries.forecasts import LATEST_FORECAST_SQL, latest_forecast, next_forecast_sql
 from crestcast.queries.news import SCORED_COLUMNS, SCORED_HEADLINES_SQL, scored_sql
 from crestcast.queries.prices import PRICE_KEY_SQL, PRICE_ROWS_SQL, dense_sql, windows_sql
 from crestcast.queries.samples import TRAINING_SAMPLES_SQL, samples_sql
@@ -41,10 +42,10 @@ MERGED_SERIES_SQL = dense_sql(f"SELECT *, high AS high_price FROM ({UPSERT_PRICE
 def refresh_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the samples, refresh them after the price updates, and list those that changed."""
     data, output = Dataset(spark, data_dir), output_folder(spark, output)
-    headlines = write_table(data.headlines().drop("headline"), f"{output}/sentiment")
+    headlines = maintenance.store_headlines(data.headlines().drop("headline"), f"{output}/news")
     prices = maintenance.store_prices(data.daily(), f"{output}/prices")
     samples = VersionedTable(spark, f"{output}/samples", SAMPLE_KEY)
-    samples.replace(build_samples(maintenance.stored_highs(prices), headlines))
+    samples.replace(build_samples(maintenance.stored_highs(prices), headlines.read()))
     return maintenance.refresh_samples(samples, prices, headlines, data.table("price_updates"))
 
 
@@ -75,3 +76,59 @@ SELECT *, 'stored' AS origin FROM held
 UNION ALL
 SELECT *, 'delivered'
 FROM (SELECT {SCORED_COLUMNS} FROM ({scored_sql(READ_NEWS_CSV_SQL)}) EXCEPT FROM held)"""
+
+
+def forecast_from_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Forecast each ticker's next high with the newly delivered price and headline files."""
+    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    return serving.forecast_job(
+        data.network("served"),
+        write_table(data.headlines(), f"{output}/scored_headlines"),
+        data.price_inbox(),
+        f"{output}/forecasts",
+        news_files=data.news_inbox(),
+        watchlist=data.watchlist(),
+        classifier=data.classifier(),
+        earlier_prices=data.prices(),
+    )
+
+
+_DELIVERED_SERIES_SQL = dense_sql(f"""
+SELECT ticker, price_date, high_price FROM ({PRICE_ROWS_SQL})
+UNION ALL SELECT ticker, price_date, high_price FROM ({READ_PRICES_CSV_SQL})""")
+FORECAST_FROM_DELIVERIES_SQL = f"""
+WITH combined AS MATERIALIZED ({_DELIVERED_SERIES_SQL}), stories AS MATERIALIZED (
+    SELECT *, published_at::DATE AS news_date FROM ({MERGE_NEWS_DELIVERIES_SQL})
+), forecasts AS MATERIALIZED ({next_forecast_sql("FROM combined", "FROM stories")}), lenders AS (
+    SELECT ticker, end_date AS news_date FROM ({windows_sql("FROM combined")})
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY end_date DESC) <= 5
+    UNION ALL SELECT ticker, end_date FROM forecasts
+), counts AS (
+    SELECT ticker, count(*) AS delivered FROM stories JOIN lenders USING (ticker, news_date)
+    WHERE origin = 'delivered' GROUP BY ticker
+)
+SELECT ticker, end_date, forecast_date, news_items, coalesce(delivered, 0) AS delivered_headlines,
+    predicted
+FROM forecasts LEFT JOIN counts USING (ticker)"""
+
+
+def settle_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the forecasts as issued, then settle them against the prices that arrive later.
+
+    The output receives the forecasts as `issued` and as `settled`, the `prices` and a `report`.
+    """
+    data, output = Dataset(spark, data_dir), output_folder(spark, output)
+    issued = latest_forecast(spark, data_dir, f"{output}/issued")
+    prices = maintenance.store_prices(data.daily(), f"{output}/prices")
+    maintenance.merge_prices(prices, data.table("price_updates"))
+    return serving.settlement_job(issued, maintenance.stored_highs(prices), output)
+
+
+SETTLE_FORECASTS_SQL = f"""
+SELECT f.ticker, end_date, predicted, price_date AS settled_on, high AS actual,
+    abs(predicted - high) AS abs_error
+FROM ({LATEST_FORECAST_SQL}) f
+ASOF LEFT JOIN (FROM ({UPSERT_PRICES_SQL}) WHERE high > 0) p
+ON f.ticker = p.ticker AND end_date < price_date"""

@@ -21,6 +21,11 @@ EXPECTED = {
     "samples_from_csv": [],
     "shuffle_into_shards": [],
     "fit_shards": [],
+    "monitored_training": [],
+    "window_headlines": [],
+    "seven_day_outlook": [],
+    "forecast_from_deliveries": [],
+    "settle_forecasts": [],
     "walk_forward_validation": [],
     "feature_ablation": [],
     "ridge_baseline": [],

@@ -17,6 +17,8 @@ MAIN_JOBS = [
     "regression_metrics",
     "average_weights",
     "refresh_samples",
+    "settle_forecasts",
+    "forecast_from_deliveries",
 ]
 
 

@@ -105,9 +105,20 @@ def test_train_again_resume_and_forecast(spark, odd_dir, tmp_path):
     assert all(kept)
     assert finished_work() == kept
 
-    cli.main(f"forecast --run {run} {prices} --save {saved}".split())
-    forecasts = spark.read.parquet(saved).where("predicted IS NOT NULL").drop("predicted")
-    assert_same_rows(forecasts, [("AAA", day(40), day(42), 0), ("BBB", day(40), day(42), 0)])
+    def forecasts(options=""):
+        cli.main(f"forecast --run {run} {prices} --save {saved} {options}".split())
+        return sorted(spark.read.parquet(saved).collect())
+
+    stale = forecasts()
+    assert [row[:5] for row in stale] == [(name, day(40), day(42), 0, 0) for name in ("AAA", "BBB")]
+    (tmp_path / "fresh.csv").write_text("header" + f"\n1,Fraud,u,p,{day(40)},AAA" * 2)
+    scoring = f"--tickers AAA --word-list {odd_dir}/sentiment_terms.parquet"
+    fresh = forecasts(f"--news {tmp_path}/fresh.csv {tmp_path}/news.csv {scoring}")
+    assert (fresh[0].news_items, fresh[0].delivered_headlines) == (1, 1)
+    assert fresh[0].predicted != pytest.approx(stale[0].predicted)
+    assert fresh[1].predicted == pytest.approx(stale[1].predicted)
+    with pytest.raises(SystemExit):
+        forecasts(f"--news {tmp_path}/fresh.csv")
 
 
 def test_queries_are_listed_and_run_by_name(spark, odd_dir, capsys):

@@ -5,11 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crestcast.models import averaging
 from crestcast.operators import headlines, joins, reactions, samples
+from crestcast.plans import maintenance
+from crestcast.queries import forecasts
+from crestcast.settings import DEFAULT_SPEC
 from crestcast.sources.parquet import write_table
-from crestcast.sources.tables import small_table
+from crestcast.sources.tables import SCHEMAS, small_table
 from crestcast.sources.workspace import checkpoint
-from tests.support import assert_same_rows, at, daily_table, final_plan
+from crestcast.streaming.prices import revised_windows
+from tests.support import assert_same_rows, at, daily_table, day, final_plan, price_row, rows_made
 
 ROWS = 60_000
 
@@ -86,7 +91,58 @@ def test_a_long_watchlist_is_salted_instead_of_broadcast(spark, skewed):
     watchlist = small_table(spark, zip(["HOT", "HOT", "1", "absent"]), "ticker string")
     broadcast = joins.ticker_filter(watchlist)(skewed)
     salted = joins.ticker_filter(watchlist, max_broadcast_bytes=10)(skewed)
-    assert "BroadcastHashJoin" in final_plan(broadcast)
-    assert "Broadcast" not in final_plan(salted)
+    assert re.findall(r"(\w+Join) .*LeftSemi", final_plan(broadcast)) == ["BroadcastHashJoin"]
+    assert re.findall(r"(\w+Join) .*LeftSemi", final_plan(salted)) == ["SortMergeJoin"]
     assert broadcast.count() == ROWS // 2 + ROWS // 1000
     assert_evenly_spread(salted, broadcast.count())
+
+
+def test_hundreds_of_hot_keys_are_spread_over_more_than_64_partitions(spark, settings, skewed):
+    settings({"spark.sql.shuffle.partitions": "100"})
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 401).alias("key")
+    rows, keys = spark.range(9_000_000, numPartitions=100).select(key), spark.range(-1, 401)
+    joined = joins.salted_join(rows, keys.toDF("key"), ["key"], "left_semi")
+    shares = joined.groupBy("key", F.spark_partition_id().alias("task")).count().toPandas()
+    assert shares["count"].sum() == 9_000_000
+    assert shares.groupby("key").size().min() > 5
+    assert shares.groupby("task")["count"].sum().max() < 3 * 90_000
+
+
+def test_only_watched_tickers_get_windows_and_forecasts_for_the_picks(spark, odd_dir):
+    picks = forecasts.daily_top_picks(spark, odd_dir)
+    plan = picks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") >= 2
+    assert plan.index("collect_list(high") < plan.index("max(CASE") < plan.index("Join LeftSemi")
+
+
+def test_whole_states_are_shuffled_once_for_their_average(odd):
+    plan = final_plan(averaging.average_states(odd.table("shard_states")))
+    assert plan[plan.index("Generate posexplode") :].count("Exchange") == 1
+
+
+def test_reading_one_ticker_does_not_grow_with_the_others(spark, tmp_path):
+    update = small_table(spark, [(1, at(9), *price_row("T7", 5, 2.0))], SCHEMAS["price_updates"])
+
+    def rows_read(tickers):
+        daily = spark.range(tickers * 1000).selectExpr(
+            "concat('T', id div 1000) AS ticker",
+            "date'2022-01-01' + int(id % 1000) AS price_date",
+            "1d AS high",
+        )
+        store = maintenance.store_prices(daily, f"{tmp_path}/{tickers}")
+        own = maintenance.stored_highs(store, maintenance.merge_prices(store, update))
+        filters = re.findall(r"PartitionFilters: \[[^]]*?(_bucket|\])", final_plan(own))
+        assert set(filters) == {"_bucket"}
+        assert sum(row.high for row in own.collect()) == 1001
+        return rows_made(own, "Scan parquet")
+
+    # A Parquet page has up to 20,000 rows, and the ticker may straddle two.
+    assert max(rows_read(100), rows_read(1000)) <= 40_002
+
+
+def test_one_new_day_builds_only_the_windows_near_it(spark):
+    daily = daily_table(spark, A=dict.fromkeys(range(2000), 1.0))
+    first, changed = (daily_table(spark, A={number: None}).drop("high") for number in (0, 1000))
+    revised = revised_windows(daily, first, changed, DEFAULT_SPEC)
+    assert sorted(row.end_date for row in revised.collect()) == [*map(day, range(999, 1031))]
+    assert rows_made(revised, "Generate") < 100

@@ -77,3 +77,11 @@ def test_leakage_counts_the_windows_over_each_target(spark, odd_dir):
 def test_no_sample_is_lost_or_repeated(spark, odd_dir, features, name):
     key = ["ticker", "end_date"]
     assert_same_rows(all_queries()[name](spark, odd_dir).select(*key), features.select(*key))
+
+
+def test_the_shuffled_order_is_repeatable_and_unlike_the_sorted_one(spark, odd_dir):
+    first, second = (steps.seeded_shuffle(spark, odd_dir).collect() for _ in range(2))
+    assert first == second == sorted(first, key=lambda row: row.shuffle_key)
+    places = np.argsort([f"{row.ticker} {row.end_date}" for row in first])
+    assert abs(np.corrcoef(places, np.arange(len(first)))[0, 1]) < 0.2
+    assert np.mean(np.abs(np.diff(places)) == 1) < 0.05
