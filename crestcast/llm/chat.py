@@ -9,7 +9,6 @@ import itertools
 from collections.abc import Iterator
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -48,8 +47,8 @@ def format_conversations(
     """Flatten rows of `conv_id`, `turn`, `role` and `parts` into marked-up texts.
 
     A part is a struct of a `type` (text, image, audio or document) and whichever it needs of
-    `text`, `uri`, `width`, `height`, `seconds` and `pages`. Beside its `text`, an output row has the
-    `loss_spans` of the assistant's own words in code points, the `attachments` in the order of
+    `text`, `uri`, `width`, `height`, `seconds` and `pages`. Beside its `text`, an output row has
+    the `loss_spans` of the assistant's own words in code points, the `attachments` in the order of
     their placeholders, and `n_tokens` with each attachment expanded.
 
     Most conversations give one row. Every `section_turns` turn numbers form a `section` that may go
@@ -74,7 +73,8 @@ def format_conversations(
                 yield *key, segment, visitor.text, *counts, visitor.loss_spans, visitor.attachments
 
     section = F.expr(f"turn div {section_turns}").alias("section")
-    dealt = turns.select("conv_id", "turn", "role", "parts", section).repartition("conv_id", "section")
+    sectioned = turns.select("conv_id", "turn", "role", "parts", section)
+    dealt = sectioned.repartition("conv_id", "section")
     ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
     return ordered.mapInArrow(lambda batches: in_batches(segments(batches), arrow_schema), schema)
 
@@ -82,8 +82,8 @@ def format_conversations(
 def read_back(formatted: DataFrame) -> DataFrame:
     """Per conversation, digests of what its formatted text holds, to compare with the source.
 
-    `turns_sha256` is over each turn's role and text, each followed by a line break. `loss_chars` and
-    `loss_sha256` are over the unescaped text under the loss mask. A digest can only be taken in
+    `turns_sha256` is over each turn's role and text, each followed by a line break. `loss_chars`
+    and `loss_sha256` are over the unescaped text under the loss mask. A digest can only be taken in
     order, so the segments of a conversation stream through one task.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGEST)])

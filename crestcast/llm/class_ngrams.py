@@ -48,7 +48,7 @@ class ClassSpec:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The broadcast hashes and counts of words, by falling count; the first `frequent` are units."""
+    """The broadcast hashes and counts of words, most common first; `frequent` of them are units."""
 
     entries: Broadcast
     frequent: int
@@ -60,7 +60,7 @@ class Lexicon:
         return 1 + self.frequent + self.endings
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token its hash, its unit, and its count, which is 0 if it is not listed here."""
+        """For every token its hash, its unit, and its count, which is 0 if it is not listed."""
         index, counts = self.entries.value
         tokens = _tokens(words)
         places = index.get_indexer(tokens)
@@ -161,8 +161,8 @@ def _lexicon(vocabulary: DataFrame, spec: ClassSpec) -> tuple[Lexicon, int, int]
     measures = (F.min("count").alias("least"), F.count("*").alias("words"), F.sum("count"))
     bins = sorted(by_bin.agg(*measures).collect(), reverse=True)
     so_far = np.cumsum([0, *(row.words for row in bins)])
-    fitting = [row.least for row, n in zip(bins, so_far[1:], strict=True) if n <= spec.broadcast_words]
-    fits = F.col("count") >= fitting[-1] if fitting else F.lit(False)
+    fitting = bins[: np.searchsorted(so_far[1:], spec.broadcast_words, "right")]
+    fits = F.col("count") >= fitting[-1].least if fitting else F.lit(False)
     listed = vocabulary.where(fits | (F.col("word") == _END)).toArrow()
     words, counts = listed["word"].to_numpy(), listed["count"].to_numpy()
     order = np.lexsort((words, -counts))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crestcast.llm.batches import Batches, text_chunks
 from crestcast.llm.bloom import bloom_filter, passing
 from crestcast.llm.corpus import stored, texts_of
-from crestcast.llm.words import mix, split_on_punctuation
+from crestcast.llm.words import split_on_punctuation
 from crestcast.operators.joins import MAX_BROADCAST_BYTES, sized_join
 
 WINDOW = 16

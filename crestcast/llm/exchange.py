@@ -51,7 +51,7 @@ def move_word(
 ) -> int:
     """Take a word's counts out of its class in the table, add them to the best one, and name it.
 
-    `following` and `preceding` count its neighbours by class, `repeats` how often it follows itself.
+    `following` and `preceding` count its neighbours by class, and `repeats` those that are itself.
     """
     itself = np.where(np.arange(len(table)) == old, repeats, 0)
     following, preceding = following - itself, preceding - itself
@@ -94,5 +94,7 @@ def _neighbour_counts(
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     parts = bigrams.coalesce(_SUMMING_TASKS).mapInArrow(add_up, "sums binary").collect()
-    sums = sum((np.frombuffer(part.sums, np.int64).reshape(shape) for part in parts), np.zeros(shape))
+    sums = np.zeros(shape)
+    for part in parts:
+        sums += np.frombuffer(part.sums, np.int64).reshape(shape)
     return sums[:, :classes], sums[:, classes:-1], sums[:, -1]

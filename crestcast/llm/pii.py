@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crestcast.llm import pii_rules
 from crestcast.llm.batches import Batches, text_chunks, text_slices
@@ -98,7 +99,7 @@ def train_span_classifier(docs: DataFrame, max_examples: int = MAX_EXAMPLES) ->
             rows = [(KINDS.index(s.kind), *_evidence(text, s)) for text, own in found for s in own]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_VOTED)))
 
-    voted = docs.select(whole_text()).mapInArrow(vote, "kind int, votes binary, features array<int>")
+    voted = docs.select(whole_text()).mapInArrow(vote, from_arrow_schema(_VOTED))
     distinct = stored(voted.groupBy(*voted.columns).count(), "votes")
     by_pattern = distinct.groupBy("kind", "votes")
     patterns = by_pattern.agg(F.sum("count").alias("cases"), F.count("*").alias("examples"))
@@ -107,7 +108,8 @@ def train_span_classifier(docs: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 
     quota = max(1, max_examples // max(1, len(patterns)))
     lot = F.xxhash64("features")
-    sized = distinct.join(F.broadcast(docs.sparkSession.createDataFrame(patterns)), ["kind", "votes"])
+    listed = F.broadcast(docs.sparkSession.createDataFrame(patterns))
+    sized = distinct.join(listed, ["kind", "votes"])
     drawn = sized.where(F.pmod(lot, "examples") < quota).orderBy(lot).limit(max_examples).toArrow()
     lists = drawn["features"].combine_chunks()
     entries = (pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
@@ -157,7 +159,7 @@ def _evidence(text: str, span: Span) -> tuple[bytes, list[int]]:
     votes = [labeler(found) for labeler in LABELERS]
     shape = re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]+", "9", found.text))
     features = [
-        *(f"{labeler.__name__} {vote}" for labeler, vote in zip(LABELERS, votes, strict=True) if vote),
+        *(f"{LABELERS[at].__name__} {vote}" for at, vote in enumerate(votes) if vote),
         f"{span.kind} {votes}",
         f"{span.kind} {shape}",
         *(f"before {word}" for word in found.before[-2:]),

@@ -13,11 +13,11 @@ FOR, ABSTAIN, AGAINST = 1, 0, -1
 GIVEN_NAMES = """
     Alejandro Alexander Alice Amanda Andrea Andreas Andrew Angela Anna Anthony Antonio Barbara Brian
     Camille Carlos Carmen Catherine Charles Christopher Claudia Daniel David Elena Elizabeth Emily
-    Emma Francisco George Hannah Hans Isabel Isabelle Jacques James Jane Javier Jean Jennifer Jessica
-    John Joseph Juan Julia Karen Kevin Klaus Laura Linda Lisa Lucas Luis Manuel Margaret Maria Marie
-    Mary Matthew Michael Michel Miguel Monika Nancy Nathalie Nicolas Olivia Pablo Patricia Paul Pedro
-    Peter Philippe Pierre Richard Robert Sabine Sandra Sarah Sofia Sophie Stefan Steven Susan Thomas
-    Ursula William Wolfgang
+    Emma Francisco George Hannah Hans Isabel Isabelle Jacques James Jane Javier Jean Jennifer
+    Jessica John Joseph Juan Julia Karen Kevin Klaus Laura Linda Lisa Lucas Luis Manuel Margaret
+    Maria Marie Mary Matthew Michael Michel Miguel Monika Nancy Nathalie Nicolas Olivia Pablo
+    Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sandra Sarah Sofia Sophie Stefan
+    Steven Susan Thomas Ursula William Wolfgang
 """.split()
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Monsieur Madame Sr Sra".split()
 STREET_TYPES = "Street Avenue Road Lane Drive Boulevard Court Place".split()

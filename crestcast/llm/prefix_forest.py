@@ -56,7 +56,7 @@ class Forest:
         self.planes = np.random.default_rng(spec.seed).standard_normal(shape, np.float32)
         strings = self.hash_strings(vectors).ravel()
         order = strings.argsort()
-        self.strings = np.pad(strings[order], 1, constant_values=(0, (spec.trees + 1) << _HASH_BITS))
+        self.strings = np.hstack([0, strings[order], (spec.trees + 1) << _HASH_BITS])
         self.rows = np.pad(order // spec.trees, 1)
 
     def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
@@ -67,7 +67,8 @@ class Forest:
         packed = np.zeros((len(vectors), self.spec.trees, 8), np.uint8)
         for tree in range(0, self.spec.trees, _TREES_AT_ONCE):
             planes = self.planes[tree * _HASH_BITS : (tree + _TREES_AT_ONCE) * _HASH_BITS]
-            sides = np.packbits(directions @ planes.T > 0).reshape(len(vectors), -1, _HASH_BITS // 8)
+            above = (directions @ planes.T > 0).reshape(len(vectors), -1, _HASH_BITS)
+            sides = np.packbits(above, axis=2)
             packed[:, tree : tree + _TREES_AT_ONCE, : _HASH_BITS // 8] = sides
         return packed.view("<i8")[:, :, 0] | np.arange(1, self.spec.trees + 1) << _HASH_BITS
 
@@ -88,10 +89,11 @@ class Forest:
             searched = _HASH_BITS - free_bits + 1
             reach = distances[-1] if len(ids) == count else radius
             scouted = radius == math.inf and met.sum() > _SCOUTED_ROWS * count
-            if searched <= 0 or (free_bits and (scouted or self._is_enough(query, reach, searched))):
+            done = free_bits and (scouted or self._is_enough(query, reach, max(searched, 1)))
+            if done or searched <= 0:
                 return ids, distances, int(met.sum())
             prefixes = strings >> free_bits
-            wider = np.searchsorted(self.strings, [prefixes << free_bits, prefixes + 1 << free_bits])
+            wider = np.searchsorted(self.strings, np.array([prefixes, prefixes + 1]) << free_bits)
             fresh = np.zeros_like(met)
             fresh[self.rows[_ranges(np.append(wider[0], high), np.append(low, wider[1]))]] = True
             rows = np.flatnonzero(fresh & ~met)
@@ -156,7 +158,8 @@ def nearest_neighbours(
         )
         width, tile = shuffle_width(rows.sparkSession), ("shard", "block")
         # Both sides may stem from one table, and Spark can tell them apart only as new columns.
-        left, right = (it.toDF(*it.columns).repartition(width, *tile).groupBy(*tile) for it in sides)
+        renewed = (side.toDF(*side.columns) for side in sides)
+        left, right = (side.repartition(width, *tile).groupBy(*tile) for side in renewed)
         return left.cogroup(right).applyInArrow(search, from_arrow_schema(_FOUND))
 
     def best(found: DataFrame) -> DataFrame:

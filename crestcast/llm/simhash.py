@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash, with pigeonring filtering (Qin and Xiao, 2018).
 
-A fingerprint is cut into a ring of `d + 1` segments. If two fingerprints differ in at most `d` bits,
-then from some segment on, every chain of `l` consecutive segments differs in at most
+A fingerprint is cut into a ring of `d + 1` segments. If two fingerprints differ in at most `d`
+bits, then from some segment on, every chain of `l` consecutive segments differs in at most
 `l * d / (d + 1)` bits. So that segment is equal and the next differs in one bit at most, which
 gives the keys under which fingerprints meet. Longer chains prune the pairs that meet, and only the
 rest have their whole distance checked. No link is lost.
@@ -78,7 +78,7 @@ class Ring:
         return np.array(masks, np.uint64)
 
     def bucket(self) -> Column:
-        """A hash of the columns `table` and `fingerprint`, equal for those that agree in its key."""
+        """A hash of the column `table` and of the bits of `fingerprint` under its key."""
         masks = F.array(*(F.lit(mask).cast("bigint") for mask in self.keys().view("i8").tolist()))
         return F.xxhash64("table", F.col("fingerprint").bitwiseAND(masks[F.col("table")]))
 
@@ -143,7 +143,7 @@ def near_duplicate_groups(
 
     The component's id is the smallest `doc_id` that steps of at most `max_distance` bits reach, and
     null only if none of its rows has an id. Equal fingerprints are reduced to one before the
-    search, so copies and empty texts cost nothing there. Rows that share an id are not linked by it.
+    search, so copies and empty texts cost nothing there. A shared id does not link rows.
     """
     printed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     prints = stored(texts_of(docs).select("doc_id", printed), "fingerprints")
@@ -189,9 +189,10 @@ def _open_tiles(entries: DataFrame, roots: DataFrame, block_rows: int) -> DataFr
     # The blocks outside that component are numbered first.
     inside, inner, outer = F.col("root") == F.col("largest"), F.col("inner"), F.col("outer")
     own = F.when(inside, outer + _block(inner)).otherwise(_block(outer))
-    partners = F.sequence(F.lit(0).cast("bigint"), F.when(inside, outer).otherwise(outer + inner) - 1)
+    blocks = outer + inner
+    partners = F.sequence(F.lit(0).cast("bigint"), F.when(inside, outer).otherwise(blocks) - 1)
     paired = laid_out.withColumn("with", F.explode(F.array_remove(partners, own)))
-    return paired.withColumn("tile", F.least(own, "with") * (outer + inner) + F.greatest(own, "with"))
+    return paired.withColumn("tile", F.least(own, "with") * blocks + F.greatest(own, "with"))
 
 
 def _links_within(tiles: DataFrame, ring: Ring) -> DataFrame:

@@ -101,7 +101,7 @@ def count_tokens(docs: DataFrame, merger: PairMerger) -> DataFrame:
     """One row of `doc_id`, `n_bytes` and `n_tokens` for every row, whatever its id.
 
     A null text is empty and has no tokens. Texts are counted whole, no begin or end token is added,
-    and strings such as `<s>` are ordinary text. Of pairs with equal rank, the leftmost merges first.
+    and strings such as `<s>` are ordinary text. Of pairs of equal rank, the leftmost merges first.
     """
     context = docs.sparkSession.sparkContext
     # A worker keeps its copy of a broadcast value from task to task, and with it the memo.

@@ -7,7 +7,7 @@ import numpy as np
 # Before any evidence a labeler is taken to be right this often, with the weight of so many votes.
 _PRESUMED_RELIABILITY, _PRESUMED_VOTES = 0.8, 20
 # Votes alone cannot tell a labeler that is always wrong from one that is always right, nor
-# unanimity from truth. So labelers stay better than chance, and a span without votes stays unlikely.
+# unanimity from truth. So labelers stay better than chance, and a span without votes unlikely.
 _RELIABILITIES, _PRIORS = (0.6, 0.99), (0.2, 0.4)
 _MAX_ROUNDS = 500
 

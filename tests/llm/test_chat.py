@@ -64,7 +64,8 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
     ]
     replied = [{"text": "Like"}, {"type": "image", "width": -1}, {"type": "text", "text": "so."}]
     rows = [(1, 1, "assistant", replied), (1, 0, "user", asked), (1, 2, "tool", None)]
-    turns = small_table(spark, rows, f"conv_id int, turn int, role string, parts array<struct<{PART}>>")
+    schema = f"conv_id int, turn int, role string, parts array<struct<{PART}>>"
+    turns = small_table(spark, rows, schema)
     [row] = format_conversations(turns).collect()
     assert row.text == (
         r"<s>[INST]See [\IMAGE:1] [IMAGE:0][AUDIO:1][DOCUMENT:2][/INST]"
@@ -94,5 +95,7 @@ def test_an_endless_conversation_is_spread_in_bounded_segments(spark):
     turns = [(["user", "assistant"][n % 2], f"text {n}") for n in range(2000)]
     rows = [(5, n - 700, *turn) for n, turn in enumerate(turns)]
     formatted = format_conversations(plain(spark, rows), segment_chars=500, section_turns=100)
-    assert formatted.selectExpr("max(length(text)) < 550 AND count(DISTINCT section) > 15").first()[0]
+    segments = formatted.collect()
+    assert max(len(row.text) for row in segments) < 550
+    assert len({row.section for row in segments}) > 15
     assert_same_rows(digests(formatted), [digest(5, turns)])

@@ -59,7 +59,8 @@ def test_overlaps_are_those_of_a_full_comparison(spark, max_broadcast_bytes):
 
 def test_an_overlap_is_located_and_never_spans_two_documents(spark):
     words = prose(1, 20).split()
-    rows = [(1, " ".join(words[:10])), (2, " ".join(words[10:])), (3, f"{prose(2, 90_000)} {prose(1, 20)}")]
+    rows = [(1, " ".join(words[:10])), (2, " ".join(words[10:]))]
+    rows += [(3, f"{prose(2, 90_000)} {prose(1, 20)}")]
     found = find_overlaps(documents(spark, rows).coalesce(1), benchmark(spark, [(7, prose(1, 20))]))
     assert_same_rows(found, [(3, 7, 16, 90_000, 90_020)])
 
@@ -68,6 +69,7 @@ def test_rows_are_dropped_by_their_own_text(spark):
     item = prose(1, 20)
     clean = [(1, prose(2, 20)), *odd_rows()]
     docs = documents(spark, [*clean, (1, item), (None, item), (2, item), (2, item)])
-    assert_same_rows(drop_contaminated(docs, benchmark(spark, [(None, item)])), documents(spark, clean))
+    kept = drop_contaminated(docs, benchmark(spark, [(None, item)]))
+    assert_same_rows(kept, documents(spark, clean))
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, item)])).isEmpty()

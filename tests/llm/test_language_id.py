@@ -34,8 +34,8 @@ def test_scores_are_posterior_probabilities(spark, model):
         own = [row[1] for row in TRAINING if row[2] == lang]
         counts = Counter(gram for known in own for gram in ngrams(known))
         seen = {gram for row in TRAINING for gram in ngrams(row[1])}
-        chances = [(counts[g] + 0.1) / (counts.total() + 0.1 * 2**18) for g in ngrams(text) if g in seen]
-        return len(own) * math.prod(chances)
+        total = counts.total() + 0.1 * 2**18
+        return len(own) * math.prod((counts[it] + 0.1) / total for it in ngrams(text) if it in seen)
 
     texts = ["n", "g", "h", "u"]
     expected = []

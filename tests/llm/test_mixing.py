@@ -27,7 +27,8 @@ def test_capped_sources_pass_their_excess_on(spark):
     sizes = {"B": 10, "a": 400, "é": 100, None: 600}
     rows = [(at, "w " * size, None, source) for at, (source, size) in enumerate(sizes.items())]
     plan = plan_mix(documents(spark, rows), (3, 1, 2), 1.5, 2)
-    expected = [("B", 10, 20, 2), ("a", 400, 361.25, 1), ("é", 100, 200, 2), (None, 600, 1083.75, 2)]
+    expected = [("B", 10, 20, 2), ("é", 100, 200, 2)]
+    expected += [("a", 400, 361.25, 1), (None, 600, 1083.75, 2)]
     assert_same_rows(plan.select("source", "source_size", "target", "copies"), expected)
 
 

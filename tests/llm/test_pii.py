@@ -21,7 +21,8 @@ BASE = {
     "4111 1111-1111 1111, 4111111111111112": [("card", 0, 19)],
     "41111111111111110000": [],
     "+1 (555) 010-9999, +12 345 678": [("phone", 0, 17)],
-    "+4222222222222 x@1.2.3.4": [("email", 15, 24), ("ip", 17, 24), ("card", 1, 14), ("phone", 0, 14)],
+    "+4222222222222": [("card", 1, 14), ("phone", 0, 14)],
+    "x@1.2.3.4": [("email", 0, 9), ("ip", 2, 9)],
     "9" * 200_000 + ".1.1.1 @": [],
 }
 REDACTIONS = {
@@ -48,7 +49,8 @@ HARMLESS = [
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    return pii.train_span_classifier(documents(spark, [*enumerate([*BASE, *REDACTIONS, *HARMLESS])]))
+    texts = [*BASE, *REDACTIONS, *HARMLESS]
+    return pii.train_span_classifier(documents(spark, [*enumerate(texts)]))
 
 
 def test_base_spans_are_found_whatever_was_learned(spark, classifier):
@@ -67,7 +69,8 @@ def test_the_classifier_adds_spans_and_leaves_other_text_alone(spark, classifier
 
 
 def test_a_rare_pattern_of_votes_is_learned_beside_a_flood_of_another(spark):
-    rows = [*enumerate(f"order {9807915762800000 + n}" for n in range(3000)), (-1, "ssn 219-09-9999")]
+    flood = [(n, f"order {9807915762800000 + n}") for n in range(3000)]
+    rows = [*flood, (-1, "ssn 219-09-9999")]
     docs = documents(spark, rows)
     first, second = (pii.train_span_classifier(it, 60) for it in (docs, docs.repartition(5)))
     assert np.array_equal(first.weights, second.weights)
@@ -88,7 +91,8 @@ def test_reliabilities_are_recovered_without_any_true_label():
     dice, reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.65])
     truth = np.where(dice.random((50_000, 1)) < 0.3, 1, -1)
     votes = np.where(dice.random((50_000, 4)) < reliabilities, truth, -truth)
-    patterns, counts = np.unique(votes * (dice.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    cast = votes * (dice.random(votes.shape) < 0.7)
+    patterns, counts = np.unique(cast, axis=0, return_counts=True)
     model = fit_label_model(np.zeros(len(counts), int), patterns, counts, 1)
     assert model.reliabilities == pytest.approx(reliabilities, abs=0.02)
     assert model.priors == pytest.approx([0.3], abs=0.02)

@@ -87,6 +87,7 @@ def test_held_out_documents_get_their_language(spark, data_dir):
 @pytest.mark.slow
 def test_recall_on_the_embeddings(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
-    wanted = {(row[0], row[2]) for row in brute_force(np.array(table["embedding"].to_pylist()), 100)}
+    vectors = np.array(table["embedding"].to_pylist())
+    wanted = {(row[0], row[2]) for row in brute_force(vectors, step=100)}
     found = {(row[0], row[2]) for row in rows_of(queries.embedding_neighbours(spark, data_dir))}
     assert len(found & wanted) >= 0.9 * len(wanted)

@@ -63,7 +63,8 @@ def test_a_small_radius_needs_few_candidates_even_in_a_shard_with_nothing_near()
 def test_unusable_rows_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(0, [3.0, 4.0]), (0, [3.0, 4.0]), (1, [9.0, 9.0]), (1, [3.0, 5.0]), (2, [3.0, 4.0])]
-    rows = [*zip(range(20, 200, 20), unusable, strict=False), *usable, (None, [3.0, 4.0]), (3, [3.0])]
+    rows = [(20 * number, vector) for number, vector in enumerate(unusable, 1)]
+    rows += [*usable, (None, [3.0, 4.0]), (3, [3.0])]
     assert_same_rows(search(spark, rows), [(0, 1, 2, 0.0), (0, 2, 1, 1.0)])
     assert search(spark, usable[:1]).isEmpty()
     assert search(spark, []).isEmpty()

@@ -28,7 +28,8 @@ def plain_fingerprint(text):
 
 def smallest_reachable(prints, max_distance):
     prints = np.array(prints, np.uint64)
-    near, labels = np.bitwise_count(prints[:, None] ^ prints) <= max_distance, np.arange(len(prints))
+    near = np.bitwise_count(prints[:, None] ^ prints) <= max_distance
+    labels = np.arange(len(prints))
     while not np.array_equal(spread := np.where(near, labels, len(prints)).min(axis=1), labels):
         labels = spread
     return labels.tolist()

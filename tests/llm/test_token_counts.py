@@ -11,7 +11,7 @@ from crestcast.llm.token_counts import DEFAULT_MODEL, PairMerger, count_tokens,
 from tests.llm.support import documents, odd_rows
 from tests.support import assert_same_rows
 
-PIECES = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "<s>", "</s>", "<0x41>", "the", "in", "a", "-"]
+PIECES = ["  ", " " * 17, *" ▁\n\r\ta-", "<s>", "</s>", "<0x41>", "the", "in"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,8 @@ def merger():
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    return SentencePieceProcessor(model_file=path)
 
 
 @settings(deadline=None, max_examples=1000)
