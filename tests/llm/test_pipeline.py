@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from crestcast.llm import queries
+from crestcast.llm.__main__ import main
 from crestcast.llm.corpus import load, stored
 from crestcast.sources.tables import small_table
 from tests.llm.support import documents, odd_rows, prose
@@ -67,7 +68,8 @@ def test_spans_are_counted_and_digested(spark, tmp_path):
         (1, 1, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), f"{base},ssn:4:15"),
         (2, 0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
-    assert_same_rows(queries.personal_data(spark, folder), expected)
+    main(["personal_data", "--data", folder, "--save", f"{tmp_path}/found"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/found"), expected)
 
 
 @pytest.mark.slow
