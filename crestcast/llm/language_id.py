@@ -25,6 +25,7 @@ MAX_LANGUAGES = 4096
 
 # The matrix stays within 64 MB: with more than 32 languages, each has fewer buckets.
 _BUCKET_BITS, _MATRIX_BITS = 18, 23
+_POSITIONS_AT_ONCE = 1 << 17
 _MARGIN = " " * (LONGEST_NGRAM - 1)
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
@@ -61,11 +62,10 @@ class LanguageModel:
     def _posteriors(self, texts: pa.Array) -> np.ndarray:
         """Languages by texts: the product of the matrix and the sparse counts, normalised."""
         matrix = self.log_probabilities.value
-        points, bounds = _code_points(texts)
         joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        for buckets in _ngram_buckets(points, matrix.shape[1]):
-            for language, row in enumerate(matrix):
-                joint[language] += np.add.reduceat(row.take(buckets), bounds[:-1])
+        for rows, sizes, buckets in _ngrams(texts, matrix.shape[1]):
+            starts = sizes.cumsum() - sizes
+            joint[:, rows] += [np.add.reduceat(logs.take(buckets), starts) for logs in matrix]
         odds = np.exp(joint - joint.max(axis=0))
         return odds / odds.sum(axis=0)
 
@@ -90,10 +90,8 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> Languag
         for chunk in text_chunks(batches):
             firsts = pc.index_in(chunk["lang"], names).to_numpy().astype(np.intp) * shape[1]
             np.add.at(counts, firsts + buckets, 1)
-            points, bounds = _code_points(chunk["text"])
-            first_of_point = np.repeat(firsts, np.diff(bounds))
-            for hashed in _ngram_buckets(points, buckets):
-                np.add.at(counts, first_of_point + hashed, 1)
+            for own, sizes, hashed in _ngrams(chunk["text"], buckets):
+                np.add.at(counts, np.repeat(firsts[own], sizes) + hashed, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
@@ -119,21 +117,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return found.select("doc_id", "found.*")
 
 
-def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The letters of all texts, and the bounds of each text's n-grams.
+def _ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All n-grams as sparse pieces: some texts, how many each has here, and their buckets.
 
     Margins of blanks part the texts, so that no n-gram reaches from one into the next.
     """
     letters = (text.lower().encode().translate(_LETTERS_ONLY) for text in texts.to_pylist())
     cleaned = [b" ".join(text.split()).decode() + _MARGIN for text in letters]
-    points = np.frombuffer("".join([_MARGIN, *cleaned]).encode("utf-32-le"), np.uint32)
-    return points, np.cumsum([0, *map(len, cleaned)])
-
-
-def _ngram_buckets(points: np.ndarray, buckets: int) -> Iterator[np.ndarray]:
-    """For each length, the bucket of the n-gram that ends at each position after the margin."""
-    hashes = np.ones(len(points) - len(_MARGIN), np.uint32)
-    for back in range(LONGEST_NGRAM):
-        hashes ^= points[len(_MARGIN) - back : len(points) - back]
-        hashes *= np.uint32(0x9E3779B1)
-        yield (hashes >> (33 - buckets.bit_length())).astype(np.intp)
+    joined, bounds = "".join([_MARGIN, *cleaned]), np.cumsum([0, *map(len, cleaned)])
+    for start in range(0, bounds[-1], _POSITIONS_AT_ONCE):
+        end = min(start + _POSITIONS_AT_ONCE, bounds[-1])
+        points = np.frombuffer(joined[start : end + len(_MARGIN)].encode("utf-32-le"), np.uint32)
+        sizes, hashes = np.diff(bounds.clip(start, end)), np.ones(end - start, np.uint32)
+        rows = np.flatnonzero(sizes)
+        for back in range(LONGEST_NGRAM):
+            hashes ^= points[len(_MARGIN) - back : len(points) - back]
+            hashes *= np.uint32(0x9E3779B1)
+            yield rows, sizes[rows], (hashes >> (33 - buckets.bit_length())).astype(np.intp)
