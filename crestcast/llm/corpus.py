@@ -22,6 +22,15 @@ def texts_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return docs.select(F.col(key).cast("bigint"), whole_text())
 
 
+def text_changes(docs: DataFrame, new: Column, within: str = "") -> dict[str, Column]:
+    """The columns that change where a text has a `new` one: `text`, and any `n_chars`."""
+    changes = {"text": F.coalesce(new, f"{within}text")}
+    if "n_chars" in docs.columns:
+        length = F.length(new).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.coalesce(length, f"{within}n_chars")
+    return changes
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of `doc_id` puts a row in this fold. A row without id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

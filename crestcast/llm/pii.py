@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crestcast.llm import pii_rules
 from crestcast.llm.batches import Batches, text_chunks, text_slices
-from crestcast.llm.corpus import stored, whole_text
+from crestcast.llm.corpus import stored, text_changes, whole_text
 from crestcast.llm.pii_rules import KINDS, LABELERS, Span
 from crestcast.llm.weak_supervision import LabelModel, fit_classifier, fit_label_model
 
@@ -127,12 +127,7 @@ def redact_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFra
 
     Where a text changes, `n_chars` follows it if there is such a column. Null stays null.
     """
-    redacted = classifier.redacted(F.col("text").cast("string"))
-    changes = {"text": F.coalesce(redacted, "text")}
-    if "n_chars" in docs.columns:
-        length = F.length(redacted).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.coalesce(length, "n_chars")
-    return docs.withColumns(changes)
+    return docs.withColumns(text_changes(docs, classifier.redacted(F.col("text").cast("string"))))
 
 
 def _proposals(texts: pa.Array) -> dict[int, tuple[str, dict[Span, bool]]]:

@@ -151,7 +151,9 @@ def passes_check(kind: str, text: str) -> bool | None:
 
 
 def customary_format(found: Candidate) -> int:
-    """Regex labeler: for a span written as its kind is and little else."""
+    """Regex labeler: for a span written as its kind is, and against a bare run of digits."""
+    if found.text.isdigit():
+        return AGAINST
     pattern = _CUSTOMARY_FORMATS.get(found.kind)
     return FOR if pattern and re.fullmatch(pattern, found.text) else ABSTAIN
 

@@ -39,6 +39,7 @@ REDACTIONS = {
 }
 HARMLESS = [
     "order 9807915762804491 shipped",
+    "about 4000123456789011 of them",
     "commit 0f3a9c1be27d4460a8c5d91e7b0f3a9c1be27d44",
     "version 10.0.19041.1288",
     "at George Fernhollow University",
