@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from crestcast.llm.batches import Batches
 
 _SHARES = 2
+# The table of bigrams has at most one row for each two words, however large the corpus is.
 _SUMMING_TASKS = 6
 
 

@@ -98,7 +98,9 @@ class Forest:
             fresh[self.rows[_ranges(np.append(wider[0], high), np.append(low, wider[1]))]] = True
             rows = np.flatnonzero(fresh & ~met)
             met, (low, high) = met | fresh, wider
-            measured = np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
+            gaps = self.vectors.take(rows, axis=0)
+            gaps -= query
+            measured = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
             better = measured <= reach
             ids = np.append(ids, self.ids[rows[better]])
             distances = np.append(distances, measured[better])
