@@ -26,6 +26,8 @@ BLOCK_ROWS = 200_000
 # Once shards must be split, their blocks are this much smaller, as small ones reach Python faster.
 _SPLIT_FINENESS = 8
 _FULL_BLOCKS_PER_TASK = 4
+# Starting a Python task costs about as much as a round of steps on this many samples.
+_MIN_ROWS_PER_TASK = 16_000
 
 # Features are mostly zeros and repeats. Moving them to Python costs more than the arithmetic does.
 _CODEC = "lz4_raw"
@@ -86,8 +88,9 @@ def packed(features: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Shards
         block_no.alias("block_no"), "shard_no", *SAMPLE_KEY, "features", "label"
     )
     # Hashing so few block numbers would leave some cores idle and others with several blocks.
-    one_wave = min(sum(pieces), spark.sparkContext.defaultParallelism)
-    tasks = max(1, one_wave, sum(sizes.values()) // (block_rows * _FULL_BLOCKS_PER_TASK))
+    rows, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
+    one_wave = min(sum(pieces), cores, math.ceil(rows / _MIN_ROWS_PER_TASK))
+    tasks = max(1, one_wave, rows // (block_rows * _FULL_BLOCKS_PER_TASK))
     # A task takes a run of blocks, so that it has few shards to hand in sums for.
     task_no = (F.col("block_no").cast("bigint") * tasks / max(1, sum(pieces))).cast("int")
     dealt = placed.withColumn("task_no", task_no).repartitionById(tasks, "task_no")
