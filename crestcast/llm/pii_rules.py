@@ -151,13 +151,16 @@ def passes_check(kind: str, text: str) -> bool | None:
 
 
 def customary_format(found: Candidate) -> int:
-    """Regex labeler: for a span written as its kind is, and against a bare run of digits."""
-    if found.text.isdigit():
-        return AGAINST
+    """Regex labeler: for a span written as its kind is and little else."""
     pattern = _CUSTOMARY_FORMATS.get(found.kind)
     return FOR if pattern and re.fullmatch(pattern, found.text) else ABSTAIN
 
 
+def bare_number(found: Candidate) -> int:
+    """Regex labeler: against a mere run of digits, which is more often an identifier."""
+    return AGAINST if re.fullmatch("[0-9]+", found.text) else ABSTAIN
+
+
 def check_digits(found: Candidate) -> int:
     """Regex labeler: for or against, by the span's own check."""
     return {True: FOR, None: ABSTAIN, False: AGAINST}[passes_check(found.kind, found.text)]
@@ -211,6 +214,7 @@ def announced_otherwise(found: Candidate) -> int:
 
 LABELERS: tuple[Callable[[Candidate], int], ...] = (
     customary_format,
+    bare_number,
     check_digits,
     variety,
     listed,

@@ -33,12 +33,16 @@ class LabelModel:
 def fit_label_model(
     kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, kind_count: int
 ) -> LabelModel:
-    """Expectation-maximisation over the `counts` of the cases with each kind and row of votes."""
+    """Expectation-maximisation over the `counts` of the cases with each kind and row of votes.
+
+    A lone vote says nothing about its labeler, so only cases with several bear on reliabilities.
+    """
+    compared = votes * (np.count_nonzero(votes, axis=1) > 1)[:, None]
     model = LabelModel(np.full(votes.shape[1], _PRESUMED_RELIABILITY), np.full(kind_count, 0.4))
     for _ in range(_MAX_ROUNDS):
         true = counts * model.posteriors(kinds, votes)
-        right = true @ (votes > 0) + (counts - true) @ (votes < 0)
-        cast = counts @ (votes != 0) + _PRESUMED_VOTES
+        right = true @ (compared > 0) + (counts - true) @ (compared < 0)
+        cast = counts @ (compared != 0) + _PRESUMED_VOTES
         reliabilities = (right + _PRESUMED_RELIABILITY * _PRESUMED_VOTES) / cast
         of_kind = [np.bincount(kinds, cases, kind_count) for cases in (true, counts)]
         priors = (of_kind[0] + 1) / (of_kind[1] + 2)

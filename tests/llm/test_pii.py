@@ -97,3 +97,8 @@ def test_reliabilities_are_recovered_without_any_true_label():
     model = fit_label_model(np.zeros(len(counts), int), patterns, counts, 1)
     assert model.reliabilities == pytest.approx(reliabilities, abs=0.02)
     assert model.priors == pytest.approx([0.3], abs=0.02)
+
+
+def test_a_labeler_is_not_doubted_for_voting_alone():
+    model = fit_label_model(np.array([0]), np.array([[1, 0]]), np.array([10**9]), 1)
+    assert model.reliabilities[0] == model.reliabilities[1]
