@@ -1,6 +1,7 @@
 """With their full schedules, the models learn something that holds on rows they have not seen."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -12,6 +13,24 @@ from tests.brute_force import frame_of, matrix_of, r2
 
 pytestmark = pytest.mark.slow
 
+FULL_RUNS = [
+    experiments.walk_forward_validation,
+    experiments.tune_regressor,
+    experiments.news_value_test,
+    training.forecast_end_to_end,
+    training.monitored_training,
+    training.train_regressor,
+    training.training_loss,
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """The results of the full runs. One alone leaves most cores idle, so they run side by side."""
+    with ThreadPoolExecutor(len(FULL_RUNS)) as pool:
+        runs = {query: pool.submit(query, spark, data_dir) for query in FULL_RUNS}
+    return lambda query: runs[query].result()
+
 
 def test_the_model_job_predicts_its_test_rows(spark, data_dir, tmp_path):
     rows = frame_of(training.train_and_evaluate(spark, data_dir, str(tmp_path)))
@@ -30,40 +49,40 @@ def test_the_model_job_predicts_its_test_rows(spark, data_dir, tmp_path):
     assert np.array_equal(series.predicted, test.predicted)
 
 
-def test_the_network_trained_on_all_samples_fits_them(spark, data_dir):
-    weights = np.array(sorted(training.train_regressor(spark, data_dir).collect()))[:, 1]
+def test_the_network_trained_on_all_samples_fits_them(spark, data_dir, result_of):
+    weights = np.array(sorted(result_of(training.train_regressor).collect()))[:, 1]
     rows = frame_of(samples.assemble_features(spark, data_dir))
     assert r2(rows.label, brute_force.forward(weights, matrix_of(rows))) >= 0.7
 
 
 @pytest.mark.parametrize("query", [training.training_loss, training.monitored_training])
-def test_the_loss_falls_over_a_whole_run(spark, data_dir, query):
-    rows = query(spark, data_dir).toPandas()
+def test_the_loss_falls_over_a_whole_run(result_of, query):
+    rows = result_of(query).toPandas()
     assert set(rows.round_no) == set(range(1, 101))
     assert np.isfinite(rows.to_numpy()).all()
     assert rows.loss[rows.round_no > 90].mean() < rows.loss[rows.round_no <= 10].mean()
 
 
-def test_the_whole_run_ends_in_a_useful_model(spark, data_dir):
-    row = training.forecast_end_to_end(spark, data_dir).first()
+def test_the_whole_run_ends_in_a_useful_model(result_of):
+    row = result_of(training.forecast_end_to_end).first()
     assert row.window_rows == row.sample_rows == row.train_rows + row.test_rows
     assert row.mae <= row.rmse == pytest.approx(row.mse**0.5)
     assert row.r2 >= 0.7
 
 
-def test_networks_with_and_without_news_predict_later_samples(spark, data_dir):
-    with_news, prices_only = experiments.news_value_test(spark, data_dir).collect()
+def test_networks_with_and_without_news_predict_later_samples(result_of):
+    with_news, prices_only = result_of(experiments.news_value_test).collect()
     assert min(with_news.r2, prices_only.r2) >= 0.7
 
 
-def test_walk_forward_folds_predict_their_quarters(spark, data_dir):
-    rows = frame_of(experiments.walk_forward_validation(spark, data_dir))
+def test_walk_forward_folds_predict_their_quarters(result_of):
+    rows = frame_of(result_of(experiments.walk_forward_validation))
     assert rows.fold_start.nunique() == 4
     assert r2(rows.actual, rows.predicted) >= 0.6
 
 
-def test_the_best_tuned_network_predicts_later_samples(spark, data_dir):
-    assert experiments.tune_regressor(spark, data_dir).where("best").first().r2 >= 0.8
+def test_the_best_tuned_network_predicts_later_samples(result_of):
+    assert result_of(experiments.tune_regressor).where("best").first().r2 >= 0.8
 
 
 def test_a_network_per_ticker_predicts_its_later_samples(spark, data_dir, tmp_path):

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crestcast.queries.catalog import all_queries, sql_of
@@ -28,12 +30,30 @@ def assert_matches_sql(spark, name, folder):
     assert_same_rows(QUERIES[name](spark, folder), expected)
 
 
+def compared(request, spark, test, folder):
+    """The outcome of each selected case. Small queries mostly wait, so several run at a time."""
+    cases = [item for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        names = [case.callspec.params["name"] for case in cases]
+        return {name: pool.submit(assert_matches_sql, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    return compared(request, spark, test_on_odd_rows, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_the_test_tables(request, spark, data_dir):
+    return compared(request, spark, test_on_the_test_tables, data_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(spark, name, odd_dir)
+def test_on_odd_rows(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_the_test_tables(spark, data_dir, name):
-    assert_matches_sql(spark, name, data_dir)
+def test_on_the_test_tables(on_the_test_tables, name):
+    on_the_test_tables[name].result()
