@@ -48,7 +48,8 @@ def join_by_id(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     Of the rows that share an id, the one with the longest text stays. The ids alone tell whether
     there are any, so a corpus with distinct ids is not sorted for this.
     """
-    joined = docs.join(decisions, "doc_id", how)
+    # The decisions grow with the corpus, and Spark would broadcast them on a mere estimate.
+    joined = docs.join(decisions.hint("merge"), "doc_id", how)
     if docs.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1").isEmpty():
         return joined
     order = (F.length("text").desc(), F.xxhash64(F.to_json(F.struct("*"))))
