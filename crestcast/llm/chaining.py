@@ -2,7 +2,7 @@
 
 import bisect
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 # A chain scores 1 for each matched word, and pays this for each word that it skips in either text.
@@ -11,7 +11,8 @@ GAP_COST = 0.05
 MAX_GAP = 64
 
 _MAX_GAP_EDITS = 16
-_X_DROP = 30
+# An extension scores 1 for each word less this for each edit, and ends this far below its best.
+_EDIT_COST, _X_DROP = 3, 14
 
 
 class Match(NamedTuple):
@@ -54,17 +55,6 @@ class PrefixMaxima:
         return found
 
 
-def merge_matches(matches: Iterable[Sequence[int]]) -> list[Match]:
-    """The matches in order, with those that touch on one diagonal made one."""
-    runs: list[list[int]] = []
-    for shift, start, length in sorted((source - at, at, length) for at, source, length in matches):
-        if runs and runs[-1][0] == shift and start <= runs[-1][2]:
-            runs[-1][2] = max(runs[-1][2], start + length)
-        else:
-            runs.append([shift, start, start + length])
-    return sorted(Match(start, start + shift, end - start) for shift, start, end in runs)
-
-
 def chain_scores(matches: list[Match]) -> list[tuple[float, int]]:
     """For each sorted match, the score of the best chain that ends in it and the match before.
 
@@ -157,25 +147,27 @@ def _wavefronts(left: list[int], right: list[int]) -> Iterator[dict[int, int]]:
 
 
 def _extended(words: list[int], source: list[int], inner: Passage, min_identity: float) -> Passage:
-    ahead = _extension(words[inner.end :], source[inner.source_end :], min_identity)
-    back = _extension(words[: inner.start][::-1], source[: inner.source_start][::-1], min_identity)
-    return Passage(
-        inner.start - back[0],
-        inner.end + ahead[0],
-        inner.source_start - back[1],
-        inner.source_end + ahead[1],
-        inner.edits + back[2] + ahead[2],
-    )
-
-
-def _extension(left: list[int], right: list[int], min_identity: float) -> tuple[int, int, int]:
-    """The lengths and edits of the best pair of beginnings, giving up once far below the best."""
-    best, best_score = (0, 0, 0), 0.0
+    start, end, source_start, source_end, edits = inner
+
+    def is_close(more_words: int, more_edits: int) -> bool:
+        return edits + more_edits <= (1 - min_identity) * (end - start + more_words)
+
+    ours, theirs, more = _extension(words[end:], source[source_end:], is_close)
+    end, source_end, edits = end + ours, source_end + theirs, edits + more
+    ours, theirs, more = _extension(words[:start][::-1], source[:source_start][::-1], is_close)
+    return Passage(start - ours, end, source_start - theirs, source_end, edits + more)
+
+
+def _extension(
+    left: list[int], right: list[int], is_close: Callable[[int, int], bool]
+) -> tuple[int, int, int]:
+    """The lengths and edits of the best pair of beginnings that keeps the passage close enough."""
+    best, best_score = (0, 0, 0), 0
     for edits, front in enumerate(_wavefronts(left, right)):
         shift = max(front, key=lambda shift: (front[shift], -abs(shift)))
-        score = front[shift] - edits / max(1 - min_identity, 1e-9)
-        if score > best_score:
+        score = front[shift] - _EDIT_COST * edits
+        if score > best_score and is_close(front[shift], edits):
             best, best_score = (front[shift], front[shift] + shift, edits), score
-        if front[shift] == len(left) or score < best_score - _X_DROP:
+        if front[shift] == len(left) or score < best_score - _X_DROP or edits == _MAX_GAP_EDITS:
             break
     return best

@@ -6,8 +6,8 @@
 3. The matches of each pair of documents are chained in order, paying for gaps.
 4. The words under each chain are fetched from both documents and aligned.
 
-A fragment in a still earlier document can claim the seeds of a passage. So each seed is also
-matched to its first occurrence with the same `min_words` words ahead, which no fragment has.
+A fragment in a still earlier document can claim the seeds of a passage. So where it can be, a seed
+is matched to its first occurrence with the same `min_words` words ahead, which no fragment has.
 """
 
 from collections.abc import Iterator
@@ -16,14 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crestcast.llm import chaining
 from crestcast.llm.batches import Batches, each_row, in_batches, text_chunks
 from crestcast.llm.bloom import bloom_filter, passing
-from crestcast.llm.corpus import stored, texts_of
+from crestcast.llm.corpus import stored, text_changes, texts_of
 from crestcast.llm.words import mix, split_on_blanks
 from crestcast.operators.joins import SAMPLED_SHARE, salted_join
 from crestcast.session import shuffle_width
@@ -54,24 +54,20 @@ def find_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec()) -
     different sources may overlap. Words are parted by ASCII white space, with A to Z in lower case.
 
     Null and short texts, and rows without an id, take no part. What repeats within one id is not
-    reported, and repeated rows give their passages once.
+    reported, and repeated rows give their passages once. If different texts share an id, only
+    passages that one of them really has are reported, but some may be missed.
     """
     texts = texts_of(docs).dropna(subset="doc_id")
-    found = stored(_chains(_matches(texts, spec), spec), "chains")
-    words, sample = _words_in(texts, found), found.sample(SAMPLED_SHARE, SEED)
-    for side in ("", "source_"):
-        owner = words.toDF(f"{side}doc_id", "all_words")
-        start, end = F.col(f"{side}start"), F.col(f"{side}end")
-        stretch = F.substring("all_words", 4 * start + 1, 4 * (end - start))
-        found = salted_join(found, owner, [f"{side}doc_id"], "inner", sample)
-        found = found.withColumn(f"{side}words", stretch).drop("all_words")
+    chains = _chains(_runs(_matches(texts, spec)), spec)
+    numbered = stored(chains.withColumn("chain_no", F.monotonically_increasing_id()), "chains")
 
     def align(batches: Batches) -> Batches:
         passages = (passage for row in each_row(batches) for passage in _aligned(row, spec))
         return in_batches(passages, _PASSAGES)
 
-    aligned = found.mapInArrow(align, from_arrow_schema(_PASSAGES)).distinct()
-    return aligned.withColumn("identity", 1 - F.col("edits") / (F.col("end") - F.col("start")))
+    aligned = _with_words(numbered, texts).mapInArrow(align, from_arrow_schema(_PASSAGES))
+    identity = 1 - F.col("edits") / (F.col("end") - F.col("start"))
+    return aligned.distinct().withColumn("identity", identity)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -92,8 +88,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     cuts = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
     affected = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
-    text = F.coalesce(without(affected, "cuts"), "row.text")
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    changes = text_changes(docs, without(affected, "cuts"), within="row.")
+    return joined.select(*(changes.get(it, F.col("row")[it]).alias(it) for it in docs.columns))
 
 
 def _window_hashes(hashes: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
@@ -107,7 +103,7 @@ def _window_hashes(hashes: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarra
 
 
 def _seeds(texts: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Each `seed` with its `start`, and a hash of the `min_words` words `ahead` if there are any."""
+    """Each `seed` with its `start`, and a hash of the `min_words` words `ahead`, or 0 if fewer."""
 
     def pick(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
@@ -126,7 +122,7 @@ def _seeds(texts: DataFrame, spec: PassageSpec) -> DataFrame:
                     "doc_id": chunk["doc_id"].take(owners[chosen]),
                     "start": (chosen - words.bounds[owners[chosen]]).astype(np.int32),
                     "seed": kmers[chosen],
-                    "ahead": pa.array(ahead, mask=left[chosen] < spec.min_words),
+                    "ahead": np.where(left[chosen] < spec.min_words, 0, ahead | 1),
                 }
             )
 
@@ -134,45 +130,72 @@ def _seeds(texts: DataFrame, spec: PassageSpec) -> DataFrame:
 
 
 def _matches(texts: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Every later occurrence of a seed, short or long, beside its first."""
+    """Every seed beside its first occurrence in an earlier document, and the equal `length`."""
     seeds, sample = _seeds(texts, spec), _seeds(texts.sample(SAMPLED_SHARE, SEED), spec)
     recurring = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    repeats = salted_join(seeds, recurring.hint("shuffle_hash"), ["seed"], "left_semi", sample)
-    short = F.struct(F.col("seed").alias("key"), F.lit(spec.seed_words).alias("length"))
-    long = F.struct(F.xxhash64("seed", "ahead").alias("key"), F.lit(spec.min_words).alias("length"))
-    keys = F.when(F.col("ahead").isNull(), F.array(short)).otherwise(F.array(short, long))
-    keyed = stored(repeats, "repeated-seeds").select("doc_id", "start", F.inline(keys))
+    repeats = stored(salted_join(seeds, recurring, ["seed"], "left_semi", sample), "repeated-seeds")
+    with_long = stored(_beside_first(repeats, ["seed", "ahead"]), "long-matches")
+    is_later = F.col("doc_id") > F.col("source_doc_id")
+    is_long = is_later & (F.col("ahead") != 0)
+    long = with_long.where(is_long).withColumn("length", F.lit(spec.min_words))
+    short = _beside_first(with_long.where(~is_long).select(*repeats.columns), ["seed"])
+    return long.unionByName(short.where(is_later).withColumn("length", F.lit(spec.seed_words)))
+
+
+def _beside_first(seeds: DataFrame, alike: list[str]) -> DataFrame:
+    """Add the `source_doc_id` and `source_start` of the first seed alike in these columns."""
     # One wide number orders the occurrences, which keeps this a hash aggregation without a sort.
     place = F.col("doc_id").cast("decimal(20, 0)") * (1 << 31) + F.col("start")
-    firsts = keyed.groupBy("key").agg(
+    firsts = seeds.groupBy(*alike).agg(
         F.min("doc_id").alias("source_doc_id"), F.min_by("start", place).alias("source_start")
     )
-    return salted_join(keyed, firsts, ["key"], "inner").where("doc_id > source_doc_id")
-
-
-def _chains(matches: DataFrame, spec: PassageSpec) -> DataFrame:
-    """The chains that may be part of a passage, each with the stretches of words that it needs."""
-
-    def chain(batches: Batches) -> Iterator[tuple]:
-        for row in each_row(batches):
-            merged = chaining.merge_matches(zip(*(row[name] for name in fields), strict=True))
-            covered = np.zeros(max(match.start + match.length for match in merged), bool)
-            for found in chaining.chains(merged):
-                first, last = found[0], found[-1]
-                own = covered[first.start : last.start + last.length]
-                if (~own).sum() >= max(spec.min_words // 3, min(len(own), spec.min_words)):
-                    for match in found:
-                        covered[match.start : match.start + match.length] = True
-                    yield row["doc_id"], row["source_doc_id"], *_framed(found)
-
-    fields = chaining.Match._fields
-    # A pair has two matches for each seed of one document at most.
-    by_pair = matches.repartition(shuffle_width(matches.sparkSession), *_PAIR).groupBy(*_PAIR)
-    reach = F.max(F.col("start") + F.col("length")) - F.min("start")
-    gathered = by_pair.agg(F.collect_list(F.struct(*fields)).alias("all"), reach.alias("reach"))
-    worthwhile = gathered.where(F.col("reach") >= spec.min_words // 3)
-    lists = worthwhile.select(*_PAIR, *(f"all.{name}" for name in fields))
-    return lists.mapInArrow(lambda rows: in_batches(chain(rows), _CHAINS), from_arrow_schema(_CHAINS))
+    return salted_join(seeds, firsts, alike, "inner")
+
+
+def _runs(matches: DataFrame) -> DataFrame:
+    """The matches of each pair of documents, with those that touch on one diagonal made one."""
+    shift = (F.col("source_start") - F.col("start")).alias("shift")
+    ends = matches.select(*_PAIR, shift, "start", (F.col("start") + F.col("length")).alias("end"))
+    diagonal = Window.partitionBy(*_PAIR, "shift").orderBy("start", "end")
+    reached = F.max("end").over(diagonal.rowsBetween(Window.unboundedPreceding, -1))
+    by_pair = ends.repartition(shuffle_width(matches.sparkSession), *_PAIR)
+    marked = by_pair.withColumn("after_gap", F.col("start") > reached)
+    numbered = marked.withColumn("run_no", F.count_if("after_gap").over(diagonal))
+    return numbered.groupBy(*_PAIR, "shift", "run_no").agg(
+        F.min("start").alias("start"),
+        (F.min("start") + F.col("shift")).alias("source_start"),
+        (F.max("end") - F.min("start")).alias("length"),
+    )
+
+
+def _chains(runs: DataFrame, spec: PassageSpec) -> DataFrame:
+    """The chains that may be part of a passage, each with the stretches of words that it needs.
+
+    A chain must reach across a third of `min_words`, and add to what better chains have matched.
+    """
+    min_reach = spec.min_words // 3
+
+    def chains_of(pair: dict) -> Iterator[tuple]:
+        matches = sorted(chaining.Match(**run) for run in pair["runs"])
+        covered = np.zeros(pair["end"], bool)
+        for found in chaining.chains(matches):
+            own = covered[found[0].start : found[-1].start + found[-1].length]
+            if (~own).sum() >= max(min_reach, min(len(own), spec.min_words)):
+                for match in found:
+                    covered[match.start : match.start + match.length] = True
+                yield pair["doc_id"], pair["source_doc_id"], *_framed(found)
+
+    def chain(batches: Batches) -> Batches:
+        return in_batches((it for pair in each_row(batches) for it in chains_of(pair)), _CHAINS)
+
+    # A pair has one run for each seed of its later document at most.
+    pairs = runs.groupBy(*_PAIR).agg(
+        F.collect_list(F.struct(*chaining.Match._fields)).alias("runs"),
+        F.min("start").alias("start"),
+        F.max(F.col("start") + F.col("length")).alias("end"),
+    )
+    worthwhile = pairs.where(F.col("end") - F.col("start") >= min_reach)
+    return worthwhile.mapInArrow(chain, from_arrow_schema(_CHAINS))
 
 
 def _framed(chain: list[chaining.Match]) -> tuple:
@@ -184,10 +207,14 @@ def _framed(chain: list[chaining.Match]) -> tuple:
     return starts[0], ends[0], starts[1], ends[1], matches.tobytes()
 
 
-def _words_in(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """The words, as 32-bit hashes, of the documents in any chain and of few others."""
-    ids = found.select(F.explode(F.array(*map(F.xxhash64, _PAIR))).alias("key"))
-    wanted = bloom_filter(ids, "key", 2 * found.count())
+def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add both stretches of each stored chain as 32-bit hashes, in `words` and `source_words`.
+
+    Of the other documents, a Bloom filter keeps nearly all out of the join.
+    """
+    sides = "true, doc_id, start, end, false, source_doc_id, source_start, source_end"
+    asked = chains.selectExpr("chain_no", f"stack(2, {sides}) AS (later, doc_id, start, end)")
+    wanted = bloom_filter(asked.select(F.xxhash64("doc_id").alias("key")), "key", asked.count())
 
     def hash_words(batches: Batches) -> Batches:
         kept = (batch.take(passing(wanted.value, batch["key"].to_numpy())) for batch in batches)
@@ -197,7 +224,14 @@ def _words_in(texts: DataFrame, found: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "words": [*map(bytes, each)]})
 
     keyed = texts.withColumn("key", F.xxhash64("doc_id"))
-    return stored(keyed.mapInArrow(hash_words, "doc_id bigint, words binary"), "words")
+    words = keyed.mapInArrow(hash_words, "doc_id bigint, words binary")
+    stretch = F.substring("words", 4 * F.col("start") + 1, 4 * (F.col("end") - F.col("start")))
+    cut = salted_join(asked, words, ["doc_id"], "inner").withColumn("words", stretch)
+    both = cut.repartition(shuffle_width(chains.sparkSession), "chain_no").groupBy("chain_no").agg(
+        F.max(F.when(F.col("later"), F.col("words"))).alias("words"),
+        F.max(F.when(~F.col("later"), F.col("words"))).alias("source_words"),
+    )
+    return both.join(chains, "chain_no")
 
 
 def _aligned(row: dict, spec: PassageSpec) -> Iterator[tuple]:

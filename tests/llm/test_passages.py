@@ -35,7 +35,7 @@ def holding(doc_id, passage, before=30, after=30):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(st.integers(0, 300), st.integers(0, 300), st.integers(1, 30))))
 def test_the_tree_finds_the_best_predecessor(raw):
-    matches, best = chaining.merge_matches(raw), []
+    matches, best = sorted(chaining.Match(*match) for match in raw), []
     for start, source_start, length in matches:
         gaps = [(start - x - size, source_start - y - size) for x, y, size in matches]
         earlier = zip(best, gaps, strict=False)
@@ -61,9 +61,8 @@ def test_exact_passages_are_found_to_the_word_and_cut_out(spark):
     found = find_repeated_passages(docs)
     assert_same_rows(found, [(2, 1, 0, 50, 30, 80, 0, 1), (3, 1, 80_000, 80_050, 30, 80, 0, 1)])
     cut = {2: f" {filler('z2', 30)}", 3: f"{filler('a3', 80_000)} "}
-    shortened = remove_passages(docs, found)
-    assert shortened.columns == docs.columns
-    assert_same_rows(shortened.select("doc_id", "text"), [(n, cut.get(n, text)) for n, text in rows])
+    expected = [(doc_id, cut.get(doc_id, text)) for doc_id, text in rows]
+    assert_same_rows(remove_passages(docs, found), documents(spark, expected))
 
 
 def test_edited_passages_are_aligned(spark):
