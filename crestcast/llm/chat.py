@@ -42,7 +42,7 @@ def format_conversations(
     turns: DataFrame,
     costs: TokenCosts = TokenCosts(),
     segment_chars: int = SEGMENT_CHARS,
-    section_turns: int = SECTION_TURNS,
+    section_turns: int | None = SECTION_TURNS,
 ) -> DataFrame:
     """Flatten rows of `conv_id`, `turn`, `role` and `parts` into marked-up texts.
 
@@ -72,7 +72,7 @@ def format_conversations(
                 counts = (visitor.n_turns, visitor.n_tokens)
                 yield *key, segment, visitor.text, *counts, visitor.loss_spans, visitor.attachments
 
-    section = F.expr(f"turn div {section_turns}").alias("section")
+    section = F.expr(f"turn div {section_turns}" if section_turns else "0L").alias("section")
     sectioned = turns.select("conv_id", "turn", "role", "parts", section)
     dealt = sectioned.repartition("conv_id", "section")
     ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
@@ -86,15 +86,23 @@ def read_back(formatted: DataFrame) -> DataFrame:
     and `loss_sha256` are over the unescaped text under the loss mask. A digest can only be taken in
     order, so the segments of a conversation stream through one task.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGEST)])
+    order = ("conv_id", F.asc_nulls_last("section"), "segment")
+    return _digests(formatted.repartition("conv_id").sortWithinPartitions(*order))
+
+
+def round_trip(turns: DataFrame) -> DataFrame:
+    """Format the turns and `read_back` each conversation where it was written, in one shuffle."""
+    return _digests(format_conversations(turns, section_turns=None))
+
+
+def _digests(ordered: DataFrame) -> DataFrame:
+    schema = StructType([ordered.schema["conv_id"], *StructType.fromDDL(_DIGEST)])
     arrow_schema = to_arrow_schema(schema)
 
     def digests(batches: Batches) -> Iterator[tuple]:
         for conv_id, segments in itertools.groupby(each_row(batches), itemgetter("conv_id")):
             yield conv_id, *_digest(segments)
 
-    order = ("conv_id", F.asc_nulls_last("section"), "segment")
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*order)
     return ordered.mapInArrow(lambda batches: in_batches(digests(batches), arrow_schema), schema)
 
 

@@ -5,7 +5,7 @@ import hashlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crestcast.llm.chat import format_conversations, read_back, with_text_parts
+from crestcast.llm.chat import format_conversations, read_back, round_trip, with_text_parts
 from crestcast.llm.chat_parts import Flattener, Text, TokenCosts, escape, read_turns, unescape
 from crestcast.sources.tables import small_table
 from tests.llm.support import with_clashes
@@ -88,6 +88,7 @@ def test_odd_rows_have_a_defined_order(spark):
     rows = [*((1, *turn) for turn in reversed(first)), (None, 0, "user", "")]
     expected = [digest(1, [(r or "", t or "") for _, r, t in first]), digest(None, [("user", "")])]
     assert_same_rows(digests(format_conversations(plain(spark, rows))), expected)
+    assert_same_rows(round_trip(plain(spark, rows)).toArrow().select(range(5)), expected)
     assert digests(format_conversations(plain(spark, []))).isEmpty()
 
 
