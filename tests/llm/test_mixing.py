@@ -45,7 +45,9 @@ def test_words_and_documents_are_balanced_whatever_the_layout(spark, block_rows)
     for _, own in first.to_pandas().groupby("source"):
         rate = own.target.max() / own["size"].sum()
         assert set(own.copies) == {int(rate), int(rate) + 1}
-        assert own["size"] @ own.copies == pytest.approx(own.target.max(), rel=1e-3)
+        # Drawing each document by itself would miss the target by about this many words.
+        spread = np.sqrt(rate % 1 * (1 - rate % 1)) * np.linalg.norm(own["size"])
+        assert own["size"] @ own.copies == pytest.approx(own.target.max(), abs=spread / 5)
         assert own.copies.sum() == pytest.approx(rate * len(own), abs=LANDING_ROWS)
 
 

@@ -42,7 +42,9 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
         assert_same_rows(docs, documents(spark, CLEAN + planted))
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).toPandas()
     words = mixed.text.str.split().str.len().groupby(mixed.source).sum()
-    assert words.to_numpy() == pytest.approx(1.5 * 9101 * np.array([3, 1, 2]) / 6, abs=200)
+    # The first source stops at twice its 3,101 words, and the others share the rest at 1 to 2.
+    rest = 1.5 * 9101 - 6202
+    assert words.to_numpy() == pytest.approx([6202, rest / 3, 2 * rest / 3], abs=200)
 
 
 @pytest.mark.parametrize(("number", "rows"), [(0, 7), (1, 6), (2, 10), (3, 10)])
