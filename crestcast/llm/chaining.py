@@ -92,6 +92,22 @@ def chains(matches: list[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def completing(chosen: list[Match], matches: list[Match]) -> Iterator[Match]:
+    """The fewest of the sorted matches that hold all their words which the chosen ones lack."""
+    held = bytearray(max((match.start + match.length for match in matches), default=0) + 1)
+    for start, _, length in chosen:
+        held[start : start + length] = b"\1" * length
+    word, waiting = 0, matches[::-1]
+    while waiting:
+        word, begun = held.index(0, max(word, waiting[-1].start)), []
+        while waiting and waiting[-1].start <= word:
+            begun.append(waiting.pop())
+        furthest = max(begun, key=lambda match: match.start + match.length)
+        if furthest.start + furthest.length > word:
+            word = furthest.start + furthest.length
+            yield furthest
+
+
 def align(
     words: list[int], source: list[int], chain: Iterable[Match], min_identity: float
 ) -> list[Passage]:

@@ -38,7 +38,11 @@ _PASSAGES = pa.schema(_PAIR | _STRETCHES | {"edits": pa.int32()})
 
 @dataclass(frozen=True)
 class PassageSpec:
-    """An exact repeat of `min_words + seed_spacing - 1` words is found whatever else there is."""
+    """What counts as a passage, and how densely it is seeded.
+
+    An exact repeat of `min_words + seed_spacing - 1` words is found whatever else there is. Fewer
+    than `seed_spacing` words at an end may be left out, where a still earlier source lacks them.
+    """
 
     min_words: int = 50
     min_identity: float = 0.8
@@ -172,18 +176,24 @@ def _chains(runs: DataFrame, spec: PassageSpec) -> DataFrame:
     """The chains that may be part of a passage, each with the stretches of words that it needs.
 
     A chain must reach across a third of `min_words`, and add to what better chains have matched.
+    Periodic text has overlapping matches, which no chain can join. So a match that is a passage by
+    itself also stays, as a chain of its own, if it is needed to cover a word.
     """
     min_reach = spec.min_words // 3
 
     def chains_of(pair: dict) -> Iterator[tuple]:
         matches = sorted(chaining.Match(**run) for run in pair["runs"])
-        covered = np.zeros(pair["end"], bool)
+        covered, kept = np.zeros(pair["end"], bool), []
         for found in chaining.chains(matches):
             own = covered[found[0].start : found[-1].start + found[-1].length]
             if (~own).sum() >= max(min_reach, min(len(own), spec.min_words)):
                 for match in found:
                     covered[match.start : match.start + match.length] = True
-                yield pair["doc_id"], pair["source_doc_id"], *_framed(found)
+                kept.append(found)
+        long = [match for match in matches if match.length >= spec.min_words]
+        chosen = [match for found in kept for match in found if match.length >= spec.min_words]
+        for found in kept + [[match] for match in chaining.completing(chosen, long)]:
+            yield pair["doc_id"], pair["source_doc_id"], *_framed(found)
 
     def chain(batches: Batches) -> Batches:
         return in_batches((it for pair in each_row(batches) for it in chains_of(pair)), _CHAINS)

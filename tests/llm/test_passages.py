@@ -1,5 +1,6 @@
 """Repeated passages: chaining and alignment against plain dynamic programs, and planted cases."""
 
+import itertools
 import random
 
 import pytest
@@ -52,6 +53,20 @@ def test_edit_distances_are_exact_up_to_their_limit(left, right, limit):
     assert chaining.edit_distance(left, right, limit) == (distance if distance <= limit else None)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 12), st.booleans()), max_size=8))
+def test_the_fewest_matches_complete_a_cover(raw):
+    def words_of(some):
+        return {at for start, _, length in some for at in range(start, start + length)}
+
+    matches = sorted(chaining.Match(start, 0, length) for start, length, _ in raw)
+    chosen = [chaining.Match(start, 0, length) for start, length, taken in raw if taken]
+    added = list(chaining.completing(chosen, matches))
+    assert words_of(chosen + added) == words_of(matches)
+    for fewer in itertools.combinations(matches, len(added) - 1) if added else ():
+        assert words_of([*chosen, *fewer]) != words_of(matches)
+
+
 def test_exact_passages_are_found_to_the_word_and_cut_out(spark):
     passage, too_short = prose(1, 50), prose(2, 49)
     rows = [holding(1, passage), holding(2, passage.upper(), 0), holding(3, passage, 80_000, 0)]
@@ -87,6 +102,16 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert_same_rows(find_repeated_passages(docs), [(4, 3, 30, 89, 30, 89, 0, 1)])
 
 
+def test_a_line_that_repeats_more_often_than_in_its_source_is_covered_to_its_end(spark):
+    rows, expected = [], set()
+    for number, (size, times) in enumerate(itertools.product((5, 7, 12), (13, 14, 16, 20, 25))):
+        line = filler(f"line{number}", size) + "\n"
+        rows += [holding(2 * number, line * 12), holding(2 * number + 1, line * times)]
+        expected |= {(2 * number + 1, 30 + at) for at in range(size * times)}
+    found = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert {(row[0], at) for row in found for at in range(*row[2:4])} == expected
+
+
 def test_work_is_linear_in_copies_and_in_periodic_text(spark):
     rows = [holding(n, prose(1, 60), 5, 5) for n in range(1000)]
     rows += [(-2, "la " * 5000), (-1, "la " * 5000)]
