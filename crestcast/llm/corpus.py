@@ -1,8 +1,9 @@
 """The tables of a corpus, and what all operators on them share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestcast.operators.ranking import top_per_group
 from crestcast.sources.parquet import create_table, read_table
 from crestcast.sources.workspace import new_folder
 
@@ -45,14 +46,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 def join_by_id(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents to at most one decision each, and leave one row for each `doc_id`.
 
-    Of the rows that share an id, the one with the longest text stays. The ids alone tell whether
-    there are any, so a corpus with distinct ids is not sorted for this.
+    Of the rows that share an id, the one with the longest text stays. Each task drops the others
+    before the shuffle, so no id is hot in the join.
     """
     # The decisions grow with the corpus, and Spark would broadcast them on a mere estimate.
-    joined = docs.join(decisions.hint("merge"), "doc_id", how)
+    return _one_per_id(docs).join(decisions.hint("merge"), "doc_id", how)
+
+
+def _one_per_id(docs: DataFrame) -> DataFrame:
+    """The ids alone tell whether any repeat, so a corpus with distinct ids is not sorted."""
     if docs.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1").isEmpty():
-        return joined
-    order = (F.length("text").desc(), F.xxhash64(F.to_json(F.struct("*"))))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
-    ranked = joined.select(F.struct("*").alias("row"), place.alias("place"))
-    return ranked.where("place = 1").select("row.*")
+        return docs
+    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
+    order = (F.length("row.text").desc(), F.xxhash64(F.to_json("row")))
+    others = (F.col("row")[name].alias(name) for name in docs.columns if name != "doc_id")
+    return top_per_group(wrapped, ["doc_id"], order, 1, "place").select("doc_id", *others)

@@ -90,7 +90,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return pa.array(shortened, pa.string())
 
     cuts = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
+    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
+    joined = salted_join(wrapped, cuts, ["doc_id"], "left")
     affected = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
     changes = text_changes(docs, without(affected, "cuts"), within="row.")
     return joined.select(*(changes.get(it, F.col("row")[it]).alias(it) for it in docs.columns))
