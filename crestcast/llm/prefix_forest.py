@@ -131,7 +131,7 @@ def nearest_neighbours(
     without an id, or whose vector is null, empty, zero or not all finite numbers, take no part.
     Of rows that share an id and a length, the least vector stands for all.
     """
-    queries, rows = _usable(queries), _usable(rows)
+    queries, rows = stored(_usable(queries), "queries"), stored(_usable(rows), "vectors")
     shards = max(1, math.ceil(rows.count() / spec.shard_rows))
     blocks = max(1, math.ceil(queries.count() / spec.block_rows))
 
@@ -159,9 +159,7 @@ def nearest_neighbours(
             rows.select("*", own(shards).alias("shard"), every(blocks).alias("block")),
         )
         width, tile = shuffle_width(rows.sparkSession), ("shard", "block")
-        # Both sides may stem from one table, and Spark can tell them apart only as new columns.
-        renewed = (side.toDF(*side.columns) for side in sides)
-        left, right = (side.repartition(width, *tile).groupBy(*tile) for side in renewed)
+        left, right = (side.repartition(width, *tile).groupBy(*tile) for side in sides)
         return left.cogroup(right).applyInArrow(search, from_arrow_schema(_FOUND))
 
     def best(found: DataFrame) -> DataFrame:
@@ -175,19 +173,19 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """One vector for each id and length, so that a repeated id cannot overfill its shard."""
     unfit = F.exists("embedding", lambda x: x.isNull() | (F.abs(x) >= math.inf))
     usable = F.col("vec_id").isNotNull() & ~unfit & F.exists("embedding", lambda x: x != 0)
-    return rows.select(F.col("vec_id").cast("bigint"), "embedding").where(usable)
+    kept = rows.select(F.col("vec_id").cast("bigint"), "embedding").where(usable)
+    by_id = kept.groupBy("vec_id", F.size("embedding").alias("length"))
+    return by_id.agg(F.min("embedding").alias("embedding")).drop("length")
 
 
 def _matrix(rows: pa.Table, length: int) -> tuple[pa.Table, np.ndarray]:
-    """For each id the row with its least vector of this length, and those vectors as a matrix."""
-    rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), length))
-    ids = rows["vec_id"].to_numpy()
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(-1, length)
-    order = np.lexsort(vectors.T[::-1]) if len(set(ids)) < len(ids) else np.arange(len(ids))
-    firsts = order[np.unique(ids[order], return_index=True)[1]]
-    return rows.take(firsts), vectors[firsts]
+    """The rows with vectors of this length in order of id, and those vectors as a matrix."""
+    rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), length)).sort_by("vec_id")
+    values = pc.list_flatten(rows["embedding"]).to_numpy()
+    return rows, values.astype(np.float64).reshape(-1, length)
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

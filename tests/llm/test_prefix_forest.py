@@ -68,3 +68,9 @@ def test_unusable_rows_take_no_part(spark):
     assert_same_rows(search(spark, rows), [(0, 1, 2, 0.0), (0, 2, 1, 1.0)])
     assert search(spark, usable[:1]).isEmpty()
     assert search(spark, []).isEmpty()
+
+
+def test_a_row_that_fills_most_of_the_table_counts_once(spark):
+    vectors = np.random.default_rng(3).standard_normal((60, 4))
+    rows = [*enumerate(vectors), *[(20, vectors[20])] * 5000]
+    assert_same_rows(search(spark, rows, ForestSpec(recall=1, shard_rows=40)), brute_force(vectors))
