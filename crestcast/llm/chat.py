@@ -90,9 +90,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return _digests(formatted.repartition("conv_id").sortWithinPartitions(*order))
 
 
-def round_trip(turns: DataFrame) -> DataFrame:
+def round_trip(turns: DataFrame, costs: TokenCosts = TokenCosts()) -> DataFrame:
     """Format the turns and `read_back` each conversation where it was written, in one shuffle."""
-    return _digests(format_conversations(turns, section_turns=None))
+    return _digests(format_conversations(turns, costs, section_turns=None))
 
 
 def _digests(ordered: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestcast.llm.chat import format_conversations, with_text_parts
+from crestcast.llm.chat_parts import TokenCosts
 from crestcast.llm.class_ngrams import score_texts, train_class_model
 from crestcast.llm.corpus import in_fold, load
 from crestcast.llm.decontamination import find_overlaps
@@ -12,7 +14,7 @@ from crestcast.llm.passages import find_repeated_passages
 from crestcast.llm.pii import find_personal_data, train_span_classifier
 from crestcast.llm.prefix_forest import nearest_neighbours
 from crestcast.llm.simhash import near_duplicate_groups
-from crestcast.llm.token_counts import count_tokens, load_merger
+from crestcast.llm.token_counts import count_tokens, load_merger, shared_counter
 
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -75,6 +77,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a marked-up text, with its loss spans, attachments and tokens."""
+    turns = load(spark, data_dir, "conversations")
+    typed = with_text_parts(turns) if "text" in turns.columns else turns
+    return format_conversations(typed, TokenCosts(shared_counter(spark, load_merger())))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model learned from four fifths of the corpus."""
     docs, held_out = load(spark, data_dir, "documents"), in_fold(5, 0)

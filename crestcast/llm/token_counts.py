@@ -7,10 +7,11 @@ its words, and each worker merges a word only once.
 import heapq
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -97,21 +98,30 @@ def load_merger(model_path: str | None = None) -> PairMerger:
     return merger
 
 
+def shared_counter(spark: SparkSession, merger: PairMerger) -> Callable[[str], int]:
+    """A function for tasks to count the tokens of a text with."""
+    # A worker keeps its copy of a broadcast value from task to task, and with it the memo.
+    shared = spark.sparkContext.broadcast((merger.ranks, {}))
+
+    def count(text: str) -> int:
+        ranks, remembered = shared.value
+        return PairMerger(ranks).count(text, remembered)
+
+    return count
+
+
 def count_tokens(docs: DataFrame, merger: PairMerger) -> DataFrame:
     """One row of `doc_id`, `n_bytes` and `n_tokens` for every row, whatever its id.
 
     A null text is empty and has no tokens. Texts are counted whole, no begin or end token is added,
     and strings such as `<s>` are ordinary text. Of pairs of equal rank, the leftmost merges first.
     """
-    context = docs.sparkSession.sparkContext
-    # A worker keeps its copy of a broadcast value from task to task, and with it the memo.
-    ranks, memo = context.broadcast(merger.ranks), context.broadcast({})
+    count = shared_counter(docs.sparkSession, merger)
 
     @F.arrow_udf("bigint")
     def tokens(texts: pa.Array) -> pa.Array:
-        count, remembered = PairMerger(ranks.value).count, memo.value
         each = (text for part in text_slices(texts) for text in texts[part].to_pylist())
-        return pa.array([count(text, remembered) for text in each], pa.int64())
+        return pa.array([count(text) for text in each], pa.int64())
 
     n_bytes = F.octet_length(whole_text()).cast("bigint")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), tokens(whole_text()).alias("n_tokens"))

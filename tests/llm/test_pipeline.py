@@ -1,16 +1,19 @@
 """The corpus pipeline and the queries over whole folders. The email address is made up."""
 
 import hashlib
+import os
 import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from crestcast.llm import queries
 from crestcast.llm.__main__ import main
 from crestcast.llm.corpus import load, stored
+from crestcast.llm.token_counts import DEFAULT_MODEL
 from crestcast.sources.tables import small_table
 from tests.llm.support import documents, odd_rows, prose
 from tests.llm.test_prefix_forest import brute_force
@@ -74,6 +77,21 @@ def test_spans_are_counted_and_digested(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/found"), expected)
 
 
+def test_training_chats_count_the_tokenizer_s_tokens(spark, tmp_path):
+    # The turns are made up for the test.
+    rows = [(1, 0, "user", "Unpronounceable?"), (1, 1, "assistant", "Ja, 漢字 😀"), (2, 0, None, None)]
+    turns = small_table(spark, rows, "conv_id bigint, turn int, role string, text string")
+    turns.write.parquet(f"{tmp_path}/conversations.parquet")
+    model = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    tokens = sum(len(model.encode(row[3])) for row in rows[:2])
+    expected = [
+        (1, "<s>[INST]Unpronounceable?[/INST][REPLY]Ja, 漢字 😀</s>", 5 + tokens),
+        (2, "<s>[ROLE][/ROLE][/TURN]", 4),
+    ]
+    found = queries.training_chats(spark, str(tmp_path))
+    assert_same_rows(found.select("conv_id", "text", "n_tokens"), expected)
+
+
 @pytest.mark.slow
 def test_the_class_model_beats_word_counts_on_held_out_documents(spark, data_dir):
     rows = queries.class_model_scores(spark, data_dir).toPandas()
