@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crestcast.llm.corpus import load, stored
 from crestcast.llm.decontamination import drop_contaminated
-from crestcast.llm.language_id import LETTER, train_language_model
+from crestcast.llm.language_id import keep_identified, train_language_model
 from crestcast.llm.mixing import apply_mix, plan_mix
 from crestcast.llm.pii import redact_personal_data, train_span_classifier
 from crestcast.llm.queries import MAX_COPIES, MIX_BUDGET, SOURCE_WEIGHTS
@@ -22,12 +22,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the documents that are more likely than not in one of the languages of the corpus.
 
     Texts that are null or have no letter go; only they do, if no text has a `lang` to learn from.
-    Each row is judged by its text alone, even if it repeats or has no id or `lang`.
+    Otherwise so do texts that their likeliest language explains no better than chance. Each row is
+    judged by its text alone, even if it repeats or has no id or `lang`.
     """
-    model, text = train_language_model(docs), F.col("text").cast("string")
-    if not model.languages:
-        return docs.where(text.rlike(LETTER))
-    return docs.where(model.predict(text).score >= MIN_LANGUAGE_SCORE)
+    return keep_identified(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

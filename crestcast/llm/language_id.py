@@ -39,35 +39,43 @@ class LanguageModel:
     log_probabilities: Broadcast
 
     def predict(self, text: Column) -> Column:
-        """A struct of the likeliest language `lang_pred` and its posterior probability `score`.
+        """A struct of the likeliest language `lang_pred`, its posterior `score`, and its `fit`.
 
-        A text that is null or has no letter is `und` with score 0, as is every text if the model
-        has learned no language. A tie goes to the language that sorts first.
+        The score only compares the learned languages, so it is near 1 even for a text in none of
+        them. The fit is the log odds, per n-gram, of that language against evenly random n-grams.
+        It is negative for a text in a script that the model has hardly seen.
+
+        A text that is null or has no letter is `und` with score and fit 0, as is every text if the
+        model has learned no language. A tie goes to the language that sorts first.
         """
         names = pa.array([*self.languages, UNDETERMINED])
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, fit double")
         def identify(texts: pa.Array) -> pa.Array:
-            best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+            best, (score, fit) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
             for part in text_slices(texts) if self.languages else ():
                 lettered = pc.match_substring_regex(texts[part], LETTER).fill_null(False)
                 if lettered.true_count:
                     rows = part.start + np.flatnonzero(lettered)
-                    posteriors = self._posteriors(texts[part].filter(lettered))
+                    posteriors, fit[rows] = self._judge(texts[part].filter(lettered))
                     best[rows], score[rows] = posteriors.argmax(axis=0), posteriors.max(axis=0)
-            return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
+            found = {"lang_pred": names.take(best), "score": score, "fit": fit}
+            return pa.record_batch(found).to_struct_array()
 
         return identify(text)
 
-    def _posteriors(self, texts: pa.Array) -> np.ndarray:
-        """Languages by texts: the product of the matrix and the sparse counts, normalised."""
+    def _judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Posteriors of languages by texts, and the fits, from the matrix times sparse counts."""
         matrix = self.log_probabilities.value
-        joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+        sums, ngrams = np.zeros((len(matrix), len(texts))), np.zeros(len(texts))
         for rows, sizes, buckets in _ngrams(texts, matrix.shape[1]):
             starts = sizes.cumsum() - sizes
-            joint[:, rows] += [np.add.reduceat(logs.take(buckets), starts) for logs in matrix]
+            sums[:, rows] += [np.add.reduceat(logs.take(buckets), starts) for logs in matrix]
+            ngrams[rows] += sizes
+        joint = sums + self.log_priors[:, None]
         odds = np.exp(joint - joint.max(axis=0))
-        return odds / odds.sum(axis=0)
+        likeliest = sums[joint.argmax(axis=0), np.arange(len(texts))]
+        return odds / odds.sum(axis=0), likeliest / ngrams + np.log(matrix.shape[1])
 
 
 def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
@@ -103,7 +111,7 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> Languag
     texts, ngrams = counts[learned, -1], counts[learned, :-1]
     logs = np.log(ngrams + smoothing) - np.log(ngrams.sum(axis=1) + smoothing * buckets)[:, None]
     # An n-gram that no language has shown would otherwise speak for the one with the least text.
-    logs[:, ~ngrams.any(axis=0)] = 0
+    logs[:, ~ngrams.any(axis=0)] = logs.min(initial=0)
     return LanguageModel(
         tuple(languages[at] for at in learned),
         np.log(texts / texts.sum()),
@@ -114,7 +122,20 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> Languag
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row of `doc_id`, `lang_pred` and `score` for every row, whatever its id."""
     found = docs.select("doc_id", model.predict(whole_text()).alias("found"))
-    return found.select("doc_id", "found.*")
+    return found.select("doc_id", "found.lang_pred", "found.score")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text has this score and a positive fit.
+
+    Texts that are null or have no letter go; only they do, if the model has learned no language.
+    Each row is judged by its text alone, even if it repeats or has no id.
+    """
+    text = F.col("text").cast("string")
+    if not model.languages:
+        return docs.where(text.rlike(LETTER))
+    found = model.predict(text)
+    return docs.where((found.score >= min_score) & (found.fit > 0))
 
 
 def _ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from crestcast.llm.language_id import identify_languages, train_language_model
+from crestcast.llm.language_id import identify_languages, keep_identified, train_language_model
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -54,6 +54,18 @@ def test_whole_texts_count_and_those_without_letters_are_undetermined(spark, mod
     assert Counter(row[1] in ("de", "en") for row in found) == {False: 3, True: 7}
 
 
+def test_texts_in_no_learned_language_are_rejected_however_sure_the_score(spark, model, capsys):
+    known = [(1, prose(700, 1)), (2, prose(701, 200, "de")), (None, prose(702, 30) + " Москва")]
+    # The last text is keyboard noise, made up for the test.
+    foreign = ["это текст на другом языке " * 20, "これは別の言語です" * 20, "qzxj vvqk jjxz " * 20]
+    docs = documents(spark, [*known, known[0], *enumerate([*foreign, None, "12 !"], 10)])
+    assert identify_languages(docs, model).where("doc_id >= 10 AND score >= 0.5").count() == 3
+    kept = keep_identified(docs, model)
+    kept.explain()
+    assert capsys.readouterr().out.count("identify(") == 1
+    assert_same_rows(kept, documents(spark, [*known, known[0]]))
+
+
 def test_a_model_of_no_text_determines_nothing(spark):
     model = train_language_model(documents(spark, []))
     assert_same_rows(identify_languages(documents(spark, [(1, "words")]), model), [(1, "und", 0)])
