@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -50,12 +51,17 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert words.to_numpy() == pytest.approx([6202, rest / 3, 2 * rest / 3], abs=200)
 
 
-@pytest.mark.parametrize(("number", "rows"), [(0, 7), (1, 6), (2, 10), (3, 10)])
-def test_each_stage_takes_odd_rows(spark, tmp_path, number, rows):
-    docs = documents(spark, [*odd_rows(), CLEAN[0]])
+# The ids -10 to -8 have no words, and -6 is one letter over and over.
+@pytest.mark.parametrize(
+    ("number", "dropped"), [(0, [-10, -9, -8, -6]), (1, [-9, -8, -20, None]), (2, []), (3, [])]
+)
+def test_each_stage_takes_odd_rows(spark, tmp_path, number, dropped):
+    rows = [*odd_rows(), CLEAN[0]]
+    docs = documents(spark, rows)
     kept = corpus_pipeline.STAGES[number][1](spark, docs, folder_of(spark, tmp_path, []))
     assert kept.dtypes == docs.dtypes
-    assert len(kept.collect()) == rows
+    expected = Counter(row[0] for row in rows) - Counter(dropped)
+    assert Counter(row.doc_id for row in kept.collect()) == expected
 
 
 def test_without_any_label_only_texts_without_letters_are_rejected(spark):
