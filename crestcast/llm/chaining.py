@@ -1,18 +1,45 @@
 """Chaining the exact matches between two texts, and aligning the words along a chain."""
 
 import bisect
+import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 # A chain scores 1 for each matched word, and pays this for each word that it skips in either text.
 GAP_COST = 0.05
-# The most words that a chain skips at once, and that an alignment reaches beyond its ends.
+# The most words that a chain skips at once.
 MAX_GAP = 64
+# In floating point, a fifth of 50 words can come to just under 10 edits.
+ROUNDING = 1e-9
 
-_MAX_GAP_EDITS = 16
-# An extension scores 1 for each word less this for each edit, and ends this far below its best.
-_EDIT_COST, _X_DROP = 3, 14
+# An extension scores 1 for each word, less this for each edit.
+_EDIT_COST = 3
+
+
+@dataclass(frozen=True)
+class PassageSpec:
+    """What counts as a passage. It begins and ends with `end_words` unedited words."""
+
+    min_words: int = 50
+    min_identity: float = 0.8
+    seed_words: int = 6
+
+    @cached_property
+    def end_words(self) -> int:
+        """The fewest equal words that make up for an edit before them, or else a whole seed."""
+        return min(_EDIT_COST, self.seed_words)
+
+    @property
+    def reach(self) -> int:
+        """How far an alignment looks to each side of a match: twice the shortest passage."""
+        return 2 * self.min_words
+
+    def max_edits(self, words: int) -> int:
+        """The most edits that a passage of so many words may have."""
+        return math.floor((1 - self.min_identity) * words + ROUNDING)
 
 
 class Match(NamedTuple):
@@ -109,27 +136,38 @@ def completing(chosen: list[Match], matches: list[Match]) -> Iterator[Match]:
 
 
 def align(
-    words: list[int], source: list[int], chain: Iterable[Match], min_identity: float
+    words: list[int], source: list[int], chain: Iterable[Match], spec: PassageSpec
 ) -> list[Passage]:
-    """The passages along a chain that have at most `1 - min_identity` edits for each word.
+    """The passages along a chain that are long and close enough.
 
     Matches are checked against the words. A gap between two is bridged if its edit distance allows,
-    and the ends of each passage are extended as far as that pays.
+    and the ends of each passage are extended as far as that pays, or as its least length demands.
     """
-    passages: list[Passage] = []
-    for start, source_start, length in chain:
-        if words[start : start + length] != source[source_start : source_start + length]:
-            continue
-        passage = Passage(start, start + length, source_start, source_start + length, 0)
-        if passages:
-            last = passages[-1]
-            allowed = math.floor((1 - min_identity) * (passage.end - last.start)) - last.edits
-            gaps = (words[last.end : start], source[last.source_end : source_start])
-            if (edits := edit_distance(*gaps, min(allowed, _MAX_GAP_EDITS))) is not None:
+    exact = [
+        Passage(start, start + length, source_start, source_start + length, 0)
+        for start, source_start, length in chain
+        if start + length <= len(words)
+        and words[start : start + length] == source[source_start : source_start + length]
+    ]
+    bridged: list[Passage] = []
+    for passage in exact:
+        if bridged:
+            last = bridged[-1]
+            allowed = spec.max_edits(passage.end - last.start) - last.edits
+            gaps = (words[last.end : passage.start], source[last.source_end : passage.source_start])
+            edits = edit_distance(*gaps, min(allowed, spec.max_edits(spec.reach)))
+            if edits is not None:
                 ends = {"end": passage.end, "source_end": passage.source_end}
-                passage = passages.pop()._replace(**ends, edits=last.edits + edits)
-        passages.append(passage)
-    return [_extended(words, source, passage, min_identity) for passage in passages]
+                passage = bridged.pop()._replace(**ends, edits=last.edits + edits)
+        bridged.append(passage)
+    found: list[Passage] = []
+    # A match whose bridges lead to no passage is tried again by itself.
+    for inner in dict.fromkeys(bridged + exact):
+        if not any(_holds(passage, inner) for passage in found):
+            outer = _extended(words, source, inner, spec)
+            if outer.end - outer.start >= spec.min_words:
+                found = [*(passage for passage in found if not _holds(outer, passage)), outer]
+    return found
 
 
 def edit_distance(left: list[int], right: list[int], limit: int) -> int | None:
@@ -162,28 +200,47 @@ def _wavefronts(left: list[int], right: list[int]) -> Iterator[dict[int, int]]:
         }
 
 
-def _extended(words: list[int], source: list[int], inner: Passage, min_identity: float) -> Passage:
-    start, end, source_start, source_end, edits = inner
+def _holds(outer: Passage, inner: Passage) -> bool:
+    return outer.start <= inner.start and inner.end <= outer.end
 
-    def is_close(more_words: int, more_edits: int) -> bool:
-        return edits + more_edits <= (1 - min_identity) * (end - start + more_words)
-
-    ours, theirs, more = _extension(words[end:], source[source_end:], is_close)
-    end, source_end, edits = end + ours, source_end + theirs, edits + more
-    ours, theirs, more = _extension(words[:start][::-1], source[:source_start][::-1], is_close)
-    return Passage(start - ours, end, source_start - theirs, source_end, edits + more)
-
-
-def _extension(
-    left: list[int], right: list[int], is_close: Callable[[int, int], bool]
-) -> tuple[int, int, int]:
-    """The lengths and edits of the best pair of beginnings that keeps the passage close enough."""
-    best, best_score = (0, 0, 0), 0
-    for edits, front in enumerate(_wavefronts(left, right)):
-        shift = max(front, key=lambda shift: (front[shift], -abs(shift)))
-        score = front[shift] - _EDIT_COST * edits
-        if score > best_score and is_close(front[shift], edits):
-            best, best_score = (front[shift], front[shift] + shift, edits), score
-        if front[shift] == len(left) or score < best_score - _X_DROP or edits == _MAX_GAP_EDITS:
-            break
-    return best
+
+def _extended(words: list[int], source: list[int], inner: Passage, spec: PassageSpec) -> Passage:
+    """Both ends are chosen together, as equal words at one allow for edits at the other."""
+    start, end, source_start, source_end, edits = inner
+    before = _extensions(words[:start][::-1], source[:source_start][::-1], spec)
+    after = _extensions(words[end:], source[source_end:], spec)
+    choices = (
+        Passage(start - a, end + x, source_start - b, source_end + y, edits + c + z)
+        for (a, b, c), (x, y, z) in itertools.product(before, after)
+    )
+
+    def merit(passage: Passage) -> tuple:
+        size = passage.end - passage.start
+        is_close = passage.edits <= spec.max_edits(size)
+        return is_close, size >= spec.min_words, size - _EDIT_COST * passage.edits, -passage.edits
+
+    return max(choices, key=merit)
+
+
+def _extensions(
+    left: list[int], right: list[int], spec: PassageSpec
+) -> Iterator[tuple[int, int, int]]:
+    """For each number of edits, the longest pair of beginnings at which a passage may end."""
+    size = spec.end_words
+    theirs = set(zip(*(right[at:] for at in range(size)), strict=False))
+    ours = enumerate(zip(*(left[at:] for at in range(size)), strict=False), size)
+    ends = {end for end, run in ours if run in theirs}
+    last = max(ends, default=0)
+    fronts = itertools.islice(_wavefronts(left, right), spec.max_edits(spec.reach) + 1)
+    for edits, front in enumerate(fronts):
+        reached = [
+            (at, -abs(shift), at + shift)
+            for shift, at in front.items()
+            if not edits
+            or (at in ends and left[at - size : at] == right[at + shift - size : at + shift])
+        ]
+        if reached:
+            at, _, source_at = max(reached)
+            yield at, source_at, edits
+            if at >= last:
+                return

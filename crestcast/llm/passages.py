@@ -1,29 +1,29 @@
 """Passages that repeat an earlier document, exactly or with edits, by collinear chaining.
 
-1. Every document gives seeds: the least hashes of its k-mers of words, one in each few positions.
-2. A seed that occurs again is matched to its first occurrence only. A passage in a million
+1. Every run of `min_words` words is matched to its first occurrence, which finds all exact repeats.
+2. Every run of a few words is a seed. Where the texts around a seed part ways, each occurrence tries
+   the earlier ones in order, until one gives a passage or none is left. A passage in a million
    documents thus makes a million pairs, not their square.
 3. The matches of each pair of documents are chained in order, paying for gaps.
 4. The words under each chain are fetched from both documents and aligned.
-
-A fragment in a still earlier document can claim the seeds of a passage. So where it can be, a seed
-is matched to its first occurrence with the same `min_words` words ahead, which no fragment has.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crestcast.llm import chaining
-from crestcast.llm.batches import Batches, each_row, in_batches, text_chunks
+from crestcast.llm.batches import Batches, each_row, in_batches, text_chunks, whole_groups
 from crestcast.llm.bloom import bloom_filter, passing
+from crestcast.llm.chaining import PassageSpec
 from crestcast.llm.corpus import stored, text_changes, texts_of
+from crestcast.llm.partners import first_partners
 from crestcast.llm.words import mix, split_on_blanks
 from crestcast.operators.joins import SAMPLED_SHARE, salted_join
 from crestcast.session import shuffle_width
@@ -34,23 +34,16 @@ _PAIR = {"doc_id": pa.int64(), "source_doc_id": pa.int64()}
 _STRETCHES = dict.fromkeys(["start", "end", "source_start", "source_end"], pa.int32())
 _CHAINS = pa.schema(_PAIR | _STRETCHES | {"matches": pa.binary()})
 _PASSAGES = pa.schema(_PAIR | _STRETCHES | {"edits": pa.int32()})
+_MATCHES = pa.schema(_PAIR | dict.fromkeys([*chaining.Match._fields, "at"], pa.int32()))
 
-
-@dataclass(frozen=True)
-class PassageSpec:
-    """What counts as a passage, and how densely it is seeded.
-
-    An exact repeat of `min_words + seed_spacing - 1` words is found whatever else there is. Fewer
-    than `seed_spacing` words at an end may be left out, where a still earlier source lacks them.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 6
-    seed_spacing: int = 10
+# The occurrences of a common seed are dealt into blocks of this size, and every two blocks meet.
+BLOCK_ROWS = 4096
+_CONTEXTS_AT_ONCE = 2048
 
 
-def find_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec()) -> DataFrame:
+def find_repeated_passages(
+    docs: DataFrame, spec: PassageSpec = PassageSpec(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """One row for each passage of `doc_id` that a document of smaller id, `source_doc_id`, has too.
 
     The passage is the words from `start` up to `end`, and `edits` words apart from those from
@@ -62,7 +55,8 @@ def find_repeated_passages(docs: DataFrame, spec: PassageSpec = PassageSpec()) -
     passages that one of them really has are reported, but some may be missed.
     """
     texts = texts_of(docs).dropna(subset="doc_id")
-    chains = _chains(_runs(_matches(texts, spec)), spec)
+    matches = _exact_matches(texts, spec).unionByName(_seed_matches(texts, spec, block_rows))
+    chains = _chains(_runs(matches), spec)
     numbered = stored(chains.withColumn("chain_no", F.monotonically_increasing_id()), "chains")
 
     def align(batches: Batches) -> Batches:
@@ -97,64 +91,133 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.select(*(changes.get(it, F.col("row")[it]).alias(it) for it in docs.columns))
 
 
-def _window_hashes(hashes: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
-    """For each size, the hash of the run of so many words at every position where one fits."""
+def _window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the run of so many words at every position where one fits."""
     powers, inverses = (
         np.full(len(hashes), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64))
     )
     sums = np.pad((hashes * powers).cumsum(), (1, 0))
-    runs = (sums[size:] - sums[:-size] for size in sizes)
-    return [mix(run * inverses[: len(run)]).view(np.int64) for run in runs]
+    runs = sums[size:] - sums[:-size]
+    return mix(runs * inverses[: len(runs)]).view(np.int64)
 
 
-def _seeds(texts: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Each `seed` with its `start`, and a hash of the `min_words` words `ahead`, or 0 if fewer."""
+def _windows(texts: DataFrame, size: int, wanted: Broadcast | None = None) -> DataFrame:
+    """The hash `seed` of every run of so many words that passes the filter, if there is one.
+
+    `flanks` is a hash of the word before and the word after, or of the id at an end of the text.
+    """
 
     def pick(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             words = split_on_blanks(chunk["text"])
-            kmers, longer = _window_hashes(words.hashes(), (spec.seed_words, spec.min_words))
-            if not len(longer) or len(kmers) < spec.seed_spacing:
-                continue
-            owners = words.owners()
+            hashes, owners = words.hashes(), words.owners()
+            seeds = _window_hashes(hashes, size)
             left = words.bounds[owners + 1] - np.arange(len(owners))
-            windows = np.flatnonzero(left >= spec.seed_spacing + spec.seed_words - 1)
-            least = windows + sliding_window_view(kmers, spec.seed_spacing).argmin(axis=1)[windows]
-            chosen = least[np.diff(least, prepend=-1) > 0]
-            ahead = longer.take(chosen, mode="clip").astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(owners[chosen]),
-                    "start": (chosen - words.bounds[owners[chosen]]).astype(np.int32),
-                    "seed": kmers[chosen],
-                    "ahead": np.where(left[chosen] < spec.min_words, 0, ahead | 1),
-                }
-            )
-
-    return texts.mapInArrow(pick, "doc_id bigint, start int, seed bigint, ahead int")
-
-
-def _matches(texts: DataFrame, spec: PassageSpec) -> DataFrame:
-    """Every seed beside its first occurrence in an earlier document, and the equal `length`."""
-    seeds, sample = _seeds(texts, spec), _seeds(texts.sample(SAMPLED_SHARE, SEED), spec)
-    recurring = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    repeats = stored(salted_join(seeds, recurring, ["seed"], "left_semi", sample), "repeated-seeds")
-    with_long = stored(_beside_first(repeats, ["seed", "ahead"]), "long-matches")
-    is_later = F.col("doc_id") > F.col("source_doc_id")
-    is_long = is_later & (F.col("ahead") != 0)
-    long = with_long.where(is_long).withColumn("length", F.lit(spec.min_words))
-    short = _beside_first(with_long.where(~is_long).select(*repeats.columns), ["seed"])
-    return long.unionByName(short.where(is_later).withColumn("length", F.lit(spec.seed_words)))
-
-
-def _beside_first(seeds: DataFrame, alike: list[str]) -> DataFrame:
-    """Add the `source_doc_id` and `source_start` of the first seed alike in these columns."""
+            at = np.flatnonzero(left >= size)
+            if wanted:
+                at = at[passing(wanted.value, seeds[at])]
+            ids, starts = chunk["doc_id"].to_numpy()[owners[at]], at - words.bounds[owners[at]]
+            flanks = 3 * hashes[at - 1] + hashes.take(at + size, mode="clip")
+            flanks = np.where((starts == 0) | (left[at] == size), mix(ids), flanks)
+            columns = [ids, starts.astype(np.int32), seeds[at], flanks.astype(np.int32)]
+            yield pa.record_batch(columns, ["doc_id", "start", "seed", "flanks"])
+
+    return texts.mapInArrow(pick, "doc_id bigint, start int, seed bigint, flanks int")
+
+
+def _occurrences(texts: DataFrame, size: int, seeds: DataFrame) -> DataFrame:
+    """The `doc_id` and `start` of each occurrence of these seeds, beside their own columns."""
+    seeds = stored(seeds, "repeated-seeds")
+    wanted = bloom_filter(seeds, "seed", seeds.count())
+    found = _windows(texts, size, wanted).drop("flanks")
+    sample = _windows(texts.sample(SAMPLED_SHARE, SEED), size, wanted)
+    return salted_join(found, seeds.hint("merge"), ["seed"], "inner", sample)
+
+
+def _exact_matches(texts: DataFrame, spec: PassageSpec) -> DataFrame:
+    """Every run of `min_words` words beside its first occurrence in an earlier document."""
+    counts = _windows(texts, spec.min_words).groupBy("seed").count()
+    recurring = counts.where("count > 1").select("seed")
+    repeats = stored(_occurrences(texts, spec.min_words, recurring), "repeated-runs")
     # One wide number orders the occurrences, which keeps this a hash aggregation without a sort.
     place = F.col("doc_id").cast("decimal(20, 0)") * (1 << 31) + F.col("start")
-    firsts = seeds.groupBy(*alike).agg(
+    firsts = repeats.groupBy("seed").agg(
         F.min("doc_id").alias("source_doc_id"), F.min_by("start", place).alias("source_start")
     )
-    return salted_join(seeds, firsts, alike, "inner")
+    paired = salted_join(repeats, firsts.hint("merge"), ["seed"], "inner").drop("seed")
+    return paired.where("doc_id > source_doc_id").withColumn("length", F.lit(spec.min_words))
+
+
+def _seed_matches(texts: DataFrame, spec: PassageSpec, block_rows: int) -> DataFrame:
+    """The equal words around each seed and the first earlier occurrence that gives a passage.
+
+    A seed that always has the same words beside it lies inside longer matches, whose ends stand in
+    for it.
+    """
+
+    def match(batches: Batches) -> Batches:
+        step = _CONTEXTS_AT_ONCE
+        pieces = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+        for batch in whole_groups(pieces, "tile"):
+            tiles, ids, starts = (batch[name].to_numpy() for name in ("tile", "doc_id", "start"))
+            joined = b"".join(batch["context"].to_pylist())
+            contexts = np.frombuffer(joined, np.uint32).reshape(len(batch), -1)
+            partners = first_partners(tiles, ids, contexts, spec)
+            ours, theirs = np.flatnonzero(partners >= 0), partners[partners >= 0]
+            equal = contexts[ours] == contexts[theirs]
+            sides = (equal[:, spec.reach - 1 :: -1], equal[:, spec.reach :])
+            back, ahead = (np.logical_and.accumulate(side, 1).sum(1, np.int32) for side in sides)
+            run = [starts[ours] - back, starts[theirs] - back, back + ahead]
+            yield pa.record_batch([ids[ours], ids[theirs], *run, starts[ours]], schema=_MATCHES)
+
+    counts = _windows(texts, spec.seed_words).groupBy("seed").agg(
+        F.ceil(F.count("*") / block_rows).alias("blocks"),
+        (F.min("flanks") < F.max("flanks")).alias("forks"),
+    )
+    places = _occurrences(texts, spec.seed_words, counts.where("forks").drop("forks"))
+    dealt = _with_contexts(places, texts, spec).withColumns(
+        {
+            "own": F.pmod(F.xxhash64("doc_id", "start"), "blocks"),
+            "other": F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)),
+        }
+    )
+    tile = F.xxhash64("seed", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
+    tiled = dealt.select(tile, "doc_id", "start", "context")
+    spread = tiled.repartition(shuffle_width(texts.sparkSession), "tile")
+    ordered = spread.sortWithinPartitions("tile", "doc_id", "start")
+    found = ordered.mapInArrow(match, from_arrow_schema(_MATCHES))
+    # Every tile names its own first partner, and the first of these counts.
+    shift = (F.col("source_start") - F.col("start")).alias("shift")
+    first = F.min(F.struct("source_doc_id", shift, *chaining.Match._fields)).alias("first")
+    return found.groupBy("doc_id", "at").agg(first).select("doc_id", "first.*").drop("shift")
+
+
+def _with_contexts(places: DataFrame, texts: DataFrame, spec: PassageSpec) -> DataFrame:
+    """Add the `context` of each seed: its words and `reach` more on each side, as 32-bit hashes."""
+    width = 2 * spec.reach + spec.seed_words
+
+    def cut(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            words, ids = split_on_blanks(chunk["text"]), chunk["doc_id"].to_numpy()
+            sizes, hashes = np.diff(words.bounds), words.hashes()
+            # Each text lies between margins of a word that no other document has.
+            padded = np.repeat(mix(ids).astype(np.uint32), sizes + 2 * spec.reach)
+            padded[np.arange(len(hashes)) + (2 * words.owners() + 1) * spec.reach] = hashes
+            owners = np.repeat(np.arange(len(ids)), chunk["places"].value_lengths().to_numpy())
+            starts, seeds, blocks = (it.to_numpy() for it in chunk["places"].flatten().flatten())
+            froms = words.bounds[owners] + 2 * spec.reach * owners + starts
+            inside = np.flatnonzero(starts + spec.seed_words <= sizes[owners])
+            for at in range(0, len(inside), _CONTEXTS_AT_ONCE):
+                some = inside[at : at + _CONTEXTS_AT_ONCE]
+                contexts = pa.array(map(bytes, sliding_window_view(padded, width)[froms[some]]))
+                columns = [ids[owners[some]], starts[some], seeds[some], blocks[some], contexts]
+                yield pa.record_batch(columns, ["doc_id", "start", "seed", "blocks", "context"])
+
+    listed = F.collect_set(F.struct("start", "seed", "blocks")).alias("places")
+    by_doc = places.groupBy("doc_id").agg(listed)
+    asked = salted_join(texts, by_doc.hint("merge"), ["doc_id"], "inner")
+    schema = "doc_id bigint, start int, seed bigint, blocks bigint, context binary"
+    return asked.mapInArrow(cut, schema)
 
 
 def _runs(matches: DataFrame) -> DataFrame:
@@ -194,7 +257,7 @@ def _chains(runs: DataFrame, spec: PassageSpec) -> DataFrame:
         long = [match for match in matches if match.length >= spec.min_words]
         chosen = [match for found in kept for match in found if match.length >= spec.min_words]
         for found in kept + [[match] for match in chaining.completing(chosen, long)]:
-            yield pair["doc_id"], pair["source_doc_id"], *_framed(found)
+            yield pair["doc_id"], pair["source_doc_id"], *_framed(found, spec.reach)
 
     def chain(batches: Batches) -> Batches:
         return in_batches((it for pair in each_row(batches) for it in chains_of(pair)), _CHAINS)
@@ -209,11 +272,11 @@ def _chains(runs: DataFrame, spec: PassageSpec) -> DataFrame:
     return worthwhile.mapInArrow(chain, from_arrow_schema(_CHAINS))
 
 
-def _framed(chain: list[chaining.Match]) -> tuple:
+def _framed(chain: list[chaining.Match], reach: int) -> tuple:
     """Both stretches around a chain, and its matches as counted from their starts."""
     matches = np.array(chain, np.int32)
-    starts = np.maximum(matches[0, :2] - chaining.MAX_GAP, 0)
-    ends = matches[-1, :2] + matches[-1, 2] + chaining.MAX_GAP
+    starts = np.maximum(matches[0, :2] - reach, 0)
+    ends = matches[-1, :2] + matches[-1, 2] + reach
     matches[:, :2] -= starts
     return starts[0], ends[0], starts[1], ends[1], matches.tobytes()
 
@@ -250,6 +313,5 @@ def _aligned(row: dict, spec: PassageSpec) -> Iterator[tuple]:
     words, source = (np.frombuffer(row[n], np.uint32).tolist() for n in ("words", "source_words"))
     chain = np.frombuffer(row["matches"], np.int32).reshape(-1, 3).tolist()
     shifts = (row["start"], row["start"], row["source_start"], row["source_start"], 0)
-    for passage in chaining.align(words, source, chain, spec.min_identity):
-        if spec.min_words <= passage.end - passage.start and passage.end <= len(words):
-            yield row["doc_id"], row["source_doc_id"], *map(sum, zip(passage, shifts, strict=True))
+    for passage in chaining.align(words, source, chain, spec):
+        yield row["doc_id"], row["source_doc_id"], *map(sum, zip(passage, shifts, strict=True))

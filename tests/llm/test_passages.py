@@ -102,6 +102,20 @@ def test_earlier_fragments_do_not_hide_a_passage(spark):
     assert_same_rows(find_repeated_passages(docs), [(4, 3, 30, 89, 30, 89, 0, 1)])
 
 
+@pytest.mark.parametrize("options", [{}, {"block_rows": 1}], ids=["whole", "in blocks"])
+def test_fragments_hide_neither_the_shortest_passages_nor_edited_ones(spark, options):
+    rows, expected = [], []
+    for number, (size, edits) in enumerate(itertools.product(range(50, 59), (0, 0, 0, 1))):
+        words, first = prose(number, size).split(), 4 * number
+        # The replaced word is made up for the test.
+        copy = [*words[:25], "x" if edits else words[25], *words[26:]]
+        texts = (words[:45], words[-45:], words, copy)
+        rows += [holding(doc_id, " ".join(text)) for doc_id, text in enumerate(texts, first)]
+        stretch = (30, 30 + size)
+        expected.append((first + 3, first + 2, *stretch, *stretch, edits, 1 - edits / size))
+    assert_same_rows(find_repeated_passages(documents(spark, rows), **options), expected)
+
+
 def test_a_line_that_repeats_more_often_than_in_its_source_is_covered_to_its_end(spark):
     rows, expected = [], set()
     for number, (size, times) in enumerate(itertools.product((5, 7, 12), (13, 14, 16, 20, 25))):
