@@ -25,7 +25,12 @@ class PassageSpec:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest unedited run that every passage has, however its edits are spread."""
+        edits = {size: self.max_edits(size) for size in range(self.min_words, self.reach)}
+        return min(math.ceil((size - most) / (most + 1)) for size, most in edits.items())
 
     @cached_property
     def end_words(self) -> int:
@@ -161,12 +166,16 @@ def align(
                 passage = bridged.pop()._replace(**ends, edits=last.edits + edits)
         bridged.append(passage)
     found: list[Passage] = []
-    # A match whose bridges lead to no passage is tried again by itself.
-    for inner in dict.fromkeys(bridged + exact):
-        if not any(_holds(passage, inner) for passage in found):
-            outer = _extended(words, source, inner, spec)
-            if outer.end - outer.start >= spec.min_words:
-                found = [*(passage for passage in found if not _holds(outer, passage)), outer]
+
+    def is_open(inner: Passage) -> bool:
+        return not any(_holds(passage, inner) for passage in found)
+
+    # A match that leads to no passage as a whole is tried again from each of its seeds.
+    seeds = (seed for run in filter(is_open, exact) for seed in _seeds(run, spec.seed_words))
+    for inner in filter(is_open, itertools.chain(bridged, seeds)):
+        outer = _extended(words, source, inner, spec)
+        if outer.end - outer.start >= spec.min_words:
+            found = [*(passage for passage in found if not _holds(outer, passage)), outer]
     return found
 
 
@@ -204,6 +213,11 @@ def _holds(outer: Passage, inner: Passage) -> bool:
     return outer.start <= inner.start and inner.end <= outer.end
 
 
+def _seeds(run: Passage, size: int) -> Iterator[Passage]:
+    for source_start, start in enumerate(range(run.start, run.end - size + 1), run.source_start):
+        yield Passage(start, start + size, source_start, source_start + size, 0)
+
+
 def _extended(words: list[int], source: list[int], inner: Passage, spec: PassageSpec) -> Passage:
     """Both ends are chosen together, as equal words at one allow for edits at the other."""
     start, end, source_start, source_end, edits = inner
@@ -230,17 +244,21 @@ def _extensions(
     theirs = set(zip(*(right[at:] for at in range(size)), strict=False))
     ours = enumerate(zip(*(left[at:] for at in range(size)), strict=False), size)
     ends = {end for end, run in ours if run in theirs}
-    last = max(ends, default=0)
-    fronts = itertools.islice(_wavefronts(left, right), spec.max_edits(spec.reach) + 1)
-    for edits, front in enumerate(fronts):
+    fronts = _wavefronts(left, right)
+    behind, last = next(fronts), max(ends, default=0)
+    furthest = behind[0]
+    yield furthest, furthest, 0
+    for edits in range(1, spec.max_edits(spec.reach) + 1):
+        if furthest >= last:
+            return
+        front = next(fronts)
         reached = [
             (at, -abs(shift), at + shift)
-            for shift, at in front.items()
-            if not edits
-            or (at in ends and left[at - size : at] == right[at + shift - size : at + shift])
+            for shift, end in front.items()
+            for at in range(behind.get(shift, 0) + 1, end + 1)
+            if at in ends and left[at - size : at] == right[at + shift - size : at + shift]
         ]
-        if reached:
-            at, _, source_at = max(reached)
-            yield at, source_at, edits
-            if at >= last:
-                return
+        behind = front
+        if reached and max(reached)[0] > furthest:
+            furthest, _, source_at = max(reached)
+            yield furthest, source_at, edits

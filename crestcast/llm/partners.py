@@ -12,6 +12,8 @@ from crestcast.llm import chaining
 from crestcast.llm.chaining import PassageSpec
 from crestcast.llm.words import mix
 
+_PAIRS_AT_ONCE = 2048
+
 
 def first_partners(
     groups: np.ndarray, doc_ids: np.ndarray, contexts: np.ndarray, spec: PassageSpec
@@ -22,13 +24,23 @@ def first_partners(
     """
     partners = np.full(len(groups), -1)
     holders, rows, nexts, stops = _shared_ends(groups, doc_ids, contexts, spec)
+    tries = 1
     while len(rows):
-        firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-        asking, offered = rows[firsts], np.minimum.reduceat(holders[nexts], firsts)
+        asking = offered = rows[:0]
+        # Rows that keep failing try ever more occurrences at a time.
+        for _ in range(tries):
+            firsts = np.flatnonzero(_changes(rows))
+            least = np.minimum.reduceat(holders[nexts], firsts)
+            asking, offered = np.append(asking, rows[firsts]), np.append(offered, least)
+            nexts += holders[nexts] == np.repeat(least, np.diff(firsts, append=len(rows)))
+            waiting = nexts < stops
+            rows, nexts, stops = rows[waiting], nexts[waiting], stops[waiting]
+            if not len(rows) or len(asking) >= _PAIRS_AT_ONCE:
+                break
         fits = _give_passages(contexts[asking], contexts[offered], spec)
-        partners[asking[fits]] = offered[fits]
-        nexts += holders[nexts] == np.repeat(offered, np.diff(firsts, append=len(rows)))
-        waiting = (nexts < stops) & (partners[rows] < 0)
+        matched, earliest = np.unique(asking[fits], return_index=True)
+        partners[matched] = offered[fits][earliest]
+        waiting, tries = partners[rows] < 0, min(2 * tries, _PAIRS_AT_ONCE)
         rows, nexts, stops = rows[waiting], nexts[waiting], stops[waiting]
     return partners
 
@@ -36,7 +48,7 @@ def first_partners(
 def _shared_ends(
     groups: np.ndarray, doc_ids: np.ndarray, contexts: np.ndarray, spec: PassageSpec
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that hold each possible end, and rows with the ranges of these that they must try."""
+    """The rows that hold each possible end, and rows with the ranges of these to try."""
     places, row_bits = contexts.shape[1] - spec.end_words + 1, len(groups).bit_length()
     place_bits, keys = places.bit_length(), mix(groups)[:, None]
     for at in range(spec.end_words):
@@ -62,6 +74,7 @@ def _shared_ends(
     froms = np.arange(spec.reach + spec.seed_words - spec.min_words + 1, spec.reach + 1)
     ignored = froms[(loads[:, froms + span] - loads[:, froms]).argmax(axis=1)][rows]
     asked = np.flatnonzero((stops > begins) & ((at < ignored) | (at >= ignored + span)))
+    asked = asked[_changes(numbers[asked])]
     asked = asked[np.argsort(rows[asked])]
     return rows[new_row], rows[asked], begins[asked], stops[asked]
 
@@ -71,29 +84,37 @@ def _changes(values: np.ndarray) -> np.ndarray:
 
 
 def _give_passages(ours: np.ndarray, theirs: np.ndarray, spec: PassageSpec) -> np.ndarray:
-    """Whether each pair of contexts has a passage through its seed.
+    """Whether each pair of contexts has a passage through its seed."""
+
+    def outwards(contexts: np.ndarray) -> np.ndarray:
+        sides = (contexts[:, spec.reach - 1 :: -1], contexts[:, -spec.reach :])
+        return np.ascontiguousarray(np.concatenate(sides).T)
+
+    share, words = 1 - spec.min_identity, np.arange(spec.reach + 1)
+    spare = share * words[:, None] - _edits_to_ends(outwards(ours), outwards(theirs), spec)
+    before, after = np.hsplit(spare, 2)
+    needed = np.maximum(spec.min_words - spec.seed_words - words, 0)
+    best = (before + np.maximum.accumulate(after[::-1])[::-1][needed]).max(axis=0)
+    return best + share * spec.seed_words >= -chaining.ROUNDING
+
+
+def _edits_to_ends(left: np.ndarray, right: np.ndarray, spec: PassageSpec) -> np.ndarray:
+    """For each pair of columns, the fewest edits to a possible end after 0, 1, 2, ... words.
 
-    Words in the same places are enough for one, and words in any places are needed. Only the pairs
-    that fall between the two are aligned.
+    This is the plain table of edit distances, in a band of diagonals and for all pairs at once.
     """
-    fits = _have_stretch(ours == theirs, spec)
-    rest = np.flatnonzero(~fits)
-    held, each = np.zeros((len(rest), 1 << 12), bool), np.arange(len(rest))[:, None]
-    held[each, theirs[rest] >> 20] = True
-    seed = [chaining.Match(spec.reach, spec.reach, spec.seed_words)]
-    for row in rest[_have_stretch(held[each, ours[rest] >> 20], spec)]:
-        fits[row] = bool(chaining.align(ours[row].tolist(), theirs[row].tolist(), seed, spec))
-    return fits
-
-
-def _have_stretch(equal: np.ndarray, spec: PassageSpec) -> np.ndarray:
-    """Whether a stretch over the seed would be a passage, if just the unequal words were edits."""
-    misses = np.zeros((len(equal), equal.shape[1] + 1), np.int32)
-    np.cumsum(~equal, axis=1, out=misses[:, 1:])
-    spare = (1 - spec.min_identity) * np.arange(misses.shape[1]) - misses
-    whole = misses[:, spec.end_words :] == misses[:, : -spec.end_words]
-    starts = np.where(whole[:, : spec.reach + 1], spare[:, : spec.reach + 1], np.inf)
-    ends = np.arange(spec.reach + spec.seed_words, misses.shape[1])
-    least = np.minimum.accumulate(starts, axis=1)[:, np.minimum(ends - spec.min_words, spec.reach)]
-    close = spare[:, ends] - least >= -chaining.ROUNDING
-    return (close & whole[:, ends - spec.end_words]).any(axis=1)
+    most = spec.max_edits(spec.reach)
+    shifts, kind = np.arange(-most, most + 1), np.min_scalar_type(spec.reach + 3 * most + 3)
+    costs = np.repeat(np.where(shifts < 0, most + 1, shifts).astype(kind)[:, None], len(left.T), 1)
+    runs, found = np.zeros_like(costs), np.full((len(left) + 1, len(left.T)), most + 1, kind)
+    runs[most], found[0] = spec.end_words, 0
+    for at, words in enumerate(left):
+        equal, first = np.zeros(costs.shape, bool), max(most - at, 0)
+        others = right[max(at - most, 0) : at + most + 1]
+        equal[first : first + len(others)] = others == words
+        above, costs, runs = costs, costs + ~equal, (runs + 1) * equal
+        np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+        for step in (1 << bit for bit in range(most.bit_length())):
+            np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
+        found[at + 1] = (costs + (runs < spec.end_words) * kind.type(most + 1)).min(axis=0)
+    return np.where(found > most, np.inf, found)

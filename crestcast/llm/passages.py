@@ -1,9 +1,9 @@
 """Passages that repeat an earlier document, exactly or with edits, by collinear chaining.
 
 1. Every run of `min_words` words is matched to its first occurrence, which finds all exact repeats.
-2. Every run of a few words is a seed. Where the texts around a seed part ways, each occurrence tries
-   the earlier ones in order, until one gives a passage or none is left. A passage in a million
-   documents thus makes a million pairs, not their square.
+2. Every run of a few words is a seed. Where the texts around a seed part ways, each occurrence
+   tries the earlier ones in order, until one gives a passage or none is left. A passage in a
+   million documents thus makes a million pairs, not their square.
 3. The matches of each pair of documents are chained in order, paying for gaps.
 4. The words under each chain are fetched from both documents and aligned.
 """
@@ -239,37 +239,37 @@ def _runs(matches: DataFrame) -> DataFrame:
 def _chains(runs: DataFrame, spec: PassageSpec) -> DataFrame:
     """The chains that may be part of a passage, each with the stretches of words that it needs.
 
-    A chain must reach across a third of `min_words`, and add to what better chains have matched.
-    Periodic text has overlapping matches, which no chain can join. So a match that is a passage by
-    itself also stays, as a chain of its own, if it is needed to cover a word.
+    Periodic text has overlapping matches, which no chain can join. Chains that go over the words of
+    better ones are broken up, and their matches stay singly where they are needed to cover a word.
     """
-    min_reach = spec.min_words // 3
 
     def chains_of(pair: dict) -> Iterator[tuple]:
         matches = sorted(chaining.Match(**run) for run in pair["runs"])
         covered, kept = np.zeros(pair["end"], bool), []
         for found in chaining.chains(matches):
             own = covered[found[0].start : found[-1].start + found[-1].length]
-            if (~own).sum() >= max(min_reach, min(len(own), spec.min_words)):
+            # Fewer new words than this lie within the extension of the better chain.
+            if (~own).sum() >= min(len(own), spec.reach):
                 for match in found:
                     covered[match.start : match.start + match.length] = True
                 kept.append(found)
-        long = [match for match in matches if match.length >= spec.min_words]
-        chosen = [match for found in kept for match in found if match.length >= spec.min_words]
-        for found in kept + [[match] for match in chaining.completing(chosen, long)]:
+        # Only a match of full length is sure to lie in a passage to its last word.
+        for size in (spec.min_words, 1):
+            chosen = [match for found in kept for match in found if match.length >= size]
+            needed = chaining.completing(chosen, [it for it in matches if it.length >= size])
+            kept += [[match] for match in needed]
+        for found in kept:
             yield pair["doc_id"], pair["source_doc_id"], *_framed(found, spec.reach)
 
     def chain(batches: Batches) -> Batches:
         return in_batches((it for pair in each_row(batches) for it in chains_of(pair)), _CHAINS)
 
-    # A pair has one run for each seed of its later document at most.
+    # A pair has two runs for each word of its later document at most.
     pairs = runs.groupBy(*_PAIR).agg(
         F.collect_list(F.struct(*chaining.Match._fields)).alias("runs"),
-        F.min("start").alias("start"),
         F.max(F.col("start") + F.col("length")).alias("end"),
     )
-    worthwhile = pairs.where(F.col("end") - F.col("start") >= min_reach)
-    return worthwhile.mapInArrow(chain, from_arrow_schema(_CHAINS))
+    return pairs.mapInArrow(chain, from_arrow_schema(_CHAINS))
 
 
 def _framed(chain: list[chaining.Match], reach: int) -> tuple:

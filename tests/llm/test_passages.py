@@ -3,11 +3,13 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crestcast.llm import chaining
+from crestcast.llm.partners import first_partners
 from crestcast.llm.passages import find_repeated_passages, remove_passages
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -67,6 +69,23 @@ def test_the_fewest_matches_complete_a_cover(raw):
         assert words_of([*chosen, *fewer]) != words_of(matches)
 
 
+def test_a_seed_gets_the_first_partner_that_aligns():
+    dice, spec = np.random.default_rng(0), chaining.PassageSpec()
+    models, contexts = dice.integers(1, 30, (5, 2, 150)), []
+    for share, model in zip(dice.uniform(0.05, 0.3, 40), itertools.cycle(models)):
+        edited = np.where(dice.random((2, 150)) < share, dice.integers(1, 99, (2, 150)), model)
+        before, after = (side[dice.random(150) > 0.03][: spec.reach] for side in edited)
+        contexts.append([*before[::-1].tolist(), *[0] * spec.seed_words, *after.tolist()])
+    seed = [chaining.Match(spec.reach, spec.reach, spec.seed_words)]
+    expected = [
+        next((n for n in range(row) if chaining.align(words, contexts[n], seed, spec)), -1)
+        for row, words in enumerate(contexts)
+    ]
+    found = first_partners(np.zeros(40, np.int64), np.arange(40), np.uint32(contexts), spec)
+    assert len(set(expected)) > 3
+    assert found.tolist() == expected
+
+
 def test_exact_passages_are_found_to_the_word_and_cut_out(spark):
     passage, too_short = prose(1, 50), prose(2, 49)
     rows = [holding(1, passage), holding(2, passage.upper(), 0), holding(3, passage, 80_000, 0)]
@@ -95,6 +114,30 @@ def test_edited_passages_are_aligned(spark):
         assert edits == levenshtein(ours[start:end], theirs[source_start:source_end])
 
 
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    dice, copies = random.Random(0), []
+    # The edits are made up for the test: scattered, evenly spaced, or all in one place.
+    for size, share in itertools.product(range(50, 71), (5, 7, 10)):
+        edits = size // share
+        layouts = [dice.sample(range(3, size - 3), edits), range(3, size - 3, 4)[:edits]]
+        layouts += [range(5, size - 3, 6)[:edits], range(20, 20 + edits)]
+        for places in layouts:
+            words = prose(len(copies), size).split()
+            copies.append((words, ["x" if at in places else it for at, it in enumerate(words)]))
+        words = prose(len(copies), size).split()
+        source = words.copy()
+        for at in sorted(layouts[0], reverse=True):
+            source[at : at + 1] = dice.choice([[], ["x"], ["x", words[at]]])
+        copies.append((source, words))
+    rows = [holding(n, " ".join(text)) for n, text in enumerate(itertools.chain(*copies))]
+    found = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert {row[:2] for row in found} == {(n + 1, n) for n in range(0, len(rows), 2)}
+    for doc_id, source_id, start, end, source_start, source_end, edits, _ in found:
+        ours, theirs = rows[doc_id][1].split(), rows[source_id][1].split()
+        assert levenshtein(ours[start:end], theirs[source_start:source_end]) == edits
+        assert end - start >= max(50, 5 * edits)
+
+
 def test_earlier_fragments_do_not_hide_a_passage(spark):
     words = prose(1, 59).split()
     fragments = [holding(1, " ".join(words[:45])), holding(2, " ".join(words[-45:]))]
