@@ -91,8 +91,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 
 def round_trip(turns: DataFrame, costs: TokenCosts = TokenCosts()) -> DataFrame:
-    """Format the turns and `read_back` each conversation where it was written, in one shuffle."""
-    return _digests(format_conversations(turns, costs, section_turns=None))
+    """Format the turns section by section, and `read_back` each conversation."""
+    return read_back(format_conversations(turns, costs))
 
 
 def _digests(ordered: DataFrame) -> DataFrame:

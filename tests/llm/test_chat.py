@@ -4,6 +4,7 @@ import hashlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from crestcast.llm.chat import format_conversations, read_back, round_trip, with_text_parts
 from crestcast.llm.chat_parts import Flattener, Text, TokenCosts, escape, read_turns, unescape
@@ -100,3 +101,16 @@ def test_an_endless_conversation_is_spread_in_bounded_segments(spark):
     assert max(len(row.text) for row in segments) < 550
     assert len({row.section for row in segments}) > 15
     assert_same_rows(digests(formatted), [digest(5, turns)])
+
+
+def test_a_round_trip_counts_a_long_conversation_in_several_tasks(spark, settings, tmp_path):
+    def count(text):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        return len(text)
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = [(["user", "assistant"][n % 2], f"text {n}") for n in range(100)]
+    rows = [(5, 1000 * n, *turn) for n, turn in enumerate(turns)]
+    found = round_trip(plain(spark, rows), TokenCosts(count))
+    assert_same_rows(found.toArrow().select(range(5)), [digest(5, turns)])
+    assert len(list(tmp_path.iterdir())) > 1
