@@ -3,8 +3,9 @@
     P(word | previous) = P(class of word | class of previous) * P(word | class of word)
 
 A text's tokens are its words, with A to Z in lower case, and one end token. Words go by a 64-bit
-hash. Exchange clustering assigns classes to units: a frequent word is a unit of its own, and rarer
-words, whose neighbours say too little, form one unit per ending. Every word keeps its own count.
+hash. Exchange clustering assigns classes to units: every word seen `min_count` times is a unit of
+its own, and rarer words, whose neighbours say too little, form one unit per ending. Every word
+keeps its own count.
 
 The vocabulary grows with the corpus and stays a table. Only its most frequent words are broadcast;
 that settles most tokens where they are read, and leaves no hot word for the join with the rest.
@@ -38,12 +39,13 @@ class ClassSpec:
 
     classes: int = 32
     sweeps: int = 4
-    frequent_words: int = 4096
     min_count: int = 10
     endings: int = 1024
     # The weight of the plain class frequencies in each transition probability.
     interpolation: float = 0.05
     broadcast_words: int = 1 << 19
+    # The words move in blocks, one for so many distinct bigrams.
+    block_pairs: int = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class Lexicon:
 
     @property
     def units(self) -> int:
-        """How many units there are: the end, the frequent words and the endings, in this order."""
+        """How many units it knows: the end, the frequent words and the endings, in this order."""
         return 1 + self.frequent + self.endings
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,13 +74,18 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The `count` of every `word`, the class of every unit, and the counts of class bigrams."""
+    """The `count` of every `word`, the class of every unit, and the counts of class bigrams.
+
+    `classes` is for the units of the lexicon. Any `word` that is a unit beyond it has its class as
+    its `value` in `more_classes`.
+    """
 
     vocabulary: DataFrame
     tokens: int
     distinct: int
     lexicon: Lexicon
     classes: np.ndarray
+    more_classes: DataFrame
     bigrams: np.ndarray
     interpolation: float
 
@@ -100,18 +107,26 @@ def train_class_model(docs: DataFrame, spec: ClassSpec = ClassSpec()) -> ClassMo
 
     vocabulary = _summed(texts.mapInArrow(count_words, "word bigint, count bigint"), "word")
     lexicon, tokens, distinct = _lexicon(vocabulary, spec)
+    more_units = _units_beyond(lexicon, vocabulary, spec.min_count)
+    total = lexicon.units + more_units.count()
 
     def pairs_of(chunk: pa.RecordBatch) -> np.ndarray:
         # A chunk closes with an end token, which thereby also comes before its first word.
-        _, units, _ = lexicon.look_up(split_on_blanks(chunk["text"]))
-        return np.roll(units, 1) * lexicon.units + units
+        hashes, units, _ = lexicon.look_up(split_on_blanks(chunk["text"]))
+        units = _overlaid(units, hashes, chunk)
+        return np.roll(units, 1) * total + units
 
     def count_pairs(batches: Batches) -> Batches:
         return tallies(map(pairs_of, text_chunks(batches)), "pair")
 
-    pairs = _summed(texts.mapInArrow(count_pairs, "pair bigint, count bigint"), "pair")
-    classes, bigrams = exchange_classes(pairs, lexicon.units, spec.classes, spec.sweeps)
-    return ClassModel(vocabulary, tokens, distinct, lexicon, classes, bigrams, spec.interpolation)
+    marked = _with_values(texts, lexicon, more_units)
+    pairs = _summed(marked.mapInArrow(count_pairs, "pair bigint, count bigint"), "pair")
+    classes, homes, bigrams = exchange_classes(
+        pairs, total, lexicon.units, spec.classes, spec.sweeps, spec.block_pairs
+    )
+    placed = more_units.withColumnRenamed("value", "unit").join(homes, "unit")
+    learned = (classes, placed.select("word", F.col("home").alias("value")), bigrams)
+    return ClassModel(vocabulary, tokens, distinct, lexicon, *learned, spec.interpolation)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -171,11 +186,51 @@ def _lexicon(vocabulary: DataFrame, spec: ClassSpec) -> tuple[Lexicon, int, int]
         pd.Index(np.append(_END, words[order])),
         np.append(counts[words == _END].sum(), counts[order]),
     )
-    frequent = min(spec.frequent_words, int((counts[order] >= spec.min_count).sum()))
+    frequent = int((counts[order] >= spec.min_count).sum())
     shipped = vocabulary.sparkSession.sparkContext.broadcast(entries)
     return Lexicon(shipped, frequent, spec.endings), sum(row[-1] for row in bins), int(so_far[-1])
 
 
+def _units_beyond(lexicon: Lexicon, vocabulary: DataFrame, min_count: int) -> DataFrame:
+    """Each `word` that is a unit although the lexicon has no room, with its number as `value`."""
+    least = int(lexicon.entries.value[1][1:].min(initial=np.iinfo(np.int64).max))
+    words = vocabulary.where(F.col("count").between(min_count, least - 1) & (F.col("word") != _END))
+    if words.isEmpty():
+        return words.toDF("word", "value").limit(0)
+    numbered = stored(words.sort("word"), "words").rdd.keys().zipWithIndex()
+    units = numbered.toDF("word bigint, value bigint")
+    return stored(units.withColumn("value", F.col("value") + lexicon.units), "word-units")
+
+
+def _with_values(texts: DataFrame, lexicon: Lexicon, table: DataFrame) -> DataFrame:
+    """Add the `values` that the table has for each text's unlisted words, unless it is empty."""
+    if table.isEmpty():
+        return texts
+
+    def list_words(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            words = split_on_blanks(chunk["text"])
+            tokens, _, counts = lexicon.look_up(words)
+            rows = np.repeat(chunk["row"].to_numpy(), np.diff(words.bounds) + 1)
+            yield pa.record_batch({"row": rows[counts == 0], "word": tokens[counts == 0]})
+
+    numbered = stored(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+    unlisted = numbered.mapInArrow(list_words, "row bigint, word bigint")
+    by_row = salted_join(unlisted, table, ["word"], "inner").groupBy("row")
+    values = by_row.agg(F.collect_set(F.struct("word", "value")).alias("values"))
+    return numbered.join(values, "row", "left").drop("row")
+
+
+def _overlaid(plain: np.ndarray, tokens: np.ndarray, chunk: pa.RecordBatch) -> np.ndarray:
+    """For each token the value that came with the chunk, or else the plain one."""
+    if "values" not in chunk.column_names:
+        return plain
+    words, values = (column.to_numpy() for column in chunk["values"].flatten().flatten())
+    words, firsts = np.unique(words, return_index=True)
+    places = pd.Index(words).get_indexer(tokens)
+    return np.where(places >= 0, np.append(values[firsts], 0)[places], plain)
+
+
 def _score_by_lexicon(texts: DataFrame, model: ClassModel) -> DataFrame:
     """Each text's sums as if the lexicon were all, and the `unlisted` words that it lacks."""
     lexicon, classes = model.lexicon, model.classes
@@ -186,7 +241,8 @@ def _score_by_lexicon(texts: DataFrame, model: ClassModel) -> DataFrame:
         for chunk in text_chunks(batches):
             words = split_on_blanks(chunk["text"])
             tokens, units, counts = lexicon.look_up(words)
-            bounds, own = words.bounds + np.arange(len(words.bounds)), classes[units]
+            bounds = words.bounds + np.arange(len(words.bounds))
+            own = _overlaid(classes[units], tokens, chunk)
             logs = steps[np.roll(own, 1), own] + np.log10(np.maximum(counts - DISCOUNT, DISCOUNT))
             unlisted = np.flatnonzero(counts == 0)
             offsets = np.searchsorted(unlisted, bounds)
@@ -202,4 +258,5 @@ def _score_by_lexicon(texts: DataFrame, model: ClassModel) -> DataFrame:
             )
 
     sums = "n_tokens bigint, n_known bigint, base double, score double"
-    return texts.mapInArrow(score, f"doc_id bigint, {sums}, unlisted array<bigint>")
+    marked = _with_values(texts, lexicon, model.more_classes)
+    return marked.mapInArrow(score, f"doc_id bigint, {sums}, unlisted array<bigint>")

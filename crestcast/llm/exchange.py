@@ -1,44 +1,60 @@
 """Exchange clustering of words into classes (Kneser and Ney, 1993).
 
 Each word in turn moves to the class that makes the class bigrams of the corpus likeliest. To judge
-a move it is enough to know how often the word comes before and after each class. Spark sums these
-counts from the stored bigrams, and a share of the words moves before they are summed again
-(Uszkoreit and Brants, 2008). Their number depends on the words and classes, not on the corpus.
+a move it is enough to know how often the word comes before and after each class. The words are
+dealt into blocks with their bigrams, and tasks move a share of each block's words before all counts
+are summed again (Uszkoreit and Brants, 2008).
+
+The classes are a table. Those of the first words are broadcast, and the others are joined.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crestcast.llm.batches import Batches
+from crestcast.llm.corpus import stored
+from crestcast.session import shuffle_width
 
 _SHARES = 2
-# The table of bigrams has at most one row for each two words, however large the corpus is.
-_SUMMING_TASKS = 6
+_DEALT_PAIRS = 1 << 19
 
 
 def exchange_classes(
-    bigrams: DataFrame, words: int, classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word, and how often each class is followed by each.
+    bigrams: DataFrame, words: int, listed: int, classes: int, sweeps: int, block_pairs: int
+) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """The classes of the first `listed` words, the `home` of each other `unit`, and class bigrams.
 
     `bigrams` has the `count` of each `pair`, which is `first * words + second`. Word 0 marks the
     end of a text and has class 0 to itself.
     """
-    assigned = np.concatenate([[0], 1 + np.arange(words - 1) % (classes - 1)])
-    best = (-np.inf, assigned, None)
+    blocks = _in_blocks(bigrams, words, listed, 1 + bigrams.count() // block_pairs)
+    assigned = np.concatenate([[0], 1 + np.arange(listed - 1) % (classes - 1)])
+    others = bigrams.sparkSession.range(listed, words).toDF("unit")
+    others = others.withColumn("home", 1 + (F.col("unit") - 1) % (classes - 1))
+    best = (-np.inf, assigned, others, None)
     for step in range(sweeps * _SHARES + 1):
-        following, preceding, repeats = _neighbour_counts(bigrams, assigned, classes)
+        known = blocks.withColumn("homes", F.array().cast("array<array<bigint>>"))
+        if words > listed:
+            asked = blocks.select("block", F.explode("unlisted").alias("unit")).join(others, "unit")
+            homes = F.sort_array(F.collect_list(F.array("unit", "home"))).alias("homes")
+            known = blocks.join(asked.groupBy("block").agg(homes), "block", "left")
+        profiles = stored(_neighbour_counts(known, words, assigned, classes), "word-profiles")
         table = np.zeros((classes, classes))
-        np.add.at(table, assigned, following)
+        cells = profiles.select(F.posexplode("cells")).groupBy("pos").sum("col")
+        for cell, count in cells.collect():
+            table.flat[cell] = count
         # Words that move together judge by counts that are going stale, so a step may do harm.
         if (likelihood := log_likelihood(table)) > best[0]:
-            best = (likelihood, assigned.copy(), table.copy())
+            best = (likelihood, assigned.copy(), others, table)
         if step < sweeps * _SHARES:
-            for word in range(1 + step % _SHARES, words, _SHARES):
-                if following[word].any():
-                    profile = (following[word], preceding[word], repeats[word])
-                    assigned[word] = move_word(table, assigned[word], *profile)
+            moved = stored(_moved(profiles, table, step % _SHARES), "word-classes")
+            first, others = moved.where(f"unit < {listed}"), moved.where(f"unit >= {listed}")
+            units, homes = (column.to_numpy() for column in first.toArrow().columns)
+            assigned[units] = homes
     return best[1:]
 
 
@@ -78,24 +94,111 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    data = np.asarray(numbers, np.int64).tobytes()
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, rows: int) -> np.ndarray:
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd")
+    return np.frombuffer(plain, np.int64).reshape(rows, -1)
+
+
+def _each_block(batches: Batches) -> Iterator[dict]:
+    return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def _in_blocks(bigrams: DataFrame, words: int, listed: int, blocks: int) -> DataFrame:
+    """The `edges` of each block's words, and the `unlisted` words that these touch.
+
+    An edge is `(2 * word + side) * words + neighbour`, kept as the step from the one before.
+    """
+
+    def pieces(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        pairs, counts = (column.to_numpy() for column in pa.concat_batches(held).columns)
+        first, second = np.divmod(pairs, words)
+        edges = np.append(2 * first * words + second, (2 * second + 1) * words + first)
+        owners = np.append(first, second) // _SHARES % blocks
+        order = np.lexsort((edges, owners))
+        numbers, starts = np.unique(owners[order], return_index=True)
+        packed = [
+            _packed([np.diff(edges[some], prepend=0), counts.take(some, mode="wrap")])
+            for some in np.split(order, starts[1:])
+        ]
+        return pa.record_batch({"block": numbers, "edges": packed})
+
+    def deal(batches: Batches) -> Batches:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= _DEALT_PAIRS:
+                yield pieces(held)
+                held = []
+        if held:
+            yield pieces(held)
+
+    def merge(batches: Batches) -> Batches:
+        for row in _each_block(batches):
+            parts = (_unpacked(piece, 2) for piece in row["pieces"])
+            edges, counts = np.hstack([[steps.cumsum(), counts] for steps, counts in parts])
+            order, touched = edges.argsort(), np.append(edges // (2 * words), edges % words)
+            packed = _packed([np.diff(edges[order], prepend=0), counts[order]])
+            far = np.unique(touched[touched >= listed])
+            yield pa.record_batch({"block": [row["block"]], "edges": [packed], "unlisted": [far]})
+
+    dealt = bigrams.select("pair", "count").mapInArrow(deal, "block bigint, edges binary")
+    by_block = dealt.repartition(shuffle_width(bigrams.sparkSession), "block").groupBy("block")
+    gathered = by_block.agg(F.collect_list("edges").alias("pieces"))
+    schema = "block bigint, edges binary, unlisted array<bigint>"
+    return stored(gathered.mapInArrow(merge, schema), "word-blocks")
+
+
 def _neighbour_counts(
-    bigrams: DataFrame, assigned: np.ndarray, classes: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often each word is followed by each class, preceded by each, and followed by itself."""
-    shape = (len(assigned), 2 * classes + 1)
+    blocks: DataFrame, words: int, assigned: np.ndarray, classes: int
+) -> DataFrame:
+    """Each block's share of the `cells` of the class bigrams, and the `profiles` of its words.
+
+    A profile is the word, its class, and how often it is followed by each class, preceded by each,
+    and followed by itself.
+    """
+    shipped = blocks.sparkSession.sparkContext.broadcast(assigned)
+
+    def classes_of(units: np.ndarray, joined: np.ndarray) -> np.ndarray:
+        found, far = shipped.value.take(units, mode="clip"), units >= len(shipped.value)
+        found[far] = joined[np.searchsorted(joined[:, 0], units[far]), 1]
+        return found
 
     def add_up(batches: Batches) -> Batches:
-        sums = np.zeros(shape, np.int64).ravel()
-        for batch in batches:
-            first, second = np.divmod(batch["pair"].to_numpy(), shape[0])
-            counts, same = batch["count"].to_numpy(), first == second
-            np.add.at(sums, first * shape[1] + assigned[second], counts)
-            np.add.at(sums, second * shape[1] + classes + assigned[first], counts)
-            np.add.at(sums, first[same] * shape[1] + 2 * classes, counts[same])
-        yield pa.record_batch({"sums": [sums.tobytes()]})
-
-    parts = bigrams.coalesce(_SUMMING_TASKS).mapInArrow(add_up, "sums binary").collect()
-    sums = np.zeros(shape)
-    for part in parts:
-        sums += np.frombuffer(part.sums, np.int64).reshape(shape)
-    return sums[:, :classes], sums[:, classes:-1], sums[:, -1]
+        for row in _each_block(batches):
+            joined = np.array(row["homes"] or [], np.int64).reshape(-1, 2)
+            steps, counts = _unpacked(row["edges"], 2)
+            sided, neighbours = np.divmod(steps.cumsum(), words)
+            is_first = np.diff(sided >> 1, prepend=-1) > 0
+            units, at, same = sided[is_first] >> 1, is_first.cumsum() - 1, sided == 2 * neighbours
+            slots = (sided & 1) * classes + classes_of(neighbours, joined)
+            sums = np.zeros((2 * classes + 1, len(units)), np.int64)
+            np.add.at(sums.ravel(), slots * len(units) + at, counts)
+            sums[-1, at[same]] = counts[same]
+            homes, cells = classes_of(units, joined), np.zeros((classes, classes), np.int64)
+            np.add.at(cells, homes, sums[:classes].T)
+            profiles = _packed(np.vstack([units, homes, sums]))
+            yield pa.record_batch({"cells": [cells.ravel()], "profiles": [profiles]})
+
+    schema = "cells array<bigint>, profiles binary"
+    return blocks.select("edges", "homes").mapInArrow(add_up, schema)
+
+
+def _moved(profiles: DataFrame, table: np.ndarray, share: int) -> DataFrame:
+    """The `home` of every `unit`, after those of one share have moved."""
+
+    def move(batches: Batches) -> Batches:
+        for row in _each_block(batches):
+            numbers, own = _unpacked(row["profiles"], 2 * len(table) + 3), table.copy()
+            units, homes, repeats = numbers[0], numbers[1].copy(), numbers[-1]
+            following, preceding = np.hsplit(numbers[2:-1].T, 2)
+            for at in np.flatnonzero((units > 0) & ((units - 1) % _SHARES == share)):
+                homes[at] = move_word(own, homes[at], following[at], preceding[at], repeats[at])
+            yield pa.record_batch({"unit": units, "home": homes})
+
+    spread = profiles.select("profiles").repartition(shuffle_width(profiles.sparkSession))
+    return spread.mapInArrow(move, "unit bigint, home bigint")

@@ -1,5 +1,6 @@
 """The class bigram model, against counts and probabilities worked out word by word."""
 
+import functools
 import itertools
 import math
 import random
@@ -27,9 +28,14 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), None]
 
 
+@functools.cache
+def as_dict(table):
+    return dict(table.collect())
+
+
 def classes_of(model, text):
-    words = split_on_blanks(pa.array([text], pa.string()))
-    return model.classes[model.lexicon.look_up(words)[1]].tolist()
+    tokens, units, _ = model.lexicon.look_up(split_on_blanks(pa.array([text], pa.string())))
+    return [*map(as_dict(model.more_classes).get, tokens.tolist(), model.classes[units].tolist())]
 
 
 @pytest.mark.parametrize("broadcast_words", [1 << 19, 12, 0], ids=["broadcast", "both", "joined"])
@@ -69,6 +75,16 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert fluent.score > fluent.base_score > jumbled.score
 
 
+@pytest.mark.parametrize("broadcast_words", [1 << 19, 12], ids=["broadcast", "joined"])
+def test_every_common_word_is_classed_by_its_own_neighbours(spark, broadcast_words):
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(2500)] for kind in "nv")
+    texts = [f"{noun} is {verb}" for noun, verb in zip(nouns, verbs, strict=True)] * 10
+    spec = ClassSpec(sweeps=2, broadcast_words=broadcast_words)
+    model = train_class_model(documents(spark, [*enumerate(texts)]), spec)
+    first, second = (set(classes_of(model, " ".join(words))[:-1]) for words in (nouns, verbs))
+    assert not first & second
+
+
 def test_a_word_moves_to_the_likeliest_class():
     dice = np.random.default_rng(0)
     text, assigned = dice.zipf(1.4, 3000) % 12, np.r_[0, dice.integers(1, 4, 11)]
