@@ -87,4 +87,4 @@ def window_shape_clusters(
 
 def similar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five past windows of other tickers shaped like each ticker's newest, and what followed."""
-    return neighbours.nearest_windows(trading_windows(Dataset(spark, data_dir).daily()))
+    return neighbours.nearest_windows(trading_windows(Dataset(spark, data_dir).daily()), exact=True)

@@ -141,6 +141,19 @@ def test_the_search_is_exact_without_a_beam_even_in_tiles(spark):
     assert_same_rows(found.select("ticker", "match_no", "distance"), expected)
 
 
+def test_an_exact_search_finds_the_neighbours_outside_its_beam(spark):
+    walks = np.exp(np.random.default_rng(6).normal(0, 0.02, (12, 130)).cumsum(axis=1))
+    series = {f"T{number}": dict(enumerate(walk.tolist())) for number, walk in enumerate(walks)}
+    windows = trading_windows(daily_table(spark, **series))
+    found = neighbours.nearest_windows(windows, beam=1, exact=True)
+    expected = [
+        (ticker, number, distance)
+        for ticker, candidates in true_neighbours(frame_of(windows))
+        for number, distance in enumerate(candidates.distance[:5], 1)
+    ]
+    assert_same_rows(found.select("ticker", "match_no", "distance"), expected)
+
+
 def test_a_very_frequent_shape_still_gives_every_probe_its_matches(spark):
     series = {f"FLAT{n}": dict.fromkeys(range(400 * n, 5000 + n), 2.0) for n in range(4)}
     series["EARLY"] = dict.fromkeys(range(-100, 35), 4.0)
