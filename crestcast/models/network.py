@@ -16,6 +16,8 @@ _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 
 # Activations worked on at a time, so that they stay in the processor's cache.
 CACHED_VALUES = 1 << 14
+# Samples whose gradient is taken at a time.
+TILE_ROWS = 4096
 
 
 def weight_count(inputs: int, hidden: int) -> int:
@@ -91,31 +93,71 @@ class Network:
 
     def error_sums(self, features: np.ndarray, labels: np.ndarray) -> ErrorSums:
         """The summed squared and absolute errors, and the gradient of the former."""
-        w1, b1, w2, b2, w3, _ = self.layers()
-        slopes, offset = self.readout()
-        errors = np.empty(len(labels))
-        by_input, by_unit, by_activation = np.zeros_like(w1), np.zeros_like(b1), np.zeros_like(b1)
-        into_units = np.ascontiguousarray(w1.T)
-        for rows in row_slices(len(labels), self.hidden, CACHED_VALUES):
-            active = features[rows] @ into_units
-            active += b1
-            firing = (active > 0).astype(float)
-            active *= firing
-            errors[rows] = error = active @ slopes + offset - labels[rows]
-            by_activation += error @ active
-            by_unit += error @ firing
-            firing *= error[:, None]
-            by_input += firing.T @ features[rows]
-        total = errors.sum()
+        tally = Tally(self)
+        for rows in row_slices(len(labels), 1, TILE_ROWS):
+            tally.add(features[rows], labels[rows], bounds_of(features[rows]))
+        return tally.sums()
+
+
+def bounds_of(features: np.ndarray) -> np.ndarray:
+    """The least and the greatest value of each feature, as two rows."""
+    return np.array([features.min(axis=0), features.max(axis=0)])
+
+
+class Tally:
+    """A network's error sums, gathered tile by tile.
+
+    A unit that fires for no sample of a tile adds nothing to its outputs or to its gradient, and is
+    passed over. That holds for most units if the samples of a tile are of like magnitude.
+    """
+
+    def __init__(self, network: Network) -> None:
+        self.network = network
+        self.rows = 0
+        self._w1, self._b1, *_ = network.layers()
+        self._slopes, self._offset = network.readout()
+        self._by_sign = np.hstack([np.minimum(self._w1, 0), np.maximum(self._w1, 0)])
+        self._squared = self._absolute = self._total = 0.0
+        self._by_input = np.zeros_like(self._w1)
+        self._by_unit, self._by_activation = np.zeros((2, network.hidden))
+
+    def units_in_reach(self, bounds: np.ndarray) -> np.ndarray:
+        """The units that can fire within the bounds. One that meets a NaN stays, to pass it on."""
+        return np.flatnonzero(~(self._by_sign @ bounds.ravel() + self._b1 < 0))
+
+    def add(self, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> None:
+        """Take in samples whose features lie within the `bounds`."""
+        if not len(labels):
+            return
+        units = self.units_in_reach(bounds)
+        active = self._w1[units] @ features.T
+        fires = ~(active.max(axis=1) + self._b1[units] <= 0)
+        units, active = units[fires], active[fires]
+        active += self._b1[units, None]
+        firing = (active > 0).astype(float)
+        active *= firing
+        errors = self._slopes[units] @ active + self._offset - labels
+        self._by_activation[units] += active @ errors
+        self._by_unit[units] += firing @ errors
+        firing *= errors
+        self._by_input[units] += firing @ features
+        self.rows += len(labels)
+        self._squared += errors @ errors
+        self._absolute += np.abs(errors).sum()
+        self._total += errors.sum()
+
+    def sums(self) -> ErrorSums:
+        """The sums over all the samples so far."""
+        _, _, w2, b2, w3, _ = self.network.layers()
         by_layer = [
-            (slopes[:, None] * by_input).ravel(),
-            slopes * by_unit,
-            np.outer(w3, by_activation).ravel(),
-            w3 * total,
-            w2 @ by_activation + b2 * total,
-            [total],
+            (self._slopes[:, None] * self._by_input).ravel(),
+            self._slopes * self._by_unit,
+            np.outer(w3, self._by_activation).ravel(),
+            w3 * self._total,
+            w2 @ self._by_activation + b2 * self._total,
+            [self._total],
         ]
-        return ErrorSums(errors @ errors, np.abs(errors).sum(), 2 * np.concatenate(by_layer))
+        return ErrorSums(self._squared, self._absolute, 2 * np.concatenate(by_layer))
 
 
 class Descent:

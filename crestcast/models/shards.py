@@ -1,4 +1,9 @@
-"""Training samples, shuffled once into dense blocks that every round reads again."""
+"""Training samples, shuffled once into blocks that every round reads again.
+
+A block is a shard, or a random piece of a very large one. It is stored as one row for each small
+tile of samples of like magnitude. Features are mostly zeros and repeats, so a tile lists its
+different values once and refers to them by short codes.
+"""
 
 import datetime as dt
 import itertools
@@ -10,44 +15,64 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.draws import draw_below
 from crestcast.functions.vectors import to_matrix
+from crestcast.models.network import TILE_ROWS, bounds_of
 from crestcast.operators.samples import SAMPLE_KEY
 from crestcast.settings import SEED
 from crestcast.sources.tables import small_table
 from crestcast.sources.workspace import checkpoint
 
-# The most samples in one block: about 85 MB of 52 features and a label.
-BLOCK_ROWS = 200_000
+# The most samples, and packed bytes, that a task holds for a round. A usual sample takes 130 bytes.
+BLOCK_ROWS = 4_000_000
+BLOCK_BYTES = 512 << 20
 
-# Once shards must be split, their blocks are this much smaller, as small ones reach Python faster.
+# Once shards must be split, their blocks are far smaller, so that a large cluster can share them.
 _SPLIT_FINENESS = 8
+_MAX_SPLIT_ROWS = 100_000
 _FULL_BLOCKS_PER_TASK = 4
 # Starting a Python task costs about as much as a round of steps on this many samples.
 _MIN_ROWS_PER_TASK = 16_000
 
-# Features are mostly zeros and repeats. Moving them to Python costs more than the arithmetic does.
-_CODEC = "lz4_raw"
-_BLOCK_SCHEMA = "shard_no int, feature_bytes bigint, features binary, labels binary, days binary"
+_TILE_SCHEMA = (
+    "shard_no int, levels binary, codes binary, labels binary, days binary, bounds binary"
+)
 
 
-class Block(NamedTuple):
-    """Samples of one shard, in order of their last day."""
+class Tile(NamedTuple):
+    """Samples of one shard in order of their last day, and the `bounds` of their features."""
 
-    shard_no: int
     features: np.ndarray
     labels: np.ndarray
     days: np.ndarray
+    bounds: np.ndarray
 
     def ending_before(self, day: dt.date | None) -> Self:
         """The samples that end before the day; all of them without one."""
         if day is None:
             return self
-        rows = slice(np.searchsorted(self.days, np.datetime64(day)))
-        return Block(self.shard_no, self.features[rows], self.labels[rows], self.days[rows])
+        rows = slice(np.searchsorted(self.days, np.datetime64(day, "D").astype(np.int32)))
+        return Tile(self.features[rows], self.labels[rows], self.days[rows], self.bounds)
+
+
+class PackedTile(NamedTuple):
+    """A tile as it is stored: its `codes` are positions in `levels`, feature after feature."""
+
+    shard_no: int
+    levels: pa.Array
+    codes: pa.Array
+    labels: np.ndarray
+    days: np.ndarray
+    bounds: np.ndarray
+
+    def unpack(self) -> Tile:
+        """The samples, with every value as it was given."""
+        values = pc.take(self.levels, self.codes, boundscheck=False).to_numpy()
+        return Tile(values.reshape(-1, len(self.labels)).T, self.labels, self.days, self.bounds)
 
 
 @dataclass(frozen=True)
@@ -70,7 +95,9 @@ class Shards:
 
 
 @contextmanager
-def packed(features: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Shards]:
+def packed(
+    features: DataFrame, block_rows: int = BLOCK_ROWS, block_bytes: int = BLOCK_BYTES
+) -> Iterator[Shards]:
     """Pack feature rows that have a `shard_no`, and keep them in executor memory meanwhile.
 
     The blocks are also checkpointed, so a lost executor costs one read of its blocks and not a
@@ -79,7 +106,7 @@ def packed(features: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Shards
     spark = features.sparkSession
     sizes = dict(sorted(features.groupBy("shard_no").count().collect()))
     in_one_piece = all(size <= block_rows for size in sizes.values())
-    piece_rows = block_rows if in_one_piece else block_rows / _SPLIT_FINENESS
+    piece_rows = block_rows if in_one_piece else min(block_rows / _SPLIT_FINENESS, _MAX_SPLIT_ROWS)
     pieces = [math.ceil(size / piece_rows) for size in sizes.values()]
     per_shard = zip(sizes, pieces, itertools.accumulate(pieces, initial=0), strict=False)
     layout = small_table(spark, per_shard, "shard_no int, pieces int, first_block int")
@@ -94,34 +121,67 @@ def packed(features: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[Shards
     # A task takes a run of blocks, so that it has few shards to hand in sums for.
     task_no = (F.col("block_no").cast("bigint") * tasks / max(1, sum(pieces))).cast("int")
     dealt = placed.withColumn("task_no", task_no).repartitionById(tasks, "task_no")
-    grouped = dealt.groupBy("task_no", "block_no")
-    blocks = checkpoint(grouped.applyInArrow(_pack, _BLOCK_SCHEMA)).persist()
+    ordered = dealt.withColumn("magnitude", F.array_max("features")).sortWithinPartitions(
+        "block_no", "magnitude", *SAMPLE_KEY
+    )
+    # That fixed order makes the sums over a block, and so the whole training, repeatable.
+    needed = ordered.select("block_no", "shard_no", "end_date", "features", "label")
+    blocks = checkpoint(needed.mapInArrow(_in_tiles, _TILE_SCHEMA)).persist()
     try:
-        yield Shards(blocks, sizes, in_one_piece, tasks)
+        yield Shards(blocks, sizes, in_one_piece and _most_bytes(blocks) <= block_bytes, tasks)
     finally:
         blocks.unpersist()
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """The blocks in a task's share of `Shards.blocks`."""
+def tiles_of(batches: Iterable[pa.RecordBatch]) -> Iterator[PackedTile]:
+    """The tiles in a task's share of `Shards.blocks`. Those of a block follow one another."""
     for batch in batches:
-        for shard_no, size, features, labels, days in zip(*batch.columns, strict=True):
-            last_days = np.frombuffer(days.as_buffer(), "datetime64[D]")
-            values = pa.decompress(features.as_buffer(), size.as_py(), _CODEC)
-            matrix = np.frombuffer(values).reshape(len(last_days), -1)
-            yield Block(shard_no.as_py(), matrix, np.frombuffer(labels.as_buffer()), last_days)
-
-
-def _pack(rows: pa.Table) -> pa.Table:
-    # A fixed order makes the sums over a block, and so the whole training, repeatable.
-    rows = rows.sort_by([("end_date", "ascending"), ("ticker", "ascending")])
+        for shard_no, *fields in zip(*batch.columns, strict=True):
+            levels, codes, labels, days, bounds = (field.as_buffer() for field in fields)
+            values = np.frombuffer(levels)
+            yield PackedTile(
+                shard_no.as_py(),
+                pa.array(values),
+                pa.array(np.frombuffer(codes, _code_type(len(values)))),
+                np.frombuffer(labels),
+                np.frombuffer(days, np.int32),
+                np.frombuffer(bounds).reshape(2, -1),
+            )
+
+
+def _most_bytes(blocks: DataFrame) -> int:
+    size = F.sum(sum(F.octet_length(name) for name in blocks.columns[1:])).alias("size")
+    return blocks.groupBy("shard_no").agg(size).agg(F.max("size")).first()[0] or 0
+
+
+def _in_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each block into tiles as its rows pass by, wherever the batches end."""
+    rest: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*rest, batch])
+        firsts = np.flatnonzero(np.diff(rows["block_no"].to_numpy(), prepend=-1))
+        blocks = itertools.pairwise([*firsts, len(rows)])
+        cuts = [cut for first, end in blocks for cut in range(first, end, TILE_ROWS)]
+        yield from (_pack(rows[start:end]) for start, end in itertools.pairwise(cuts))
+        rest = [rows[cuts[-1] :]]
+    yield from map(_pack, rest)
+
+
+def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
+    rows = rows.sort_by("end_date")
     matrix = to_matrix(rows["features"], width=len(rows["features"][0]))
-    return pa.table(
-        {
-            "shard_no": rows["shard_no"][:1],
-            "feature_bytes": [matrix.nbytes],
-            "features": [pa.compress(matrix.tobytes(), _CODEC, asbytes=True)],
-            "labels": [rows["label"].to_numpy().tobytes()],
-            "days": [rows["end_date"].to_numpy().astype("datetime64[D]").tobytes()],
-        }
-    )
+    encoded = pc.dictionary_encode(matrix.T.ravel())
+    levels = encoded.dictionary.to_numpy()
+    fields = {
+        "levels": levels,
+        "codes": encoded.indices.to_numpy().astype(_code_type(len(levels))),
+        "labels": rows["label"].to_numpy(zero_copy_only=False),
+        "days": rows["end_date"].cast(pa.int32()).to_numpy(),
+        "bounds": bounds_of(matrix),
+    }
+    stored = {name: [values.tobytes()] for name, values in fields.items()}
+    return pa.record_batch({"shard_no": rows["shard_no"][:1]} | stored)
+
+
+def _code_type(levels: int) -> type:
+    return np.uint16 if levels <= 1 << 16 else np.uint32

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crestcast.models.network import Descent, ErrorSums, Network, descend
-from crestcast.models.shards import Block, Shards, packed, unpack
+from crestcast.models.network import Descent, ErrorSums, Network, Tally
+from crestcast.models.shards import PackedTile, Shards, Tile, packed, tiles_of
 from crestcast.models.store import Round, RoundLog
 from crestcast.models.sums import Terms, sum_vectors
 from crestcast.operators.splits import random_shards
@@ -78,13 +78,13 @@ class Trial:
     ending_before: dt.date | None = None
     blanked: range = range(0)
 
-    def view(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The features and labels of a block as this trial sees them."""
-        _, features, labels, _ = block.ending_before(self.ending_before)
+    def view(self, tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features, labels and bounds of a tile as this trial sees them."""
+        features, labels, _, bounds = tile.ending_before(self.ending_before)
         if self.blanked:
-            features = features.copy()
-            features[:, self.blanked] = 0
-        return features, labels
+            features, bounds = features.copy("K"), bounds.copy()
+            features[:, self.blanked] = bounds[:, self.blanked] = 0
+        return features, labels, bounds
 
 
 class ShardFit(NamedTuple):
@@ -239,12 +239,38 @@ def _fit_blocks(
     batches: Iterable[pa.RecordBatch], trials: Sequence[Trial], steps: int
 ) -> Iterator[ShardFit]:
     """Inside a task: take all the steps of every trial on each block, which is a whole shard."""
-    for block in unpack(batches):
-        for trial_no, trial in enumerate(trials):
-            features, labels = trial.view(block)
-            if len(labels):
-                descent = descend(trial.network, features, labels, steps, trial.learning_rate)
-                yield _as_fit(trial_no, block.shard_no, descent)
+    for shard_no, own in itertools.groupby(tiles_of(batches), key=attrgetter("shard_no")):
+        for trial_no, descent in enumerate(_descend_together(list(own), trials, steps)):
+            if descent.rows:
+                yield _as_fit(trial_no, shard_no, descent)
+
+
+def _descend_together(
+    tiles: Sequence[PackedTile], trials: Sequence[Trial], steps: int
+) -> list[Descent]:
+    tallies = _tallies(tiles, trials, [trial.network for trial in trials])
+    descents = [
+        Descent(trial.network, tally.rows, trial.learning_rate)
+        for trial, tally in zip(trials, tallies, strict=True)
+    ]
+    for step in range(steps):
+        if step:
+            tallies = _tallies(tiles, trials, [descent.network for descent in descents])
+        for descent, tally in zip(descents, tallies, strict=True):
+            if descent.rows:
+                descent.step(tally.sums())
+    return descents
+
+
+def _tallies(
+    tiles: Iterable[PackedTile], trials: Sequence[Trial], networks: Sequence[Network]
+) -> list[Tally]:
+    """Each network's sums over what its trial sees. Only one tile is unpacked at a time."""
+    tallies = [Tally(network) for network in networks]
+    for tile in map(PackedTile.unpack, tiles):
+        for trial, tally in zip(trials, tallies, strict=True):
+            tally.add(*trial.view(tile))
+    return tallies
 
 
 def _fit_across_tasks(shards: Shards, trials: Sequence[Trial], steps: int) -> list[ShardFit]:
@@ -267,12 +293,13 @@ def _error_sums(
     shared = shards.blocks.sparkSession.sparkContext.broadcast(moved)
 
     def terms(batches: Iterable[pa.RecordBatch]) -> Terms:
-        for block in unpack(batches):
-            for trial_no, trial in enumerate(trials):
-                weights = shared.value.get((trial_no, block.shard_no), trial.network.weights)
-                features, labels = trial.view(block)
-                sums = trial.network.with_weights(weights).error_sums(features, labels)
-                yield block.shard_no * len(trials) + trial_no, np.hstack([len(labels), *sums])
+        for shard_no, own in itertools.groupby(tiles_of(batches), key=attrgetter("shard_no")):
+            networks = [
+                trial.network.with_weights(shared.value.get((at, shard_no), trial.network.weights))
+                for at, trial in enumerate(trials)
+            ]
+            for trial_no, tally in enumerate(_tallies(own, trials, networks)):
+                yield shard_no * len(trials) + trial_no, np.hstack([tally.rows, *tally.sums()])
 
     try:
         totals = sum_vectors(shards.blocks, terms, shards.tasks)
