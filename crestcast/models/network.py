@@ -1,6 +1,7 @@
 """The regressor's arithmetic on one block of rows, as it runs inside a task."""
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -107,40 +108,50 @@ def bounds_of(features: np.ndarray) -> np.ndarray:
 class Tally:
     """A network's error sums, gathered tile by tile.
 
-    A unit that fires for no sample of a tile adds nothing to its outputs or to its gradient, and is
-    passed over. That holds for most units if the samples of a tile are of like magnitude.
+    If the samples of a tile are of like magnitude, most units fire for none of them or for all.
+    The former add nothing, and the latter amount to one linear map, so only the rest are worked out
+    singly. `ranges` has, per tile, bounds on each unit's sum before the rectifier. Those of an
+    `earlier` tally over the same tiles decide more units, as a step moves the weights but little.
     """
 
-    def __init__(self, network: Network) -> None:
+    def __init__(self, network: Network, earlier: Self | None = None) -> None:
         self.network = network
-        self.rows = 0
+        self.rows = self.units_worked_out = 0
+        self.ranges: list[np.ndarray] = []
         self._w1, self._b1, *_ = network.layers()
         self._slopes, self._offset = network.readout()
-        self._by_sign = np.hstack([np.minimum(self._w1, 0), np.maximum(self._w1, 0)])
+        self._range_within = _range_of(self._w1, self._b1)
+        self._earlier_ranges = earlier.ranges if earlier else []
+        if earlier:
+            self._shift_within = _range_of(self._w1 - earlier._w1, self._b1 - earlier._b1)
         self._squared = self._absolute = self._total = 0.0
-        self._by_input = np.zeros_like(self._w1)
-        self._by_unit, self._by_activation = np.zeros((2, network.hidden))
-
-    def units_in_reach(self, bounds: np.ndarray) -> np.ndarray:
-        """The units that can fire within the bounds. One that meets a NaN stays, to pass it on."""
-        return np.flatnonzero(~(self._by_sign @ bounds.ravel() + self._b1 < 0))
+        self._by_input, self._by_unit = np.zeros_like(self._w1), np.zeros_like(self._b1)
 
     def add(self, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> None:
         """Take in samples whose features lie within the `bounds`."""
         if not len(labels):
             return
-        units = self.units_in_reach(bounds)
-        active = self._w1[units] @ features.T
-        fires = ~(active.max(axis=1) + self._b1[units] <= 0)
-        units, active = units[fires], active[fires]
-        active += self._b1[units, None]
-        firing = (active > 0).astype(float)
-        active *= firing
-        errors = self._slopes[units] @ active + self._offset - labels
-        self._by_activation[units] += active @ errors
-        self._by_unit[units] += firing @ errors
-        firing *= errors
-        self._by_input[units] += firing @ features
+        w1, b1, slopes = self._w1, self._b1, self._slopes
+        low, high = self._next_range(bounds)
+        # A unit that meets a NaN is worked out, and so passes it on.
+        always, units = np.flatnonzero(low > 0), np.flatnonzero(~((low > 0) | (high < 0)))
+        products = np.vstack([slopes[always] @ w1[always], w1[units]]) @ features.T
+        low[units] = products[1:].min(axis=1) + b1[units]
+        high[units] = products[1:].max(axis=1) + b1[units]
+        self.units_worked_out += len(units)
+
+        fires = ~(high[units] <= 0)
+        units, active = units[fires], products[1:][fires]
+        active += b1[units, None]
+        offset = self._offset + slopes[always] @ b1[always]
+        errors = slopes[units] @ np.maximum(active, 0, out=active) + products[0] + offset - labels
+
+        passed = products[: len(units) + 1]
+        passed[0] = errors
+        np.multiply(active > 0, errors, out=passed[1:])
+        for totals, own in (self._by_input, passed @ features), (self._by_unit, passed.sum(axis=1)):
+            totals[always] += own[0]
+            totals[units] += own[1:]
         self.rows += len(labels)
         self._squared += errors @ errors
         self._absolute += np.abs(errors).sum()
@@ -148,17 +159,33 @@ class Tally:
 
     def sums(self) -> ErrorSums:
         """The sums over all the samples so far."""
-        _, _, w2, b2, w3, _ = self.network.layers()
+        w1, b1, w2, b2, w3, _ = self.network.layers()
+        by_activation = (w1 * self._by_input).sum(axis=1) + b1 * self._by_unit
         by_layer = [
             (self._slopes[:, None] * self._by_input).ravel(),
             self._slopes * self._by_unit,
-            np.outer(w3, self._by_activation).ravel(),
+            np.outer(w3, by_activation).ravel(),
             w3 * self._total,
-            w2 @ self._by_activation + b2 * self._total,
+            w2 @ by_activation + b2 * self._total,
             [self._total],
         ]
         return ErrorSums(self._squared, self._absolute, 2 * np.concatenate(by_layer))
 
+    def _next_range(self, bounds: np.ndarray) -> np.ndarray:
+        low, high = self._range_within(bounds)
+        if self._earlier_ranges:
+            least, most = self._earlier_ranges[len(self.ranges)] + self._shift_within(bounds)
+            low, high = np.maximum(low, least), np.minimum(high, most)
+        self.ranges.append(np.array([low, high]))
+        return self.ranges[-1]
+
+
+def _range_of(weights: np.ndarray, biases: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from the bounds of a linear map's inputs to those of its outputs."""
+    falling, rising = np.minimum(weights, 0), np.maximum(weights, 0)
+    corners = np.array([np.hstack([rising, falling]), np.hstack([falling, rising])])
+    return lambda bounds: corners @ bounds.ravel() + biases
+
 
 class Descent:
     """Adam steps on the mean squared error over a fixed set of rows, from moments of 0.

@@ -248,25 +248,25 @@ def _fit_blocks(
 def _descend_together(
     tiles: Sequence[PackedTile], trials: Sequence[Trial], steps: int
 ) -> list[Descent]:
-    tallies = _tallies(tiles, trials, [trial.network for trial in trials])
+    tallies = _added_up(tiles, trials, [Tally(trial.network) for trial in trials])
     descents = [
         Descent(trial.network, tally.rows, trial.learning_rate)
         for trial, tally in zip(trials, tallies, strict=True)
     ]
     for step in range(steps):
         if step:
-            tallies = _tallies(tiles, trials, [descent.network for descent in descents])
+            moved = (descent.network for descent in descents)
+            tallies = _added_up(tiles, trials, [*map(Tally, moved, tallies)])
         for descent, tally in zip(descents, tallies, strict=True):
             if descent.rows:
                 descent.step(tally.sums())
     return descents
 
 
-def _tallies(
-    tiles: Iterable[PackedTile], trials: Sequence[Trial], networks: Sequence[Network]
+def _added_up(
+    tiles: Iterable[PackedTile], trials: Sequence[Trial], tallies: list[Tally]
 ) -> list[Tally]:
-    """Each network's sums over what its trial sees. Only one tile is unpacked at a time."""
-    tallies = [Tally(network) for network in networks]
+    """Add to each tally what its trial sees. Only one tile is unpacked at a time."""
     for tile in map(PackedTile.unpack, tiles):
         for trial, tally in zip(trials, tallies, strict=True):
             tally.add(*trial.view(tile))
@@ -298,7 +298,7 @@ def _error_sums(
                 trial.network.with_weights(shared.value.get((at, shard_no), trial.network.weights))
                 for at, trial in enumerate(trials)
             ]
-            for trial_no, tally in enumerate(_tallies(own, trials, networks)):
+            for trial_no, tally in enumerate(_added_up(own, trials, [*map(Tally, networks)])):
                 yield shard_no * len(trials) + trial_no, np.hstack([tally.rows, *tally.sums()])
 
     try:

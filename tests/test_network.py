@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crestcast.models.network import Network, descend
+from crestcast.models.network import Network, Tally, bounds_of, descend
 from tests import brute_force
 
 sizes = st.integers(1, 12)
@@ -39,6 +39,21 @@ def test_the_gradient_is_the_slope_of_the_squared_error():
     assert network.error_sums(features, labels).gradient == pytest.approx(slopes, abs=1e-6)
 
 
+def test_units_that_always_or_never_fire_are_not_worked_out_singly():
+    dice = np.random.default_rng(2)
+    features = np.repeat([10, 50], 200)[:, None] * dice.uniform(0.8, 1.2, (400, 52))
+    labels, network, tally, worked_out = features.mean(axis=1), Network.random(), None, []
+    for step in (0, 0.001, 0.001, 0.01, 0.1):
+        network = network.with_weights(network.weights + step * dice.choice([-1, 1], 5251))
+        tally = Tally(network, tally)
+        for rows in (slice(200), slice(200, 400)):
+            tally.add(features[rows], labels[rows], bounds_of(features[rows]))
+        gradient = brute_force.gradient(network.weights, features, labels, network.hidden)
+        assert tally.sums().gradient / 400 == pytest.approx(gradient)
+        worked_out.append(tally.units_worked_out)
+    assert 0 < worked_out[1] < worked_out[0] < 2 * network.hidden
+
+
 def test_a_unit_at_exactly_zero_passes_no_gradient():
     network = Network.random(2, 3)
     network.layers()[1][:] = 0
