@@ -1,9 +1,14 @@
 """Classifying headlines with a pretrained language model that the user supplies."""
 
+import atexit
 import json
 import posixpath
+import shutil
+import tarfile
+import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pandas as pd
@@ -59,17 +64,32 @@ def onnx_classifier(
 ) -> Classifier:
     """A sequence classifier exported to ONNX, from a folder that holds the `MODEL_FILES`.
 
-    Spark copies the folder to each executor once, under its last name, so two models in one
-    application need differently named folders. Executors need `onnxruntime` and `tokenizers`.
+    Spark copies the folder to each executor once. Two remote models in one application need
+    differently named folders. Executors need `onnxruntime` and `tokenizers`.
     """
     missing = set(MODEL_FILES) - set(filesystem.list_names(spark, folder))
     if missing:
         raise FileNotFoundError(f"the model folder {folder} lacks {', '.join(sorted(missing))}")
-    spark.sparkContext.addFile(folder, recursive=True)
-    name = posixpath.basename(folder.rstrip("/"))
+    name = _ship(spark, folder)
     return batch_classifier(lambda: OnnxModel(Path(SparkFiles.get(name)), class_of_label))
 
 
+def _ship(spark: SparkSession, folder: str) -> str:
+    """Send a folder to the executors, and return its name among their `SparkFiles`."""
+    location = urlsplit(filesystem.uri_of(spark, folder))
+    if location.scheme != "file":
+        spark.sparkContext.addFile(folder, recursive=True)
+        return posixpath.basename(folder.rstrip("/"))
+    # A cluster takes a local folder only as an archive, which a new executor may fetch at any time.
+    staging = Path(tempfile.mkdtemp(prefix="crestcast-model-"))
+    atexit.register(shutil.rmtree, staging, ignore_errors=True)
+    path = staging / f"{staging.name}.tar"
+    with tarfile.open(path, "w", dereference=True) as archive:
+        archive.add(unquote(location.path), "model")
+    spark.sparkContext.addArchive(str(path))
+    return f"{path.name}/model"
+
+
 class OnnxModel:
     """An exported model, loaded in a task.
 

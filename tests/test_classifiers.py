@@ -86,6 +86,18 @@ def test_an_onnx_model_gets_the_right_mask_and_token_types(spark, settings, tmp_
     assert_same_rows(verdicts, expected, tolerance=1e-6)
 
 
+def test_local_model_folders_travel_in_a_form_that_a_cluster_takes(spark, tmp_path, monkeypatch):
+    def refuse_folders(path, recursive=False):
+        assert not os.path.isdir(path), "outside local mode, addFile refuses a local folder"
+
+    monkeypatch.setattr(spark.sparkContext, "addFile", refuse_folders)
+    for place, weight, label in (("old one", 3, 1), ("new one", -3, -1)):
+        (tmp_path / place).mkdir()
+        folder = export_model({"rise": weight}, tmp_path / place / "model", window=8)
+        [row] = scored(spark, onnx_classifier(spark, folder), ["rise"]).collect()
+        assert row.sentiment_label == label
+
+
 def test_a_pretrained_model_must_be_supplied_whole(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="spark.crestcast.sentimentModel"):
         score_sentiment_pretrained(spark, odd_dir)
