@@ -5,8 +5,8 @@ every crowded cell again, until no leaf has more than a few dozen rows. A probe
 keeping a fixed number of the nearest cells at each level, and is compared with the rows of the
 leaves that it reaches. Its work therefore does not grow with the candidates, but for the depth.
 
-An exact search then descends again, into every cell whose centre less its radius is nearer than the
-probe's last match. No other cell can hold a better one. This work does grow with the candidates.
+In so many dimensions few of these cells can be ruled out for certain, so an exact search goes
+through `crestcast.models.slabs` instead. Its work does grow with the candidates.
 
 A cell is named by its path, one character for each level, so a prefix names an ancestor.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from crestcast.functions.draws import draw
 from crestcast.functions.vectors import to_matrix
 from crestcast.models.clustering import improved_centres, nearest_of, with_shape
+from crestcast.models.slabs import nearest_in_slabs
 from crestcast.operators.joins import salted_join, sized_join
 from crestcast.operators.ranking import top_per_group
 from crestcast.operators.samples import SAMPLE_KEY
@@ -33,6 +34,7 @@ BEAM = 48
 LEAF_ROWS = 64
 TILE_ROWS = 50_000
 
+_TILES_PER_SLAB = 4
 _CHILDREN = 32
 # A cell's children are fitted to this many of its rows, those with the least draws.
 _FITTED_ROWS = 1024
@@ -49,8 +51,8 @@ def nearest_windows(
     """For each ticker's newest trading window, the nearest windows whose outcome was known by then.
 
     `distance` is the true distance between the shapes, and `next_ratio` the match's target over
-    its last high. A probe searches `beam` leaves, and if `exact` also all others that could hold a
-    nearer window. Without a beam it searches every leaf.
+    its last high. A probe searches `beam` leaves, or every leaf without a beam. If `exact`, it
+    searches wherever a nearer window could be, whatever the beam.
     """
     order = ["distance", "match_ticker", "match_end_date"]
     pairs = compared_pairs(windows, count, beam, tile_rows, exact)
@@ -65,10 +67,12 @@ def compared_pairs(
     tile_rows: int = TILE_ROWS,
     exact: bool = False,
 ) -> DataFrame:
-    """Every probe beside each candidate that the search measures for it."""
+    """Every probe beside each candidate that the search puts forward for it."""
     next_ratio = (F.col("target") / F.element_at("highs", -1)).alias("next_ratio")
     shapes = checkpoint(with_shape(windows).select(*SAMPLE_KEY, "target_date", "shape", next_ratio))
     width = max((len(row.shape) for row in shapes.take(1)), default=1)
+    if exact:
+        return nearest_in_slabs(shapes, width, count, _TILES_PER_SLAB * tile_rows)
     newest = top_per_group(shapes, ["ticker"], [F.desc("end_date")], 1, "age")
     probes = checkpoint(newest.select(*SAMPLE_KEY, F.col("shape").alias("sought")))
 
@@ -77,22 +81,11 @@ def compared_pairs(
     placed = _in_leaves(shapes.where(~early), width, tile_rows)
     candidates = placed.unionByName(shapes.where(early).withColumn("cell", F.lit("early")))
     matches = candidates.withColumnsRenamed({name: f"match_{name}" for name in SAMPLE_KEY})
-
-    def measured(visits: DataFrame) -> DataFrame:
-        pairs = salted_join(checkpoint(visits), matches, ["cell"], "inner")
-        allowed = pairs.where("ticker <> match_ticker AND target_date <= end_date")
-        distance = _distance("sought", "shape", width).alias("distance")
-        return allowed.select(*SAMPLE_KEY, "match_ticker", "match_end_date", distance, "next_ratio")
-
-    visited = _descend(probes, placed, width, beam)
-    found = measured(visited.union(probes.withColumn("cell", F.lit("early"))))
-    if not (exact and beam):
-        return found
-    found = checkpoint(found)
-    best = top_per_group(found, ["ticker"], ["distance"], count, "no")
-    bounds = best.groupBy("ticker").agg(F.max("distance").alias("bound"))
-    in_reach = _descend(probes.join(bounds, "ticker"), placed, width, None).drop("bound")
-    return found.union(measured(in_reach.join(visited, ["ticker", "cell"], "left_anti")))
+    visits = _descend(probes, placed, width, beam).union(probes.withColumn("cell", F.lit("early")))
+    pairs = salted_join(checkpoint(visits), matches, ["cell"], "inner")
+    allowed = pairs.where("ticker <> match_ticker AND target_date <= end_date")
+    distance = _distance("sought", "shape", width).alias("distance")
+    return allowed.select(*SAMPLE_KEY, "match_ticker", "match_end_date", distance, "next_ratio")
 
 
 def _is_among_earliest(shapes: DataFrame, count: int) -> Column:
@@ -167,10 +160,7 @@ def _children(points: np.ndarray, lots: np.ndarray, sample: np.ndarray, size: in
 
 
 def _descend(probes: DataFrame, placed: DataFrame, width: int, beam: int | None) -> DataFrame:
-    """Each probe with every leaf `cell` that it reaches through cells old enough for it.
-
-    Probes with a `bound` enter only the cells that may have a row within that distance.
-    """
+    """Each probe with every leaf `cell` that it reaches through cells old enough for it."""
 
     def summed(rows: DataFrame, cell: Column, values: str, size: Column, day: str) -> DataFrame:
         sums = F.expr(f"array({', '.join(f'sum({values}[{at}])' for at in range(width))})")
@@ -179,22 +169,14 @@ def _descend(probes: DataFrame, placed: DataFrame, width: int, beam: int | None)
 
     leaves = checkpoint(summed(placed, F.col("cell"), "shape", F.count("*"), "target_date"))
     count, depth = leaves.agg(F.count("*"), F.max(F.length("node"))).first()
-    visits, is_bounded = probes.withColumn("cell", F.lit("")), "bound" in probes.columns
+    visits = probes.withColumn("cell", F.lit(""))
     for above, level in itertools.pairwise(range((depth or 0) + 1)):
         nodes = summed(leaves, F.left("node", F.lit(level)), "sums", F.sum("size"), "known_from")
         centre = F.transform("sums", lambda total: total / F.col("size")).alias("centre")
         parent = F.left("node", F.lit(above)).alias("cell")
         nodes = nodes.select(parent, "node", "known_from", centre)
         size = min(count, _CHILDREN**level) * (8 * width + 64)
-        if is_bounded:
-            members = placed.select(F.left("cell", F.lit(level)).alias("node"), "shape")
-            around = sized_join(members, nodes.select("node", "centre"), ["node"], "inner", size)
-            radius = F.max(_distance("shape", "centre", width)).alias("radius")
-            nodes = checkpoint(nodes.join(around.groupBy("node").agg(radius), "node"))
         reached = sized_join(visits, nodes, ["cell"], "inner", size).where("known_from <= end_date")
-        if is_bounded:
-            least = F.greatest(_distance("sought", "centre", width) - F.col("radius"), F.lit(0.0))
-            reached = reached.where(least < F.col("bound"))
         if beam:
             # Rounded, so that the order in which a centre was summed does not decide a tie.
             gaps = reached.withColumn("gap", F.round(_distance("sought", "centre", width), 9))

@@ -154,6 +154,21 @@ def test_an_exact_search_finds_the_neighbours_outside_its_beam(spark):
     assert_same_rows(found.select("ticker", "match_no", "distance"), expected)
 
 
+@pytest.mark.parametrize("tile_rows", [2, neighbours.TILE_ROWS], ids=["thin slabs", "thick slabs"])
+def test_an_exact_search_makes_rows_only_of_the_best_pairs(spark, tile_rows):
+    walks = np.exp(np.random.default_rng(7).normal(0, 0.02, (10, 280)).cumsum(axis=1))
+    series = {f"T{number}": dict(enumerate(walk.tolist(), 10)) for number, walk in enumerate(walks)}
+    series |= {f"FLAT{days}": dict.fromkeys(range(days), 2.0) for days in (32, 34, 90, 95)}
+    windows = checkpoint(trading_windows(daily_table(spark, **series)))
+    pairs = neighbours.compared_pairs(windows, tile_rows=tile_rows, exact=True).toPandas()
+    slabs = max(4, np.ceil(windows.count() / (4 * tile_rows)))
+    for ticker, candidates in true_neighbours(frame_of(windows)):
+        found = sorted(pairs.distance[pairs.ticker == ticker])
+        assert found[:5] == pytest.approx(candidates.distance[:5].tolist())
+        assert len(found) <= 5 * slabs
+    assert not pairs.duplicated(["ticker", "match_ticker", "match_end_date"]).any()
+
+
 def test_a_very_frequent_shape_still_gives_every_probe_its_matches(spark):
     series = {f"FLAT{n}": dict.fromkeys(range(400 * n, 5000 + n), 2.0) for n in range(4)}
     series["EARLY"] = dict.fromkeys(range(-100, 35), 4.0)
