@@ -29,7 +29,9 @@ def stream_scored_headlines(
     inbox, classifier = new_folder(spark, "inbox"), data.classifier()
     for number, files in enumerate(in_parts(data.table("news_files"))):
         unpack_deliveries(files, f"{inbox}/delivery-{number:04d}")
-        lines = stream_deliveries(spark, inbox)
+        # Defining the stream lists the whole inbox, so every restart takes the same definition.
+        if not number:
+            lines = stream_deliveries(spark, inbox)
         news.score_deliveries(lines, data.watchlist(), classifier, output).awaitTermination()
     return news.scored_deliveries(spark, output)
 

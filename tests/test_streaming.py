@@ -160,3 +160,19 @@ def test_samples_of_a_learned_quarter_are_reported(spark, tmp_path, caplog):
     assert_same_rows(trainer.history().select("quarter_start", "samples"), [(day(1), 1)])
     assert_same_rows(trainer.late_samples(), [(day(1), 2)])
     assert "2 samples so far came after their quarter" in caplog.text
+
+
+def test_a_stream_lists_its_inbox_with_a_few_tasks(spark, odd, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    for number in range(80):
+        place = inbox / "feed=wire" / f"day{number}"
+        place.mkdir(parents=True)
+        (place / "a.csv").write_text("header\n1,rise,u,p,2024-01-01,AAA\n")
+    lines = stream_deliveries(spark, str(inbox))
+    running = news.score_deliveries(lines, odd.watchlist(), odd.classifier(), folder)
+    running.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(running.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 20
+    assert news.scored_deliveries(spark, folder).count() == 80
