@@ -32,14 +32,19 @@ def maintain_windows(
 ) -> StreamingQuery:
     """Keep `window_table` equal to the labelled windows of all the raw price rows so far.
 
-    A batch reads only the stored days near its own, and each of its tickers' first date.
+    A batch reads only the stored days near its own, and each of its tickers' first date. The
+    highs live in the stored table alone, so the stream has no state that could grow.
     """
     spark = prices.sparkSession
     highs, windows = price_table(spark, folder), window_table(spark, folder)
     firsts = VersionedTable(spark, f"{folder}/first_dates", ["ticker"])
 
     def handle(batch: DataFrame, tag: str) -> None:
-        touched = checkpoint(batch)
+        touched = checkpoint(daily_highs(parse_prices(batch)))
+        if highs.exists():
+            held = highs.read_for(touched).where(near_days_of(touched))
+            both = touched.join(held.withColumnRenamed("high", "held"), DAY_KEY, "left")
+            touched = checkpoint(both.select(*DAY_KEY, F.greatest("high", "held").alias("high")))
         highs.commit(touched, tag=tag)
         starts = checkpoint(_first_dates(touched, firsts))
         # Windows that reach back before the former first date fit into the series only now.
@@ -54,7 +59,8 @@ def maintain_windows(
         # Last, so that a replay after a stop still finds the former first dates.
         firsts.commit(starts.where("NOT price_date <=> former").drop("former"), tag=tag)
 
-    return runner.for_each_batch(daily_highs(parse_prices(prices)), handle, folder, every)
+    quotes = prices.select("file_path", "trade_date", "high_price")
+    return runner.for_each_batch(quotes, handle, folder, every)
 
 
 def revised_windows(

@@ -176,3 +176,14 @@ def test_a_stream_lists_its_inbox_with_a_few_tasks(spark, odd, tmp_path):
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) < 20
     assert news.scored_deliveries(spark, folder).count() == 80
+
+
+def test_windows_keep_the_greatest_high_without_any_stream_state(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path / "in", PRICE_SCHEMA), str(tmp_path / "job")
+    for highs in ({1: 1.0, 2: None, 3: 3.0}, {1: None, 2: 2.0, 3: 2.5}):
+        inbox.deliver(*(price_row("A", number, high) for number, high in highs.items()))
+        running = prices.maintain_windows(inbox.stream, folder, SampleSpec(length=2))
+        running.awaitTermination()
+        assert not running.lastProgress.stateOperators
+    stored = prices.window_table(spark, folder).read()
+    assert_same_rows(stored.select("highs", "target"), [([1, 2], 3)])
