@@ -118,8 +118,12 @@ def packed(
     rows, cores = sum(sizes.values()), spark.sparkContext.defaultParallelism
     one_wave = min(sum(pieces), cores, math.ceil(rows / _MIN_ROWS_PER_TASK))
     tasks = max(1, one_wave, rows // (block_rows * _FULL_BLOCKS_PER_TASK))
-    # A task takes a run of blocks, so that it has few shards to hand in sums for.
-    task_no = (F.col("block_no").cast("bigint") * tasks / max(1, sum(pieces))).cast("int")
+    if in_one_piece:
+        # Neighbouring shards may train apart from the others, so they go to different tasks.
+        task_no = (F.col("block_no") % tasks).cast("int")
+    else:
+        # A task takes a run of blocks, so that it has few shards to hand in sums for.
+        task_no = (F.col("block_no").cast("bigint") * tasks / sum(pieces)).cast("int")
     dealt = placed.withColumn("task_no", task_no).repartitionById(tasks, "task_no")
     ordered = dealt.withColumn("magnitude", F.array_max("features")).sortWithinPartitions(
         "block_no", "magnitude", *SAMPLE_KEY

@@ -53,3 +53,9 @@ def test_tiles_keep_every_value_wherever_the_batches_end(spark, settings):
     assert [len(tile.labels) for tile in tiles] == [TILE_ROWS, 5]
     found = [row for it in tiles for row in zip(it.features.tolist(), it.labels, strict=True)]
     assert sorted(found) == sorted(rows.select("features", "label").collect())
+
+
+def test_a_run_of_neighbouring_shards_is_spread_over_the_tasks(spark):
+    with packed(samples(spark, 64_000, shards=16)) as shards:
+        places = shards.only(range(4, 8)).blocks.select(F.spark_partition_id()).distinct()
+        assert places.count() == shards.tasks == 4
