@@ -119,24 +119,28 @@ def pair_outcomes(
         waiting.commit(arrived, tag=tag)
 
         rows = parse_prices(batch.where("NOT is_news").drop("ticker"))
-        quoted = checkpoint(trading_days(daily_highs(rows)))
+        quoted = trading_days(daily_highs(rows))
+        # The days that the batch touches, with a `quote` where it brings a high for them.
+        touched = quoted.unionByName(arrived.select(*DAY_KEY), allowMissingColumns=True)
+        days = checkpoint(touched.groupBy(*DAY_KEY).agg(F.max("high").alias("quote")))
         if highs.exists():
-            held = _on_days_of(highs, quoted).withColumnRenamed("high", "held")
-            greater = F.greatest("high", "held").alias("high")
-            quoted = checkpoint(quoted.join(held, DAY_KEY, "left").select(*DAY_KEY, greater))
-        highs.commit(quoted, tag=tag)
+            days = days.join(_on_days_of(highs, days), DAY_KEY, "left")
+            priced = checkpoint(trading_days(days.withColumn("high", F.greatest("quote", "high"))))
+        else:
+            priced = trading_days(days.withColumn("high", F.col("quote")))
+        is_quoted = F.col("quote").isNotNull()
+        highs.commit(priced.where(is_quoted).drop("quote"), tag=tag)
 
         # A replay may number the headlines otherwise, so they are taken as they were first stored.
-        is_new = F.col("batch") == tag
-        new, old = waiting.read_for(arrived).where(is_new), _on_days_of(waiting, quoted)
-        of_new_headlines = salted_join(new, _on_days_of(highs, arrived), DAY_KEY, "inner")
-        of_new_highs = salted_join(old.where(~is_new), quoted, DAY_KEY, "inner")
-        known = of_new_headlines.unionByName(of_new_highs).withColumnRenamed("high", "next_high")
-        pairs.commit(known.select(*_HEADLINE_ID, *_OUTCOME), tag=tag)
-
-    both = news.withColumn("is_news", F.lit(True)).unionByName(
-        prices.withColumn("is_news", F.lit(False)), allowMissingColumns=True
-    )
+        known = salted_join(_on_days_of(waiting, priced), priced, DAY_KEY, "inner")
+        changed = known.where((F.col("batch") == tag) | is_quoted)
+        revised = changed.withColumnRenamed("high", "next_high")
+        pairs.commit(revised.select(*_HEADLINE_ID, *_OUTCOME), tag=tag)
+
+    # A batch is read with all the columns of its stream, whichever of them are used.
+    stories = news.select("ticker", "published", "headline", F.lit(True).alias("is_news"))
+    quotes = prices.select("file_path", "trade_date", "high_price", F.lit(False).alias("is_news"))
+    both = stories.unionByName(quotes, allowMissingColumns=True)
     return runner.for_each_batch(both, handle, folder, every)
 
 

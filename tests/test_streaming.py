@@ -187,3 +187,23 @@ def test_windows_keep_the_greatest_high_without_any_stream_state(spark, tmp_path
         assert not running.lastProgress.stateOperators
     stored = prices.window_table(spark, folder).read()
     assert_same_rows(stored.select("highs", "target"), [([1, 2], 3)])
+
+
+def test_a_batch_of_outcomes_reads_each_stored_side_once(spark, odd, tmp_path, monkeypatch):
+    read, read_for = [], news.VersionedTable.read_for
+
+    def noted(table, wanted):
+        read.append(os.path.basename(table.folder))
+        return read_for(table, wanted)
+
+    monkeypatch.setattr(news.VersionedTable, "read_for", noted)
+    feed = Inbox(spark, tmp_path / "news", NEWS_SCHEMA)
+    quotes, folder = Inbox(spark, tmp_path / "prices", PRICE_SCHEMA), str(tmp_path / "job")
+    arguments = feed.stream, quotes.stream, odd.watchlist(), odd.classifier(), folder
+    for high in (2.0, 3.0):
+        read.clear()
+        feed.deliver(("1", "rise", "u", "p", str(day(1)), "AAA"))
+        quotes.deliver(price_row("AAA", 2, high))
+        news.pair_outcomes(*arguments).awaitTermination()
+    assert sorted(read) == ["headlines", "highs"]
+    assert_same_rows(news.outcomes(spark, folder).select("next_high"), [(3.0,), (3.0,)])
