@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crestcast.llm import chaining
+from crestcast.llm import chaining, partners
 from crestcast.llm.partners import first_partners
 from crestcast.llm.passages import find_repeated_passages, remove_passages
 from tests.llm.support import documents, odd_rows, prose
@@ -86,6 +86,50 @@ def test_a_seed_gets_the_first_partner_that_aligns():
     assert found.tolist() == expected
 
 
+def contexts_of_zeros(texts, spec):
+    """The number of the text and the context, for each seed of nothing but the word 0."""
+    found = []
+    for number, words in enumerate(texts):
+        padded = np.pad(words, spec.reach, constant_values=10**9 + number)
+        starts = (at for at in range(len(words)) if words[at : at + spec.seed_words] == [0] * 4)
+        found += [(number, padded[at : at + 2 * spec.reach + spec.seed_words]) for at in starts]
+    ids, contexts = zip(*found, strict=True)
+    return np.array(ids), np.uint32(contexts)
+
+
+@pytest.mark.parametrize("run", [4, 30], ids=["a common phrase", "a word said again and again"])
+def test_texts_that_share_only_scraps_are_not_aligned_pair_by_pair(monkeypatch, run):
+    dice, spec, aligned = np.random.default_rng(0), chaining.PassageSpec(), []
+    # The texts are made up for the test: all have the seed, and three more words far from it.
+    texts = [[0] * run + dice.integers(9, 10**8, 55).tolist() + [1, 2, 3] for _ in range(40)]
+    ids, contexts = contexts_of_zeros([*texts, [*texts[7][:40], 8, *texts[7][41:]]], spec)
+    align = partners._give_passages
+
+    def counting(ours, theirs, spec):
+        aligned.append(len(ours))
+        return align(ours, theirs, spec)
+
+    monkeypatch.setattr(partners, "_give_passages", counting)
+    found = first_partners(np.zeros_like(ids), ids, contexts, spec)
+    assert np.where(found < 0, -1, ids[found]).tolist() == np.where(ids == 40, 7, -1).tolist()
+    assert sum(aligned) < len(ids)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_no_first_partner_is_passed_over_among_runs_of_few_words(seed):
+    dice, spec = np.random.default_rng(seed), chaining.PassageSpec()
+    # The texts are made up for the test: each says four words again and again.
+    texts = [np.repeat(dice.integers(0, 5, 4), dice.integers(2, 36, 4)).tolist() for _ in range(24)]
+    twins = [[0] * 10 + [9] * 45] * 2
+    ids, contexts = contexts_of_zeros([*texts[:12], [0] * 80, *twins, *texts[12:]], spec)
+    ours, theirs = np.nonzero(ids[:, None] > ids)
+    fits = np.zeros((len(ids), len(ids)), bool)
+    fits[ours, theirs] = partners._give_passages(contexts[ours], contexts[theirs], spec)
+    expected = np.where(fits.any(axis=1), fits.argmax(axis=1), -1)
+    assert len(set(ids[expected[expected >= 0]])) > 1
+    assert first_partners(np.zeros_like(ids), ids, contexts, spec).tolist() == expected.tolist()
+
+
 def test_exact_passages_are_found_to_the_word_and_cut_out(spark):
     passage, too_short = prose(1, 50), prose(2, 49)
     rows = [holding(1, passage), holding(2, passage.upper(), 0), holding(3, passage, 80_000, 0)]
