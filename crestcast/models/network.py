@@ -19,6 +19,8 @@ _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 CACHED_VALUES = 1 << 14
 # Samples whose gradient is taken at a time.
 TILE_ROWS = 4096
+# A matrix product first rearranges both sides, which does not pay for this many rows or fewer.
+_FEW_ROWS = 3
 
 
 def weight_count(inputs: int, hidden: int) -> int:
@@ -105,6 +107,16 @@ def bounds_of(features: np.ndarray) -> np.ndarray:
     return np.array([features.min(axis=0), features.max(axis=0)])
 
 
+def inputs_within(bounds: np.ndarray) -> np.ndarray:
+    """The positions of the features that are not always 0, and one past them all for the bias."""
+    return np.flatnonzero(np.append(bounds.any(axis=0), True))
+
+
+def values_of(features: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """A row for each of the `inputs`, with a value for each sample. That of the bias is 1."""
+    return np.vstack([features.T[inputs[:-1]], np.ones(len(features))])
+
+
 class Tally:
     """A network's error sums, gathered tile by tile.
 
@@ -125,45 +137,56 @@ class Tally:
         if earlier:
             self._shift_within = _range_of(self._w1 - earlier._w1, self._b1 - earlier._b1)
         self._squared = self._absolute = self._total = 0.0
-        self._by_input, self._by_unit = np.zeros_like(self._w1), np.zeros_like(self._b1)
+        self._first_layer = np.column_stack([self._w1, self._b1])
+        self._to_output = self._slopes[:, None] * self._first_layer
+        self._passed_back = np.zeros_like(self._first_layer)
 
     def add(self, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> None:
         """Take in samples whose features lie within the `bounds`."""
+        inputs = inputs_within(bounds)
+        self.add_values(inputs, values_of(features, inputs), labels, bounds)
+
+    def add_values(
+        self, inputs: np.ndarray, values: np.ndarray, labels: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        """Take in samples by the `values` of some `inputs`. All their other features are 0."""
         if not len(labels):
             return
-        w1, b1, slopes = self._w1, self._b1, self._slopes
         low, high = self._next_range(bounds)
         # A unit that meets a NaN is worked out, and so passes it on.
-        always, units = np.flatnonzero(low > 0), np.flatnonzero(~((low > 0) | (high < 0)))
-        products = np.vstack([slopes[always] @ w1[always], w1[units]]) @ features.T
-        low[units] = products[1:].min(axis=1) + b1[units]
-        high[units] = products[1:].max(axis=1) + b1[units]
+        [always], [units] = (low > 0).nonzero(), (~((low > 0) | (high < 0))).nonzero()
+        linear = self._to_output[always].sum(axis=0, keepdims=True)
+        factors = np.concatenate([linear, self._first_layer[units]])
+        products = _product(factors.take(inputs, axis=1), values)
+        high[units] = most = products[1:].max(axis=1)
         self.units_worked_out += len(units)
 
-        fires = ~(high[units] <= 0)
-        units, active = units[fires], products[1:][fires]
-        active += b1[units, None]
-        offset = self._offset + slopes[always] @ b1[always]
-        errors = slopes[units] @ np.maximum(active, 0, out=active) + products[0] + offset - labels
-
-        passed = products[: len(units) + 1]
-        passed[0] = errors
-        np.multiply(active > 0, errors, out=passed[1:])
-        for totals, own in (self._by_input, passed @ features), (self._by_unit, passed.sum(axis=1)):
-            totals[always] += own[0]
-            totals[units] += own[1:]
+        if (idle := most <= 0).any():
+            units, products = units[~idle], products[np.append(True, ~idle)]
+        errors, active = products[0], products[1:]
+        errors += self._offset - labels
+        if len(units):
+            low[units] = active.min(axis=1)
+            errors += self._slopes[units].dot(np.maximum(active, 0, out=active))
+            np.multiply(active > 0, errors, out=active)
+
+        passed = np.zeros((len(products), factors.shape[1]))
+        passed[:, inputs] = _product(products, values.T)
+        self._passed_back[always] += passed[0]
+        self._passed_back[units] += passed[1:]
         self.rows += len(labels)
         self._squared += errors @ errors
         self._absolute += np.abs(errors).sum()
-        self._total += errors.sum()
+        self._total += passed[0, -1]
 
     def sums(self) -> ErrorSums:
         """The sums over all the samples so far."""
         w1, b1, w2, b2, w3, _ = self.network.layers()
-        by_activation = (w1 * self._by_input).sum(axis=1) + b1 * self._by_unit
+        by_input, by_unit = self._passed_back[:, :-1], self._passed_back[:, -1]
+        by_activation = (w1 * by_input).sum(axis=1) + b1 * by_unit
         by_layer = [
-            (self._slopes[:, None] * self._by_input).ravel(),
-            self._slopes * self._by_unit,
+            (self._slopes[:, None] * by_input).ravel(),
+            self._slopes * by_unit,
             np.outer(w3, by_activation).ravel(),
             w3 * self._total,
             w2 @ by_activation + b2 * self._total,
@@ -180,6 +203,10 @@ class Tally:
         return self.ranges[-1]
 
 
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return rows @ matrix if len(rows) > _FEW_ROWS else (rows[:, None] @ matrix)[:, 0]
+
+
 def _range_of(weights: np.ndarray, biases: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from the bounds of a linear map's inputs to those of its outputs."""
     falling, rising = np.minimum(weights, 0), np.maximum(weights, 0)

@@ -1,8 +1,9 @@
 """Training samples, shuffled once into blocks that every round reads again.
 
 A block is a shard, or a random piece of a very large one. It is stored as one row for each small
-tile of samples of like magnitude. Features are mostly zeros and repeats, so a tile lists its
-different values once and refers to them by short codes.
+tile of samples that are of like magnitude and have their zeros in the same places. A tile leaves
+out the features that are 0 throughout. The rest are mostly repeats, so it lists its different
+values once and refers to them by short codes.
 """
 
 import datetime as dt
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.draws import draw_below
 from crestcast.functions.vectors import to_matrix
-from crestcast.models.network import TILE_ROWS, bounds_of
+from crestcast.models.network import TILE_ROWS, bounds_of, inputs_within, values_of
 from crestcast.operators.samples import SAMPLE_KEY
 from crestcast.settings import SEED
 from crestcast.sources.tables import small_table
 from crestcast.sources.workspace import checkpoint
 
-# The most samples, and packed bytes, that a task holds for a round. A usual sample takes 130 bytes.
+# The most samples, and packed bytes, that a task holds for a round. A usual sample takes 100 bytes.
 BLOCK_ROWS = 4_000_000
 BLOCK_BYTES = 512 << 20
 
@@ -38,31 +39,59 @@ _FULL_BLOCKS_PER_TASK = 4
 # Starting a Python task costs about as much as a round of steps on this many samples.
 _MIN_ROWS_PER_TASK = 16_000
 
+# Samples of like magnitude that are sorted into tiles together, and the fewest for which it pays.
+_BAND_ROWS = 16 * TILE_ROWS
+_MIN_SORTED_ROWS = 4 * TILE_ROWS
+# A sample is patchy if it lacks more than a few holidays' worth of the features that most have.
+_USUAL_SHARE = 0.8
+_MAX_LACKING = 3
+
 _TILE_SCHEMA = (
     "shard_no int, levels binary, codes binary, labels binary, days binary, bounds binary"
 )
 
 
 class Tile(NamedTuple):
-    """Samples of one shard in order of their last day, and the `bounds` of their features."""
+    """Samples of one shard in order of their last day, and the `bounds` of their features.
+
+    `values` has a row for each of the `inputs`. All other features are 0.
+    """
 
-    features: np.ndarray
+    inputs: np.ndarray
+    values: np.ndarray
     labels: np.ndarray
     days: np.ndarray
     bounds: np.ndarray
 
+    @property
+    def features(self) -> np.ndarray:
+        """The whole feature vector of each sample."""
+        features = np.zeros((len(self.labels), self.bounds.shape[1]))
+        features[:, self.inputs[:-1]] = self.values[:-1].T
+        return features
+
     def ending_before(self, day: dt.date | None) -> Self:
         """The samples that end before the day; all of them without one."""
         if day is None:
             return self
-        rows = slice(np.searchsorted(self.days, np.datetime64(day, "D").astype(np.int32)))
-        return Tile(self.features[rows], self.labels[rows], self.days[rows], self.bounds)
+        rows = slice(self.days.searchsorted(np.datetime64(day, "D").astype(np.int32)))
+        inputs, values, labels, days, bounds = self
+        return Tile(inputs, values[:, rows], labels[rows], days[rows], bounds)
+
+    def blanking(self, positions: range) -> Self:
+        """The samples with 0 for the features at these positions."""
+        if not positions:
+            return self
+        bounds, kept = self.bounds.copy(), [at not in positions for at in self.inputs.tolist()]
+        bounds[:, positions] = 0
+        return Tile(self.inputs[kept], self.values[kept], self.labels, self.days, bounds)
 
 
 class PackedTile(NamedTuple):
-    """A tile as it is stored: its `codes` are positions in `levels`, feature after feature."""
+    """A tile as it is stored: its `codes` are positions in `levels`, input after input."""
 
     shard_no: int
+    inputs: np.ndarray
     levels: pa.Array
     codes: pa.Array
     labels: np.ndarray
@@ -72,7 +101,8 @@ class PackedTile(NamedTuple):
     def unpack(self) -> Tile:
         """The samples, with every value as it was given."""
         values = pc.take(self.levels, self.codes, boundscheck=False).to_numpy()
-        return Tile(values.reshape(-1, len(self.labels)).T, self.labels, self.days, self.bounds)
+        by_input = values.reshape(len(self.inputs), -1)
+        return Tile(self.inputs, by_input, self.labels, self.days, self.bounds)
 
 
 @dataclass(frozen=True)
@@ -142,14 +172,15 @@ def tiles_of(batches: Iterable[pa.RecordBatch]) -> Iterator[PackedTile]:
     for batch in batches:
         for shard_no, *fields in zip(*batch.columns, strict=True):
             levels, codes, labels, days, bounds = (field.as_buffer() for field in fields)
-            values = np.frombuffer(levels)
+            values, limits = np.frombuffer(levels), np.frombuffer(bounds).reshape(2, -1)
             yield PackedTile(
                 shard_no.as_py(),
+                inputs_within(limits),
                 pa.array(values),
                 pa.array(np.frombuffer(codes, _code_type(len(values)))),
                 np.frombuffer(labels),
                 np.frombuffer(days, np.int32),
-                np.frombuffer(bounds).reshape(2, -1),
+                limits,
             )
 
 
@@ -159,32 +190,60 @@ def _most_bytes(blocks: DataFrame) -> int:
 
 
 def _in_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each block into tiles as its rows pass by, wherever the batches end."""
-    rest: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*rest, batch])
-        firsts = np.flatnonzero(np.diff(rows["block_no"].to_numpy(), prepend=-1))
-        blocks = itertools.pairwise([*firsts, len(rows)])
-        cuts = [cut for first, end in blocks for cut in range(first, end, TILE_ROWS)]
-        yield from (_pack(rows[start:end]) for start, end in itertools.pairwise(cuts))
-        rest = [rows[cuts[-1] :]]
-    yield from map(_pack, rest)
-
-
-def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
-    rows = rows.sort_by("end_date")
-    matrix = to_matrix(rows["features"], width=len(rows["features"][0]))
-    encoded = pc.dictionary_encode(matrix.T.ravel())
+    for band in _bands(batches):
+        features = to_matrix(band["features"], width=len(band["features"][0]))
+        labels = band["label"].to_numpy(zero_copy_only=False)
+        days = band["end_date"].cast(pa.int32()).to_numpy()
+        for alike in _by_zeros(features, days):
+            for first in range(0, len(alike), TILE_ROWS):
+                rows = alike[first : first + TILE_ROWS]
+                rows = rows[days[rows].argsort(kind="stable")]
+                stored = _pack(features[rows], labels[rows], days[rows])
+                yield pa.record_batch({"shard_no": band["shard_no"][:1]} | stored)
+
+
+def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each block into bands as its rows pass by, wherever the batches end."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        while len(batch):
+            size, numbers = sum(map(len, held)), batch["block_no"].to_numpy()
+            if held and (size == _BAND_ROWS or held[0]["block_no"][0].as_py() != numbers[0]):
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            taken = min(_BAND_ROWS - size, numbers.searchsorted(numbers[0], "right"))
+            held.append(batch[:taken])
+            batch = batch[taken:]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _by_zeros(features: np.ndarray, days: np.ndarray) -> list[np.ndarray]:
+    """All rows in groups, ordered so that neighbours have zeros in much the same places.
+
+    Windows that end on the same weekday have the same weekends, and differ in how many places for
+    news they fill. Patchy ones, as after a halt, make other units fire and so are kept apart.
+    """
+    if len(days) < _MIN_SORTED_ROWS:
+        return [np.arange(len(days))]
+    nonzero, weekdays, patchy, groups = features != 0, days % 7, np.zeros(len(days), bool), []
+    for weekday in np.unique(weekdays):
+        rows = np.flatnonzero(weekdays == weekday)
+        filled = nonzero[rows]
+        shares = filled.mean(axis=0)
+        patchy[rows] = (~filled[:, shares > _USUAL_SHARE]).sum(axis=1) > _MAX_LACKING
+        by_rarest = rows[np.where(filled, shares, 1).min(axis=1).argsort(kind="stable")]
+        groups.append(by_rarest[~patchy[by_rarest]])
+    return [*groups, np.flatnonzero(patchy)]
+
+
+def _pack(features: np.ndarray, labels: np.ndarray, days: np.ndarray) -> dict[str, list[bytes]]:
+    bounds = bounds_of(features)
+    encoded = pc.dictionary_encode(values_of(features, inputs_within(bounds)).ravel())
     levels = encoded.dictionary.to_numpy()
-    fields = {
-        "levels": levels,
-        "codes": encoded.indices.to_numpy().astype(_code_type(len(levels))),
-        "labels": rows["label"].to_numpy(zero_copy_only=False),
-        "days": rows["end_date"].cast(pa.int32()).to_numpy(),
-        "bounds": bounds_of(matrix),
-    }
-    stored = {name: [values.tobytes()] for name, values in fields.items()}
-    return pa.record_batch({"shard_no": rows["shard_no"][:1]} | stored)
+    codes = encoded.indices.to_numpy().astype(_code_type(len(levels)))
+    fields = {"levels": levels, "codes": codes, "labels": labels, "days": days, "bounds": bounds}
+    return {name: [values.tobytes()] for name, values in fields.items()}
 
 
 def _code_type(levels: int) -> type:

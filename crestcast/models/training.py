@@ -78,13 +78,9 @@ class Trial:
     ending_before: dt.date | None = None
     blanked: range = range(0)
 
-    def view(self, tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The features, labels and bounds of a tile as this trial sees them."""
-        features, labels, _, bounds = tile.ending_before(self.ending_before)
-        if self.blanked:
-            features, bounds = features.copy("K"), bounds.copy()
-            features[:, self.blanked] = bounds[:, self.blanked] = 0
-        return features, labels, bounds
+    def view(self, tile: Tile) -> Tile:
+        """A tile as this trial sees it."""
+        return tile.ending_before(self.ending_before).blanking(self.blanked)
 
 
 class ShardFit(NamedTuple):
@@ -269,7 +265,8 @@ def _added_up(
     """Add to each tally what its trial sees. Only one tile is unpacked at a time."""
     for tile in map(PackedTile.unpack, tiles):
         for trial, tally in zip(trials, tallies, strict=True):
-            tally.add(*trial.view(tile))
+            seen = trial.view(tile)
+            tally.add_values(seen.inputs, seen.values, seen.labels, seen.bounds)
     return tallies
 
 

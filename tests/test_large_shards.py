@@ -1,5 +1,7 @@
 """What keeps training cheap on large shards. The samples are made up for the tests."""
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -23,6 +25,37 @@ def samples(spark, rows, shards=1):
     )
 
 
+def calendar_samples(spark, rows):
+    """Two weeks of highs with closed weekends and a few halts, then up to four headlines."""
+    closed = "(unix_date(end_date) + day) % 7 < 2 OR pmod(hash(ticker, end_date), 50) = 0"
+    highs = f"transform(sequence(0, 13), day -> if({closed}, 0d, 1 + label + day / 9))"
+    news = "transform(sequence(1, 4), no -> if(no <= pmod(hash(end_date, ticker), 5), -0.5d, 0d))"
+    return samples(spark, rows).withColumn("features", F.expr(f"concat({highs}, {news})"))
+
+
+def test_tiles_leave_out_weekends_and_empty_places_for_news_but_no_sample(spark):
+    rows = calendar_samples(spark, 24 * TILE_ROWS)
+    with packed(rows) as shards:
+        stored = list(tiles_of(shards.blocks.toArrow().to_batches()))
+    assert sum(len(tile.codes) for tile in stored) < 0.8 * 18 * rows.count()
+    tiles = [tile.unpack() for tile in stored]
+    found = [row for it in tiles for row in zip(it.features.tolist(), it.labels, strict=True)]
+    assert sorted(found) == sorted(rows.select("features", "label").collect())
+
+
+def test_every_trial_gets_its_own_weights_from_tiles_without_their_zeros(spark):
+    rows, start = calendar_samples(spark, 5 * TILE_ROWS), Network.random(inputs=18, hidden=6)
+    day, news = dt.date(2025, 1, 1), range(14, 18)
+    trials = [training.Trial(start, ending_before=day), training.Trial(start, blanked=news)]
+    with packed(rows) as shards:
+        trained, _ = training.run_round(shards, trials, steps=3)
+    blanked = F.concat(F.slice("features", 1, 14), F.array_repeat(F.lit(0.0), 4))
+    views = rows.where(F.col("end_date") < day), rows.withColumn("features", blanked)
+    for trial, seen in zip(trained, views, strict=True):
+        expected = brute_force.train(start.weights, frame_of(seen), 1, 3, hidden=6)
+        assert trial.network.weights == close_to(expected)
+
+
 def test_a_large_shard_takes_all_its_steps_in_one_job(spark):
     context = spark.sparkContext
     with packed(samples(spark, 210_000)) as shards:
