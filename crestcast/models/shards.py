@@ -24,6 +24,7 @@ from crestcast.functions.draws import draw_below
 from crestcast.functions.vectors import to_matrix
 from crestcast.models.network import TILE_ROWS, bounds_of, inputs_within, values_of
 from crestcast.operators.samples import SAMPLE_KEY
+from crestcast.session import overridden
 from crestcast.settings import SEED
 from crestcast.sources.tables import small_table
 from crestcast.sources.workspace import checkpoint
@@ -162,7 +163,9 @@ def packed(
     needed = ordered.select("block_no", "shard_no", "end_date", "features", "label")
     blocks = checkpoint(needed.mapInArrow(_in_tiles, _TILE_SCHEMA)).persist()
     try:
-        yield Shards(blocks, sizes, in_one_piece and _most_bytes(blocks) <= block_bytes, tasks)
+        # Tiles reach Python faster a few at a time, through buffers that stay in the cache.
+        with overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "1m"):
+            yield Shards(blocks, sizes, in_one_piece and _most_bytes(blocks) <= block_bytes, tasks)
     finally:
         blocks.unpersist()
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from crestcast.models import training
@@ -56,6 +57,18 @@ def test_every_trial_gets_its_own_weights_from_tiles_without_their_zeros(spark):
         assert trial.network.weights == close_to(expected)
 
 
+def test_tiles_reach_a_task_a_few_at_a_time_and_the_session_stays_as_it_was(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    earlier = spark.conf.get(setting, None)
+    with packed(samples(spark, 200_000)) as shards:
+        received = [row.size for row in shards.blocks.mapInArrow(sizes, "size bigint").collect()]
+    assert max(received) < 2 << 20 < sum(received)
+    assert spark.conf.get(setting, None) == earlier
+
+
 def test_a_large_shard_takes_all_its_steps_in_one_job(spark):
     context = spark.sparkContext
     with packed(samples(spark, 210_000)) as shards:
