@@ -2,13 +2,14 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crestcast.llm import chaining, partners
+from crestcast.llm import chaining, partners, passages
 from crestcast.llm.partners import first_partners
 from crestcast.llm.passages import find_repeated_passages, remove_passages
 from tests.llm.support import documents, odd_rows, prose
@@ -223,5 +224,35 @@ def test_work_is_linear_in_copies_and_in_periodic_text(spark):
     assert len(covered) < 3 * 5000
 
 
+def test_a_word_said_again_and_again_is_searched_for_once(spark, monkeypatch):
+    tables, store = [], passages.stored
+
+    def noting(rows, label):
+        tables.append((label, store(rows, label)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(passages, "stored", noting)
+    # The texts are made up for the test: their one common seed has 57 occurrences in each.
+    docs = documents(spark, [holding(n, "la " * 60) for n in range(20)])
+    found = rows_of(find_repeated_passages(docs, block_rows=20))
+    covered = {(*row[:2], at) for row in found for at in range(*row[2:4])}
+    assert covered == {(n, 0, at) for n in range(1, 20) for at in range(30, 90)}
+    assert sum(rows.count() for label, rows in tables if label == "seed-matches") == 19 * 57
+
+
+def test_a_wave_leaves_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if "shuffle" in name}
+
+    earlier = shuffle_files()
+    rows = passages._in_waves(lambda wave: spark.range(wave, 400, 4).repartition(3), "numbers")
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= earlier
+    assert sorted(row.id for row in rows.collect()) == list(range(400))
+
+
 def test_no_documents_give_no_passages(spark):
     assert find_repeated_passages(documents(spark, [])).isEmpty()
