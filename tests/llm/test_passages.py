@@ -240,6 +240,47 @@ def test_a_word_said_again_and_again_is_searched_for_once(spark, monkeypatch):
     assert sum(rows.count() for label, rows in tables if label == "seed-matches") == 19 * 57
 
 
+def test_tasks_that_share_a_common_seed_find_the_same_passages(spark, monkeypatch):
+    # The texts are made up for the test: each says two words again and again.
+    texts = ("la " * (25 + 7 * n % 30) + "di " * (20 + 11 * n % 30) for n in range(16))
+    docs = documents(spark, [holding(n, text) for n, text in enumerate(texts)])
+    whole = rows_of(find_repeated_passages(docs))
+    monkeypatch.setattr(passages, "_ASKING_AT_ONCE", 100)
+    assert len(whole) >= 15
+    assert_same_rows(find_repeated_passages(docs), whole)
+
+
+@pytest.mark.parametrize("options", [{}, {"block_rows": 4}], ids=["whole", "in blocks"])
+def test_no_wave_of_contexts_is_much_larger_than_the_texts(spark, monkeypatch, options):
+    dice, sizes, split = random.Random(0), [], type(spark.range(0)).repartition
+    # The texts are made up for the test: the same short phrases, in another order in each.
+    phrases = [filler(f"a-long-word-of-phrase-{number}", 4) for number in range(200)]
+    rows = [(n, " ".join(dice.sample(phrases, len(phrases)))) for n in range(5)]
+    words = prose(1, 60).split()
+    rows += [holding(8, " ".join(words)), holding(9, " ".join([*words[:30], "x", *words[31:]]))]
+
+    def measuring(frame, *layout):
+        if "tile" in frame.columns:
+            sizes.append(frame.selectExpr("sum(length(words))").first()[0])
+        return split(frame, *layout)
+
+    monkeypatch.setattr(type(spark.range(0)), "repartition", measuring)
+    monkeypatch.setattr(passages, "_MIN_WAVE_BYTES", 1, raising=False)
+    found = find_repeated_passages(documents(spark, rows), **options)
+    assert_same_rows(found, [(9, 8, 30, 90, 30, 90, 1, 1 - 1 / 60)])
+    assert max(sizes) < 1.5 * sum(len(text) for _, text in rows)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(-3, 3), st.integers(0, 2)), min_size=1))
+def test_a_seed_is_kept_twice_just_if_it_has_different_flanks(pairs):
+    kept = list(zip(*passages._two_flanks_each(*np.array(pairs).T), strict=True))
+    assert len(set(kept)) == len(kept) and set(kept) <= set(pairs)
+    for seed in {seed for seed, _ in pairs}:
+        different = sum(other == seed for other, _ in set(pairs))
+        assert sum(other == seed for other, _ in kept) == min(different, 2)
+
+
 def test_a_wave_leaves_no_shuffle_files_behind(spark):
     def shuffle_files():
         disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
