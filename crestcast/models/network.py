@@ -21,6 +21,11 @@ CACHED_VALUES = 1 << 14
 TILE_ROWS = 4096
 # A matrix product first rearranges both sides, which does not pay for this many rows or fewer.
 _FEW_ROWS = 3
+# A tile is taken from its moments if so few of its units, and of its samples, may switch.
+_WATCHED_UNITS = 6
+_DOUBTFUL_SHARE = 0.5
+# An error from moments is a difference of large terms. Below this share, too few digits stay.
+_LEAST_REMAINDER = 1e-5
 
 
 def weight_count(inputs: int, hidden: int) -> int:
@@ -117,6 +122,30 @@ def values_of(features: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return np.vstack([features.T[inputs[:-1]], np.ones(len(features))])
 
 
+def moments_of(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The summed products of every two inputs, with the label as one more input."""
+    both = np.vstack([values, labels])
+    return both @ both.T
+
+
+class _Margins(NamedTuple):
+    """How far each sample of a tile lay from switching some `units`, when these had `weights`.
+
+    A unit's side is 1 if it fired for most samples, else -1. The others' `distances` are negative.
+    """
+
+    units: np.ndarray
+    weights: np.ndarray
+    sides: np.ndarray
+    distances: np.ndarray
+
+    def doubtful(self, first_layer: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The samples within the `bounds` that this layer may put on a unit's rarer side."""
+        change = (self.weights - first_layer[self.units]) * self.sides
+        lost = (change[:, :-1] * bounds[:, None]).max(axis=0).sum(axis=1) + change[:, -1]
+        return np.flatnonzero(~(self.distances > lost[:, None]).all(axis=0))
+
+
 class Tally:
     """A network's error sums, gathered tile by tile.
 
@@ -124,12 +153,19 @@ class Tally:
     The former add nothing, and the latter amount to one linear map, so only the rest are worked out
     singly. `ranges` has, per tile, bounds on each unit's sum before the rectifier. Those of an
     `earlier` tally over the same tiles decide more units, as a step moves the weights but little.
+
+    A tally that `keeps_margins` lets the next one do without most samples: see `add_moments`.
     """
 
-    def __init__(self, network: Network, earlier: Self | None = None) -> None:
+    def __init__(
+        self, network: Network, earlier: Self | None = None, keeps_margins: bool = False
+    ) -> None:
         self.network = network
         self.rows = self.units_worked_out = 0
         self.ranges: list[np.ndarray] = []
+        self._keeps_margins = keeps_margins
+        self._margins: list[_Margins | None] = []
+        self._earlier_margins = earlier._margins if earlier else []
         self._w1, self._b1, *_ = network.layers()
         self._slopes, self._offset = network.readout()
         self._range_within = _range_of(self._w1, self._b1)
@@ -141,6 +177,15 @@ class Tally:
         self._to_output = self._slopes[:, None] * self._first_layer
         self._passed_back = np.zeros_like(self._first_layer)
 
+    def expect(self, bounds: np.ndarray) -> None:
+        """Work out the `ranges` of the next tiles from their `bounds`, which is quicker at once."""
+        ranges = self._range_within(bounds)
+        if earlier := self._earlier_ranges[len(self.ranges) : len(self.ranges) + len(bounds)]:
+            shifted = earlier + self._shift_within(bounds)
+            np.maximum(ranges[:, 0], shifted[:, 0], out=ranges[:, 0])
+            np.minimum(ranges[:, 1], shifted[:, 1], out=ranges[:, 1])
+        self.ranges.extend(ranges)
+
     def add(self, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray) -> None:
         """Take in samples whose features lie within the `bounds`."""
         inputs = inputs_within(bounds)
@@ -150,9 +195,10 @@ class Tally:
         self, inputs: np.ndarray, values: np.ndarray, labels: np.ndarray, bounds: np.ndarray
     ) -> None:
         """Take in samples by the `values` of some `inputs`. All their other features are 0."""
+        low, high = self._next_range(bounds)
+        self._move_on(None)
         if not len(labels):
             return
-        low, high = self._next_range(bounds)
         # A unit that meets a NaN is worked out, and so passes it on.
         [always], [units] = (low > 0).nonzero(), (~((low > 0) | (high < 0))).nonzero()
         linear = self._to_output[always].sum(axis=0, keepdims=True)
@@ -165,6 +211,10 @@ class Tally:
             units, products = units[~idle], products[np.append(True, ~idle)]
         errors, active = products[0], products[1:]
         errors += self._offset - labels
+        if self._keeps_margins and len(units) <= _WATCHED_UNITS:
+            usual = [2 * np.count_nonzero(fired) > len(labels) for fired in active > 0]
+            sides = np.where(usual, 1.0, -1.0)[:, None]
+            self._margins[-1] = _Margins(units, self._first_layer[units], sides, active * sides)
         if len(units):
             low[units] = active.min(axis=1)
             errors += self._slopes[units].dot(np.maximum(active, 0, out=active))
@@ -179,6 +229,57 @@ class Tally:
         self._absolute += np.abs(errors).sum()
         self._total += passed[0, -1]
 
+    def add_moments(
+        self,
+        inputs: np.ndarray,
+        moments: np.ndarray,
+        bounds: np.ndarray,
+        pick: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    ) -> bool:
+        """Take in a tile by its `moments` if that is possible and pays, and tell whether it was.
+
+        Over samples that fire the same units the network is linear, so their sums follow from the
+        moments. These are corrected for the samples that may fire other units, whose values and
+        labels `pick` gives. Moments do not tell the absolute error, which becomes NaN.
+        """
+        margins = self._earlier_margins[len(self._margins)] if self._earlier_margins else None
+        if margins is None or not moments.size:
+            return False
+        (low, high), units = self._next_range(bounds), margins.units
+        firing = low > 0
+        known = firing | (high < 0)
+        firing[units], known[units] = margins.sides[:, 0] > 0, True
+        if not known.all():
+            return False
+        rows, doubtful = margins.distances.shape[1], margins.doubtful(self._first_layer, bounds)
+        if len(doubtful) > _DOUBTFUL_SHARE * rows:
+            return False
+        to_error = np.append(self._to_output[firing].sum(axis=0)[inputs], -1)
+        to_error[-2] += self._offset
+        by_input = moments @ to_error
+        squared = by_input @ to_error
+        if not squared > _LEAST_REMAINDER * (moments.diagonal() @ to_error**2):
+            return False
+
+        passed = np.zeros((1 + len(units), self._first_layer.shape[1]))
+        if len(doubtful):
+            values, labels = pick(doubtful)
+            sums = _product(self._first_layer[units].take(inputs, axis=1), values)
+            switches = np.subtract(sums > 0, margins.sides > 0, dtype=float)
+            extra = self._slopes[units].dot(switches * sums)
+            errors = to_error[:-1] @ values - labels + extra
+            squared += extra @ (2 * errors - extra)
+            passed[:, inputs] = _product(np.vstack([extra, switches * errors]), values.T)
+        passed[0, inputs] += by_input[:-1]
+        self._passed_back[firing] += passed[0]
+        self._passed_back[units] += passed[1:]
+        self.rows += rows
+        self._squared += squared
+        self._absolute = np.nan
+        self._total += passed[0, -1]
+        self._move_on(margins)
+        return True
+
     def sums(self) -> ErrorSums:
         """The sums over all the samples so far."""
         w1, b1, w2, b2, w3, _ = self.network.layers()
@@ -195,12 +296,15 @@ class Tally:
         return ErrorSums(self._squared, self._absolute, 2 * np.concatenate(by_layer))
 
     def _next_range(self, bounds: np.ndarray) -> np.ndarray:
-        low, high = self._range_within(bounds)
-        if self._earlier_ranges:
-            least, most = self._earlier_ranges[len(self.ranges)] + self._shift_within(bounds)
-            low, high = np.maximum(low, least), np.minimum(high, most)
-        self.ranges.append(np.array([low, high]))
-        return self.ranges[-1]
+        if len(self.ranges) == len(self._margins):
+            self.expect(bounds[None])
+        return self.ranges[len(self._margins)]
+
+    def _move_on(self, margins: _Margins | None) -> None:
+        """Go to the next tile. This one's earlier margins are let go, as they are large."""
+        if self._earlier_margins:
+            self._earlier_margins[len(self._margins)] = None
+        self._margins.append(margins)
 
 
 def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -208,10 +312,11 @@ def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 
 
 def _range_of(weights: np.ndarray, biases: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from the bounds of a linear map's inputs to those of its outputs."""
+    """A function from the bounds of a linear map's inputs to those of its outputs, per tile."""
     falling, rising = np.minimum(weights, 0), np.maximum(weights, 0)
-    corners = np.array([np.hstack([rising, falling]), np.hstack([falling, rising])])
-    return lambda bounds: corners @ bounds.ravel() + biases
+    corners = np.block([[rising, falling], [falling, rising]]).T
+    shape = (-1, 2, len(biases))
+    return lambda bounds: (bounds.reshape(len(bounds), -1) @ corners).reshape(shape) + biases
 
 
 class Descent:

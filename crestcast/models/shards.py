@@ -3,7 +3,7 @@
 A block is a shard, or a random piece of a very large one. It is stored as one row for each small
 tile of samples that are of like magnitude and have their zeros in the same places. A tile leaves
 out the features that are 0 throughout. The rest are mostly repeats, so it lists its different
-values once and refers to them by short codes.
+values once and refers to them by short codes. The tiles of a large block also have their moments.
 """
 
 import datetime as dt
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.draws import draw_below
 from crestcast.functions.vectors import to_matrix
-from crestcast.models.network import TILE_ROWS, bounds_of, inputs_within, values_of
+from crestcast.models.network import TILE_ROWS, bounds_of, inputs_within, moments_of, values_of
 from crestcast.operators.samples import SAMPLE_KEY
 from crestcast.session import overridden
 from crestcast.settings import SEED
@@ -48,7 +48,8 @@ _USUAL_SHARE = 0.8
 _MAX_LACKING = 3
 
 _TILE_SCHEMA = (
-    "shard_no int, levels binary, codes binary, labels binary, days binary, bounds binary"
+    "shard_no int, levels binary, codes binary, labels binary, days binary, bounds binary, "
+    "moments binary"
 )
 
 
@@ -79,17 +80,12 @@ class Tile(NamedTuple):
         inputs, values, labels, days, bounds = self
         return Tile(inputs, values[:, rows], labels[rows], days[rows], bounds)
 
-    def blanking(self, positions: range) -> Self:
-        """The samples with 0 for the features at these positions."""
-        if not positions:
-            return self
-        bounds, kept = self.bounds.copy(), [at not in positions for at in self.inputs.tolist()]
-        bounds[:, positions] = 0
-        return Tile(self.inputs[kept], self.values[kept], self.labels, self.days, bounds)
-
 
 class PackedTile(NamedTuple):
-    """A tile as it is stored: its `codes` are positions in `levels`, input after input."""
+    """A tile as it is stored: its `codes` are positions in `levels`, input after input.
+
+    Its `moments` are empty if it is one of few, whose samples are too unlike for them to help.
+    """
 
     shard_no: int
     inputs: np.ndarray
@@ -98,6 +94,23 @@ class PackedTile(NamedTuple):
     labels: np.ndarray
     days: np.ndarray
     bounds: np.ndarray
+    moments: np.ndarray
+
+    def pick(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values and the labels of some of the samples."""
+        codes = self._codes_by_input().take(rows, axis=1)
+        return self.levels.to_numpy().take(codes), self.labels.take(rows)
+
+    def blanking(self, positions: range) -> Self:
+        """The samples with 0 for the features at these positions."""
+        if not positions:
+            return self
+        bounds, kept = self.bounds.copy(), [at not in positions for at in self.inputs.tolist()]
+        bounds[:, positions] = 0
+        codes, moments = pa.array(self._codes_by_input()[kept].ravel()), self.moments
+        if moments.size:
+            moments = moments[np.ix_([*kept, True], [*kept, True])]
+        return self._replace(inputs=self.inputs[kept], codes=codes, bounds=bounds, moments=moments)
 
     def unpack(self) -> Tile:
         """The samples, with every value as it was given."""
@@ -105,6 +118,9 @@ class PackedTile(NamedTuple):
         by_input = values.reshape(len(self.inputs), -1)
         return Tile(self.inputs, by_input, self.labels, self.days, self.bounds)
 
+    def _codes_by_input(self) -> np.ndarray:
+        return self.codes.to_numpy().reshape(len(self.inputs), -1)
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -174,16 +190,18 @@ def tiles_of(batches: Iterable[pa.RecordBatch]) -> Iterator[PackedTile]:
     """The tiles in a task's share of `Shards.blocks`. Those of a block follow one another."""
     for batch in batches:
         for shard_no, *fields in zip(*batch.columns, strict=True):
-            levels, codes, labels, days, bounds = (field.as_buffer() for field in fields)
+            levels, codes, labels, days, bounds, moments = (field.as_buffer() for field in fields)
             values, limits = np.frombuffer(levels), np.frombuffer(bounds).reshape(2, -1)
+            inputs = inputs_within(limits)
             yield PackedTile(
                 shard_no.as_py(),
-                inputs_within(limits),
+                inputs,
                 pa.array(values),
                 pa.array(np.frombuffer(codes, _code_type(len(values)))),
                 np.frombuffer(labels),
                 np.frombuffer(days, np.int32),
                 limits,
+                np.frombuffer(moments).reshape(-1, len(inputs) + 1),
             )
 
 
@@ -197,11 +215,12 @@ def _in_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = to_matrix(band["features"], width=len(band["features"][0]))
         labels = band["label"].to_numpy(zero_copy_only=False)
         days = band["end_date"].cast(pa.int32()).to_numpy()
+        is_large = len(days) >= _MIN_SORTED_ROWS
         for alike in _by_zeros(features, days):
             for first in range(0, len(alike), TILE_ROWS):
                 rows = alike[first : first + TILE_ROWS]
                 rows = rows[days[rows].argsort(kind="stable")]
-                stored = _pack(features[rows], labels[rows], days[rows])
+                stored = _pack(features[rows], labels[rows], days[rows], is_large)
                 yield pa.record_batch({"shard_no": band["shard_no"][:1]} | stored)
 
 
@@ -240,12 +259,16 @@ def _by_zeros(features: np.ndarray, days: np.ndarray) -> list[np.ndarray]:
     return [*groups, np.flatnonzero(patchy)]
 
 
-def _pack(features: np.ndarray, labels: np.ndarray, days: np.ndarray) -> dict[str, list[bytes]]:
+def _pack(
+    features: np.ndarray, labels: np.ndarray, days: np.ndarray, with_moments: bool
+) -> dict[str, list[bytes]]:
     bounds = bounds_of(features)
-    encoded = pc.dictionary_encode(values_of(features, inputs_within(bounds)).ravel())
+    by_input = values_of(features, inputs_within(bounds))
+    encoded = pc.dictionary_encode(by_input.ravel())
     levels = encoded.dictionary.to_numpy()
     codes = encoded.indices.to_numpy().astype(_code_type(len(levels)))
     fields = {"levels": levels, "codes": codes, "labels": labels, "days": days, "bounds": bounds}
+    fields["moments"] = moments_of(by_input, labels) if with_moments else np.empty(0)
     return {name: [values.tobytes()] for name, values in fields.items()}
 
 

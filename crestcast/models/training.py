@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crestcast.models.network import Descent, ErrorSums, Network, Tally
-from crestcast.models.shards import PackedTile, Shards, Tile, packed, tiles_of
+from crestcast.models.shards import PackedTile, Shards, packed, tiles_of
 from crestcast.models.store import Round, RoundLog
 from crestcast.models.sums import Terms, sum_vectors
 from crestcast.operators.splits import random_shards
@@ -71,16 +71,20 @@ class Trial:
         learning_rate: Adam's step size.
         ending_before: if given, it learns only from samples that end before this day.
         blanked: positions of features that it sees as 0.
+        needs_mae: whether the absolute error is wanted after the first step too. That takes a look
+            at every sample in every step; without it, those errors may be NaN.
     """
 
     network: Network
     learning_rate: float = DEFAULT_SCHEDULE.learning_rate
     ending_before: dt.date | None = None
     blanked: range = range(0)
+    needs_mae: bool = True
 
-    def view(self, tile: Tile) -> Tile:
-        """A tile as this trial sees it."""
-        return tile.ending_before(self.ending_before).blanking(self.blanked)
+    @property
+    def uses_moments(self) -> bool:
+        """Whether the moments of whole tiles tell all that it needs."""
+        return not self.needs_mae and self.ending_before is None
 
 
 class ShardFit(NamedTuple):
@@ -113,6 +117,7 @@ def train_trials(
     features: DataFrame, trials: Sequence[Trial], schedule: Schedule = DEFAULT_SCHEDULE
 ) -> list[Network]:
     """Train several networks side by side on the same random shards."""
+    trials = [replace(trial, needs_mae=False) for trial in trials]
     with packed(random_shards(features, schedule.shards, schedule.seed)) as shards:
         for round_no in range(1, schedule.rounds + 1):
             trials, _ = advance(shards, trials, schedule.steps, round_no)
@@ -142,7 +147,7 @@ def train_on_record(
     """Train and keep every round. With a log, store each and carry on after the last it holds."""
     rounds = stored.load(up_to=schedule.rounds) if stored else []
     found, network = rounds[-1][:2] if rounds else (0, start)
-    trials = [Trial(network, schedule.learning_rate)]
+    trials = [Trial(network, schedule.learning_rate, needs_mae=False)]
     for round_no in range(found + 1, schedule.rounds + 1):
         trials, losses = advance(shards, trials, schedule.steps, round_no)
         rounds.append(Round(round_no, trials[0].network, losses))
@@ -155,7 +160,7 @@ def trace_losses(
     shards: Shards, start: Network, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Train, and return every shard's `samples` and `loss` in every round."""
-    trials, losses = [Trial(start, schedule.learning_rate)], []
+    trials, losses = [Trial(start, schedule.learning_rate, needs_mae=False)], []
     for round_no in range(1, schedule.rounds + 1):
         trials, fits = run_round(shards, trials, schedule.steps, round_no)
         losses += [(round_no, fit.shard_no, fit.samples, fit.loss) for fit in fits]
@@ -244,15 +249,24 @@ def _fit_blocks(
 def _descend_together(
     tiles: Sequence[PackedTile], trials: Sequence[Trial], steps: int
 ) -> list[Descent]:
-    tallies = _added_up(tiles, trials, [Tally(trial.network) for trial in trials])
+    bounds = np.array([[tile.blanking(it.blanked).bounds for tile in tiles] for it in trials])
+    have_moments = any(tile.moments.size for tile in tiles)
+
+    def added_up(networks: list[Network], earlier: list[Tally | None], step: int) -> list[Tally]:
+        tallies, goes_on = [], have_moments and step + 1 < steps
+        for at, trial in enumerate(trials):
+            tallies.append(Tally(networks[at], earlier[at], goes_on and trial.uses_moments))
+            tallies[at].expect(bounds[at])
+        return _added_up(tiles, trials, tallies)
+
+    tallies = added_up([trial.network for trial in trials], [None] * len(trials), 0)
     descents = [
         Descent(trial.network, tally.rows, trial.learning_rate)
         for trial, tally in zip(trials, tallies, strict=True)
     ]
     for step in range(steps):
         if step:
-            moved = (descent.network for descent in descents)
-            tallies = _added_up(tiles, trials, [*map(Tally, moved, tallies)])
+            tallies = added_up([descent.network for descent in descents], tallies, step)
         for descent, tally in zip(descents, tallies, strict=True):
             if descent.rows:
                 descent.step(tally.sums())
@@ -262,10 +276,16 @@ def _descend_together(
 def _added_up(
     tiles: Iterable[PackedTile], trials: Sequence[Trial], tallies: list[Tally]
 ) -> list[Tally]:
-    """Add to each tally what its trial sees. Only one tile is unpacked at a time."""
-    for tile in map(PackedTile.unpack, tiles):
+    """Add to each tally what its trial sees. Only one tile is unpacked at a time, if need be."""
+    for stored in tiles:
+        opened = None
         for trial, tally in zip(trials, tallies, strict=True):
-            seen = trial.view(tile)
+            tile = stored.blanking(trial.blanked)
+            if tally.add_moments(tile.inputs, tile.moments, tile.bounds, tile.pick):
+                continue
+            if tile is not opened:
+                opened, samples = tile, tile.unpack()
+            seen = samples.ending_before(trial.ending_before)
             tally.add_values(seen.inputs, seen.values, seen.labels, seen.bounds)
     return tallies
 

@@ -4,11 +4,12 @@ import datetime as dt
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from crestcast.models import training
 from crestcast.models.network import TILE_ROWS, Network
-from crestcast.models.shards import packed, tiles_of
+from crestcast.models.shards import PackedTile, packed, tiles_of
 from tests import brute_force
 from tests.brute_force import frame_of
 from tests.test_training import close_to
@@ -105,3 +106,25 @@ def test_a_run_of_neighbouring_shards_is_spread_over_the_tasks(spark):
     with packed(samples(spark, 64_000, shards=16)) as shards:
         places = shards.only(range(4, 8)).blocks.select(F.spark_partition_id()).distinct()
         assert places.count() == shards.tasks == 4
+
+
+@pytest.mark.parametrize("blanked", [range(0), range(2, 3)], ids=["whole", "blanked"])
+def test_later_steps_unpack_no_tile_in_which_few_samples_switch(spark, monkeypatch, blanked):
+    rows, start = samples(spark, 7 * TILE_ROWS), Network.random(inputs=3, hidden=4)
+    w1, b1, *_ = start.layers()
+    # The units fire always, never, for a few samples, and for all but a few.
+    w1[:], b1[:] = [[0, 0, 0], [0, 0, 0], [0, 1, 0.1], [0, 1, -0.1]], [50, -50, -5.1, 5.1]
+    with packed(rows) as shards:
+        batches = shards.blocks.toArrow().to_batches()
+    unpacked, unpack = [], PackedTile.unpack
+    monkeypatch.setattr(PackedTile, "unpack", lambda tile: unpacked.append(tile) or unpack(tile))
+    trial = training.Trial(start, blanked=blanked, needs_mae=False)
+    [fit] = training._fit_blocks(batches, [trial], 3)
+    assert len(unpacked) == sum(map(len, batches))
+
+    [plain] = training._fit_blocks(batches, [training.Trial(start, blanked=blanked)], 3)
+    assert fit.mse == pytest.approx(plain.mse, rel=1e-10)
+    assert np.isfinite(plain.mae).all()
+    if blanked:
+        rows = rows.withColumn("features", F.array_append(F.slice("features", 1, 2), 0.0))
+    assert fit.weights == close_to(brute_force.train(start.weights, frame_of(rows), 1, 3, hidden=4))
