@@ -12,6 +12,9 @@ from crestcast.operators.joins import salted_join
 
 MAX_SHIPPED_TERMS = 50_000
 
+# For each byte, its ASCII letter in lower case or else a blank.
+_LETTERS = bytes(byte if bytes([byte]).isalpha() else ord(" ") for byte in range(256)).lower()
+
 
 def word_list_classifier(terms: DataFrame, max_shipped: int = MAX_SHIPPED_TERMS) -> Classifier:
     """A stand-in for a pretrained model, from a table of unique lower-case `term` and `weight`.
@@ -49,8 +52,7 @@ def _net_in_place(rows: DataFrame, weight_of: dict[str, int]) -> DataFrame:
     def net(headlines: pa.Array) -> pa.Array:
         terms = pa.array(weight_of.keys(), headlines.type)
         weights = np.array([*weight_of.values(), 0], dtype=np.int64)
-        letters = pc.replace_substring_regex(headlines.fill_null(""), "[^A-Za-z ]+", " ")
-        words = pc.ascii_split_whitespace(pc.ascii_lower(letters))
+        words = _words_of(headlines)
         found = pc.index_in(words.flatten(), value_set=terms).fill_null(len(terms))
         running = np.concatenate([[0], np.cumsum(weights[found.to_numpy()])])
         return pa.array(np.diff(running[words.offsets.to_numpy()]))
@@ -58,6 +60,15 @@ def _net_in_place(rows: DataFrame, weight_of: dict[str, int]) -> DataFrame:
     return rows.withColumn("net", net("headline"))
 
 
+def _words_of(headlines: pa.Array) -> pa.Array:
+    """Each headline's words. A table of bytes finds them far quicker than a regular expression."""
+    texts = headlines.fill_null("")
+    _, offsets, data = texts.buffers()
+    letters = pa.py_buffer(bytes(data or b"").translate(_LETTERS))
+    plain = pa.Array.from_buffers(texts.type, len(texts), [None, offsets, letters], 0, texts.offset)
+    return pc.ascii_split_whitespace(plain)
+
+
 def _net_by_join(rows: DataFrame, terms: DataFrame) -> DataFrame:
     word = F.explode(F.regexp_extract_all("headline", F.lit("[A-Za-z]+"), 0))
     words = rows.select("headline").distinct().select("headline", word.alias("word"))
