@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.functions.vectors import row_slices, to_matrix, to_vectors
-from crestcast.models.network import CACHED_VALUES, Network
+from crestcast.functions.vectors import to_matrix, to_vectors
+from crestcast.models.network import Network
 from crestcast.models.sums import Terms, sum_vectors
 from crestcast.operators.features import assemble
 from crestcast.operators.prices import DAY_KEY
@@ -53,9 +53,8 @@ def mean_squared_errors(features: DataFrame, networks: Sequence[Network]) -> lis
     def terms(batches: Iterable[pa.RecordBatch]) -> Terms:
         for batch in batches:
             matrix, labels = to_matrix(batch[0], networks[0].inputs), batch[1].to_numpy()
-            for rows in row_slices(len(labels), networks[0].hidden, CACHED_VALUES):
-                errors = [network.predict(matrix[rows]) - labels[rows] for network in networks]
-                yield 0, np.append(np.square(errors).sum(axis=1), len(labels[rows]))
+            squared = [network.squared_error(matrix, labels) for network in networks]
+            yield 0, np.append(squared, len(labels))
 
     sums = sum_vectors(features.select("features", "label"), terms) if networks else {}
     return (sums[0][:-1] / sums[0][-1]).tolist() if sums else [None] * len(networks)

@@ -99,6 +99,18 @@ class Network:
         slopes, offset = self.readout()
         return np.maximum(features @ w1.T + b1, 0) @ slopes + offset
 
+    def squared_error(self, features: np.ndarray, labels: np.ndarray) -> float:
+        """The summed squared error of `predict`, with the layers prepared once for all rows."""
+        w1, b1, *_ = self.layers()
+        slopes, offset = self.readout()
+        by_unit, outputs = w1.T.copy(), np.empty(len(labels))
+        for rows in row_slices(len(labels), self.hidden, CACHED_VALUES):
+            sums = features[rows] @ by_unit
+            sums += b1
+            np.matmul(np.maximum(sums, 0, out=sums), slopes, out=outputs[rows])
+        errors = outputs + offset - labels
+        return errors @ errors
+
     def error_sums(self, features: np.ndarray, labels: np.ndarray) -> ErrorSums:
         """The summed squared and absolute errors, and the gradient of the former."""
         tally = Tally(self)

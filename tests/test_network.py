@@ -54,6 +54,16 @@ def test_units_that_always_or_never_fire_are_not_worked_out_singly():
     assert 0 < worked_out[1] < worked_out[0] < 2 * network.hidden
 
 
+def test_the_layers_are_prepared_once_however_many_rows_are_measured(monkeypatch):
+    dice, network = np.random.default_rng(3), Network.random()
+    prepared, readout = [], Network.readout
+    features, labels = dice.normal(size=(5000, 52)), dice.normal(size=5000)
+    monkeypatch.setattr(Network, "readout", lambda it: prepared.append(it) or readout(it))
+    errors = brute_force.forward(network.weights, features, network.hidden) - labels
+    assert network.squared_error(features, labels) == pytest.approx(errors @ errors, rel=1e-12)
+    assert len(prepared) == 1
+
+
 def test_a_unit_at_exactly_zero_passes_no_gradient():
     network = Network.random(2, 3)
     network.layers()[1][:] = 0
