@@ -271,6 +271,24 @@ def test_no_wave_of_contexts_is_much_larger_than_the_texts(spark, monkeypatch, o
     assert max(sizes) < 1.5 * sum(len(text) for _, text in rows)
 
 
+def test_copies_and_their_texts_are_shuffled_a_part_at_a_time(spark, monkeypatch):
+    tables, store = [], passages.stored
+
+    def noting(rows, label):
+        tables.append((label, store(rows, label)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(passages, "stored", noting)
+    monkeypatch.setattr(passages, "_MIN_WAVE_BYTES", 1)
+    # The texts are made up for the test: each is almost wholly a copy of the first.
+    docs = documents(spark, [holding(n, filler("copied", 600), 5, 5) for n in range(20)])
+    found = find_repeated_passages(docs)
+    assert_same_rows(found, [(n, 0, 5, 605, 5, 605, 0, 1) for n in range(1, 20)])
+    assert sum(label == "exact-matches" and not rows.isEmpty() for label, rows in tables) > 1
+    joined = [rows.count() for label, rows in tables if label == "seeded-texts"]
+    assert max(joined) < sum(joined) == 20
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(st.integers(-3, 3), st.integers(0, 2)), min_size=1))
 def test_a_seed_is_kept_twice_just_if_it_has_different_flanks(pairs):
